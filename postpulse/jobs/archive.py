@@ -40,7 +40,7 @@ class MalformedArchiveError(ValueError):
 def _numbered_lines(spark: SparkSession, day_files: Paths, require_id: bool = False) -> DataFrame:
     found = find_day_files(spark, day_files, skip_missing=True)
     classified = classify_lines(scan_lines(spark, list(found.values()), True), require_id)
-    numbered, _ = number_lines(classified.withColumn("line", rejected_line()))
+    numbered, _ = number_lines(classified.drop("written_time").withColumn("line", rejected_line()))
     return numbered.withColumnRenamed("seq", "line_id")
 
 
@@ -95,12 +95,9 @@ def merge_archive(
     """Merge day files into a table of posts: insert new posts, replace known ones, honour deletes.
 
     A new table starts from ``posts``. Of a post's deliveries the last wins, and a deletion is for
-    good, so days may be merged in any order, in any number of runs, and more than once. Returns
-    the table with each post's ``origin``: stored, inserted or updated.
+    good, so days may be merged in any order, in any number of runs, and more than once.
     """
-    # Ids rise with time and their high bits change about daily, so a day touches few partitions.
-    id_range = F.pmod(F.shiftright("post_id", 48), F.lit(256))
-    table = VersionedTable(spark, output, _MERGED_SCHEMA, id_range)
+    table = _merged_table(spark, output)
     if posts is not None and not table.notes:
         stored = posts.select(
             *POST_COLUMNS, F.col("arrival_id").alias("position"), F.lit(True).alias("was_stored")
@@ -119,12 +116,24 @@ def merge_archive(
         _last_deliveries,
         quarantine=lines.where(~is_post() & ~F.col("is_notice")).select(*_QUARANTINE_COLUMNS),
     )
+    return read_merged_posts(spark, output)
+
+
+def read_merged_posts(spark: SparkSession, output: str) -> DataFrame:
+    """The table that :func:`merge_archive` keeps. ``origin`` is stored, inserted or updated."""
     origin = (
         F.when(F.col("file_day").isNull(), "stored")
         .when(F.col("was_stored"), "updated")
         .otherwise("inserted")
     )
-    return table.read().where(~F.col("is_deleted")).select(*POST_COLUMNS, origin.alias("origin"))
+    posts = _merged_table(spark, output).read().where(~F.col("is_deleted"))
+    return posts.select(*POST_COLUMNS, origin.alias("origin"))
+
+
+def _merged_table(spark: SparkSession, output: str) -> VersionedTable:
+    # Ids rise with time and their high bits change about daily, so a day touches few partitions.
+    id_range = F.pmod(F.shiftright("post_id", 48), F.lit(256))
+    return VersionedTable(spark, output, _MERGED_SCHEMA, id_range)
 
 
 def _last_deliveries(stored: DataFrame, changes: DataFrame) -> DataFrame:

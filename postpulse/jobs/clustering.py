@@ -8,7 +8,7 @@ from postpulse.operators.ordering import number_chunks
 from postpulse.operators.series import dense_hours
 from postpulse.sources.libsvm import classify_points, parse_points
 from postpulse.sources.sinks import metrics_table
-from postpulse.sources.text_files import Paths, scan_text
+from postpulse.sources.text_files import SPLIT_COLUMNS, Paths, scan_text
 from postpulse.sources.versions import Output
 
 
@@ -21,7 +21,7 @@ def cluster_series(
     ``quarantine``. ``line_id`` numbers the lines through all files, taken in order of name.
     """
     classified = classify_points(scan_text(spark, series_files))
-    lines, _ = number_chunks(classified, "file_path", ["split_start"])
+    lines, _ = number_chunks(classified, SPLIT_COLUMNS, source=F.col("file_path"))
     lines, place = lines.withColumnRenamed("seq", "line_id"), ("line_id", "file_path", "line_no")
     points = lines.where(F.col("n").isNotNull()).select(*place, "bin_index", "n")
     centers = kmeans.centers_of(levels.fit_levels(levels.histogram(points), k, seed))

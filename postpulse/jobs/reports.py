@@ -17,16 +17,16 @@ from postpulse.learning import sentiment, tagger
 from postpulse.operators import words
 from postpulse.operators.annotate import MENTION_SCHEMA, TextModel, annotate
 from postpulse.operators.entities import entity_mentions, mention_sentiment
+from postpulse.operators.posts import filter_keyword
 from postpulse.operators.ranking import top_k
+from postpulse.operators.word_trends import rank_tokens
 from postpulse.sources.reports import format_report
 from postpulse.sources.text_files import Paths
 from postpulse.sources.word_lists import read_stop_words, with_noise
 from postpulse.streaming.batch_reports import BatchReport, run_report
+from postpulse.streaming.day_files import query_each_day
 from postpulse.streaming.runner import UNTIL_DRAINED, Pace
 
-# From posts to their mentions: line_id, batch_id, pos, entity, entity_type and sentiment.
-MentionFinder = Callable[[DataFrame], DataFrame]
-
 _LINE = ("line_id", "batch_id")
 
 
@@ -97,23 +97,6 @@ def topic_timeline(
     return run_report(spark, report, day_files, output, pace=pace)
 
 
-def rank_topic_words(
-    posts: DataFrame,
-    stop_words: DataFrame,
-    by: Sequence[str] = (),
-    first_by: str = "created_at",
-    zone: str = clock.UTC,
-    k: int = 10,
-) -> DataFrame:
-    """The ``k`` most frequent tokens per group, each with the hour of its first occurrence.
-
-    Only stop words are dropped, so the repost marker, punctuation and the empty token can rank.
-    """
-    tokens = words.drop_words(words.tokenize(posts), stop_words)
-    counts = words.count_words_with_hour(tokens, by, first_by, zone)
-    return top_k(counts, k, by).select(*by, "rank", "word", "n", "hour_key")
-
-
 def topic_top_words(
     spark: SparkSession,
     day_files: Paths,
@@ -129,7 +112,7 @@ def topic_top_words(
     stop_words = read_stop_words(spark, stop_word_file)
 
     def build(posts: DataFrame) -> DataFrame:
-        ranked = rank_topic_words(posts, stop_words, ["batch_id"], "line_id", zone, k)
+        ranked = rank_tokens(posts, stop_words, ["batch_id"], "line_id", zone, k)
         return format_report(ranked, layouts.TOPIC_WORDS)
 
     report = BatchReport(
@@ -142,58 +125,102 @@ def topic_top_words(
     return run_report(spark, report, day_files, output, pace=pace)
 
 
-def topic_entities(
+def topic_words_per_day(
     spark: SparkSession,
     day_files: Paths,
     output: str,
-    find_mentions: MentionFinder,
     pattern: str = defaults.TOPIC_KEYWORD,
-    batch_size: int = defaults.ENTITIES_BATCH_SIZE,
-    pace: Pace = UNTIL_DRAINED,
+    stop_word_file: str | None = None,
+    zone: str = clock.UTC,
+    k: int = 10,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Report every entity mention in each batch's posts that match a keyword pattern.
+    """Rank the words of the matching posts of each day file alone, as it arrives."""
+    stop_words = read_stop_words(spark, stop_word_file)
 
-    ``find_mentions`` comes from :func:`by_gazetteer`, :func:`by_trained_models` or
-    :func:`by_text_model`.
-    """
+    def rank(posts: DataFrame) -> DataFrame:
+        return rank_tokens(filter_keyword(posts, pattern), stop_words, zone=zone, k=k)
 
-    def build(posts: DataFrame) -> DataFrame:
-        mentions = find_mentions(posts).select(
-            "line_id", "pos", "batch_id", "entity", "entity_type", "sentiment"
-        )
-        return format_report(mentions, layouts.MENTIONS)
+    return query_each_day(spark, day_files, rank, output, interval)
 
-    report = BatchReport(
-        batch_size,
-        selects=has_keyword("text", pattern),
-        build=build,
-        order_by=["line_id", "pos"],
-        last_batch=F.col("batch_id"),
-    )
-    return run_report(spark, report, day_files, output, pace=pace)
 
+def topic_entities(
+    spark: SparkSession,
+    day_files: Paths,
+    output: str,
+    gazetteer: DataFrame,
+    pattern: str = defaults.TOPIC_KEYWORD,
+    batch_size: int = defaults.ENTITIES_BATCH_SIZE,
+    pace: Pace = UNTIL_DRAINED,
+) -> DataFrame:
+    """Report every gazetteer name in each batch's posts that match a keyword pattern.
 
-def by_gazetteer(gazetteer: DataFrame) -> MentionFinder:
-    """Find listed names, as the posts spell them. Sentiment is not scored, and reads 0.0."""
+    Names are printed as the posts spell them. Sentiment is not scored, and reads 0.0.
+    """
 
     def find(posts: DataFrame) -> DataFrame:
         mentions = entity_mentions(posts, gazetteer, _LINE)
         return mention_sentiment(mentions.withColumn("entity", F.col("surface")))
 
-    return find
+    return run_report(spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace)
+
 
+def topic_entities_by_model(
+    spark: SparkSession,
+    day_files: Paths,
+    output: str,
+    tagger_model: str,
+    sentiment_model: str,
+    pattern: str = defaults.TOPIC_KEYWORD,
+    batch_size: int = defaults.ENTITIES_BATCH_SIZE,
+    pace: Pace = UNTIL_DRAINED,
+) -> DataFrame:
+    """Report the names that a trained tagger finds in matching posts, with each post's sentiment.
 
-def by_trained_models(spark: SparkSession, tagger_output: str, sentiment_output: str) -> MentionFinder:
-    """Find names and score their posts with the models that the training jobs published."""
-    names, moods = load_model(spark, tagger_output), load_model(spark, sentiment_output)
+    The two models are given as the output folders of their training jobs.
+    """
+    names, moods = load_model(spark, tagger_model), load_model(spark, sentiment_model)
 
     def find(posts: DataFrame) -> DataFrame:
         mentions = tagger.find_mentions(names, posts, "text", _LINE)
         return mention_sentiment(mentions, sentiment.score_posts(moods, posts, _LINE), _LINE)
 
-    return find
+    return run_report(spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace)
+
+
+def topic_entities_by_text_model(
+    spark: SparkSession,
+    day_files: Paths,
+    output: str,
+    text_model: Callable[[], TextModel],
+    pattern: str = defaults.TOPIC_KEYWORD,
+    batch_size: int = defaults.ENTITIES_BATCH_SIZE,
+    pace: Pace = UNTIL_DRAINED,
+) -> DataFrame:
+    """Report the names that any Python model, such as a pretrained one, finds in matching posts.
+
+    ``text_model`` loads a model that yields a position, a name and a type for each mention.
+    """
+
+    def find(posts: DataFrame) -> DataFrame:
+        return mention_sentiment(annotate(posts, text_model, MENTION_SCHEMA, _LINE))
 
+    return run_report(spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace)
+
+
+def _mention_report(
+    find_mentions: Callable[[DataFrame], DataFrame], pattern: str, batch_size: int
+) -> BatchReport:
+    def build(posts: DataFrame) -> DataFrame:
+        mentions = find_mentions(posts).select(
+            "line_id", "pos", "batch_id", "entity", "entity_type", "sentiment"
+        )
+        return format_report(mentions, layouts.MENTIONS)
 
-def by_text_model(load_model: Callable[[], TextModel]) -> MentionFinder:
-    """Find names with any Python model that yields a position, a name and a type for each."""
-    return lambda posts: mention_sentiment(annotate(posts, load_model, MENTION_SCHEMA, _LINE))
+    return BatchReport(
+        batch_size,
+        selects=has_keyword("text", pattern),
+        build=build,
+        order_by=["line_id", "pos"],
+        last_batch=F.col("batch_id"),
+    )

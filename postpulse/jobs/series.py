@@ -28,11 +28,11 @@ def _posts_and_rejects(lines: DataFrame, selects: Column) -> tuple[DataFrame, Da
     kept = materialize(
         classify_lines(lines)
         .where(~is_post() | selects)
-        .select("file_day", "reason", rejected_line(), "created_at", "text")
+        .select("file_path", "reason", rejected_line(), "created_at", "text")
     )
     return (
         kept.where(is_post()).select("created_at", "text"),
-        kept.where(~is_post()).select("file_day", "reason", "line"),
+        kept.where(~is_post()).select("file_path", "reason", "line"),
     )
 
 

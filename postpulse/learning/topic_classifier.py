@@ -5,14 +5,16 @@ from collections.abc import Iterable
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.defaults import TOPIC_KEYWORD, TOPIC_TAGS
 from postpulse.functions import text
-from postpulse.learning.pipelines import constant_model, vectorizer
+from postpulse.learning.pipelines import MAX_FEATURES, constant_model
 from postpulse.operators.posts import with_text
+from postpulse.runtime import materialize
 
 
 def label_posts(
@@ -39,14 +41,22 @@ def label_posts(
     )
 
 
+def _with_label(posts: DataFrame) -> DataFrame:
+    return posts.withColumn("label", F.col("is_tagged").cast("double"))
+
+
+def _has_both_kinds(posts: DataFrame) -> bool:
+    return not any(posts.where(F.col("is_tagged") == kind).isEmpty() for kind in (True, False))
+
+
 def train(labelled: DataFrame) -> PipelineModel:
-    """Fit naive Bayes, which needs only word counts, to the posts that are not held out."""
-    examples = labelled.where(~F.col("is_held_out")).select(
-        "cues", F.col("is_tagged").cast("double").alias("label")
-    )
-    if examples.where(F.size("cues") > 0).select("label").distinct().count() < 2:
+    """Fit naive Bayes on hashed words, which takes one pass, to the posts not held out."""
+    examples = labelled.where(~F.col("is_held_out"))
+    if not _has_both_kinds(examples):
         return constant_model("score", "0.5D")
-    return Pipeline(stages=[vectorizer(binary=True), NaiveBayes(smoothing=0.5)]).fit(examples)
+    hasher = HashingTF(inputCol="cues", outputCol="features", numFeatures=MAX_FEATURES, binary=True)
+    # Most hash buckets hold no word, and the usual smoothing of 1 in each would drown the counts.
+    return Pipeline(stages=[hasher, NaiveBayes(smoothing=0.03)]).fit(_with_label(examples))
 
 
 def score(model: PipelineModel, labelled: DataFrame) -> DataFrame:
@@ -59,7 +69,7 @@ def score(model: PipelineModel, labelled: DataFrame) -> DataFrame:
 
 def evaluate(scored: DataFrame) -> dict[str, float | None]:
     """The area under the ROC curve of the held-out posts; None unless they are of both kinds."""
-    held_out = scored.where("is_held_out").withColumn("label", F.col("is_tagged").cast("double"))
-    if held_out.select("label").distinct().count() < 2:
-        return {"area_under_roc": None}
-    return {"area_under_roc": BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out)}
+    held_out = materialize(scored.where("is_held_out").select("is_tagged", "score"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    area = evaluator.evaluate(_with_label(held_out)) if _has_both_kinds(held_out) else None
+    return {"area_under_roc": area}

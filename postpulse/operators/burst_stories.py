@@ -55,16 +55,15 @@ def place_in_bursts(posts: DataFrame, topic_tags: DataFrame) -> DataFrame:
     """
     matched = materialize(match_topics(dated(posts), topic_tags))
     hours = mark_episodes(flag_bursts(topic_series(matched)))
-    return matched.join(
-        broadcast_if_small(hours.select("label", "bin_start", "is_burst", "episode_start")),
-        ["label", "bin_start"],
-    )
+    hours = materialize(hours.select("label", "bin_start", "is_burst", "episode_start"))
+    return matched.join(broadcast_if_small(hours), ["label", "bin_start"])
 
 
 def top_words(placed: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
     """Each episode's ``k`` most frequent words, hashtags aside."""
-    words = filter_hashtags(explode_words(placed.where("is_burst")), stop_words, invert=True)
-    return top_k(count_words(words, EPISODE), k, EPISODE).select(*EPISODE, "rank", "word", "n")
+    counts = count_words(explode_words(placed.where("is_burst")), EPISODE)
+    ranked = top_k(filter_hashtags(counts, stop_words, invert=True), k, EPISODE)
+    return ranked.select(*EPISODE, "rank", "word", "n")
 
 
 def top_texts(placed: DataFrame, k: int = 3) -> DataFrame:

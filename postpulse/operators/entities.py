@@ -13,6 +13,7 @@ from postpulse.functions.text import terms
 from postpulse.operators.cooccurrence import pair_counts
 from postpulse.operators.posts import dated
 from postpulse.operators.ranking import top_k
+from postpulse.runtime import broadcast_if, fits_broadcast
 
 
 def entity_mentions(
@@ -38,6 +39,8 @@ def entity_mentions(
         .agg(F.min(F.struct("entity", "entity_type")).alias("listed"))
         .select("name", "listed.*")
     )
+    fits = fits_broadcast(names)
+    openings, spellings = broadcast_if(fits, openings), broadcast_if(fits, spellings)
     pos, n_terms = F.col("pos"), F.col("n_terms")
     matches = (
         posts.select(*key, terms("text").alias("terms"))

@@ -7,7 +7,7 @@ a hub costs no more than its links.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.runtime import fits_broadcast, materialize
+from postpulse.runtime import broadcast_if, fits_broadcast, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -69,7 +69,7 @@ def weighted_pagerank(links: DataFrame, damping: float = 0.85, iterations: int =
     n_nodes = max(nodes.count(), 1)
     scores = nodes.withColumn("score", F.lit(1 / n_nodes))
     # The scores keep their size, so one measurement serves all iterations.
-    side = F.broadcast if fits_broadcast(scores) else lambda frame: frame
+    fits = fits_broadcast(scores)
     offer = [F.col("node").alias("neighbour"), (F.col("score") / F.col("strength")).alias("offer")]
     received = F.sum(F.col("offer") * F.col("weight"))
     update = [
@@ -77,7 +77,8 @@ def weighted_pagerank(links: DataFrame, damping: float = 0.85, iterations: int =
         ((1 - damping) / n_nodes + damping * received).alias("score"),
     ]
     for iteration in range(1, iterations + 1):
-        scores = edges.join(side(scores.select(*offer)), "neighbour").groupBy("node").agg(*update)
+        offers = broadcast_if(fits, scores.select(*offer))
+        scores = edges.join(offers, "neighbour").groupBy("node").agg(*update)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores

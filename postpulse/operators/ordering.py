@@ -27,31 +27,36 @@ class Numbered(NamedTuple):
 
 
 def number_chunks(
-    rows: DataFrame, source: str, chunk_by: Sequence[str], first_seq: int = 1
+    rows: DataFrame, chunk_by: Sequence[str], source: Column, first_seq: int = 1
 ) -> Numbered:
     """Number rows that are already in order within each chunk.
 
-    A chunk is the rows that agree on ``source`` and ``chunk_by``; they must lie together in one
-    partition. Adds ``source_no`` (the source's place, from 0), ``line_no`` (the row's place in its
-    source, from 1) and ``seq`` (its place among all rows, from ``first_seq``).
+    A chunk is the rows that agree on ``chunk_by``, which must lie together in one partition.
+    ``source`` is computed from those columns, and chunks are ordered by it and then by them.
+
+    Adds ``source_no`` (the source's place, from 0), ``line_no`` (the row's place in its source,
+    from 1) and ``seq`` (its place among all rows, from ``first_seq``).
     """
-    chunk = [source, *chunk_by]
     placed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    summaries = placed.groupBy(*chunk).agg(F.min("_row"), F.count("*")).collect()
+    summaries = (
+        placed.groupBy(*chunk_by)
+        .agg(F.min("_row").alias("first_row"), F.count("*").alias("size"))
+        .select(source, "*")
+        .collect()
+    )
 
     offsets, source_numbers, source_sizes, total = [], {}, Counter(), 0
-    for *key, first_row, size in sorted(summaries, key=lambda row: [*map(_natural, row)]):
-        source_no = source_numbers.setdefault(key[0], len(source_numbers))
+    for origin, *key, first_row, size in sorted(summaries, key=lambda row: [*map(_natural, row)]):
+        source_no = source_numbers.setdefault(origin, len(source_numbers))
         line_offset = source_sizes[source_no] + 1 - first_row
         offsets.append((*key, source_no, line_offset, first_seq + total - first_row))
         source_sizes[source_no] += size
         total += size
 
-    schema = f"{placed.select(*chunk).schema.toDDL()}, source_no INT, line_no BIGINT, seq BIGINT"
-    numbered = placed.join(broadcast_rows(rows.sparkSession, offsets, schema), chunk).withColumns(
-        {name: F.col(name) + F.col("_row") for name in ("line_no", "seq")}
-    )
-    return Numbered(numbered.drop("_row"), total)
+    schema = f"{rows.select(*chunk_by).schema.toDDL()}, source_no INT, line_no BIGINT, seq BIGINT"
+    numbered = placed.join(broadcast_rows(rows.sparkSession, offsets, schema), list(chunk_by))
+    numbers = {name: F.col(name) + F.col("_row") for name in ("line_no", "seq")}
+    return Numbered(numbered.withColumns(numbers).drop("_row"), total)
 
 
 def _natural(value: Any) -> Any:
@@ -63,16 +68,15 @@ def _natural(value: Any) -> Any:
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], source: str | None = None) -> Numbered:
     """Sort rows by ``source`` and then ``order_by``, and number them as :func:`number_chunks` does."""
-    order = [source, *order_by] if source else order_by
+    sources = [source] if source else []
     chunks = (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns(
-            {"_source": F.col(source) if source else F.lit(0), "_chunk": F.spark_partition_id()}
-        )
+        rows.repartitionByRange(*sources, *order_by)
+        .sortWithinPartitions(*sources, *order_by)
+        .withColumn("_chunk", F.spark_partition_id())
     )
-    numbered, total = number_chunks(chunks, "_source", ["_chunk"])
-    return Numbered(numbered.drop("_source", "_chunk"), total)
+    origin = F.col(source) if source else F.lit(0)
+    numbered, total = number_chunks(chunks, [*sources, "_chunk"], origin)
+    return Numbered(numbered.drop("_chunk"), total)
 
 
 def running_sums(rows: DataFrame, order_by: Sequence[Column | str], **values: Column) -> Numbered:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import sentences, terms
 from postpulse.operators.posts import dated
+from postpulse.runtime import broadcast_if, fits_broadcast
 
 LOWEST_CLASS, NEUTRAL_CLASS, HIGHEST_CLASS = 0, 2, 4
 
@@ -36,6 +37,7 @@ def sentence_sentiment(
     A word that is listed several times, in any case, has the greatest of its weights.
     """
     weights = lexicon.groupBy(F.lower("word").alias("listed")).agg(F.max("weight").alias("weight"))
+    weights = broadcast_if(fits_broadcast(lexicon), weights)
     score = NEUTRAL_CLASS + F.coalesce(F.sum("weight"), F.lit(0))
     return (
         sentence_rows.select(*key, "sentence_no", F.explode_outer(terms("sentence")).alias("term"))

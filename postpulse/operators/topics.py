@@ -4,9 +4,9 @@ Matching needs no grouping by post, so it adds no shuffle and also works on stre
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.defaults import TOPIC_KEYWORD, TOPIC_LABEL, TOPIC_TAGS
@@ -14,7 +14,7 @@ from postpulse.functions import clock, text
 from postpulse.operators.posts import dated, with_text
 from postpulse.operators.ranking import top_k
 from postpulse.operators.words import count_words, explode_words, filter_hashtags
-from postpulse.runtime import materialize
+from postpulse.runtime import broadcast_if_small, materialize
 
 
 def match_topics(posts: DataFrame, topic_tags: DataFrame) -> DataFrame:
@@ -27,13 +27,17 @@ def match_topics(posts: DataFrame, topic_tags: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.lower("tag"))).alias("_tags"))
         .withColumn("_word", F.explode("_tags"))
     )
+    if topic_tags.where(~F.col("tag").startswith("#")).isEmpty():
+        # With only hashtags listed, most posts and most words need not be looked at.
+        words = _distinct_words(posts.where(F.col("text").contains("#")), text.hashtags)
+    else:
+        words = _distinct_words(posts, text.words)
     # A post meets a label once per tag that it uses; only the first of these rows is kept.
     is_first_tag = F.col("_word") == F.get(F.array_intersect("_tags", "_words"), 0)
     n_tags = F.size(F.filter("_words", lambda word: F.array_contains("_tags", word)))
     return (
-        _distinct_words(posts)
-        .join(tags, "_word")
-        .where(F.when(is_first_tag, True).otherwise(False))
+        words.join(broadcast_if_small(tags), "_word")
+        .where(is_first_tag)
         .select(*posts.columns, "label", n_tags.cast("long").alias("n_tags"))
     )
 
@@ -49,16 +53,16 @@ def match_phrases(posts: DataFrame, phrases: DataFrame) -> DataFrame:
         .withColumn("_word", F.array_max(by_length)["word"])
     )
     return (
-        _distinct_words(posts)
-        .join(wanted, "_word")
+        _distinct_words(posts, text.words)
+        .join(broadcast_if_small(wanted), "_word")
         .where(F.size(F.array_except("_needed", "_words")) == 0)
         .select(*posts.columns, "phrase")
     )
 
 
-def _distinct_words(posts: DataFrame) -> DataFrame:
+def _distinct_words(posts: DataFrame, cut: Callable[[Column], Column]) -> DataFrame:
     # A plain explode makes the planner add an emptiness filter that splits the text a second time.
-    return posts.withColumn("_words", text.words(F.lower("text"))).withColumn(
+    return posts.withColumn("_words", cut(F.lower("text"))).withColumn(
         "_word", F.explode_outer(F.array_distinct("_words"))
     )
 

@@ -1,5 +1,7 @@
 """Which words stand out, and when."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +16,29 @@ from postpulse.operators.words import (
     count_in_batch_windows,
     count_words,
     count_words_with_hour,
+    drop_words,
+    explode_words,
+    tokenize,
 )
 from postpulse.runtime import materialize
 
 
+def rank_tokens(
+    posts: DataFrame,
+    stop_words: DataFrame,
+    by: Sequence[str] = (),
+    first_by: str = "created_at",
+    zone: str = clock.UTC,
+    k: int = 10,
+) -> DataFrame:
+    """The ``k`` most frequent tokens per group, each with the hour of its first occurrence.
+
+    Only stop words are dropped, so the repost marker, punctuation and the empty token can rank.
+    """
+    counts = count_words_with_hour(tokenize(posts), by, first_by, zone)
+    return top_k(drop_words(counts, stop_words), k, by).select(*by, "rank", "word", "n", "hour_key")
+
+
 def trending_in_batches(
     posts: DataFrame, stop_words: DataFrame, batch_size: int = TRENDING_BATCH_SIZE, k: int = 10
 ) -> DataFrame:
@@ -35,8 +56,8 @@ def top_night_words(
     ends_tomorrow = F.lit(start > end) & (clock.hour_of_day("created_at", zone) >= start)
     night = F.date_add(clock.day_of("created_at", zone), ends_tomorrow.cast("int"))
     night_posts = filter_hours(posts, start, end, zone).withColumn("night", night)
-    counts = count_words_with_hour(content_words(night_posts, stop_words), ["night"], zone=zone)
-    return top_k(counts, k, ["night"]).select(
+    counts = count_words_with_hour(explode_words(night_posts), ["night"], zone=zone)
+    return top_k(drop_words(counts, stop_words), k, ["night"]).select(
         "night", "rank", "word", "n", F.col("hour_key").alias("first_hour_key")
     )
 
@@ -45,7 +66,7 @@ def rising_words(
     posts: DataFrame, stop_words: DataFrame, min_count: int = 3, k: int = 10
 ) -> DataFrame:
     """Each hour's ``k`` words with the greatest smoothed growth over the clock hour before."""
-    counts = count_words(content_words(dated(posts), stop_words, lower=True), ["bin_start"])
+    counts = count_words(explode_words(dated(posts), lower=True), ["bin_start"])
     in_time = Window.partitionBy("word").orderBy("bin_start")
     follows = F.lag("bin_start").over(in_time) == clock.add_seconds("bin_start", -clock.HOUR)
     n, n_before = F.col("n"), F.col("n_before")
@@ -54,7 +75,8 @@ def rising_words(
         .where((n >= min_count) & (n > n_before))
         .withColumn("growth", (n + 1) / (n_before + 1))
     )
-    ranked = top_k(rising, k, ["bin_start"], [F.desc("growth"), *most_frequent()])
+    fastest = [F.desc("growth"), *most_frequent()]
+    ranked = top_k(drop_words(rising, stop_words), k, ["bin_start"], fastest)
     return ranked.select("bin_start", "rank", "word", "n", "n_before", "growth")
 
 
@@ -68,11 +90,13 @@ def night_day_contrast(
 ) -> DataFrame:
     """Each common word's ``night_lift``: its smoothed rate by night over its rate by day."""
     timed = dated(posts).withColumn("at_night", clock.in_hours("created_at", start, end, zone))
-    counts = materialize(
-        content_words(timed, stop_words, lower=True)
+    at_night = F.col("at_night")
+    counts = (
+        explode_words(timed, lower=True)
         .groupBy("word")
-        .agg(F.count_if("at_night").alias("n_night"), F.count_if(~F.col("at_night")).alias("n_day"))
+        .agg(F.count_if(at_night).alias("n_night"), F.count_if(~at_night).alias("n_day"))
     )
+    counts = materialize(drop_words(counts, stop_words))
     all_night, all_day = counts.agg(F.sum("n_night"), F.sum("n_day")).first()
     n_night, n_day = F.col("n_night"), F.col("n_day")
     lift = ((n_night + 1) / (F.lit(all_night) + 2)) / ((n_day + 1) / (F.lit(all_day) + 2))
@@ -82,13 +106,12 @@ def night_day_contrast(
 def stop_word_candidates(posts: DataFrame, stop_words: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` unlisted words, hashtags and handles aside, that occur in the most hours."""
     posts = dated(posts)
-    words = content_words(posts, stop_words, lower=True).where(
-        ~F.col("word").startswith("#") & ~F.col("word").startswith("@")
-    )
-    spread = (
-        count_words(words, ["bin_start"])
+    spread = drop_words(
+        count_words(explode_words(posts, lower=True), ["bin_start"])
+        .where(~F.col("word").startswith("#") & ~F.col("word").startswith("@"))
         .groupBy("word")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_hours"))
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_hours")),
+        stop_words,
     )
     all_hours = posts.agg(F.count_distinct("bin_start")).scalar()
     return top_k(spread, k, order_by=[F.desc("n_hours"), *most_frequent()]).select(

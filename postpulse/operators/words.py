@@ -1,8 +1,4 @@
-"""From posts to words, and from words to counts.
-
-Joins with a word list carry no broadcast hint. Spark broadcasts a list whose measured size is
-under its threshold, and otherwise shuffles and splits the partitions of very frequent words.
-"""
+"""From posts to words, and from words to counts."""
 
 from collections.abc import Sequence
 
@@ -10,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import clock, text
+from postpulse.runtime import broadcast_if_small
 
 
 def tokenize(posts: DataFrame) -> DataFrame:
@@ -26,18 +23,22 @@ def explode_words(posts: DataFrame, lower: bool = False, distinct: bool = False)
 
 
 def drop_words(tokens: DataFrame, listed: DataFrame, column: str = "word") -> DataFrame:
-    """The rows whose word is not in a word list, ignoring case."""
-    return _join_list(tokens, listed, column, "anti")
+    """The rows whose word is not in a word list, ignoring case.
+
+    Lower-casing a word costs as much as counting it, so where groups are large, count first and
+    drop from the counts. An anti join would not do: the optimizer moves it below the count.
+    """
+    matched = tokens.join(_entries(listed), text.equals_ignore_case(column, "_listed"), "left")
+    return matched.where(F.col("_listed").isNull()).drop("_listed")
 
 
 def keep_words(tokens: DataFrame, listed: DataFrame, column: str = "word") -> DataFrame:
     """The rows whose word is in a word list, ignoring case."""
-    return _join_list(tokens, listed, column, "semi")
+    return tokens.join(_entries(listed), text.equals_ignore_case(column, "_listed"), "semi")
 
 
-def _join_list(tokens: DataFrame, listed: DataFrame, column: str, how: str) -> DataFrame:
-    entries = listed.select(F.col("word").alias("_listed"))
-    return tokens.join(entries, text.equals_ignore_case(column, "_listed"), how)
+def _entries(listed: DataFrame) -> DataFrame:
+    return broadcast_if_small(listed.select(F.col("word").alias("_listed")))
 
 
 def content_words(posts: DataFrame, stop_words: DataFrame, lower: bool = False) -> DataFrame:
@@ -86,23 +87,21 @@ def count_in_batch_windows(tokens: DataFrame, length: int = 3, slide: int = 2) -
     return count_words(tokens.withColumn("window_id", F.explode(windows)), ["window_id"])
 
 
-def explode_phrases(
-    posts: DataFrame, stop_words: DataFrame, lengths: Sequence[int] = (2, 3)
+def count_phrases(
+    posts: DataFrame, stop_words: DataFrame, by: Sequence[str] = (), lengths: Sequence[int] = (2, 3)
 ) -> DataFrame:
-    """One row per lower-cased ``phrase`` of ``n_words`` words with no stop word at either end."""
+    """Count each lower-cased ``phrase`` of ``n_words`` words that has no stop word at either end."""
     start, n_words = F.col("pos"), F.col("n_words")
-    runs = (
-        posts.withColumn("_words", text.words(F.lower("text")))
-        .select("*", F.posexplode_outer("_words").alias("pos", "_first"))
+    phrase = F.array_join(F.slice("words", start + 1, n_words), " ")
+    counts = (
+        posts.select(*by, text.words(F.lower("text")).alias("words"))
+        .select("*", F.posexplode_outer("words").alias("pos", "word"))
         .withColumn("n_words", F.explode(F.lit(list(lengths))))
-        .where(start + n_words <= F.size("_words"))
-        .withColumns(
-            {
-                "phrase": F.array_join(F.slice("_words", start + 1, n_words), " "),
-                "_last": F.get("_words", start + n_words - 1),
-            }
-        )
-        .drop("text", "_words")
+        .where(start + n_words <= F.size("words"))
+        .groupBy(*by, n_words, phrase.alias("phrase"))
+        .agg(F.count("*").alias("n"))
     )
-    kept = drop_words(drop_words(runs, stop_words, "_first"), stop_words, "_last")
-    return kept.drop("_first", "_last")
+    for end in (1, -1):
+        ends = counts.withColumn("word", F.substring_index("phrase", " ", end))
+        counts = drop_words(ends, stop_words).drop("word")
+    return counts

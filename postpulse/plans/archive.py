@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.defaults import TIMELINE_BATCH_SIZE, TRENDING_BATCH_SIZE
-from postpulse.functions import clock
 from postpulse.jobs import archive as jobs
 from postpulse.operators import ordering
 from postpulse.operators.posts import dated
@@ -19,7 +18,7 @@ def ingest_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's posts, as read back from a typed table split by day."""
     day_files = inputs.day_files(spark, data_dir)
     posts = jobs.ingest_archive(spark, day_files.folder, scratch_folder(spark, "posts"))
-    return day_files.with_stored_ids(posts).select(*posts.columns)
+    return day_files.with_stored_ids(posts)
 
 
 def merge_archive_into_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +67,8 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's time as written and as an instant, which is null where it cannot be read."""
-    return (
-        read_table(spark, data_dir, "post_lines")
-        .select("line_id", F.json_tuple("line", "created_at").alias("written"))
-        .dropna()
-        .withColumn("created_at", clock.parse_created_at("written"))
-    )
+    lines = post_json.classify_lines(read_table(spark, data_dir, "post_lines"))
+    return lines.select("line_id", "written_time", "created_at").dropna(subset="written_time")
 
 
 def union_archives(spark: SparkSession, data_dir: str) -> DataFrame:

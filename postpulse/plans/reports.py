@@ -36,8 +36,14 @@ def topic_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a gazetteer name in the topic's posts, in batches of 200 lines."""
-    gazetteer = read_table(spark, data_dir, "gazetteer")
-    return _report_mentions(spark, data_dir, reports.by_gazetteer(gazetteer))
+    archive = inputs.day_files(spark, data_dir)
+    mentions = reports.topic_entities(
+        spark,
+        archive.folder,
+        scratch_folder(spark, "entities"),
+        read_table(spark, data_dir, "gazetteer"),
+    )
+    return archive.with_stored_ids(mentions)
 
 
 def topic_entities_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +55,6 @@ def topic_entities_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tagger, sentiment = scratch_folder(spark, "tagger"), scratch_folder(spark, "sentiment")
     models.train_tagger(labelled, tagger)
     models.train_sentiment(labelled, sentiment)
-    return _report_mentions(spark, data_dir, reports.by_trained_models(spark, tagger, sentiment))
-
-
-def _report_mentions(
-    spark: SparkSession, data_dir: str, find_mentions: reports.MentionFinder
-) -> DataFrame:
-    archive = inputs.day_files(spark, data_dir)
-    output = scratch_folder(spark, "entities")
-    mentions = reports.topic_entities(spark, archive.folder, output, find_mentions)
-    return archive.with_stored_ids(mentions).select(*mentions.columns)
+    archive, output = inputs.day_files(spark, data_dir), scratch_folder(spark, "entities")
+    mentions = reports.topic_entities_by_model(spark, archive.folder, output, tagger, sentiment)
+    return archive.with_stored_ids(mentions)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.jobs.reports import rank_topic_words
-from postpulse.operators.posts import filter_keyword
+from postpulse.jobs.reports import topic_words_per_day
 from postpulse.operators.series import rebin
 from postpulse.operators.topics import tag_timeline
 from postpulse.plans import inputs
@@ -47,12 +46,11 @@ def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_topic_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic-word report, run on each day file alone as it arrives."""
-    stop_words = inputs.stop_words(spark, data_dir)
-    return day_files.query_each_day(
+    return topic_words_per_day(
         spark,
         inputs.day_files(spark, data_dir).folder,
-        lambda posts: rank_topic_words(filter_keyword(posts), stop_words),
         scratch_folder(spark, "words-per-day"),
+        stop_word_file=inputs.stop_word_file(spark, data_dir),
     )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from postpulse.defaults import NOISE_TOKENS, TOPIC_LABEL
 from postpulse.functions import clock, layouts, text
-from postpulse.jobs.reports import rank_topic_words
 from postpulse.operators import ranking, word_trends, words
 from postpulse.operators.posts import dated, filter_keyword
 from postpulse.plans import inputs
@@ -23,15 +22,17 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole vocabulary by frequency, with the share of all words that each rank covers."""
-    kept = words.content_words(*_posts_and_stop_words(spark, data_dir))
-    return ranking.rank_all(words.count_words(kept))
+    posts, stop_words = _posts_and_stop_words(spark, data_dir)
+    counts = words.count_words(words.explode_words(posts))
+    return ranking.rank_all(words.drop_words(counts, stop_words))
 
 
 def sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word's count in windows of posting time, three hours long and two hours apart."""
     posts, stop_words = _posts_and_stop_words(spark, data_dir)
-    kept = words.content_words(dated(posts), stop_words)
-    return words.count_in_time_windows(kept, 3 * clock.HOUR, 2 * clock.HOUR)
+    found = words.explode_words(dated(posts))
+    counts = words.count_in_time_windows(found, 3 * clock.HOUR, 2 * clock.HOUR)
+    return words.drop_words(counts, stop_words)
 
 
 def local_night_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,7 @@ def topic_top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most frequent phrases of two words, and of three, in the topic's posts."""
     posts, stop_words = _posts_and_stop_words(spark, data_dir)
     group = ("post_day", "n_words")
-    phrases = words.explode_phrases(filter_keyword(dated(posts)), stop_words)
-    counts = phrases.groupBy(*group, "phrase").agg(F.count("*").alias("n"))
+    counts = words.count_phrases(filter_keyword(dated(posts)), stop_words, ["post_day"])
     ranked = ranking.top_k(counts, 10, group, ranking.most_frequent("phrase"))
     return ranked.select(*group, "rank", "phrase", "n")
 
@@ -73,7 +73,7 @@ def topic_keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic-word report on the stored posts, by day of posting."""
     about_topic = filter_keyword(dated(read_posts(spark, data_dir)))
-    return rank_topic_words(about_topic, inputs.stop_words(spark, data_dir), ["post_day"])
+    return word_trends.rank_tokens(about_topic, inputs.stop_words(spark, data_dir), ["post_day"])
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +102,9 @@ def sort_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most frequent words."""
     posts, stop_words = _posts_and_stop_words(spark, data_dir)
-    counts = words.count_words(words.content_words(dated(posts), stop_words), ["post_day"])
-    return ranking.top_k(counts, 10, ["post_day"]).select("post_day", "rank", "word", "n")
+    counts = words.count_words(words.explode_words(dated(posts)), ["post_day"])
+    ranked = ranking.top_k(words.drop_words(counts, stop_words), 10, ["post_day"])
+    return ranked.select("post_day", "rank", "word", "n")
 
 
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:

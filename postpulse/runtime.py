@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from postpulse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _applications_with_package: set[str] = set()
@@ -74,16 +75,25 @@ def materialize(frame: DataFrame) -> DataFrame:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure whether ``frame`` is small enough to copy to every executor.
 
-    This reads ``frame``, so materialize it first if it is costly to compute.
+    This reads rows until the limit is passed, so materialize a costly frame first.
     """
-    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    sizes = frame.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
+    head = sizes.coalesce(1).limit(MAX_BROADCAST_ROWS + 1)
+    n_rows, n_bytes = head.agg(F.count("*"), F.sum("size")).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if(fits: bool, frame: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast, given :func:`fits_broadcast` of a frame at least as large.
+
+    Otherwise the join shuffles, and adaptive execution splits the partitions of hot keys.
+    """
+    return F.broadcast(frame) if fits else frame
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Materialize a join side and broadcast it if it fits; a larger one is joined by shuffle."""
-    frame = materialize(frame)
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
+    """Measure a join side, and mark it for broadcast if it fits."""
+    return broadcast_if(fits_broadcast(frame), frame)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -97,8 +107,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def broadcast_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """:func:`local_frame` as a join side, broadcast if it fits."""
     table = _arrow_table(rows, schema)
-    frame = spark.createDataFrame(table)
-    return F.broadcast(frame) if table.nbytes <= MAX_BROADCAST_BYTES else frame
+    return broadcast_if(table.nbytes <= MAX_BROADCAST_BYTES, spark.createDataFrame(table))
 
 
 def _arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:

@@ -7,7 +7,7 @@ large for one file is a folder of that name, whose part files follow each other
 import datetime
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators.ordering import Numbered, number_chunks
@@ -66,7 +66,9 @@ def number_lines(lines: DataFrame, first_seq: int = 1) -> Numbered:
     Adds source_no, line_no and seq as :func:`number_chunks` does, each day being a source. Columns
     may have been added to the scan, but no row may have been dropped or moved.
     """
-    return number_chunks(lines, "file_day", SPLIT_COLUMNS, first_seq)
+    # Reading the day from the path is slow, so it is left until it is known which rows need it.
+    numbered, total = number_chunks(lines.drop("file_day"), SPLIT_COLUMNS, file_day(), first_seq)
+    return Numbered(_with_file_day(numbered), total)
 
 
 def write_day_files(lines: DataFrame, folder: str) -> None:
@@ -74,9 +76,12 @@ def write_day_files(lines: DataFrame, folder: str) -> None:
     write_text_in_order(lines, folder, order_by=["file_day", "line_id"], folder_by=["file_day"])
 
 
-def _with_file_day(lines: DataFrame) -> DataFrame:
+def file_day() -> Column:
+    """The day of the file in the column ``file_path``."""
     written = F.regexp_extract(F.substring_index("file_path", "/", -2), _LAST_DATE, 1)
     complaint = F.concat(F.lit("a day file needs its date in its name: "), "file_path")
-    return lines.withColumn(
-        "file_day", F.coalesce(written.try_cast("date"), F.raise_error(complaint))
-    )
+    return F.coalesce(written.try_cast("date"), F.raise_error(complaint))
+
+
+def _with_file_day(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("file_day", file_day())

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.layouts import render
+from postpulse.runtime import broadcast_if_small
 
 POINT_LAYOUT = "{bin_index} 1:{n}"
 _NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
@@ -84,4 +85,4 @@ def read_series(spark: SparkSession, folder: str) -> DataFrame:
         F.col("label").cast("long").alias("bin_index"),
         F.col("features")[0].cast("long").alias("n"),
     )
-    return points.join(labels, "series").select("label", "bin_index", "n")
+    return points.join(broadcast_if_small(labels), "series").select("label", "bin_index", "n")

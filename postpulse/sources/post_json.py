@@ -20,9 +20,9 @@ def classify_lines(lines: DataFrame, require_id: bool = False) -> DataFrame:
     """Parse the column ``line``, keeping every row. Works on tables and on streams.
 
     A post is one complete JSON object with a string ``text`` and a readable ``created_at``.
-    Adds :data:`POST_COLUMNS`, ``is_notice``, the ``deleted_id`` of a delete notice, and ``reason``:
-    null for a post, otherwise blank, not_json, notice, no_text or bad_time. With ``require_id``,
-    a post without an id is rejected too, as no_id.
+    Adds :data:`POST_COLUMNS`, the ``written_time``, ``is_notice``, the ``deleted_id`` of a delete
+    notice, and ``reason``: null for a post, otherwise blank, not_json, notice, no_text or
+    bad_time. With ``require_id``, a post without an id is rejected too, as no_id.
     """
     # Spark's parser stops after the first value and ignores what follows. Parsing the line as the
     # first item of a list, whose closing item must turn up too, exposes trailing text.
@@ -35,6 +35,7 @@ def classify_lines(lines: DataFrame, require_id: bool = False) -> DataFrame:
     deletion = F.when(~F.is_variant_null(record["delete"]), record["delete"])
     fields = F.struct(
         record["id"].alias("post_id"),
+        record["created_at"].alias("written_time"),
         parse_created_at(record["created_at"]).alias("created_at"),
         record["user"]["id"].alias("user_id"),
         _if_typed(record["user"]["name"], "STRING").alias("user_name"),

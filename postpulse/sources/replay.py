@@ -7,7 +7,6 @@ shared scratch folder, so that the same jobs can be run over stored history.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postpulse.operators.ordering import number_rows
 from postpulse.runtime import scratch_folder
@@ -24,11 +23,14 @@ class Replay(NamedTuple):
     lines: DataFrame
     order: list[str]
 
-    def with_stored_ids(self, result: DataFrame) -> DataFrame:
-        """Swap the line numbers that a job gave as ``line_id`` for the table's ids and columns."""
+    def with_stored_ids(self, result: DataFrame, *also: str) -> DataFrame:
+        """Swap the line numbers that a job gave as ``line_id`` for the ids in the table.
+
+        ``also`` names further columns of the table to bring along.
+        """
         numbered, _ = number_rows(self.lines.drop("line"), self.order)
-        stored = numbered.drop("source_no", "line_no")
-        return result.withColumnRenamed("line_id", "seq").join(stored, "seq").drop("seq")
+        stored = numbered.select("seq", "line_id", *also)
+        return stored.join(result.withColumnRenamed("line_id", "seq"), "seq").drop("seq")
 
 
 def as_day_files(post_lines: DataFrame) -> Replay:
@@ -54,11 +56,11 @@ def as_text_files(lines: DataFrame) -> str:
 
 
 def in_arrival_order(posts: DataFrame, n_micro_batches: int = 2) -> DataFrame:
-    """Stream stored posts so that no micro-batch holds a post that arrived before an earlier one's."""
+    """Stream stored posts in micro-batches that follow each other in order of arrival."""
     spark = posts.sparkSession
     folder = scratch_folder(spark, "deliveries")
     files_per_batch = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // n_micro_batches, 1)
-    ordered = posts.repartitionByRange(files_per_batch * n_micro_batches, F.col("arrival_id"))
+    ordered = posts.repartitionByRange(files_per_batch * n_micro_batches, "arrival_id")
     ordered.write.parquet(folder)
     for place, name in enumerate(files.list_names(spark, folder), start=1):
         files.set_modified(spark, f"{folder}/{name}", place * 1000)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import layouts
 from postpulse.functions.clock import hour_key, parse_hour_key
 
-# The label is all that follows the third comma, and may hold commas itself.
-_TIMELINE_PATTERN = r"(?s)\A([0-9]{10}), ([0-9]+),([0-9]+),(.*)\z"
+_TIMELINE_START = r"\A[0-9]{10}, [0-9]+,[0-9]+,"
 
 
 def format_report(rows: DataFrame, layout: str) -> DataFrame:
@@ -25,15 +24,18 @@ def timeline_lines(series: DataFrame) -> DataFrame:
 
 def parse_timeline_lines(lines: DataFrame) -> DataFrame:
     """Add label, bin_start, duration_s, n and ``is_valid`` to printed timeline lines."""
-    key, duration, count, label = (
-        F.regexp_extract("line", _TIMELINE_PATTERN, group) for group in (1, 2, 3, 4)
+    # The label is all that follows the third comma, and may hold commas itself.
+    pieces = F.when(F.col("line").rlike(_TIMELINE_START), F.split("line", ",", 4))
+    key, duration, count, label = (F.get("_pieces", place) for place in range(4))
+    fields = F.struct(
+        label.alias("label"),
+        parse_hour_key(key).alias("bin_start"),
+        duration.try_cast("long").alias("duration_s"),
+        count.try_cast("long").alias("n"),
     )
-    parsed = lines.withColumns(
-        {
-            "label": label,
-            "bin_start": parse_hour_key(key),
-            "duration_s": duration.try_cast("long"),
-            "n": count.try_cast("long"),
-        }
+    return (
+        lines.withColumn("_pieces", pieces)
+        .select("*", F.inline(F.array(fields)))
+        .withColumn("is_valid", F.col("bin_start").isNotNull() & F.col("n").isNotNull())
+        .drop("_pieces")
     )
-    return parsed.withColumn("is_valid", F.col("bin_start").isNotNull() & F.col("n").isNotNull())

@@ -8,11 +8,12 @@ from postpulse.runtime import local_frame
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv", "text")
 
-# Lets a CSV file give back line breaks, quotes and padding exactly as they were.
+# Lets a CSV file give back line breaks, quotes, padding and empty strings as they were.
 _CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
     "escape": '"',
+    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -87,10 +87,11 @@ def write_text_in_order(
     ``folder_by`` must be a prefix of ``order_by``. A line break inside a line is written as a
     tab, so that one row stays one line.
     """
+    line = F.replace(F.replace("line", F.lit("\r"), F.lit("\t")), F.lit("\n"), F.lit("\t"))
     (
         lines.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
-        .select(*folder_by, F.regexp_replace("line", r"[\r\n]", "\t"))
+        .select(*folder_by, line)
         .write.partitionBy(*folder_by)
         .text(folder)
     )

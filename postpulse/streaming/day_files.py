@@ -41,7 +41,7 @@ def ingest_posts(
             return
         parsed = materialize(
             classify_lines(lines, require_id=True).select(
-                "file_day", "reason", rejected_line(), "post_id", "created_at", "text"
+                "file_path", "reason", rejected_line(), "post_id", "created_at", "text"
             )
         )
         posts = parsed.where(is_post()).select(
@@ -50,7 +50,7 @@ def ingest_posts(
         stored = table.read(table.partitions_of(posts))
         table.write(
             posts.distinct().join(stored, posts.columns, "anti"),
-            quarantine=parsed.where(~is_post()).select("file_day", "reason", "line"),
+            quarantine=parsed.where(~is_post()).select("file_path", "reason", "line"),
             micro_batch=micro_batch,
         )
 

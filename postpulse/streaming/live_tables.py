@@ -23,7 +23,7 @@ from postpulse.operators.ranking import top_k
 from postpulse.operators.sentiment import post_sentiment
 from postpulse.operators.series import surges
 from postpulse.operators.topics import match_phrases, match_topics, topic_series
-from postpulse.operators.words import content_words, count_in_time_windows
+from postpulse.operators.words import count_in_time_windows, drop_words, explode_words
 from postpulse.runtime import materialize
 from postpulse.sources.versions import VersionedTable, adding, replacing
 from postpulse.streaming.runner import is_new, per_batch
@@ -63,11 +63,11 @@ def topic_timelines(
 
 
 def phrase_counts(
-    posts: DataFrame, phrases: DataFrame, output: str, interval: str | None = None
+    posts: DataFrame, track_phrases: DataFrame, output: str, interval: str | None = None
 ) -> DataFrame:
     """Each tracked phrase's matching posts per hour, with the time ``last_at`` of the latest."""
     bins = (
-        match_phrases(dated(posts), phrases)
+        match_phrases(dated(posts), track_phrases)
         .groupBy("phrase", "bin_start")
         .agg(F.count("*").alias("n_posts"), F.max("created_at").alias("last_at"))
     )
@@ -121,7 +121,8 @@ def trending_words(
 
     def handle(night_posts: DataFrame, micro_batch: int) -> None:
         if is_new(micro_batch, counts.notes):
-            added = count_in_time_windows(content_words(night_posts, stop_words), length_s, slide_s)
+            added = count_in_time_windows(explode_words(night_posts), length_s, slide_s)
+            added = drop_words(added, stop_words)
             counts.merge(added, adding([*window, "word"]), micro_batch=micro_batch)
         days = counts.last_changed()
         rankings.write(top_k(counts.read(days), k, window), replace=days)

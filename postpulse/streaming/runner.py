@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.runtime import local_frame
+from postpulse.sources.sinks import preview
 from postpulse.sources.versions import VersionedTable
 
 
@@ -61,6 +62,16 @@ def is_new(micro_batch: int, notes: dict) -> bool:
     return micro_batch > notes.get("micro_batch", -1)
 
 
+def print_each_batch(
+    stream: DataFrame,
+    query: Callable[[DataFrame], DataFrame],
+    output: str,
+    interval: str | None = None,
+) -> None:
+    """Run any table query on each micro-batch alone, and print its first rows."""
+    per_batch(stream, lambda rows, _: preview(query(rows)), output, interval)
+
+
 def append_each_batch(
     stream: DataFrame,
     query: Callable[[DataFrame], DataFrame],
