@@ -1,18 +1,24 @@
 """Helpers for building small inputs and comparing results."""
 
 import datetime
+import itertools
 import json
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from postpulse.sources import files
 from postpulse.sources.tables import SCHEMAS, table_path
 
 UTC = datetime.timezone.utc
@@ -47,7 +53,10 @@ def write_table(path: Path | str, name: str, records) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in records], schema)
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, path)
+    # A running stream must not see the file before it is complete.
+    hidden = Path(path).with_name("_incomplete")
+    pq.write_table(table, hidden)
+    hidden.rename(path)
     _touch_last(Path(path))
 
 
@@ -116,3 +125,39 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     found, wanted = _in_utc(result), _in_utc(expected)
     assert found.schema == wanted.schema, f"{found.schema}\nexpected\n{wanted.schema}"
     assert_rows(found, rows(wanted))
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def forget_last_commit(output: Path) -> None:
+    """Leave a stream's checkpoint as if it had died just after writing its last micro-batch."""
+    (commits,) = output.glob("**/_checkpoint/commits")
+    last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+@contextmanager
+def failing_publication(after: int = 0) -> Iterator[None]:
+    """Expect a job to die on publishing a version, once it has published ``after`` of them."""
+    rename, calls = files.rename, itertools.count()
+
+    def rename_or_fail(*arguments) -> None:
+        if next(calls) >= after:
+            raise OSError("stopped by the test")
+        rename(*arguments)
+
+    with mock.patch.object(files, "rename", rename_or_fail):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
