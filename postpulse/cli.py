@@ -84,7 +84,9 @@ def _summary(function: Callable) -> str:
 
 def _add_option(command, name: str, **settings: Any) -> None:
     shown_default = None if settings.get("default") is None else "default: %(default)s"
-    command.add_argument(f"--{name.replace('_', '-')}", help=_HELP.get(name, shown_default), **settings)
+    command.add_argument(
+        f"--{name.replace('_', '-')}", help=_HELP.get(name, shown_default), **settings
+    )
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -117,7 +119,9 @@ def _add_job(commands, name: str, job: Job) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="postpulse", description="Find and explain bursts in posts.")
+    parser = argparse.ArgumentParser(
+        prog="postpulse", description="Find and explain bursts in posts."
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -156,9 +160,13 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the job or query that the options name."""
     if options.command == "query":
         result = all_queries()[options.name](spark, options.data_dir)
-        return sinks.write_results(result, options.output, options.format) if options.output else result
+        if options.output:
+            return sinks.write_results(result, options.output, options.format)
+        return result
     job = (JOBS | LIVE_JOBS)[options.command]
-    return job(**{name: _argument(spark, name, options) for name in inspect.signature(job).parameters})
+    return job(
+        **{name: _argument(spark, name, options) for name in inspect.signature(job).parameters}
+    )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -46,7 +46,7 @@ def cluster_vectors(
         (F.size("features") == width) & is_finite
     )
     points = kmeans.distinct_points(usable)
-    clusters = kmeans.fit(points, k, seed, restarts, min_gain=1e-4)
+    clusters = kmeans.fit(points, k, seed, restarts, min_gain=1e-3)
     centers = kmeans.centers_of(clusters)
     metrics = {"cost": kmeans.cost_of(clusters), "silhouette": kmeans.silhouette(points, clusters)}
     return Output(spark, output).publish(

@@ -162,7 +162,9 @@ def topic_entities(
         mentions = entity_mentions(posts, gazetteer, _LINE)
         return mention_sentiment(mentions.withColumn("entity", F.col("surface")))
 
-    return run_report(spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace)
+    return run_report(
+        spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace
+    )
 
 
 def topic_entities_by_model(
@@ -185,7 +187,9 @@ def topic_entities_by_model(
         mentions = tagger.find_mentions(names, posts, "text", _LINE)
         return mention_sentiment(mentions, sentiment.score_posts(moods, posts, _LINE), _LINE)
 
-    return run_report(spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace)
+    return run_report(
+        spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace
+    )
 
 
 def topic_entities_by_text_model(
@@ -205,7 +209,9 @@ def topic_entities_by_text_model(
     def find(posts: DataFrame) -> DataFrame:
         return mention_sentiment(annotate(posts, text_model, MENTION_SCHEMA, _LINE))
 
-    return run_report(spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace)
+    return run_report(
+        spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace
+    )
 
 
 def _mention_report(

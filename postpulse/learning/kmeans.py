@@ -72,7 +72,9 @@ def assign(rows: DataFrame, centers: Sequence[Vector], tie: float = 0.0) -> Data
 
     Among distances within ``tie`` of the least, the lowest cluster wins.
     """
-    nearest = F.array_position(F.transform("_distances", lambda d: d <= F.col("distance") + tie), True)
+    nearest = F.array_position(
+        F.transform("_distances", lambda d: d <= F.col("distance") + tie), True
+    )
     return (
         _with_distances(rows, centers)
         .withColumn("distance", F.array_min("_distances"))
@@ -113,11 +115,11 @@ def refine(
 ) -> list[Cluster]:
     """Run Lloyd's algorithm from given centres, which MLlib cannot, and return the last assignment.
 
-    It stops once moving the centres would lower the cost by no more than the share ``min_gain``.
+    It stops once no move would lower a cluster's cost by more than the share ``min_gain``.
     """
     clusters = measure(points, centers, tie)
     for _ in range(max_iterations - 1):
-        if sum(cluster.gain for cluster in clusters) <= min_gain * cost_of(clusters):
+        if all(cluster.gain <= min_gain * cluster.cost for cluster in clusters):
             break
         clusters = measure(points, [cluster.mean for cluster in clusters], tie)
     return clusters
@@ -134,7 +136,9 @@ def fit(
     k = min(k, points.count())
     if k > 1:
         vectors = points.select(array_to_vector("features").alias("features"), "weight")
-        runs = [KMeans(k=k, seed=seed + no, weightCol="weight").fit(vectors) for no in range(restarts)]
+        runs = [
+            KMeans(k=k, seed=seed + no, weightCol="weight").fit(vectors) for no in range(restarts)
+        ]
         best = min(runs, key=lambda model: model.summary.trainingCost)
         centers = [tuple(center.tolist()) for center in best.clusterCenters()]
     else:
@@ -158,14 +162,18 @@ def silhouette(points: DataFrame, clusters: Sequence[Cluster]) -> float | None:
     """
     if len(clusters) < 2:
         return None
-    variances = F.lit([max(cluster.cost - cluster.gain, 0.0) / cluster.size for cluster in clusters])
+    variances = F.lit(
+        [max(cluster.cost - cluster.gain, 0.0) / cluster.size for cluster in clusters]
+    )
     sizes = F.lit([float(cluster.size) for cluster in clusters])
     others = F.filter("to_clusters", lambda _, number: number != F.col("cluster"))
     score = silhouette_score(
         F.get("to_clusters", "cluster"), F.get(sizes, "cluster"), F.array_min(others)
     )
     return (
-        _with_distances(assign(points, centers_of(clusters)), [cluster.mean for cluster in clusters])
+        _with_distances(
+            assign(points, centers_of(clusters)), [cluster.mean for cluster in clusters]
+        )
         .withColumn("to_clusters", F.zip_with("_distances", variances, lambda a, b: a + b))
         .agg(F.sum(score * F.col("weight")) / F.sum("weight"))
         .first()[0]

@@ -38,7 +38,7 @@ def assign_levels(bins: DataFrame, centers: Sequence[kmeans.Vector]) -> DataFram
 
 
 def best_two_levels(counts: DataFrame) -> list[kmeans.Vector]:
-    """The means on both sides of the best cut, the higher of equal cuts; one mean if none exists."""
+    """The means on both sides of the best cut (of equal ones the higher), or the only count."""
     weight = F.col("weight")
     mass = F.col("n").cast("decimal(30,6)") * weight
     cuts, totals = running_sums(counts, [F.desc("n")], high_size=weight, high_sum=mass)
@@ -98,7 +98,10 @@ def _best_intervals(
         if k == 0:
             return []
         start = last_start[k, end]
-        return [*means(k - 1, start), (float(np.average(values[start:end], weights=weights[start:end])),)]
+        return [
+            *means(k - 1, start),
+            (float(np.average(values[start:end], weights=weights[start:end])),),
+        ]
 
     return {k: means(k, size) for k in range(1, max_k + 1)}
 
@@ -135,7 +138,7 @@ def levels_from_even_start(counts: DataFrame, k: int = 4, max_iterations: int =
 
 
 def compare_level_counts(counts: DataFrame, max_k: int = 6) -> DataFrame:
-    """The centers, cost and silhouette for each k from 2 to ``max_k``; ``is_best`` by silhouette."""
+    """The centers, cost and silhouette of each k from 2 to ``max_k``, and which ``is_best``."""
     fits = []
     for k, start in best_levels(counts, max_k).items():
         if k > 1:
@@ -160,6 +163,7 @@ def cluster_daily_profiles(series: DataFrame, max_iterations: int = 30) -> DataF
     by_hour = F.transform(
         F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(F.col("totals")[h], F.lit(0))
     )
+    peak_hour = F.array_position("by_hour", F.array_max("by_hour")) - 1
     profiles = materialize(
         series.where(F.col("n") > 0)
         .groupBy("label", hour.alias("hour"))
@@ -174,10 +178,12 @@ def cluster_daily_profiles(series: DataFrame, max_iterations: int = 30) -> DataF
             "label",
             F.transform("by_hour", lambda n: n / F.col("n")).alias("features"),
             F.lit(1).alias("weight"),
-            (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
+            peak_hour.cast("int").alias("peak_hour"),
         )
     )
-    quarters = [tuple(1 / 6 if h // 6 == quarter else 0.0 for h in range(24)) for quarter in range(4)]
+    quarters = [
+        tuple(1 / 6 if h // 6 == quarter else 0.0 for h in range(24)) for quarter in range(4)
+    ]
     tie = 1e-12
     clusters = kmeans.refine(profiles, quarters, max_iterations, tie=tie)
     sizes = F.lit([cluster.size for cluster in clusters]).cast("array<bigint>")

@@ -76,23 +76,28 @@ def _annotated(labelled: DataFrame, fold: str) -> DataFrame:
 def train(labelled: DataFrame) -> PipelineModel:
     """Fit a tagger to the annotated sentences of the fold 'train'."""
     pos = F.col("pos")
-    covering = F.get(F.filter("mentions", lambda m: (pos - m["pos"]).between(0, m["n_words"] - 1)), 0)
+    covering = F.get(
+        F.filter("mentions", lambda m: (pos - m["pos"]).between(0, m["n_words"] - 1)), 0
+    )
     prefix = F.when(covering["pos"] == pos, BEGINS).otherwise(CONTINUES)
     true_tag = F.coalesce(F.concat(prefix, covering["entity_type"]), F.lit(OUTSIDE))
-    examples = materialize(
-        _term_rows(_annotated(labelled, "train"), "sentence").select("cues", true_tag.alias("truth"))
-    )
+    term_rows = _term_rows(_annotated(labelled, "train"), "sentence")
+    examples = materialize(term_rows.select("cues", true_tag.alias("truth")))
     n_examples, n_tags = examples.agg(F.count("*"), F.count_distinct("truth")).first()
     if n_tags < 2:
         return constant_model("tag", f"'{OUTSIDE}'")
     indexer = StringIndexer(inputCol="truth", outputCol="label").fit(examples)
-    classifier = LogisticRegression(regParam=0.3 / n_examples, standardization=False, maxIter=40)
+    classifier = LogisticRegression(regParam=0.3 / n_examples, standardization=False, maxIter=30)
     namer = IndexToString(inputCol="prediction", outputCol="tag", labels=indexer.labels)
-    return Pipeline(stages=[vectorizer(), classifier, namer]).fit(indexer.transform(examples))
+    # In a corpus of any size most cues occur once or twice. They slow the fit and teach little.
+    counter = vectorizer(min_rows=3 if n_examples > 1000 else 1)
+    return Pipeline(stages=[counter, classifier, namer]).fit(indexer.transform(examples))
 
 
-def find_mentions(model: PipelineModel, rows: DataFrame, text: str, key: Sequence[str]) -> DataFrame:
-    """The names in the column ``text``: the ``key`` columns, pos, n_words, entity and entity_type."""
+def find_mentions(
+    model: PipelineModel, rows: DataFrame, text: str, key: Sequence[str]
+) -> DataFrame:
+    """The names in the column ``text``, as ``key``, pos, n_words, entity and entity_type."""
     in_text = Window.partitionBy(*key).orderBy("pos")
     pos, tag = F.col("pos"), F.col("tag")
     continues = tag.startswith(CONTINUES) & F.lag(pos).over(in_text).eqNullSafe(pos - 1)

@@ -63,7 +63,9 @@ def _annotate_batch(batch: pa.RecordBatch, model: TextModel, fields: pa.Schema)
             annotations.append(annotation)
     result = batch.drop_columns(["text"]).take(pa.array(owners, pa.int64()))
     for place, field in enumerate(fields):
-        result = result.append_column(field, pa.array([row[place] for row in annotations], field.type))
+        result = result.append_column(
+            field, pa.array([row[place] for row in annotations], field.type)
+        )
     return result
 
 

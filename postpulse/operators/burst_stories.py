@@ -1,4 +1,4 @@
-"""Discovering bursts in posts, and explaining them by their words, names, texts, authors and mood."""
+"""Discovering bursts in posts, and explaining them by words, names, texts, authors and mood."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

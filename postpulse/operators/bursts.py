@@ -5,8 +5,6 @@ clusters, but on a line the best split can be found exactly by trying every cut,
 seed and no local optimum.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,52 +149,3 @@ def burst_episodes(hourly: DataFrame) -> DataFrame:
     )
     number = F.row_number().over(Window.partitionBy("label").orderBy("episode_start"))
     return episodes.select("label", number.alias("episode_no"), *episodes.columns[1:])
-
-
-def state_segments(dense: DataFrame, rate_ratio: float = 3.0) -> DataFrame:
-    """The burst stretches of the cheapest path through a two-state model (Kleinberg, 2002).
-
-    Calm hours have the series' mean as their Poisson rate and burst hours ``rate_ratio`` times
-    that. Starting a burst costs the logarithm of the series' length, so a short dip is bridged.
-    """
-    whole = Window.partitionBy("label")
-    # What an hour costs in a burst, less what it costs when calm.
-    extra = (rate_ratio - 1) * F.avg("n").over(whole) - F.col("n") * math.log(rate_ratio)
-    price = F.log(F.size("hours"))
-
-    # The two best paths are followed by their difference in cost, the margin. Above the price of
-    # a new burst the hour is calm whatever follows; below zero it is in a burst, and so are the
-    # undecided hours before it.
-    def advance(state: Column, hour: Column) -> Column:
-        margin = F.least(F.greatest(state["margin"], F.lit(0.0)), price) + hour["extra"]
-        start = F.coalesce(state["start"], hour["bin_start"])
-        count = state["n"] + hour["n"]
-        burst = F.struct(
-            start.alias("segment_start"),
-            clock.add_seconds(hour["bin_start"], clock.HOUR).alias("segment_end"),
-            count.alias("n"),
-        )
-        return F.when(margin >= price, scan_state(margin, all_segments(state))).otherwise(
-            scan_state(
-                margin, state["done"], start, count, F.when(margin < 0, burst).otherwise(state["open"])
-            )
-        )
-
-    def all_segments(state: Column) -> Column:
-        closed = F.array_append(state["done"], state["open"])
-        return F.when(state["open"].isNull(), state["done"]).otherwise(closed)
-
-    def scan_state(margin, done, start=None, count=0, open_segment=None) -> Column:
-        segment = "STRUCT<segment_start: TIMESTAMP, segment_end: TIMESTAMP, n: BIGINT>"
-        return F.struct(*map(F.lit, (margin, done, start, count, open_segment))).cast(
-            f"STRUCT<margin: DOUBLE, done: ARRAY<{segment}>, start: TIMESTAMP, n: BIGINT,"
-            f" open: {segment}>"
-        )
-
-    segments = F.aggregate("hours", scan_state(price, F.array()), advance, all_segments)
-    return (
-        dense.select("label", F.struct("bin_start", "n", extra.alias("extra")).alias("hour"))
-        .groupBy("label")
-        .agg(F.sort_array(F.collect_list("hour")).alias("hours"))
-        .select("label", F.inline(segments))
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.runtime import materialize
+from postpulse.runtime import materialize, shuffle_partitions
 
 # How many items of one basket a task pairs with the rest of that basket.
 _BLOCK_SIZE = 64
@@ -38,14 +38,17 @@ def pair_counts(sets: DataFrame, min_shared: int = 1) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("items"))
     )
     size = F.size("items")
+    # Blocks are small but much work, so adaptive execution must not choose their partitions.
     blocks = (
         baskets.withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(_BLOCK_SIZE))))
         .select("basket", "start", "weight", F.slice("items", "start", size).alias("items"))
-        .repartition(_n_partitions(sets), "basket", "start")
+        .repartition(shuffle_partitions(sets.sparkSession), "basket", "start")
     )
     return (
         blocks.select("*", F.posexplode(F.slice("items", 1, _BLOCK_SIZE)).alias("pos", "first"))
-        .select("weight", "first", F.explode(F.slice("items", F.col("pos") + 2, size)).alias("second"))
+        .select(
+            "weight", "first", F.explode(F.slice("items", F.col("pos") + 2, size)).alias("second")
+        )
         .groupBy(
             F.col("first.item").alias("a"),
             F.col("second.item").alias("b"),
@@ -56,8 +59,3 @@ def pair_counts(sets: DataFrame, min_shared: int = 1) -> DataFrame:
         .where(F.col("n_both") >= min_shared)
         .select("a", "b", "n_both", "n_a", "n_b")
     )
-
-
-def _n_partitions(frame: DataFrame) -> int:
-    """A fixed number, as adaptive execution would merge blocks that are small but much work."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.runtime import broadcast_if, fits_broadcast, materialize
 
-_ITERATIONS_PER_CHECKPOINT = 4
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -38,7 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node that it knows."""
     least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least"))
-    return edges.join(least, "b", "left").select("a", F.coalesce("least", "b").alias("b")).distinct()
+    return edges.join(least, "b", "left").select(
+        "a", F.coalesce("least", "b").alias("b")
+    ).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -53,7 +55,10 @@ def _are_stars(edges: DataFrame) -> bool:
     return (
         both_directions(edges)
         .groupBy("node")
-        .agg(F.bool_or(F.col("neighbour") < F.col("node")).alias("has_lesser"), F.count("*").alias("n"))
+        .agg(
+            F.bool_or(F.col("neighbour") < F.col("node")).alias("has_lesser"),
+            F.count("*").alias("n"),
+        )
         .where(F.col("has_lesser") & (F.col("n") > 1))
         .isEmpty()
     )

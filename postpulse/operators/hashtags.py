@@ -11,7 +11,7 @@ from postpulse.operators.graphs import both_directions, connected_components
 from postpulse.operators.posts import dated
 from postpulse.operators.ranking import top_k
 from postpulse.operators.words import drop_words
-from postpulse.runtime import materialize
+from postpulse.runtime import broadcast_if_small, materialize
 
 
 def _tagged(posts: DataFrame) -> DataFrame:
@@ -51,7 +51,9 @@ def hashtag_pairs(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     return pairs.withColumn("jaccard", F.col("n_both") / n_either)
 
 
-def hashtag_communities(posts: DataFrame, min_posts: int = 2, min_jaccard: float = 0.1) -> DataFrame:
+def hashtag_communities(
+    posts: DataFrame, min_posts: int = 2, min_jaccard: float = 0.1
+) -> DataFrame:
     """Group hashtags that are connected, directly or not, by frequent joint use."""
     pairs = hashtag_pairs(posts, min_posts)
     links = materialize(pairs.where(F.col("jaccard") >= min_jaccard).select("a", "b"))
@@ -78,15 +80,9 @@ def expand_topic_tags(
     A hashtag joins once at least ``min_posts`` of its posts, and ``min_share`` of them, hold a tag
     that the topic already has. ``round_no`` is the pass in which it joined, 0 for a listed tag.
     """
-    baskets = distinct_baskets(hashtag_sets(posts))
-    uses = baskets.select("*", F.explode("items").alias("tag"))
-    totals = uses.groupBy("tag").agg(F.sum("weight").alias("n_all"))
-    members = materialize(
-        uses.where(F.size("items") > 1)
-        .select("basket", "tag", "weight")
-        .join(totals, "tag")
-    )
-    known = materialize(
+    uses = distinct_baskets(hashtag_sets(posts)).withColumn("tag", F.explode("items"))
+    totals = materialize(uses.groupBy("tag").agg(F.sum("weight").alias("n_all")))
+    known = (
         topic_tags.select("label", F.lower("tag").alias("tag"))
         .dropna()
         .distinct()
@@ -94,12 +90,18 @@ def expand_topic_tags(
     )
     n_shared = F.col("n_shared")
     for pass_no in count(1):
-        # Reducing to distinct baskets first counts a post once, however many topic tags it holds.
-        reached = members.join(known, "tag").select("label", "basket").distinct()
+        # Only baskets that hold a known tag are shuffled, once per label however many they hold.
+        reached = (
+            uses.where(F.size("items") > 1)
+            .join(broadcast_if_small(known.select("label", "tag")), "tag")
+            .drop("tag")
+            .distinct()
+        )
         joining = (
-            reached.join(members, "basket")
-            .groupBy("label", "tag", "n_all")
+            reached.withColumn("tag", F.explode("items"))
+            .groupBy("label", "tag")
             .agg(F.sum("weight").alias("n_shared"))
+            .join(totals, "tag")
             .where((n_shared >= min_posts) & (n_shared / F.col("n_all") >= min_share))
             .join(known, ["label", "tag"], "anti")
             .select("label", "tag", F.lit(pass_no).alias("round_no"), "n_shared")

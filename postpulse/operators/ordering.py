@@ -67,7 +67,7 @@ def _natural(value: Any) -> Any:
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], source: str | None = None) -> Numbered:
-    """Sort rows by ``source`` and then ``order_by``, and number them as :func:`number_chunks` does."""
+    """Sort rows by ``source`` and ``order_by``, and number them as :func:`number_chunks` does."""
     sources = [source] if source else []
     chunks = (
         rows.repartitionByRange(*sources, *order_by)
@@ -112,7 +112,9 @@ def _running(
         for name in values
     }
     before = list(zip((row["_chunk"] for row in summaries), *so_far.values(), strict=False))
-    result = chunks.join(broadcast_rows(rows.sparkSession, before, summary.schema.toDDL()), "_chunk")
+    result = chunks.join(
+        broadcast_rows(rows.sparkSession, before, summary.schema.toDDL()), "_chunk"
+    )
     in_chunk = (
         Window.partitionBy("_chunk")
         .orderBy(*order_by)
@@ -143,7 +145,7 @@ def batch_of(seq: Column | str, size: int, first_short: bool = True) -> Column:
 def assign_batches(
     numbered: Numbered, size: int, first_short: bool = True, drop_tail: bool = False
 ) -> DataFrame:
-    """Add ``batch_id`` to numbered rows, and ``is_tail`` for the batch that no later line closes."""
+    """Add ``batch_id`` to numbered rows, and ``is_tail`` for the batch of the last row."""
     last_batch = batch_of(F.lit(numbered.total), size, first_short)
     batches = numbered.rows.withColumn("batch_id", batch_of("seq", size, first_short))
     batches = batches.withColumn("is_tail", F.col("batch_id") == last_batch)

@@ -31,7 +31,9 @@ def project_posts(posts: DataFrame, zone: str = clock.UTC) -> DataFrame:
     )
 
 
-def filter_hours(posts: DataFrame, start: int = 0, end: int = 5, zone: str = clock.UTC) -> DataFrame:
+def filter_hours(
+    posts: DataFrame, start: int = 0, end: int = 5, zone: str = clock.UTC
+) -> DataFrame:
     """The posts created from hour ``start`` up to hour ``end``, which may be on the next day."""
     return posts.where(clock.in_hours("created_at", start, end, zone))
 

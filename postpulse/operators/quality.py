@@ -20,7 +20,9 @@ _COUNTED_KINDS = {
 }
 
 
-def archive_quality(classified: DataFrame, expected_days: Iterable[datetime.date] = ()) -> DataFrame:
+def archive_quality(
+    classified: DataFrame, expected_days: Iterable[datetime.date] = ()
+) -> DataFrame:
     """Count each day's classified lines by kind, and its late and repeated posts.
 
     Every day from the first to the last that is seen or expected has a row. ``is_missing`` marks
@@ -52,10 +54,14 @@ def archive_quality(classified: DataFrame, expected_days: Iterable[datetime.date
             F.sum("n_repeats").alias("n_repeats"),
         )
     )
-    expected = local_frame(classified.sparkSession, ([day] for day in expected_days), "file_day DATE")
+    expected = local_frame(
+        classified.sparkSession, ([day] for day in expected_days), "file_day DATE"
+    )
     calendar = (
         expected.union(days.select("file_day"))
-        .agg(F.sequence(F.min(F.unix_date("file_day")), F.max(F.unix_date("file_day"))).alias("days"))
+        .agg(
+            F.sequence(F.min(F.unix_date("file_day")), F.max(F.unix_date("file_day"))).alias("days")
+        )
         .select(F.explode("days").alias("day"))
         .select(F.date_from_unix_date("day").alias("file_day"))
     )

@@ -26,7 +26,9 @@ def split_sentences(posts: DataFrame, keep_empty: bool = False) -> DataFrame:
     With ``keep_empty``, a post without sentences gives one row in which both are null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return posts.select("*", explode(sentences("text")).alias("sentence_no", "sentence")).drop("text")
+    return posts.select(
+        "*", explode(sentences("text")).alias("sentence_no", "sentence")
+    ).drop("text")
 
 
 def sentence_sentiment(

@@ -135,9 +135,9 @@ def surges(hourly: DataFrame, min_count: int = 5, factor: float = 6) -> DataFram
 def lagged_correlations(hourly: DataFrame, span: DataFrame, max_lag: int = 6) -> DataFrame:
     """Correlate each watched label's counts with each other's, up to ``max_lag`` hours apart.
 
-    ``span`` is one row with the ``first`` and ``last`` hour to cover. A positive ``lag_hours`` means
-    that ``label_b`` follows. The result has rows for every two labels, so this is meant for a
-    watch list; its cost does not depend on the number of posts.
+    ``span`` is one row with the ``first`` and ``last`` hour to cover. A positive ``lag_hours``
+    means that ``label_b`` follows. The result has rows for every two labels, so this is meant for
+    a watch list; its cost does not depend on the number of posts.
     """
     hourly = materialize(hourly)
     ends = span.select(F.array("first", "last")).scalar()
@@ -145,7 +145,9 @@ def lagged_correlations(hourly: DataFrame, span: DataFrame, max_lag: int = 6) ->
     padding = padding.select("label", F.explode("ends").alias("bin_start"), F.lit(0).alias("n"))
     dense = dense_hours(hourly.select(*padding.columns).unionByName(padding))
 
-    shifted = F.array(*(F.lead("n", lag).over(in_time_order()) for lag in range(-max_lag, max_lag + 1)))
+    shifted = F.array(
+        *(F.lead("n", lag).over(in_time_order()) for lag in range(-max_lag, max_lag + 1))
+    )
     leaders = dense.select(F.col("label").alias("label_a"), "bin_index", F.col("n").alias("x"))
     followers = dense.select(F.col("label").alias("label_b"), "bin_index", shifted.alias("shifted"))
     return (

@@ -21,7 +21,7 @@ COUNT_MIN_WIDTH = 2**17
 
 
 def author_sketches(posts: DataFrame, topic_tags: DataFrame) -> DataFrame:
-    """Per topic and day, its ``n_posts`` with an author and a mergeable ``sketch`` of the authors."""
+    """Per topic and day, its ``n_posts`` with an author and a ``sketch`` of those authors."""
     return (
         match_topics(dated(posts).where(F.col("user_id").isNotNull()), topic_tags)
         .groupBy("label", "post_day")
@@ -38,7 +38,7 @@ def merged_authors() -> Column:
 
 
 def topic_reach(sketches: DataFrame) -> DataFrame:
-    """From :func:`author_sketches`, the estimated ``authors`` of each day and ``authors_so_far``."""
+    """From :func:`author_sketches`, each day's estimated ``authors`` and ``authors_so_far``."""
     # A union trims a sketch to its nominal size, after which the order of the posts has no effect.
     own = F.theta_union("sketch", "sketch", _AUTHOR_SKETCH_LOG_SIZE)
     so_far = merged_authors().over(Window.partitionBy("label").orderBy("post_day"))

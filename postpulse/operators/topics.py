@@ -33,7 +33,7 @@ def match_topics(posts: DataFrame, topic_tags: DataFrame) -> DataFrame:
     else:
         words = _distinct_words(posts, text.words)
     # A post meets a label once per tag that it uses; only the first of these rows is kept.
-    is_first_tag = F.col("_word") == F.get(F.array_intersect("_tags", "_words"), 0)
+    is_first_tag = F.col("_word").eqNullSafe(F.get(F.array_intersect("_tags", "_words"), 0))
     n_tags = F.size(F.filter("_words", lambda word: F.array_contains("_tags", word)))
     return (
         words.join(broadcast_if_small(tags), "_word")
@@ -55,13 +55,17 @@ def match_phrases(posts: DataFrame, phrases: DataFrame) -> DataFrame:
     return (
         _distinct_words(posts, text.words)
         .join(broadcast_if_small(wanted), "_word")
-        .where(F.size(F.array_except("_needed", "_words")) == 0)
+        .where(F.size(F.array_except("_needed", "_words")).eqNullSafe(0))
         .select(*posts.columns, "phrase")
     )
 
 
 def _distinct_words(posts: DataFrame, cut: Callable[[Column], Column]) -> DataFrame:
-    # A plain explode makes the planner add an emptiness filter that splits the text a second time.
+    """One row per distinct ``_word`` of a post, which also carries all its ``_words``.
+
+    From a plain explode, or a plain equality on ``_words``, the optimizer infers a filter that cuts
+    every text a second time. Hence the outer explode here, and the null-safe tests above.
+    """
     return posts.withColumn("_words", cut(F.lower("text"))).withColumn(
         "_word", F.explode_outer(F.array_distinct("_words"))
     )
@@ -103,7 +107,7 @@ def tag_timeline(
 
 
 def topic_series(matched: DataFrame, seconds: int = clock.HOUR) -> DataFrame:
-    """Sum the result of :func:`match_topics` per label and bin: tags ``n`` and posts ``n_posts``."""
+    """From :func:`match_topics`, the tag uses ``n`` and posts ``n_posts`` per label and bin."""
     return matched.groupBy(
         "label",
         clock.floor_time("created_at", seconds).alias("bin_start"),
@@ -182,7 +186,7 @@ def distinctive_words(
 
 
 def sample_topic_posts(posts: DataFrame, topic_tags: DataFrame, size: int = 5) -> DataFrame:
-    """``size`` posts per topic and hour, drawn by a digest of the id so that a rerun draws the same.
+    """``size`` posts per topic and hour, drawn by a digest of the id, so that reruns agree.
 
     Only a post's last delivery takes part, so delivering it again does not raise its chance.
     """

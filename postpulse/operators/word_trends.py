@@ -129,7 +129,9 @@ def keyword_rank(posts: DataFrame, stop_words: DataFrame, key: str = "arrival_id
         content_words(posts.select(key, "text"), stop_words, lower=True)
         .select("word", following.alias("following"))
         .where(F.col("word") != F.col("following"))
-        .groupBy(F.least("word", "following").alias("a"), F.greatest("word", "following").alias("b"))
+        .groupBy(
+            F.least("word", "following").alias("a"), F.greatest("word", "following").alias("b")
+        )
         .agg(F.count("*").alias("weight"))
     )
     return weighted_pagerank(links).withColumnRenamed("node", "word")

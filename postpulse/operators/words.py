@@ -90,7 +90,7 @@ def count_in_batch_windows(tokens: DataFrame, length: int = 3, slide: int = 2) -
 def count_phrases(
     posts: DataFrame, stop_words: DataFrame, by: Sequence[str] = (), lengths: Sequence[int] = (2, 3)
 ) -> DataFrame:
-    """Count each lower-cased ``phrase`` of ``n_words`` words that has no stop word at either end."""
+    """Count each lower-cased ``phrase`` of ``n_words`` words with no stop word at either end."""
     start, n_words = F.col("pos"), F.col("n_words")
     phrase = F.array_join(F.slice("words", start + 1, n_words), " ")
     counts = (

@@ -12,8 +12,10 @@ capitalised AS (
     SELECT *, gap <> ' ' OR lag(pos) OVER in_post IS DISTINCT FROM pos - 1 AS begins
     FROM terms WHERE regexp_matches(term, '^\p{{Lu}}')
     WINDOW in_post AS (PARTITION BY arrival_id ORDER BY pos))
-SELECT arrival_id, min(pos) AS pos, string_agg(term, ' ' ORDER BY pos) AS surface, count(*)::INT AS n_terms
-FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY arrival_id ORDER BY pos) AS run FROM capitalised)
+SELECT arrival_id, min(pos) AS pos, string_agg(term, ' ' ORDER BY pos) AS surface,
+       count(*)::INT AS n_terms
+FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY arrival_id ORDER BY pos) AS run
+      FROM capitalised)
 GROUP BY arrival_id, run HAVING n_terms >= 2
 """
 
@@ -60,7 +62,8 @@ SELECT arrival_id, pos, entity, entity_type, sentiment FROM mentions JOIN scores
 
 DAILY_TOP_ENTITIES = f"""
 WITH {sql.POSTS}, {sql.mentions("dated")}
-SELECT post_day, entity_type, {sql.rank("post_day, entity_type", "n_mentions DESC, entity")} AS rank,
+SELECT post_day, entity_type,
+       {sql.rank("post_day, entity_type", "n_mentions DESC, entity")} AS rank,
        entity, n_mentions, n_posts, n_authors
 FROM (SELECT post_day, entity_type, entity, count(*) AS n_mentions,
              count(DISTINCT arrival_id) AS n_posts, count(DISTINCT user_id) AS n_authors

@@ -4,7 +4,8 @@ from postpulse.plans import sql_parts as sql
 
 INGEST_POST_ARCHIVE = f"""
 WITH {sql.ARCHIVE}
-SELECT line_id, post_id, created_at, created_at::DATE AS post_day, user_id, user_name, text FROM archive
+SELECT line_id, post_id, created_at, created_at::DATE AS post_day, user_id, user_name, text
+FROM archive
 """
 
 MERGE_ARCHIVE_INTO_POSTS = f"""
@@ -65,7 +66,8 @@ arrivals AS (
     FROM all_posts WHERE created_at IS NOT NULL
     WINDOW earlier AS (ORDER BY arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT post_day, allowance_s, count(*) AS n_posts,
-       count(*) FILTER (lateness_us > allowance_s * 1000000) AS n_late, n_late / n_posts AS late_share
+       count(*) FILTER (lateness_us > allowance_s * 1000000) AS n_late,
+       n_late / n_posts AS late_share
 FROM arrivals GROUP BY post_day, allowance_s
 """
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.jobs import series as jobs
 from postpulse.operators import burst_stories, bursts, series
+from postpulse.operators.burst_states import state_segments
 from postpulse.operators.topics import tag_timeline
 from postpulse.plans import inputs
 from postpulse.runtime import scratch_folder
@@ -55,7 +56,7 @@ def burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def burst_state_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' burst stretches under a model in which a short dip does not end an event."""
-    return bursts.state_segments(inputs.dense_series(spark, data_dir))
+    return state_segments(inputs.dense_series(spark, data_dir))
 
 
 def hashtag_burst_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ _SERIES = f"{sql.SUBTOTALS}, {sql.DENSE}, {sql.FLAGGED}"
 _TOPICS = f"""{sql.TOPIC_HOURS}, {sql.DENSE}, {sql.FLAGGED}, {sql.EPISODE_HOURS},
 placed AS (SELECT topic_posts.*, is_burst FROM topic_posts JOIN flagged USING (label, bin_start)),
 in_episodes AS (
-    SELECT topic_posts.*, episode_start FROM topic_posts JOIN episode_hours USING (label, bin_start))"""
+    SELECT topic_posts.*, episode_start
+    FROM topic_posts JOIN episode_hours USING (label, bin_start))"""
 
 _FLAGGED_BINS = f"""{sql.DENSE}, {sql.FLAGGED}
 SELECT label, bin_start, bin_index, n, is_burst, center FROM flagged"""
@@ -20,12 +21,14 @@ FLAG_SERIES_BURSTS = f"WITH {_SERIES} SELECT label, bin_start, n, is_burst, cent
 
 _LEVELS = """
 levels AS (
-    SELECT label, avg(n) FILTER (NOT is_burst) AS low_center, avg(n) FILTER (is_burst) AS high_center
+    SELECT label, avg(n) FILTER (NOT is_burst) AS low_center,
+           avg(n) FILTER (is_burst) AS high_center
     FROM flagged GROUP BY label)"""
 
 FLAG_BURSTS = f"""
 WITH {_SERIES}, {_LEVELS}
-SELECT label, bin_start, n, low_center, high_center FROM flagged JOIN levels USING (label) WHERE is_burst
+SELECT label, bin_start, n, low_center, high_center
+FROM flagged JOIN levels USING (label) WHERE is_burst
 """
 
 SERIES_SILHOUETTE = f"""
@@ -50,7 +53,8 @@ hourly AS (
     QUALIFY sum(n) OVER (PARTITION BY label) >= 10),
 {sql.DENSE_OVER_ALL_POSTS}, {sql.FLAGGED}
 SELECT label AS hashtag, sum(n)::BIGINT AS n, count(*) FILTER (is_burst) AS n_burst_hours,
-       sum(n) FILTER (is_burst) / sum(n) AS burst_share, min(bin_start) FILTER (is_burst) AS first_burst,
+       sum(n) FILTER (is_burst) / sum(n) AS burst_share,
+       min(bin_start) FILTER (is_burst) AS first_burst,
        max(n) AS peak_n, first(bin_start ORDER BY n DESC, bin_start) AS peak_start
 FROM flagged GROUP BY label HAVING n_burst_hours > 0
 """
@@ -74,9 +78,11 @@ FROM placed JOIN mentions USING (arrival_id) GROUP BY ALL
 
 BURST_TOP_TEXTS = f"""
 WITH {_TOPICS}
-SELECT label, episode_start, {sql.rank("label, episode_start", "n_posts DESC, first_at, text")} AS rank,
+SELECT label, episode_start,
+       {sql.rank("label, episode_start", "n_posts DESC, first_at, text")} AS rank,
        text, n_posts, first_at
-FROM (SELECT label, episode_start, text, count(DISTINCT post_id) AS n_posts, min(created_at) AS first_at
+FROM (SELECT label, episode_start, text, count(DISTINCT post_id) AS n_posts,
+             min(created_at) AS first_at
       FROM in_episodes GROUP BY ALL)
 QUALIFY rank <= 3
 """
@@ -86,7 +92,8 @@ WITH {_TOPICS}
 SELECT label, episode_start, sum(n)::BIGINT AS n_posts, count(user_id) AS n_authors,
        first(user_id ORDER BY n DESC, user_id) FILTER (user_id IS NOT NULL) AS top_user_id,
        max(n) FILTER (user_id IS NOT NULL) / sum(n) AS top_share
-FROM (SELECT label, episode_start, user_id, count(*) AS n FROM in_episodes GROUP BY ALL) GROUP BY ALL
+FROM (SELECT label, episode_start, user_id, count(*) AS n
+      FROM in_episodes GROUP BY ALL) GROUP BY ALL
 """
 
 BURST_SENTIMENT_SHIFT = f"""

@@ -55,9 +55,11 @@ def _two_levels(spark: SparkSession, data_dir: str) -> list[kmeans.Vector]:
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centre, size and cost of the two clusters that seeded k-means fits to the stored counts."""
+    """The centre, size and cost of two seeded k-means clusters of the stored counts."""
     clusters = levels.fit_levels(inputs.count_histogram(spark, data_dir))
-    rows = ((no, *cluster.center, cluster.size, cluster.cost) for no, cluster in enumerate(clusters))
+    rows = (
+        (no, *cluster.center, cluster.size, cluster.cost) for no, cluster in enumerate(clusters)
+    )
     return local_frame(spark, rows, "cluster INT, center DOUBLE, n_points BIGINT, cost DOUBLE")
 
 
@@ -80,7 +82,7 @@ def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stored series file, how many of its bins reach the high level, and the first that does."""
+    """Per series file, how many of its bins reach the high level, and the first that does."""
     is_high = F.col("cluster") == 1
     return (
         kmeans_assign(spark, data_dir)

@@ -17,7 +17,8 @@ FROM all_posts
 
 TRACK_PHRASE_POSTS = f"""
 WITH {sql.PHRASE_MATCHES}
-SELECT arrival_id, post_id, created_at, text, count(*)::INT AS n_phrases, min(phrase) AS first_phrase
+SELECT arrival_id, post_id, created_at, text, count(*)::INT AS n_phrases,
+       min(phrase) AS first_phrase
 FROM phrase_matches GROUP BY ALL
 """
 
@@ -34,7 +35,8 @@ FILTER_HOURS = f"WITH {sql.POSTS} FROM all_posts WHERE hour(created_at) < 5"
 FILTER_KEYWORD = f"WITH {sql.POSTS} FROM all_posts WHERE {sql.IS_ABOUT_TOPIC}"
 
 FLATTEN_NEWLINES = """
-SELECT arrival_id, replace(text, chr(10), ' ') AS text FROM posts WHERE contains(posts.text, chr(10))
+SELECT arrival_id, replace(text, chr(10), ' ') AS text
+FROM posts WHERE contains(posts.text, chr(10))
 """
 
 HOUR_KEY = f"""

@@ -5,13 +5,15 @@ from postpulse.plans import sql_parts as sql
 NIGHT_TRENDING_WORDS = f"""
 WITH {sql.ARCHIVE}, {sql.STOP_WORDS},
 night_words AS (
-    SELECT seq // 300 AS batch_id, unnest({sql.words()}) AS word FROM archive WHERE hour(created_at) < 5),
+    SELECT seq // 300 AS batch_id, unnest({sql.words()}) AS word
+    FROM archive WHERE hour(created_at) < 5),
 counts AS (
     SELECT window_id, word, count(*) AS n
     FROM (SELECT *, unnest(range(batch_id // 2, batch_id // 2 + 3)) AS window_id FROM night_words)
     WHERE batch_id BETWEEN 2 * window_id - 3 AND 2 * window_id - 1 AND {sql.IS_CONTENT}
     GROUP BY ALL)
-SELECT window_id, {sql.rank("window_id")} AS rank, word, n, '(' || n || ',' || word || ')' AS report_line
+SELECT window_id, {sql.rank("window_id")} AS rank, word, n,
+       '(' || n || ',' || word || ')' AS report_line
 FROM counts QUALIFY rank <= 10
 """
 

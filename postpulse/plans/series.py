@@ -11,7 +11,6 @@ from postpulse.operators.topics import tag_timeline
 from postpulse.plans import inputs
 from postpulse.runtime import materialize, scratch_folder
 from postpulse.sources import libsvm, replay
-from postpulse.sources.reports import timeline_lines
 from postpulse.sources.tables import read_posts, read_table
 from postpulse.sources.text_files import scan_text
 
@@ -69,12 +68,6 @@ def read_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.select(F.col("label").alias("bin_index"), F.col("features")[0].alias("n"))
 
 
-def consolidate_timeline_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored subtotals printed as timeline reports, parsed back and added up per hour."""
-    report_files = replay.as_text_files(timeline_lines(_subtotals(spark, data_dir)))
-    return jobs.consolidate_reports(spark, report_files, scratch_folder(spark, "consolidated"))
-
-
 def upsert_topic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly series after every day file's tag counts are added to it."""
     return jobs.upsert_topic_series(

@@ -14,7 +14,8 @@ FROM (SELECT *, unnest([3600, 21600, 86400])::BIGINT AS duration_s FROM subtotal
 
 REBIN_LOCAL_DAYS = f"""
 WITH {sql.SUBTOTALS}
-SELECT label, local_day, timezone('UTC', timezone('Europe/Paris', local_day::TIMESTAMP)) AS day_start,
+SELECT label, local_day,
+       timezone('UTC', timezone('Europe/Paris', local_day::TIMESTAMP)) AS day_start,
        (epoch(timezone('Europe/Paris', (local_day + 1)::TIMESTAMP)) - epoch(day_start))::BIGINT
            AS duration_s,
        sum(n)::BIGINT AS n, count(*)::INT AS n_hours
@@ -22,7 +23,8 @@ FROM (SELECT *, timezone('Europe/Paris', timezone('UTC', bin_start))::DATE AS lo
 GROUP BY label, local_day
 """
 
-_DENSE_BINS = "SELECT label, bin_start, 3600::BIGINT AS duration_s, bin_index, n, is_filled FROM dense"
+_DENSE_BINS = """
+SELECT label, bin_start, 3600::BIGINT AS duration_s, bin_index, n, is_filled FROM dense"""
 
 FILL_SERIES_GAPS = f"WITH {sql.SUBTOTALS}, {sql.DENSE} {_DENSE_BINS}"
 
@@ -34,13 +36,6 @@ WRITE_LIBSVM = f"SELECT bin_index || ' 1:' || n AS line FROM ({FILL_GAPS})"
 
 READ_LIBSVM = f"WITH {sql.POINTS} SELECT bin_index, n FROM points"
 
-CONSOLIDATE_TIMELINE_REPORTS = r"""
-SELECT regexp_replace(label, '[\r\n]', ' ', 'g') AS label,
-       date_trunc('hour', make_timestamp(epoch_us(bin_start))) AS bin_start,
-       sum(n)::BIGINT AS n, count(*) AS n_lines
-FROM series_counts WHERE duration_s >= 0 AND series_counts.n >= 0 GROUP BY ALL
-"""
-
 UPSERT_TOPIC_SERIES = f"""
 WITH {sql.SUBTOTALS}, {sql.ARCHIVE}, {sql.topic_posts("archive")},
 added AS (

@@ -7,7 +7,8 @@ scale. They read the standard tables as views, and give timestamps in UTC withou
 TERM = r"[\p{L}\p{N}]+"
 WHITE_SPACE = r" \t\n\v\f\r"
 IS_ABOUT_TOPIC = "contains(translate(text, 'SUPERBOWL', 'superbowl'), 'superbowl')"
-TOPIC_TAGS = "('#superbowl2020', '#superbowl', '#superbowlliv', '#superbowlnaespn', '#superbowltf1')"
+TOPIC_TAGS = """
+    ('#superbowl2020', '#superbowl', '#superbowlliv', '#superbowlnaespn', '#superbowltf1')"""
 NOISE_TOKENS = "['rt', 'c''est', 'c’est', ',', ':', '-', '?', '!', '', '&', '(', ')']"
 
 TOKENS = """
@@ -45,7 +46,8 @@ phrase_matches AS (
       ON len(needed) > 0 AND list_has_all(held, needed))"""
 
 STOP_WORDS = f"""
-stop AS (SELECT lower(unnest(regexp_extract_all(line, '[^{WHITE_SPACE}]+'))) AS word FROM stop_words),
+stop AS (SELECT lower(unnest(regexp_extract_all(line, '[^{WHITE_SPACE}]+'))) AS word
+         FROM stop_words),
 stop_and_noise AS (SELECT word FROM stop UNION SELECT unnest({NOISE_TOKENS}))"""
 
 NO_STOP_WORD = "lower(word) NOT IN (FROM stop)"
@@ -70,8 +72,9 @@ lines AS (
            {_json("user.id", "BIGINT")} AS user_id, {_json("user.name", "VARCHAR")} AS user_name,
            {_json("delete.status.id", "BIGINT")} AS deleted_id,
            make_timestamp(epoch_us(try_strptime(
-               regexp_extract(doc ->> '$.created_at',
-                              '^[A-Za-z]{{3}} (\w{{3}} \d\d \d\d:\d\d:\d\d [+-]\d{{4}} \d{{4}})$', 1),
+               regexp_extract(
+                   doc ->> '$.created_at',
+                   '^[A-Za-z]{{3}} (\w{{3}} \d\d \d\d:\d\d:\d\d [+-]\d{{4}} \d{{4}})$', 1),
                '%b %d %H:%M:%S %z %Y'))) AS created_at
     FROM numbered),
 archive AS (FROM lines WHERE text IS NOT NULL AND created_at IS NOT NULL)"""
@@ -114,14 +117,16 @@ dense AS (
     SELECT label, bin_start, date_diff('hour', first_hour, bin_start) AS bin_index,
            coalesce(n, 0) AS n, hourly.n IS NULL AS is_filled
     FROM (SELECT label, min(bin_start) AS first_hour,
-                 unnest(generate_series(min(bin_start), max(bin_start), INTERVAL 1 HOUR)) AS bin_start
+                 unnest(generate_series(min(bin_start), max(bin_start), INTERVAL 1 HOUR))
+                     AS bin_start
           FROM hourly GROUP BY label)
     LEFT JOIN hourly USING (label, bin_start))"""
 
 DENSE_OVER_ALL_POSTS = """
 dense AS (
     SELECT label, bin_start, coalesce(n, 0) AS n
-    FROM (SELECT label, unnest((SELECT generate_series(min(bin_start), max(bin_start), INTERVAL 1 HOUR)
+    FROM (SELECT label,
+                 unnest((SELECT generate_series(min(bin_start), max(bin_start), INTERVAL 1 HOUR)
                                 FROM dated)) AS bin_start
           FROM (SELECT DISTINCT label FROM hourly))
     LEFT JOIN hourly USING (label, bin_start))"""
@@ -146,7 +151,8 @@ best AS (
     GROUP BY label),
 flagged AS (
     SELECT *, avg(n) OVER (PARTITION BY label, is_burst) AS center
-    FROM (SELECT dense.*, coalesce(n > cut, false) AS is_burst FROM dense LEFT JOIN best USING (label)))"""
+    FROM (SELECT dense.*, coalesce(n > cut, false) AS is_burst
+          FROM dense LEFT JOIN best USING (label)))"""
 
 SILHOUETTES = """
 groups AS (SELECT label, n, is_burst, count(*) AS weight FROM flagged GROUP BY ALL),
@@ -158,7 +164,8 @@ distances AS (
                / sum(other.weight) FILTER (own.is_burst <> other.is_burst) AS b
     FROM groups AS own JOIN groups AS other USING (label) GROUP BY ALL),
 silhouettes AS (
-    SELECT label, sum(weight)::BIGINT AS n_hours, sum(if(is_burst, weight, 0))::BIGINT AS n_burst_hours,
+    SELECT label, sum(weight)::BIGINT AS n_hours,
+           sum(if(is_burst, weight, 0))::BIGINT AS n_burst_hours,
            sum(weight * if(a IS NULL, 0, (b - a) / greatest(a, b))) FILTER (b IS NOT NULL)
                / sum(weight) AS silhouette
     FROM distances GROUP BY label)"""

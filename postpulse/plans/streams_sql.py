@@ -22,9 +22,11 @@ windows AS (
                  AS window_end
     FROM dated WHERE hour(created_at) < 5),
 counts AS (
-    SELECT window_end, word, count(*) AS n FROM (SELECT *, unnest({sql.words()}) AS word FROM windows)
+    SELECT window_end, word, count(*) AS n
+    FROM (SELECT *, unnest({sql.words()}) AS word FROM windows)
     WHERE minute(window_end) % 20 = 0 AND {sql.IS_CONTENT} GROUP BY ALL)
-SELECT window_end - INTERVAL 30 MINUTE AS window_start, window_end, {sql.rank("window_end")} AS rank,
+SELECT window_end - INTERVAL 30 MINUTE AS window_start, window_end,
+       {sql.rank("window_end")} AS rank,
        word, n
 FROM counts QUALIFY rank <= 10
 """
@@ -47,7 +49,8 @@ FROM mentions JOIN scores USING (arrival_id) GROUP BY ALL
 
 STREAM_TRACK_PHRASES = f"""
 WITH {sql.PHRASE_MATCHES}
-SELECT phrase, date_trunc('hour', created_at) AS bin_start, count(*) AS n_posts, max(created_at) AS last_at
+SELECT phrase, date_trunc('hour', created_at) AS bin_start, count(*) AS n_posts,
+       max(created_at) AS last_at
 FROM phrase_matches WHERE created_at IS NOT NULL GROUP BY ALL
 """
 
@@ -55,7 +58,8 @@ STREAM_BURST_ALERTS = f"""
 WITH {sql.TOPIC_HOURS}
 SELECT now.*, coalesce(sum(earlier.n), 0)::BIGINT AS n_before
 FROM hourly AS now LEFT JOIN hourly AS earlier
-  ON now.label = earlier.label AND date_diff('hour', earlier.bin_start, now.bin_start) BETWEEN 1 AND 24
+  ON now.label = earlier.label
+     AND date_diff('hour', earlier.bin_start, now.bin_start) BETWEEN 1 AND 24
 GROUP BY now.label, now.bin_start, now.n HAVING now.n >= 5 AND 4 * now.n >= n_before
 """
 
@@ -67,9 +71,11 @@ WITH {_HASHTAG_USES},
 moments AS (
     SELECT hashtag, created_at, count(*) AS n,
            coalesce(created_at > lag(created_at) OVER in_time + INTERVAL 30 MINUTE, true) AS begins
-    FROM uses GROUP BY hashtag, created_at WINDOW in_time AS (PARTITION BY hashtag ORDER BY created_at))
+    FROM uses
+    GROUP BY hashtag, created_at WINDOW in_time AS (PARTITION BY hashtag ORDER BY created_at))
 SELECT hashtag, min(created_at) AS first_at, max(created_at) AS last_at, sum(n)::BIGINT AS n
-FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY hashtag ORDER BY created_at) AS spell FROM moments)
+FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY hashtag ORDER BY created_at) AS spell
+      FROM moments)
 GROUP BY hashtag, spell HAVING sum(n) >= 5
 """
 

@@ -11,7 +11,8 @@ MULTI_TOPIC_TIMELINES = f"""
 WITH {sql.TOPIC_HOURS}
 SELECT label, bin_start, sum(n_tags)::BIGINT AS n, count(*) AS n_posts,
        count(DISTINCT post_id) AS n_distinct_posts, n_posts / n_all AS share
-FROM topic_posts JOIN (SELECT bin_start, count(*) AS n_all FROM dated GROUP BY ALL) USING (bin_start)
+FROM topic_posts JOIN (SELECT bin_start, count(*) AS n_all
+                       FROM dated GROUP BY ALL) USING (bin_start)
 GROUP BY label, bin_start, n_all
 """
 
@@ -32,7 +33,8 @@ FROM marked GROUP BY post_day
 TOPIC_DISTINCTIVE_WORDS = f"""
 WITH {sql.STOP_WORDS}, {sql.topic_posts("posts")},
 held AS (
-    SELECT DISTINCT * FROM (SELECT arrival_id, unnest({sql.words("lower(text)")}) AS word FROM posts)
+    SELECT DISTINCT *
+    FROM (SELECT arrival_id, unnest({sql.words("lower(text)")}) AS word FROM posts)
     WHERE {sql.IS_CONTENT} AND NOT starts_with(word, '#')),
 sizes AS (
     SELECT label, count(*) AS inside, (SELECT count(text) FROM posts) - count(*) AS outside
@@ -51,7 +53,8 @@ FROM counts JOIN sizes USING (label) QUALIFY rank <= 20
 TOPIC_LEAD_LAG = f"""
 WITH {sql.TOPIC_HOURS}, {sql.DENSE_OVER_ALL_POSTS},
 pairs AS (
-    SELECT a.label AS label_a, b.label AS label_b, bin_start, a.n, unnest(range(-6, 7))::INT AS lag_hours
+    SELECT a.label AS label_a, b.label AS label_b, bin_start, a.n,
+           unnest(range(-6, 7))::INT AS lag_hours
     FROM dense AS a JOIN dense AS b USING (bin_start) WHERE a.label < b.label)
 SELECT label_a, label_b, lag_hours, count(later.n) AS n_hours,
        nullif(corr(pairs.n, later.n), 'NaN') AS correlation

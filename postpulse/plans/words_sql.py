@@ -9,7 +9,8 @@ lowered AS (SELECT * REPLACE (lower(word) AS word) FROM content)"""
 
 VOCABULARY_RANKING = f"""
 WITH {_WORDS}
-SELECT word, n, row_number() OVER ranked AS rank, sum(n) OVER ranked / sum(n) OVER () AS cumulative_share
+SELECT word, n, row_number() OVER ranked AS rank,
+       sum(n) OVER ranked / sum(n) OVER () AS cumulative_share
 FROM (SELECT word, count(*) AS n FROM tokens WHERE {sql.IS_CONTENT} GROUP BY word)
 WINDOW ranked AS (ORDER BY n DESC, word)
 """
@@ -53,7 +54,8 @@ changes AS (
     SELECT now.*, coalesce(earlier.n, 0) AS n_before, (now.n + 1) / (n_before + 1) AS growth
     FROM counts AS now LEFT JOIN counts AS earlier
       ON earlier.word = now.word AND earlier.bin_start = now.bin_start - INTERVAL 1 HOUR)
-SELECT bin_start, {sql.rank("bin_start", "growth DESC, n DESC, word")} AS rank, word, n, n_before, growth
+SELECT bin_start, {sql.rank("bin_start", "growth DESC, n DESC, word")} AS rank, word, n, n_before,
+       growth
 FROM changes WHERE n >= 3 AND n > n_before QUALIFY rank <= 10
 """
 
@@ -88,7 +90,8 @@ SELECT post_day, {sql.rank("post_day")} AS rank, word, n, hour_key FROM counts Q
 
 TRENDING_WORDS = f"""
 WITH {_WORDS},
-batches AS (SELECT arrival_id, row_number() OVER (ORDER BY arrival_id) // 300 AS batch_id FROM posts),
+batches AS (SELECT arrival_id, row_number() OVER (ORDER BY arrival_id) // 300 AS batch_id
+            FROM posts),
 windows AS (SELECT *, unnest(range(batch_id // 2, batch_id // 2 + 3)) AS window_id FROM batches),
 counts AS (
     SELECT window_id, word, count(*) AS n FROM content JOIN windows USING (arrival_id)

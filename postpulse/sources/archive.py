@@ -6,6 +6,7 @@ large for one file is a folder of that name, whose part files follow each other
 
 import datetime
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from postpulse.sources.text_files import (
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _LAST_DATE = rf"({_DATE})(?!.*{_DATE})"
+_UNDATED = "a day file needs its date in its name: "
 
 
 def day_in_name(path: str) -> datetime.date | None:
@@ -34,17 +36,22 @@ def day_in_name(path: str) -> datetime.date | None:
 def find_day_files(spark: SparkSession, paths: Paths, skip_missing: bool = False) -> dict[str, str]:
     """The day files at or under ``paths``, by name. Of two with one name, the first counts."""
     found: dict[str, str] = {}
-    for path in existing_paths(spark, paths, skip_missing):
-        if day_in_name(path):
+    for root in existing_paths(spark, paths, skip_missing):
+        for path in _day_files_under(spark, root):
             found.setdefault(files.name_of(path), path)
-        elif files.is_folder(spark, path):
-            inside = [f"{path}/{name}" for name in files.list_names(spark, path)]
-            found = find_day_files(spark, inside, skip_missing) | found
-        else:
-            raise ValueError(f"a day file needs its date in its name: {path}")
     return dict(sorted(found.items()))
 
 
+def _day_files_under(spark: SparkSession, path: str) -> Iterator[str]:
+    if day_in_name(path):
+        yield path
+    elif files.is_folder(spark, path):
+        for name in files.list_names(spark, path):
+            yield from _day_files_under(spark, f"{path}/{name}")
+    else:
+        raise ValueError(f"{_UNDATED}{path}")
+
+
 def scan_lines(spark: SparkSession, paths: Paths, skip_missing: bool = False) -> DataFrame:
     """One row per line of the day files at or under ``paths``, with its ``file_day``."""
     return _with_file_day(scan_text(spark, paths, skip_missing))
@@ -79,7 +86,7 @@ def write_day_files(lines: DataFrame, folder: str) -> None:
 def file_day() -> Column:
     """The day of the file in the column ``file_path``."""
     written = F.regexp_extract(F.substring_index("file_path", "/", -2), _LAST_DATE, 1)
-    complaint = F.concat(F.lit("a day file needs its date in its name: "), "file_path")
+    complaint = F.concat(F.lit(_UNDATED), "file_path")
     return F.coalesce(written.try_cast("date"), F.raise_error(complaint))
 
 

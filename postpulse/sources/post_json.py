@@ -16,6 +16,32 @@ LINE_SCHEMA = """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _if_typed(value: str, sql_type: str) -> str:
+    return f"if(schema_of_variant({value}) = '{sql_type}', CAST({value} AS {sql_type}), NULL)"
+
+
+_FIELDS = f"""
+    _record.id AS post_id,
+    _record.created_at AS written_time,
+    _time AS created_at,
+    _record.user.id AS user_id,
+    {_if_typed("_record.user.name", "STRING")} AS user_name,
+    {_if_typed("_record.text", "STRING")} AS text,
+    _record.delete IS NOT NULL AND NOT is_variant_null(_record.delete)
+        OR _record.limit IS NOT NULL AS is_notice,
+    {_if_typed("try_variant_get(_record.delete, '$.status.id')", "BIGINT")} AS deleted_id
+"""
+
+_REASON = r"""
+    CASE WHEN text IS NOT NULL AND created_at IS NOT NULL THEN NULL
+         WHEN line RLIKE r'\A\s*\z' THEN 'blank'
+         WHEN _record IS NULL THEN 'not_json'
+         WHEN is_notice THEN 'notice'
+         WHEN text IS NULL THEN 'no_text'
+         ELSE 'bad_time' END
+"""
+
+
 def classify_lines(lines: DataFrame, require_id: bool = False) -> DataFrame:
     """Parse the column ``line``, keeping every row. Works on tables and on streams.
 
@@ -27,38 +53,20 @@ def classify_lines(lines: DataFrame, require_id: bool = False) -> DataFrame:
     # Spark's parser stops after the first value and ignores what follows. Parsing the line as the
     # first item of a list, whose closing item must turn up too, exposes trailing text.
     wrapped = F.concat(F.lit("["), "line", F.lit(',{"end_of_line":true}]'))
-    items = F.from_json(wrapped, f"ARRAY<STRUCT<{LINE_SCHEMA}, end_of_line: BOOLEAN>>", _STRICT_JSON)
-    # Filters are not pushed through a generator, so a line is parsed once however it is used.
-    parsed = lines.select("*", F.explode(F.array(items)).alias("_items"))
-    is_whole = (F.size("_items") == 2) & F.get("_items", 1)["end_of_line"]
-    record = F.col("_record")
-    deletion = F.when(~F.is_variant_null(record["delete"]), record["delete"])
-    fields = F.struct(
-        record["id"].alias("post_id"),
-        record["created_at"].alias("written_time"),
-        parse_created_at(record["created_at"]).alias("created_at"),
-        record["user"]["id"].alias("user_id"),
-        _if_typed(record["user"]["name"], "STRING").alias("user_name"),
-        _if_typed(record["text"], "STRING").alias("text"),
-        (deletion.isNotNull() | record["limit"].isNotNull()).alias("is_notice"),
-        _if_typed(F.try_variant_get(deletion, "$.status.id", "variant"), "BIGINT").alias(
-            "deleted_id"
-        ),
-    )
-    lacks_id = F.lit(require_id) & F.col("post_id").isNull()
-    reason = (
-        F.when(F.col("text").isNotNull() & F.col("created_at").isNotNull(), F.when(lacks_id, "no_id"))
-        .when(F.col("line").rlike(r"\A\s*\z"), "blank")
-        .when(record.isNull(), "not_json")
-        .when(F.col("is_notice"), "notice")
-        .when(F.col("text").isNull(), "no_text")
-        .otherwise("bad_time")
-    )
+    schema = f"ARRAY<STRUCT<{LINE_SCHEMA}, end_of_line: BOOLEAN>>"
+    record = F.expr("if(size(_items) = 2 AND get(_items, 1).end_of_line, get(_items, 0), NULL)")
+    reason = F.expr(_REASON)
+    if require_id:
+        reason = F.coalesce(reason, F.when(F.col("post_id").isNull(), "no_id"))
+    # Filters are not pushed through a generator, so each of the two steps that pass through one
+    # is done once per line, however its columns are used.
     return (
-        parsed.withColumn("_record", F.when(is_whole, F.get("_items", 0)))
-        .select("*", F.inline(F.array(fields)))
+        lines.withColumn("_items", F.explode(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
+        .withColumn("_record", record)
+        .withColumn("_time", parse_created_at("_record.created_at"))
+        .selectExpr("*", f"inline(array(struct({_FIELDS})))")
         .withColumn("reason", reason)
-        .drop("_items", "_record")
+        .drop("_items", "_record", "_time")
     )
 
 
@@ -85,7 +93,3 @@ def parse_posts(lines: DataFrame, strict: bool = False) -> DataFrame:
 def rejected_line() -> Column:
     """The raw line where it is no post and null elsewhere, so that posts are not carried twice."""
     return F.when(~is_post(), F.col("line")).alias("line")
-
-
-def _if_typed(value: Column, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from postpulse.operators.ordering import number_rows
-from postpulse.runtime import scratch_folder
+from postpulse.runtime import scratch_folder, shuffle_partitions
 from postpulse.sources import files
 from postpulse.sources.archive import write_day_files
 from postpulse.sources.tables import stream_post_table
@@ -59,7 +59,7 @@ def in_arrival_order(posts: DataFrame, n_micro_batches: int = 2) -> DataFrame:
     """Stream stored posts in micro-batches that follow each other in order of arrival."""
     spark = posts.sparkSession
     folder = scratch_folder(spark, "deliveries")
-    files_per_batch = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // n_micro_batches, 1)
+    files_per_batch = max(shuffle_partitions(spark) // n_micro_batches, 1)
     ordered = posts.repartitionByRange(files_per_batch * n_micro_batches, "arrival_id")
     ordered.write.parquet(folder)
     for place, name in enumerate(files.list_names(spark, folder), start=1):

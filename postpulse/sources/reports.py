@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import layouts
-from postpulse.functions.clock import hour_key, parse_hour_key
+from postpulse.functions.clock import parse_hour_key
 
 _TIMELINE_START = r"\A[0-9]{10}, [0-9]+,[0-9]+,"
 
@@ -14,14 +14,6 @@ def format_report(rows: DataFrame, layout: str) -> DataFrame:
     return rows.withColumn("report_line", layouts.render(layout))
 
 
-def timeline_lines(series: DataFrame) -> DataFrame:
-    """Print subtotals (label, bin_start, duration_s, n) as the column ``line``."""
-    line = layouts.render(
-        layouts.TIMELINE, hour_key=hour_key("bin_start"), label=F.translate("label", "\r\n", "  ")
-    )
-    return series.select(line.alias("line"))
-
-
 def parse_timeline_lines(lines: DataFrame) -> DataFrame:
     """Add label, bin_start, duration_s, n and ``is_valid`` to printed timeline lines."""
     # The label is all that follows the third comma, and may hold commas itself.

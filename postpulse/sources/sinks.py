@@ -30,7 +30,9 @@ def write_results(
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
     options = _CSV_OPTIONS if file_format == "csv" else {}
-    writer = rows.hint("rebalance", split_by).write.partitionBy(split_by) if split_by else rows.write
+    writer = rows.write
+    if split_by:
+        writer = rows.hint("rebalance", split_by).write.partitionBy(split_by)
     writer.save(path, file_format, **options)
     stored = rows.sparkSession.read.load(path, file_format, rows.schema, **options)
     return stored.select(*rows.columns)

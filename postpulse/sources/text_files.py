@@ -43,7 +43,8 @@ def scan_text(spark: SparkSession, paths: Paths, skip_missing: bool = False) ->
     With ``skip_missing``, files that are absent or unreadable are logged and passed over.
     """
     reader = spark.read.format("text").options(**_options(skip_missing))
-    return _located_lines(reader.load(existing_paths(spark, paths, skip_missing)))
+    present = existing_paths(spark, paths, skip_missing)
+    return _located_lines(reader.load([_literal(path) for path in present]))
 
 
 def stream_text(
@@ -98,6 +99,7 @@ def write_text_in_order(
 
 
 def _literal(path: str) -> str:
+    """A file pattern that matches just this path."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 

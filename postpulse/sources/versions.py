@@ -56,7 +56,7 @@ class Output:
         return f"{self.path}/{self.versions[-1]}/{part}".rstrip("/")
 
     def read(self, part: str, like: DataFrame | None = None) -> DataFrame:
-        """A Parquet table of the version in force, with the columns of ``like`` if that is given."""
+        """A Parquet table of the version in force, with the columns of ``like`` if given."""
         if like is None:
             return self.spark.read.parquet(self.latest(part))
         return self.spark.read.schema(like.schema).parquet(self.latest(part)).select(*like.columns)
@@ -93,7 +93,9 @@ class VersionedTable:
     same step as the rows, which is what makes an update safe to repeat.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+    ):
         """``partition`` gives each row a date or an integer; without it the table is one piece."""
         self.output = Output(spark, path)
         self.schema = schema
@@ -117,7 +119,7 @@ class VersionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some partitions, or of the whole table."""
         paths = [
-            self._folder(version, partition)
+            _partition_folder(self.output, version, partition)
             for partition, versions in self.partitions.items()
             if partitions is None or partition in partitions
             for version in versions
@@ -142,9 +144,11 @@ class VersionedTable:
             if quarantine is not None:
                 quarantine.write.parquet(f"{draft.folder}/quarantine")
             partitions = {key: held for key, held in self.partitions.items() if key not in replace}
-            for partition in self._partitions_in(draft.folder):
+            written = _partitions_in(self.output.spark, draft.folder)
+            for partition in written:
                 partitions[partition] = [*partitions.get(partition, []), self.output.next_version]
-            draft.notes.update(notes, partitions=partitions, replaced=sorted(replace))
+            changed = sorted({*replace, *written})
+            draft.notes.update(notes, schema=self.schema, partitions=partitions, changed=changed)
 
     def merge(
         self,
@@ -163,24 +167,34 @@ class VersionedTable:
 
     def last_changed(self) -> list[str]:
         """The partitions that the version in force wrote or dropped."""
-        written = self._partitions_in(self.output.latest())
-        return sorted({*written, *self.notes["replaced"]})
-
-    def superseded(self) -> list[str]:
-        """The folders that the table no longer reads, for a retention job to remove."""
-        return [
-            self._folder(version, partition)
-            for version in self.output.versions
-            for partition in self._partitions_in(f"{self.output.path}/{version}")
-            if version not in self.partitions.get(partition, [])
-        ]
+        return self.notes["changed"]
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the :class:`VersionedTable` that a job keeps at ``path``, as they now stand."""
+    notes = Output(spark, path).notes
+    if "schema" not in notes:
+        raise FileNotFoundError(f"no table has been published in {path}")
+    return VersionedTable(spark, path, notes["schema"]).read()
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders that a :class:`VersionedTable` no longer reads, for a retention job to remove."""
+    output = Output(spark, path)
+    return [
+        _partition_folder(output, version, partition)
+        for version in output.versions
+        for partition in _partitions_in(spark, f"{output.path}/{version}")
+        if version not in output.notes["partitions"].get(partition, [])
+    ]
+
+
+def _partition_folder(output: Output, version: str, partition: str) -> str:
+    return f"{output.path}/{version}/rows/part={partition}"
 
-    def _folder(self, version: str, partition: str) -> str:
-        return f"{self.output.path}/{version}/rows/part={partition}"
 
-    def _partitions_in(self, folder: str) -> list[str]:
-        names = files.list_names(self.output.spark, f"{folder}/rows")
-        return [name.removeprefix("part=") for name in names]
+def _partitions_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name.removeprefix("part=") for name in files.list_names(spark, f"{folder}/rows")]
 
 
 def replacing(key: Sequence[str]) -> Combine:

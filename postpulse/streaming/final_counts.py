@@ -1,6 +1,5 @@
 """Hourly counts that are published once, when the hour closes, and never revised."""
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,18 +59,20 @@ def publish_hourly_counts(
     hours = closed_hours(uses.union(ticks), label, lateness_s)
     writer = hours.writeStream.format("parquet").option("path", hours_path)
 
-    runner.run(writer, output, interval)
-    if input_ends and (last_end := _end_of_open_hours(spark, runner.checkpoint_of(output))):
-        tick = last_end + datetime.timedelta(seconds=lateness_s)
-        local_frame(spark, [(tick, 0)], _USES_SCHEMA).write.mode("append").parquet(ticks_path)
-        runner.run(writer, output)
+    runner.run(spark, writer, output, interval, small_state=True)
+    last_end = _end_of_open_hours(spark, runner.checkpoint_of(output)) if input_ends else None
+    if last_end is not None:
+        tick = local_frame(spark, [(last_end + lateness_s, 0)], "created_at BIGINT, n INT")
+        tick = tick.withColumn("created_at", F.timestamp_seconds("created_at"))
+        tick.write.mode("append").parquet(ticks_path)
+        runner.run(spark, writer, output, small_state=True)
     return spark.read.schema(hours.schema).parquet(hours_path)
 
 
-def _end_of_open_hours(spark: SparkSession, checkpoint: str) -> datetime.datetime | None:
-    """When the last hour ends that the stream's state still holds a count for."""
+def _end_of_open_hours(spark: SparkSession, checkpoint: str) -> int | None:
+    """The end, in epoch seconds, of the last hour that the stream's state holds a count for."""
     if not files.list_names(spark, f"{checkpoint}/commits"):
         return None
     state = spark.read.format("statestore").load(checkpoint).select("key.window.end", "value.*")
-    end = state.toDF("end", "n").where(F.col("n") > 0).agg(F.max(F.unix_seconds("end"))).first()[0]
-    return None if end is None else datetime.datetime.fromtimestamp(end, datetime.timezone.utc)
+    counted = state.toDF("end", "n").where(F.col("n") > 0)
+    return counted.agg(F.max(F.unix_seconds("end"))).first()[0]

@@ -46,7 +46,7 @@ def _upsert_bins(
         table.merge(changed, replacing(key), micro_batch=micro_batch)
         after_batch(table)
 
-    per_batch(bins, handle, output, interval)
+    per_batch(bins, handle, output, interval, small_state=True)
     return table.read()
 
 
@@ -168,7 +168,7 @@ def hashtag_spells(
     min_count: int = 5,
     interval: str | None = None,
 ) -> DataFrame:
-    """Each hashtag's spells of at least ``min_count`` uses, which a longer silence than ``gap_s`` ends.
+    """Each hashtag's spells of at least ``min_count`` uses with no pause over ``gap_s``.
 
     Shorter spells are stored too, because a late post may lengthen them or join two into one.
     """

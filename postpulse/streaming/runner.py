@@ -3,14 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postpulse.runtime import local_frame
+from postpulse.runtime import SHUFFLE_PARTITIONS, local_frame, settings
 from postpulse.sources.sinks import preview
 from postpulse.sources.versions import VersionedTable
 
+_SMALL_STATE_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,10 +36,23 @@ def checkpoint_of(output: str) -> str:
     return f"{output}/_checkpoint"
 
 
-def run(writer: DataStreamWriter, output: str, interval: str | None = None) -> None:
-    """Run a stream until it has drained its input or, with an ``interval``, until it is stopped."""
+def run(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    output: str,
+    interval: str | None = None,
+    small_state: bool = False,
+) -> None:
+    """Run a stream until it has drained its input or, with an ``interval``, until it is stopped.
+
+    Every micro-batch commits one state store per shuffle partition. ``small_state`` says that the
+    stream's aggregate is bounded by the calendar, so that a few stores do even on a large cluster.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint_of(output)).trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", checkpoint_of(output)).trigger(**trigger)
+    # A stream copies the session's settings when it starts.
+    with settings(spark, {SHUFFLE_PARTITIONS: _SMALL_STATE_PARTITIONS} if small_state else {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -49,16 +64,18 @@ def per_batch(
     handle: Callable[[DataFrame, int], None],
     output: str,
     interval: str | None = None,
+    small_state: bool = False,
 ) -> None:
     """Call ``handle(rows, micro_batch)`` with the new or changed rows of each micro-batch.
 
     After a stop, Spark repeats the last micro-batch unless it knows that it was handled.
     """
-    run(stream.writeStream.outputMode("update").foreachBatch(handle), output, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    run(stream.sparkSession, writer, output, interval, small_state)
 
 
 def is_new(micro_batch: int, notes: dict) -> bool:
-    """Whether a micro-batch is missing from an output that notes the last ``micro_batch`` applied."""
+    """Whether an output, which notes the last ``micro_batch`` applied, still lacks this one."""
     return micro_batch > notes.get("micro_batch", -1)
 
 
@@ -78,7 +95,7 @@ def append_each_batch(
     output: str,
     interval: str | None = None,
 ) -> DataFrame:
-    """Run any table query on each micro-batch alone, and return all results with their ``micro_batch``."""
+    """Run any table query on each micro-batch alone, and keep all results in one table."""
     spark = stream.sparkSession
     columns = query(local_frame(spark, [], stream.schema.toDDL())).schema.toNullable().toDDL()
     table = VersionedTable(spark, output, f"micro_batch BIGINT, {columns}")

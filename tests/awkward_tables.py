@@ -20,7 +20,16 @@ _WORDS = [
     *("#", "#Pluie", "#pluie", "#orage", "#Vent", "#vent,", "a#b", "#stop", "#grêle", "sans"),
     *("Kansas", "kansas city", "Kansas City", "City Hall", "Kansas-City Hall", "Marie Dupont"),
     *("Saint Jean de Luz", "Jean", "Bora Bora Bora", "NFL", "l'NFL.", "Émile Zola", "Émile Zola"),
-    *("bravo", "Superbe", "horrible", "horrible.", "bof?", "breaking", "News", "https://a.example/x"),
+    *(
+        "bravo",
+        "Superbe",
+        "horrible",
+        "horrible.",
+        "bof?",
+        "breaking",
+        "News",
+        "https://a.example/x",
+    ),
 ]
 _GAPS = [" "] * 12 + ["  ", "\n", " \n ", "\t", "\r\n", " ", ". ", "\x0b"]
 _ODD_TEXTS = [None, "", " ", " \n ", "\n", "...", " . ! ", "\t", " #Pluie  #pluie ", "superbowl  "]
@@ -44,6 +53,8 @@ _ODD_LINES = [
     f'{{{_TIME},"TEXT":"#SuperBowl"}}',
     f'{{"retweeted_status":{{{_TIME},"text":"#SuperBowl"}}}}',
     f' {{ {_TIME} ,\r"text" : "#SuperBowl padded" }}\r',
+    f'{{"id":"","user":"",{_TIME},"text":"#SuperBowl"}}',
+    f'{{"id":{2**64},"user":[{{"id":1}}],{_TIME},"text":"#SuperBowl"}}',
     f'{{{_TIME},"text":"#SuperBowl","id":"5","user":"nobody"}}',
     f'{{"id":1.5,"user":{{"id":[1],"name":7}},{_TIME},"text":"\\u0023SuperBowl \\ud83d\\udd25"}}',
     f'{{{_TIME},"text":"#SuperBowl with a notice","id":3,"limit":1}}',
@@ -61,7 +72,9 @@ _ODD_LINES = [
         )
     ),
 ]
-_ODD_POINTS = ["", " ", "# 1 1:5", "bin,count", "3 1:", "3 1:n/a", "3 1:-4", "3  1:4", "3 2:4", "3 1:4\r"]
+_ODD_POINTS = [
+    "", " ", "# 1 1:5", "bin,count", "3 1:", "3 1:n/a", "3 1:-4", "3  1:4", "3 2:4", "3 1:4\r"
+]
 _ODD_POINTS += ["3 1:1e3", "٣ 1:4", ".5 1:4", " 7 ", "7.0", "  8.0 1:2.5 ", "007 1:010"]
 
 
@@ -69,7 +82,8 @@ def _text(rng: random.Random) -> str | None:
     if rng.random() < 0.08:
         return rng.choice(_ODD_TEXTS)
     length = 400 if rng.random() < 0.005 else rng.randint(1, 12)
-    return "".join(rng.choice(_WORDS) + rng.choice(_GAPS) for _ in range(length))[: rng.choice([-1, None])]
+    text = "".join(rng.choice(_WORDS) + rng.choice(_GAPS) for _ in range(length))
+    return rng.choice([text[:-1], text])
 
 
 def _time(rng: random.Random, progress: float) -> datetime.datetime:
@@ -98,7 +112,9 @@ def _post_lines(rng: random.Random, size: int) -> list[tuple]:
             line = json.dumps({"delete": {"status": {"id": post_id}}})
         lines += [(number / size, line)] * rng.choice([1] * 20 + [2])
     days = [datetime.date(2019, 10, day) for day in (25, 26, 28)]
-    numbered = [(3 * no, days[int(place * 3)], line) for no, (place, line) in enumerate(sorted(lines))]
+    numbered = [
+        (3 * no, days[int(place * 3)], line) for no, (place, line) in enumerate(sorted(lines))
+    ]
     return rng.sample(numbered, len(numbered))
 
 
@@ -117,7 +133,7 @@ def _series_counts(rng: random.Random) -> list[tuple]:
     for label in ("#Pluie", "#pluie", "a, b", "#superbowl", "dawn", "dusk"):
         peak = rng.randrange(24)
         shapes[label] = [
-            rng.choice([0, 1, 2, 3, None]) if (hour - peak) % 24 > 5 else rng.choice([9, 14, 30, 90])
+            rng.choice([0, 1, 2, 3, None] if (hour - peak) % 24 > 5 else [9, 14, 30, 90])
             for hour in range(rng.randint(80, 130))
         ]
     counts = [
@@ -176,15 +192,28 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         topic_tags=[
             *[("#superbowl", tag) for tag in ("#SuperBowl", "#SUPERBOWL", "#SuperBowlLIV")],
             *[("météo / a, b", tag) for tag in ("#pluie", "#pluie", "#Orage", "#vent ", None, "")],
-            *[("", "#orage"), ("no hash", "fou"), ("dots", "..."), ("unused", "#rien"), ("void", None)],
+            *[
+                ("", "#orage"),
+                ("no hash", "fou"),
+                ("dots", "..."),
+                ("unused", "#rien"),
+                ("void", None),
+            ],
         ],
         track_phrases=[
             [phrase]
-            for phrase in (None, "", " ", "breaking", "Breaking", " news  breaking ", "fou fou", "jamais")
+            for phrase in (
+                None, "", " ", "breaking", "Breaking", " news  breaking ", "fou fou", "jamais"
+            )
             for _ in range(2)
         ],
         gazetteer=[
-            *[("Kansas", "LOC"), ("Kansas City", "LOC"), ("KANSAS-CITY", "ORG"), ("City Hall", "MISC")],
+            *[
+                ("Kansas", "LOC"),
+                ("Kansas City", "LOC"),
+                ("KANSAS-CITY", "ORG"),
+                ("City Hall", "MISC"),
+            ],
             *[("Marie Dupont", "PER"), ("Marie Dupont", "MISC"), ("Marie Dupont", "PER")],
             *[("Saint-Jean-de-Luz", "LOC"), ("Jean", "PER"), ("Bora Bora", "LOC"), ("Hall", "PER")],
             *[("NFL", "ORG"), ("Émile Zola", "PER"), ("", "PER"), (" - ", "LOC")],

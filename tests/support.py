@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,7 +51,9 @@ def write_lines(path: Path, lines) -> str:
 def write_table(path: Path | str, name: str, records) -> None:
     """Write rows as one Parquet file with the schema of a standard table."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in records], schema)
+    table = pa.Table.from_pylist(
+        [dict(zip(schema.names, row, strict=True)) for row in records], schema
+    )
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     # A running stream must not see the file before it is complete.
     hidden = Path(path).with_name("_incomplete")
@@ -77,14 +79,17 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = table_path(data_dir, name)
-            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+            connection.read_parquet(
+                f"{path}/*.parquet" if os.path.isdir(path) else path
+            ).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
 def _in_utc(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     types = (
-        pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types
+        pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind
+        for kind in table.schema.types
     )
     return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
@@ -127,19 +132,6 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     assert_rows(found, rows(wanted))
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict) -> Iterator[None]:
-    """Change settings of the session for a while."""
-    before = {key: spark.conf.get(key) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def forget_last_commit(output: Path) -> None:
     """Leave a stream's checkpoint as if it had died just after writing its last micro-batch."""
     (commits,) = output.glob("**/_checkpoint/commits")

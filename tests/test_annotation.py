@@ -18,7 +18,9 @@ def posts_table(spark, *texts):
 def test_a_match_loses_to_any_longer_or_earlier_overlapping_match(spark):
     names = [("a b", "X"), ("b c", "X"), ("c d", "X"), ("d", "X"), ("b c d e f", "Y")]
     gazetteer = local_frame(spark, names, "entity STRING, entity_type STRING")
-    mentions = entity_mentions(posts_table(spark, "A-B c d, D", "a b c d e f", "b", None), gazetteer)
+    mentions = entity_mentions(
+        posts_table(spark, "A-B c d, D", "a b c d e f", "b", None), gazetteer
+    )
     assert_rows(
         mentions,
         [(0, 0, "A B", "a b", "X"), (0, 4, "D", "d", "X"), (1, 1, "b c d e f", "b c d e f", "Y")],
@@ -28,9 +30,13 @@ def test_a_match_loses_to_any_longer_or_earlier_overlapping_match(spark):
 def test_sentences_are_clamped_before_they_are_averaged(spark):
     weights = [("bravo", 1), ("superbe", 2), ("horrible", -2)]
     lexicon = local_frame(spark, weights, "word STRING, weight INT")
-    posts = posts_table(spark, "bravo, Superbe match.", "horrible horrible. superbe fin !", "oui", "?")
+    posts = posts_table(
+        spark, "bravo, Superbe match.", "horrible horrible. superbe fin !", "oui", "?"
+    )
     assert_rows(
-        sentiment.post_sentiment(posts, lexicon), [(0, 1, 4.0), (1, 2, 2.0), (2, 1, 2.0), (3, 0, None)]
+        sentiment.post_sentiment(posts, lexicon), [
+            (0, 1, 4.0), (1, 2, 2.0), (2, 1, 2.0), (3, 0, None)
+        ]
     )
 
 

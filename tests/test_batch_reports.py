@@ -60,7 +60,10 @@ def stop_word_file(tmp_path):
 
 def printed(output):
     """The report lines of all closed batches, then those of the open ones."""
-    parts = [*sorted(output.glob("v*/report/part-*")), *sorted(max(output.glob("v*")).glob("open_report/part-*"))]
+    parts = [
+        *sorted(output.glob("v*/report/part-*")),
+        *sorted(max(output.glob("v*")).glob("open_report/part-*")),
+    ]
     return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
 
 
@@ -86,10 +89,9 @@ def test_timeline_prints_subtotals_that_consolidate(spark, archive, tmp_path):
 
 
 def test_top_words_rank_noise_and_show_the_first_hour(spark, archive, stop_word_file, tmp_path):
-    reports.topic_top_words(
-        spark, archive, str(tmp_path / "out"), stop_word_file=stop_word_file, batch_size=3, k=2,
-        pace=Pace(files_per_trigger=1),
-    )
+    options = {"stop_word_file": stop_word_file, "batch_size": 3, "k": 2}
+    pace = Pace(files_per_trigger=1)
+    reports.topic_top_words(spark, archive, str(tmp_path / "out"), pace=pace, **options)
     assert len(Output(spark, str(tmp_path / "out")).versions) == 2
     assert printed(tmp_path / "out") == [
         *("2,  match,  2020020300", "1,  #SUPERBOWL,  2020020300"),
@@ -123,7 +125,9 @@ def test_lines_that_are_no_posts_are_counted_and_quarantined(spark, tmp_path):
     mentions = reports.topic_entities(spark, day, str(tmp_path / "out"), gazetteer, batch_size=3)
     assert_rows(mentions, [(3, 2, 1, "le match", "MISC", 0.0, "le match, MISC 0.0")])
     quarantine = Output(spark, str(tmp_path / "out")).read_all("quarantine")
-    assert_rows(quarantine.select("line_id", "reason", "line"), [(1, "blank", ""), (2, "not_json", "{")])
+    assert_rows(
+        quarantine.select("line_id", "reason", "line"), [(1, "blank", ""), (2, "not_json", "{")]
+    )
 
 
 def test_entities_from_a_caller_s_model(spark, archive, tmp_path):
@@ -134,7 +138,9 @@ def test_entities_from_a_caller_s_model(spark, archive, tmp_path):
     assert printed(tmp_path / "out") == ["fou, PER 0.0"] * 2
 
 
-def test_a_missing_day_fails_trending_words_and_is_skipped_otherwise(spark, archive, tmp_path, caplog):
+def test_a_missing_day_fails_trending_words_and_is_skipped_otherwise(
+    spark, archive, tmp_path, caplog
+):
     unreadable = write_lines(tmp_path / "elsewhere" / "2020-02-06.gz", ["not compressed"])
     named = [f"{archive}/2020-02-03", f"{archive}/2020-02-05", unreadable]
     with pytest.raises(FileNotFoundError, match="2020-02-05"):
@@ -142,7 +148,9 @@ def test_a_missing_day_fails_trending_words_and_is_skipped_otherwise(spark, arch
     with caplog.at_level(logging.WARNING):
         timeline = reports.topic_timeline(spark, named, str(tmp_path / "out"), ["FOU"], "#fou")
     assert "2020-02-05" in caplog.text
-    assert_rows(timeline.select("report_line"), [["2020020301, 3600,2,#fou"], ["2020020304, 3600,1,#fou"]])
+    assert_rows(
+        timeline.select("report_line"), [["2020020301, 3600,2,#fou"], ["2020020304, 3600,1,#fou"]]
+    )
 
 
 def test_a_report_cannot_resume_with_another_batch_size(spark, archive, tmp_path):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.learning.forecast import forecast_last_hours
 from postpulse.operators import bursts
+from postpulse.operators.burst_states import state_segments
 from postpulse.operators.series import fill_gaps
 from postpulse.plans import inputs
 from postpulse.plans.bursts import burst_state_segments
@@ -28,7 +29,11 @@ def hour(number):
 
 
 def series_table(spark, shapes):
-    bins = [(str(no), hour(place), n) for no, shape in enumerate(shapes) for place, n in enumerate(shape)]
+    bins = [
+        (str(no), hour(place), n)
+        for no, shape in enumerate(shapes)
+        for place, n in enumerate(shape)
+    ]
     return local_frame(spark, bins, "label STRING, bin_start TIMESTAMP, n BIGINT")
 
 
@@ -47,7 +52,8 @@ def best_cut(counts):
         return sum((n - Fraction(sum(group), len(group))) ** 2 for n in group)
 
     def cost(cut):
-        return deviation([n for n in counts if n <= cut]) + deviation([n for n in counts if n > cut])
+        low, high = [n for n in counts if n <= cut], [n for n in counts if n > cut]
+        return deviation(low) + deviation(high)
 
     return min(sorted(set(counts), reverse=True), key=cost)
 
@@ -91,7 +97,10 @@ def cheapest_path(counts):
     for n in counts:
         best = {
             state: min(
-                (cost + hour_cost(counts, n, state) + (state > last) * math.log(len(counts)), [*path, state])
+                (
+                    cost + hour_cost(counts, n, state) + (state > last) * math.log(len(counts)),
+                    [*path, state],
+                )
                 for last, (cost, path) in best.items()
             )
             for state in (0, 1)
@@ -117,12 +126,12 @@ def test_state_segments_are_the_cheapest_of_all_paths(spark):
             _, states = min((path_cost(counts, path), path) for path in paths)
             expected += segments(str(no), hour(0), counts, states)
     assert len(expected) > 50
-    assert_rows(bursts.state_segments(series_table(spark, shapes)), expected)
+    assert_rows(state_segments(series_table(spark, shapes)), expected)
 
 
 def test_a_short_dip_does_not_split_a_segment(spark):
     dense = series_table(spark, [[1] * 30 + [20, 3, 20] + [1] * 30])
-    assert_rows(bursts.state_segments(dense), [("0", hour(30), hour(33), 43)])
+    assert_rows(state_segments(dense), [("0", hour(30), hour(33), 43)])
     assert bursts.burst_episodes(dense).count() == 2
 
 
@@ -137,7 +146,9 @@ def test_state_segments_of_stored_series(spark, data_dir):
 def test_forecast_beats_the_mean_on_the_last_day(spark, data_dir):
     series = {label: bins for label, bins in stored_series(data_dir).items() if len(bins) >= 72}
     found = rows(forecast_hourly_counts(spark, data_dir))
-    last_days = [(label, *item) for label, bins in series.items() for item in list(bins.items())[-24:]]
+    last_days = [
+        (label, *item) for label, bins in series.items() for item in list(bins.items())[-24:]
+    ]
     assert [row[:3] for row in found] == last_days
     assert all(0 <= forecast < math.inf for *_, forecast in found)
 
@@ -150,5 +161,7 @@ def test_forecast_beats_the_mean_on_the_last_day(spark, data_dir):
 def test_forecast_does_not_see_the_hours_that_it_forecasts(spark, awkward):
     dense, key = inputs.dense_series(spark, awkward), ["label", "bin_start"]
     forecasts = forecast_last_hours(dense).drop("n")
-    altered = dense.join(forecasts, key, "left").withColumn("n", F.nvl2("forecast", F.lit(10**6), "n"))
+    altered = dense.join(forecasts, key, "left").withColumn(
+        "n", F.nvl2("forecast", F.lit(10**6), "n")
+    )
     assert_rows(forecast_last_hours(altered.drop("forecast")).drop("n"), rows(forecasts))

@@ -41,10 +41,16 @@ def test_a_query_s_result_is_written(spark, awkward, tmp_path):
 
 
 def test_a_live_job_reads_day_files_and_a_table(spark, awkward, tmp_path):
-    for day, lines in run_sql(awkward, "SELECT file_day, list(line) FROM post_lines GROUP BY ALL").to_pandas().values:
+    for day, lines in run_sql(
+        awkward, "SELECT file_day, list(line) FROM post_lines GROUP BY ALL"
+    ).to_pandas().values:
         write_lines(tmp_path / "archive" / str(day), (line.replace("\r", " ") for line in lines))
-    inputs = ("--day-files", tmp_path / "archive", "--topic-tags", table_path(awkward, "topic_tags"))
-    timelines = run(spark, "live-timelines", *inputs, "--files-per-trigger", 2, "--output", tmp_path / "out")
+    inputs = (
+        "--day-files", tmp_path / "archive", "--topic-tags", table_path(awkward, "topic_tags")
+    )
+    timelines = run(
+        spark, "live-timelines", *inputs, "--files-per-trigger", 2, "--output", tmp_path / "out"
+    )
     assert_same_table(timelines, run_sql(awkward, STREAM_TOPIC_TIMELINES))
 
 

@@ -64,12 +64,16 @@ def pairwise_silhouette(points, assigned):
 
 
 def test_series_job_finds_the_best_split_and_quarantines_bad_lines(spark, tmp_path):
-    lines = ["# bin and count", *(f"{index} 1:{n}\r" for index, n in enumerate(EVENT)), "", "35 1:n/a"]
+    lines = [
+        "# bin and count", *(f"{index} 1:{n}\r" for index, n in enumerate(EVENT)), "", "35 1:n/a"
+    ]
     output = str(tmp_path / "out")
     assigned = jobs.cluster_series(spark, write_lines(tmp_path / "series.txt", lines), output)
     assert_rows(assigned.where("cluster = 1").select("bin_index", "center"), [(11, 79), (12, 79)])
     assert_rows(Output(spark, output).read("centers"), [(0, 0, 191 / 33), (1, 0, 79.0)])
-    assert_rows(Output(spark, output).read("quarantine").select("line_no", "line"), [(38, "35 1:n/a")])
+    assert_rows(
+        Output(spark, output).read("quarantine").select("line_no", "line"), [(38, "35 1:n/a")]
+    )
 
 
 def test_two_clusters_of_stored_series(spark, data_dir):
@@ -84,7 +88,8 @@ def test_two_clusters_of_stored_series(spark, data_dir):
 
 def test_equal_counts_make_one_cluster(spark):
     counts = histogram_of(spark, [4, 4, 4])
-    assert kmeans.centers_of(levels.fit_levels(counts)) == levels.best_two_levels(counts) == [(4.0,)]
+    assert kmeans.centers_of(levels.fit_levels(counts)) == [(4.0,)]
+    assert levels.best_two_levels(counts) == [(4.0,)]
     assert levels.compare_level_counts(counts).isEmpty()
     empty_clusters = [(cluster, 4.0, 0, None, None) for cluster in (1, 2, 3)]
     assert_rows(levels.levels_from_even_start(counts), [(0, 4.0, 3, 4.0, 4.0), *empty_clusters])
@@ -142,7 +147,9 @@ def test_daily_profiles(spark, data_dir):
 def test_wide_vectors_reach_a_good_converged_fit(spark, data_dir):
     usable = "len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64"
     ids, vectors = zip(
-        *rows(run_sql(data_dir, f"SELECT vec_id, embedding FROM embeddings WHERE {usable}")), strict=True
+        *rows(
+            run_sql(data_dir, f"SELECT vec_id, embedding FROM embeddings WHERE {usable}")
+        ), strict=True
     )
     found = rows(clustering.cluster_wide_vectors(spark, data_dir))
     assert tuple(row[0] for row in found) == ids
@@ -165,5 +172,7 @@ def test_vector_job_makes_no_more_clusters_than_distinct_vectors(spark, tmp_path
     table = local_frame(spark, enumerate(vectors), "id INT, features ARRAY<DOUBLE>")
     assigned = jobs.cluster_vectors(table, str(tmp_path), width=2, restarts=1)
     assert_rows(assigned.select("id", "cluster"), enumerate([2, 2, 2, 1, 1, 0]))
-    assert_rows(Output(spark, str(tmp_path)).read("metrics"), [("cost", 0.0), ("silhouette", 5 / 6)])
+    assert_rows(
+        Output(spark, str(tmp_path)).read("metrics"), [("cost", 0.0), ("silhouette", 5 / 6)]
+    )
     assert Output(spark, str(tmp_path)).read("centers").count() == 6

@@ -25,14 +25,17 @@ def daily_counts(table):
 
 def many_posts(spark, size, text):
     return spark.range(size).select(
-        F.col("id").alias("user_id"), F.lit(at("2020-02-03")).alias("created_at"), text.alias("text")
+        F.col("id").alias("user_id"),
+        F.lit(at("2020-02-03")).alias("created_at"),
+        text.alias("text"),
     )
 
 
 def test_reach_of_stored_posts(spark, data_dir):
     exact = f"""
         WITH {sql.TOPIC_HOURS}
-        SELECT label, post_day, list(user_id) FROM topic_posts WHERE user_id IS NOT NULL GROUP BY ALL"""
+        SELECT label, post_day, list(user_id)
+        FROM topic_posts WHERE user_id IS NOT NULL GROUP BY ALL"""
     so_far, found = defaultdict(set), rows(estimates.approx_topic_reach(spark, data_dir))
     for row, (label, day, authors) in zip(found, rows(run_sql(data_dir, exact)), strict=True):
         so_far[label].update(authors)
@@ -51,7 +54,9 @@ def test_reach_beyond_the_sketch_size_is_close_and_ignores_repeats(spark):
 
 def test_heavy_words_of_stored_posts(spark, data_dir):
     exact = f"WITH {sql.STOP_WORDS} FROM ({COUNT_WORDS}) WHERE {sql.IS_CONTENT}"
-    days, found = daily_counts(run_sql(data_dir, exact)), rows(estimates.approx_heavy_words(spark, data_dir))
+    days, found = daily_counts(run_sql(data_dir, exact)), rows(
+        estimates.approx_heavy_words(spark, data_dir)
+    )
     totals = {day: counts.total() for day, counts in days.items()}
     for day, word, estimate, total in found:
         assert total == totals[day] and days[day][word] >= 0.004 * total
@@ -63,7 +68,9 @@ def test_heavy_words_of_stored_posts(spark, data_dir):
 def test_heavy_words_among_far_more_words_than_counters(spark):
     place = F.col("id") % 1000
     text = F.when(place < 5, "heavy").when(place < 8, "light").otherwise(F.col("id").cast("string"))
-    (found,) = sketches.heavy_words(many_posts(spark, 300_000, text), word_list(spark, [])).collect()
+    (found,) = sketches.heavy_words(
+        many_posts(spark, 300_000, text), word_list(spark, [])
+    ).collect()
     assert found.word == "heavy" and abs(found.n_estimate - 1500) <= 300
 
 
@@ -71,7 +78,9 @@ def test_word_timelines_of_stored_posts(spark, data_dir):
     days = daily_counts(run_sql(data_dir, f"SELECT post_day, lower(word), n FROM ({COUNT_WORDS})"))
     tracked = f"SELECT DISTINCT unnest({sql.words('lower(phrase)')}) FROM track_phrases"
     found = rows(estimates.approx_word_timelines(spark, data_dir))
-    assert [row[:2] for row in found] == [(w, day) for (w,) in rows(run_sql(data_dir, tracked)) for day in days]
+    assert [row[:2] for row in found] == [
+        (w, day) for (w,) in rows(run_sql(data_dir, tracked)) for day in days
+    ]
     for word, day, estimate, total in found:
         assert total == days[day].total()
         assert 0 <= estimate - days[day][word] <= math.ceil(total / 10_000)
@@ -81,7 +90,8 @@ def test_word_sketch_stops_growing_with_the_vocabulary(spark, monkeypatch):
     monkeypatch.setattr(sketches, "COUNT_MIN_WIDTH", 64)
     sketch = sketches.word_sketches(many_posts(spark, 6400, F.col("id").cast("string")))
     assert sketch.count() == 64 * sketches.COUNT_MIN_DEPTH
-    assert 1 <= sketches.estimate_word_counts(sketch, word_list(spark, ["7"])).first().n_estimate < 130
+    found = sketches.estimate_word_counts(sketch, word_list(spark, ["7"])).first()
+    assert 1 <= found.n_estimate < 130
 
 
 def test_quantiles_of_stored_series(spark, data_dir):
@@ -89,8 +99,12 @@ def test_quantiles_of_stored_series(spark, data_dir):
     for _, start, _, _, n, _ in rows(run_sql(data_dir, FILL_SERIES_GAPS)):
         pooled[start.hour].append(n)
     found = rows(estimates.approx_count_quantiles(spark, data_dir))
-    assert [row[:2] for row in found] == sorted((hour, len(counts)) for hour, counts in pooled.items())
+    assert [row[:2] for row in found] == sorted(
+        (hour, len(counts)) for hour, counts in pooled.items()
+    )
     for hour, size, *quantiles in found:
         ranked = list(enumerate(sorted(pooled[hour]), start=1))
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert estimate in [n for place, n in ranked if abs(place - share * size) <= size / 1000 + 1]
+            assert estimate in [
+                n for place, n in ranked if abs(place - share * size) <= size / 1000 + 1
+            ]

@@ -63,7 +63,9 @@ def test_tags_match_whole_words_and_keywords_match_anywhere(spark):
 
 
 def test_keyword_pattern_sees_line_feeds_as_spaces(spark):
-    check(spark, text.has_keyword("value", "super bowl"), {"Super\nBowl": True, "super\tbowl": False})
+    check(
+        spark, text.has_keyword("value", "super bowl"), {"Super\nBowl": True, "super\tbowl": False}
+    )
 
 
 def test_case_is_ignored_but_accents_are_not(spark):

@@ -38,8 +38,12 @@ def expand(tag_sets, seeds):
     totals = Counter(tag for tags in tag_sets for tag in tags)
     known = dict.fromkeys(seeds, (0, None))
     for pass_no in count(1):
-        shared = Counter(tag for tags in tag_sets if tags & known.keys() for tag in tags - known.keys())
-        joining = {tag: (pass_no, n) for tag, n in shared.items() if n >= 3 and 4 * n >= totals[tag]}
+        shared = Counter(
+            tag for tags in tag_sets if tags & known.keys() for tag in tags - known.keys()
+        )
+        joining = {
+            tag: (pass_no, n) for tag, n in shared.items() if n >= 3 and 4 * n >= totals[tag]
+        }
         if not joining:
             return known
         known |= joining
@@ -58,7 +62,8 @@ def test_tag_expansion_of_stored_posts(spark, data_dir):
 
 
 def test_tag_expansion_adds_up_support_from_several_passes(spark):
-    texts = ["#a #b"] * 3 + ["#b #c"] * 3 + ["#a #b #d", "#b #d", "#c #d"] + ["#a #e"] * 3 + ["#e"] * 10
+    texts = ["#a #b"] * 3 + ["#b #c"] * 3 + ["#a #b #d", "#b #d", "#c #d"]
+    texts += ["#a #e"] * 3 + ["#e"] * 10
     grown = hashtags.expand_topic_tags(
         local_frame(spark, ([text] for text in texts), "text STRING"),
         local_frame(spark, [("topic", "#A")], "label STRING, tag STRING"),
@@ -67,7 +72,9 @@ def test_tag_expansion_adds_up_support_from_several_passes(spark):
 
 
 def test_keyword_rank_of_stored_posts(spark, data_dir):
-    stop = {word for (word,) in rows(run_sql(data_dir, f"WITH {sql.STOP_WORDS} FROM stop_and_noise"))}
+    stop = {
+        word for (word,) in rows(run_sql(data_dir, f"WITH {sql.STOP_WORDS} FROM stop_and_noise"))
+    }
     about_topic = f"SELECT {sql.words('lower(text)')} FROM posts WHERE {sql.IS_ABOUT_TOPIC}"
     links = defaultdict(Counter)
     for (words,) in rows(run_sql(data_dir, about_topic)):

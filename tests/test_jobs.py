@@ -9,7 +9,6 @@ import pytest
 from postpulse.jobs import archive, series
 from postpulse.plans.archive_sql import MERGE_ARCHIVE_INTO_POSTS
 from postpulse.plans.series_sql import UPSERT_TOPIC_SERIES
-from postpulse.runtime import local_frame
 from postpulse.sources import libsvm
 from postpulse.sources.archive import write_day_files
 from postpulse.sources.tables import read_table
@@ -17,7 +16,6 @@ from postpulse.sources.versions import Output
 from tests.support import (
     assert_rows,
     assert_same_table,
-    at,
     failing_publication,
     post_line,
     rows,
@@ -98,12 +96,18 @@ def test_a_day_file_is_added_to_the_series_exactly_once(spark, awkward, days, ou
 
 
 def test_burst_detection_stores_its_series_and_a_rerun_replaces_it(spark, tmp_path, output):
-    lines = [post_line(1, "2020-02-03 00:30", "#a"), "{", post_line(2, "2020-02-03 02:00", "#A " * 9 + "#b")]
+    lines = [
+        post_line(1, "2020-02-03 00:30", "#a"),
+        "{",
+        post_line(2, "2020-02-03 02:00", "#A " * 9 + "#b"),
+    ]
     day = write_lines(tmp_path / "2020-02-03", lines)
     series.detect_bursts(spark, day, output, ["#b"], "b")
     flagged = series.detect_bursts(spark, day, output, ["#a"], "a")
     assert_rows(
-        flagged.drop("bin_start"), [("a", 0, 1, False, 0.5), ("a", 1, 0, False, 0.5), ("a", 2, 9, True, 9)]
+        flagged.drop("bin_start"), [
+            ("a", 0, 1, False, 0.5), ("a", 1, 0, False, 0.5), ("a", 2, 9, True, 9)
+        ]
     )
     published = Output(spark, output)
     stored = libsvm.read_series(spark, published.latest("libsvm"))

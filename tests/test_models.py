@@ -51,7 +51,9 @@ def test_posts_are_scored_sentence_by_sentence(spark, data_dir):
     found = {row[0]: row for row in rows(models.score_posts_by_model(spark, data_dir))}
     sentences, class_of = rows(run_sql(data_dir, SPLIT_POST_SENTENCES)), {}
     assert {post: row[2] for post, row in found.items()} == Counter(row[0] for row in sentences)
-    assert all(len(classes) == n and mean == fmean(classes) for *_, n, classes, mean in found.values())
+    assert all(
+        len(classes) == n and mean == fmean(classes) for *_, n, classes, mean in found.values()
+    )
     for post, number, _, sentence in sentences:
         assert class_of.setdefault(sentence, found[post][3][number]) == found[post][3][number]
     assert len(set(class_of.values())) > 2
@@ -63,7 +65,9 @@ def test_tagger_finds_names_that_it_has_not_seen(spark, standard):
     for row in annotated:
         terms = regex.findall(sql.TERM, row.sentence)
         for pos, n_words, kind in row.mentions:
-            names[row.fold].add((row.sentence_id, pos, n_words, " ".join(terms[pos : pos + n_words]), kind))
+            names[row.fold].add(
+                (row.sentence_id, pos, n_words, " ".join(terms[pos : pos + n_words]), kind)
+            )
     judged = {row.sentence_id for row in annotated}
     found = {row for row in rows(models.train_entity_tagger(spark, standard)) if row[0] in judged}
     hits = found & names["test"]
@@ -76,7 +80,10 @@ def test_tagger_ignores_unsound_mentions_and_reports_its_quality(spark, awkward,
     jobs.train_tagger(labelled, str(tmp_path))
     model = jobs.load_model(spark, str(tmp_path))
     found = tagger.find_mentions(model, labelled, "sentence", ["sentence_id"])
-    assert_rows(found.drop("sentence_id").distinct(), [(1, 2, "Marie Dupont", "PER"), (3, 1, "Kansas", "LOC")])
+    assert_rows(
+        found.drop("sentence_id").distinct(),
+        [(1, 2, "Marie Dupont", "PER"), (3, 1, "Kansas", "LOC")],
+    )
     metrics = Output(spark, str(tmp_path)).read("metrics")
     assert_rows(metrics, [("precision", 1.0), ("recall", 1.0), ("f1", 1.0)])
 
@@ -96,7 +103,9 @@ def test_topic_classifier_ranks_held_out_posts(spark, standard):
                post_id % 5 = 0
         FROM posts WHERE text IS NOT NULL"""
     assert [row[:3] for row in found] == rows(run_sql(standard, flags))
-    tagged, other = (np.array([row[3] for row in found if row[1:3] == (kind, True)]) for kind in (True, False))
+    tagged, other = (
+        np.array([row[3] for row in found if row[1:3] == (kind, True)]) for kind in (True, False)
+    )
     assert (tagged[:, None] > other).mean() >= 0.8
 
 
@@ -107,7 +116,9 @@ def test_topic_classifier_sees_neither_tags_nor_held_out_posts(spark, awkward):
     probes = topic_classifier.label_posts(local_frame(spark, probes, "post_id BIGINT, text STRING"))
     first, second = (
         [row[-1] for row in rows(topic_classifier.score(topic_classifier.train(labelled), probes))]
-        for labelled in map(topic_classifier.label_posts, (posts, posts.withColumn("text", altered)))
+        for labelled in map(
+            topic_classifier.label_posts, (posts, posts.withColumn("text", altered))
+        )
     )
     assert first == second and first[0] == first[1] != first[2]
 
@@ -139,11 +150,15 @@ def test_themes_recover_planted_subjects(themed):
     for _, top_words, hour, n in found:
         (subject,) = {word.strip("#012345") for word in top_words}
         n_posts[subject, hour] += n
-    assert n_posts == {(subject, at("2020-02-03 01:00")): 200 for subject in ("sport", "pluie", "vote")}
+    assert n_posts == {
+        (subject, at("2020-02-03 01:00")): 200 for subject in ("sport", "pluie", "vote")
+    }
 
 
 def test_the_busiest_theme_hour_is_the_main_event(spark, standard):
-    _, top_words, hour, _ = max(rows(models.discover_post_themes(spark, standard)), key=lambda row: row[-1])
+    _, top_words, hour, _ = max(
+        rows(models.discover_post_themes(spark, standard)), key=lambda row: row[-1]
+    )
     assert "#superbowl" in top_words
     assert at("2020-02-02 20:00") <= hour <= at("2020-02-03 06:00")
 
@@ -155,6 +170,10 @@ def test_related_words_of_stored_posts_lean_towards_their_topic(spark, standard)
                arrival_id IN (SELECT arrival_id FROM topic_posts WHERE label = '#superbowl')
         FROM posts WHERE text IS NOT NULL"""
     posts = rows(run_sql(standard, held))
-    related = [row[2] for row in rows(models.related_topic_words(spark, standard)) if row[0] == "#superbowl"]
+    related = [
+        row[2]
+        for row in rows(models.related_topic_words(spark, standard))
+        if row[0] == "#superbowl"
+    ]
     shares = [fmean(is_tagged for terms, is_tagged in posts if word in terms) for word in related]
     assert len(shares) == 10 and min(shares) > 3 * fmean(is_tagged for _, is_tagged in posts)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators import ordering, ranking, words
-from postpulse.runtime import local_frame
-from tests.support import assert_rows, rows, settings
+from postpulse.runtime import local_frame, settings
+from tests.support import assert_rows, rows
 
 
 @pytest.fixture(autouse=True)
@@ -53,7 +53,9 @@ def test_batch_edges(spark, options, batches):
 
 @pytest.mark.parametrize(("length", "slide"), [(3, 2), (1, 1), (5, 2)])
 def test_windows_cover_the_batches_before_their_end(spark, length, slide):
-    tokens = local_frame(spark, ((batch, str(batch)) for batch in range(7)), "batch_id INT, word STRING")
+    tokens = local_frame(
+        spark, ((batch, str(batch)) for batch in range(7)), "batch_id INT, word STRING"
+    )
     expected = [
         (window, str(batch), 1)
         for window in range(1, 12)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postpulse import runtime
 from postpulse.plans.catalog import all_queries, all_statements
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, run_sql
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
@@ -36,9 +36,11 @@ def test_broadcasts_are_limited_by_rows_and_by_bytes(spark):
 
 
 @pytest.mark.parametrize("name", ["burst_top_words", "mention_sentiment", "track_phrase_posts"])
-def test_lists_too_large_to_broadcast_give_the_same_result(spark, awkward, name, monkeypatch, capsys):
+def test_lists_too_large_to_broadcast_give_the_same_result(
+    spark, awkward, name, monkeypatch, capsys
+):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with runtime.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         result = all_queries()[name](spark, awkward)
         assert_same_table(result, run_sql(awkward, all_statements()[name]))
         result.explain()

@@ -8,11 +8,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from postpulse.runtime import local_frame
+from postpulse.runtime import local_frame, settings
 from postpulse.sources import archive, libsvm, sinks, word_lists
 from postpulse.sources.post_json import classify_lines, parse_posts
-from postpulse.sources.versions import Output, VersionedTable, adding, replacing
-from tests.support import assert_rows, post_line, rows, settings, write_lines
+from postpulse.sources.versions import (
+    Output,
+    VersionedTable,
+    adding,
+    read_current,
+    replacing,
+    superseded,
+)
+from tests.support import assert_rows, post_line, rows, write_lines
 
 POST = post_line(1, "2020-02-03 00:05", "")
 
@@ -71,7 +78,9 @@ def test_stored_lines_survive_day_files_of_many_parts(spark, tmp_path):
         archive.write_day_files(table, str(tmp_path / "days"))
     assert len(list(tmp_path.glob("days/*02-02/part-*"))) > 4
     numbered, _ = archive.number_lines(archive.scan_lines(spark, str(tmp_path / "days")))
-    assert_rows(numbered.select("seq", "file_day", "line"), [(int(n), day, n) for _, day, n in stored])
+    assert_rows(
+        numbered.select("seq", "file_day", "line"), [(int(n), day, n) for _, day, n in stored]
+    )
 
 
 def test_missing_and_unreadable_files_fail_unless_skipped(spark, tmp_path, caplog):
@@ -82,7 +91,9 @@ def test_missing_and_unreadable_files_fail_unless_skipped(spark, tmp_path, caplo
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         archive.scan_lines(spark, [sound, unreadable]).collect()
     with caplog.at_level(logging.WARNING):
-        assert archive.scan_lines(spark, [sound, missing, unreadable], skip_missing=True).count() == 1
+        assert archive.scan_lines(
+            spark, [sound, missing, unreadable], skip_missing=True
+        ).count() == 1
     assert missing in caplog.text
 
 
@@ -105,7 +116,9 @@ def test_word_list_file(spark, tmp_path):
 def test_series_survive_libsvm_under_any_label(spark, tmp_path):
     labels = ["#a", "#A", "", "../é b, c", "x" * 400]
     series = [(label, index, n) for label in labels for index, n in enumerate([0, 7, 0])]
-    libsvm.write_series(local_frame(spark, series, "label STRING, bin_index BIGINT, n BIGINT"), str(tmp_path))
+    libsvm.write_series(
+        local_frame(spark, series, "label STRING, bin_index BIGINT, n BIGINT"), str(tmp_path)
+    )
     assert_rows(libsvm.read_series(spark, str(tmp_path)), series)
     contents = [part.read_text() for part in tmp_path.glob("points/*/part-*")]
     assert contents == ["0 1:0\n1 1:7\n2 1:0\n"] * len(labels)
@@ -148,10 +161,10 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     assert_rows(table().read(), [(1, 1), (2, 1), (11, 6), (21, 9)])
     assert table().partitions == {"0": ["v00000001"], "1": ["v00000002"], "2": ["v00000003"]}
     assert table().notes["step"] == 1
-    assert table().superseded() == [
+    assert superseded(spark, str(tmp_path)) == [
         f"{tmp_path}/v00000001/rows/part=1",
         f"{tmp_path}/v00000002/rows/part=2",
     ]
     table().write(local_frame(spark, [], schema), replace=["0"])
     assert table().last_changed() == ["0"]
-    assert_rows(table().read(), [(11, 6), (21, 9)])
+    assert_rows(read_current(spark, str(tmp_path)), [(11, 6), (21, 9)])

@@ -10,8 +10,18 @@ QUERIES, STATEMENTS = all_queries(), all_statements()
 # These have steps that could trip over having no input at all: files, totals or iterations.
 WITH_EAGER_STEPS = [
     *sorted(QUERIES.keys() - STATEMENTS.keys()),
-    *("topic_entities", "ingest_post_archive", "merge_archive_into_posts", "archive_quality_report"),
-    *("arrival_lateness_profile", "vocabulary_ranking", "night_day_word_contrast", "topic_lead_lag"),
+    *(
+        "topic_entities",
+        "ingest_post_archive",
+        "merge_archive_into_posts",
+        "archive_quality_report",
+    ),
+    *(
+        "arrival_lateness_profile",
+        "vocabulary_ranking",
+        "night_day_word_contrast",
+        "topic_lead_lag",
+    ),
     *("hashtag_communities", "export_topic_series", "upsert_topic_series", "detect_topic_bursts"),
     *("stream_burst_alerts", "stream_hashtag_spells", "stream_topic_words_per_file"),
     "assign_saved_levels",

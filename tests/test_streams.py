@@ -77,7 +77,9 @@ def output(tmp_path):
 def test_live_table_survives_disorder_and_stops(spark, awkward, deliveries, tmp_path, output, name):
     tables, statement = LIVE_TABLES[name]
     lists = [
-        inputs.stop_words_and_noise(spark, awkward) if table == "stop_words" else read_table(spark, awkward, table)
+        inputs.stop_words_and_noise(spark, awkward)
+        if table == "stop_words"
+        else read_table(spark, awkward, table)
         for table in tables
     ]
 
@@ -154,7 +156,7 @@ def test_sliding_windows_close_under_a_watermark(spark, deliveries, output):
     deliveries.add(("2020-02-03 01:30", "a a"), ("2020-02-03 05:30", "b"))
     words = explode_words(deliveries.stream().withWatermark("created_at", "1 hour"))
     counts = count_in_time_windows(words, 3 * clock.HOUR, 2 * clock.HOUR)
-    runner.run(counts.writeStream.option("path", f"{output}/counts"), output)
+    runner.run(spark, counts.writeStream.option("path", f"{output}/counts"), output)
     closed = spark.read.parquet(f"{output}/counts").drop("window_start")
     assert_rows(closed, [(at("2020-02-03 02:00"), "a", 2), (at("2020-02-03 04:00"), "a", 2)])
 
@@ -177,7 +179,9 @@ def test_ingestion_stores_a_copy_once_however_late(spark, tmp_path, output):
 def test_each_day_is_queried_alone_and_replaced_when_repeated(spark, tmp_path, output):
     def run():
         folder = str(tmp_path / "archive")
-        return day_files.query_each_day(spark, folder, lambda posts: posts.groupBy().count(), output)
+        return day_files.query_each_day(
+            spark, folder, lambda posts: posts.groupBy().count(), output
+        )
 
     post = post_line(1, "2020-01-01", "a")
     write_lines(tmp_path / "archive" / "2020-02-03", [post] * 2)
