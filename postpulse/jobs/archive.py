@@ -17,7 +17,6 @@ from postpulse.sources.post_json import (
     is_post,
     rejected_line,
 )
-from postpulse.sources.sinks import write_results
 from postpulse.sources.text_files import Paths, as_list
 from postpulse.sources.versions import Output, VersionedTable
 
@@ -37,9 +36,11 @@ class MalformedArchiveError(ValueError):
     """A strict job met a line that is neither a post, a notice nor blank."""
 
 
-def _numbered_lines(spark: SparkSession, day_files: Paths, require_id: bool = False) -> DataFrame:
-    found = find_day_files(spark, day_files, skip_missing=True)
-    classified = classify_lines(scan_lines(spark, list(found.values()), True), require_id)
+def _numbered_lines(
+    spark: SparkSession, day_files: Paths, skip_missing: bool, require_id: bool
+) -> DataFrame:
+    found = find_day_files(spark, day_files, skip_missing)
+    classified = classify_lines(scan_lines(spark, list(found.values()), skip_missing), require_id)
     numbered, _ = number_lines(classified.drop("written_time").withColumn("line", rejected_line()))
     return numbered.withColumnRenamed("seq", "line_id")
 
@@ -50,9 +51,10 @@ def ingest_archive(
     """Store the posts of day files as a typed table split by day, and quarantine the other lines.
 
     Publishes ``posts`` and ``quarantine``, which together have a row for every line. ``line_id`` is
-    a line's number in the archive. With ``strict``, a malformed line fails the job instead.
+    a line's number in the archive. A missing or unreadable day file is logged and skipped.
+    With ``strict``, such a file or a malformed line fails the job instead.
     """
-    lines = _numbered_lines(spark, day_files)
+    lines = _numbered_lines(spark, day_files, skip_missing=not strict, require_id=False)
     if strict and (bad := lines.where(is_malformed()).orderBy("line_id").first()):
         raise MalformedArchiveError(f"line {bad.line_no} of {bad.file_day}: {bad.reason}")
     posts = lines.where(is_post()).select(
@@ -64,12 +66,8 @@ def ingest_archive(
         "user_name",
         "text",
     )
-    published = Output(spark, output)
-    with published.draft() as draft:
-        write_results(posts, f"{draft.folder}/posts", split_by="post_day")
-        rejected = lines.where(~is_post()).select(*_QUARANTINE_COLUMNS)
-        rejected.write.parquet(f"{draft.folder}/quarantine")
-    return published.read("posts", like=posts)
+    rejected = lines.where(~is_post()).select(*_QUARANTINE_COLUMNS)
+    return Output(spark, output).publish("posts", posts, split_by="post_day", quarantine=rejected)
 
 
 def report_quality(spark: SparkSession, day_files: Paths, output: str) -> DataFrame:
@@ -104,7 +102,7 @@ def merge_archive(
         )
         table.merge(stored, _last_deliveries)
 
-    lines = _numbered_lines(spark, day_files, require_id=True)
+    lines = _numbered_lines(spark, day_files, skip_missing=False, require_id=True)
     delivered = lines.where(is_post()).select(
         *POST_COLUMNS, "file_day", F.col("line_no").alias("position")
     )

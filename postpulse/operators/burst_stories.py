@@ -13,7 +13,7 @@ from postpulse.operators.sentiment import post_sentiment
 from postpulse.operators.series import hour_span
 from postpulse.operators.topics import match_topics, topic_series
 from postpulse.operators.words import count_words, explode_words, filter_hashtags
-from postpulse.runtime import broadcast_if_small, materialize
+from postpulse.runtime import lookup_table, materialize
 
 EPISODE = ("label", "episode_start")
 _TOPIC_POST = ("arrival_id", "label", "is_burst")
@@ -55,8 +55,8 @@ def place_in_bursts(posts: DataFrame, topic_tags: DataFrame) -> DataFrame:
     """
     matched = materialize(match_topics(dated(posts), topic_tags))
     hours = mark_episodes(flag_bursts(topic_series(matched)))
-    hours = materialize(hours.select("label", "bin_start", "is_burst", "episode_start"))
-    return matched.join(broadcast_if_small(hours), ["label", "bin_start"])
+    hours = hours.select("label", "bin_start", "is_burst", "episode_start")
+    return matched.join(lookup_table(hours), ["label", "bin_start"])
 
 
 def top_words(placed: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:

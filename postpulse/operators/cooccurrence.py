@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.runtime import materialize, shuffle_partitions
+from postpulse.runtime import lookup_table, materialize, shuffle_partitions
 
 # How many items of one basket a task pairs with the rest of that basket.
 _BLOCK_SIZE = 64
@@ -33,7 +33,7 @@ def pair_counts(sets: DataFrame, min_shared: int = 1) -> DataFrame:
     baskets = (
         uses.where(F.size("items") > 1)
         .select("basket", "weight", "item")
-        .join(totals, "item")
+        .join(lookup_table(totals), "item")
         .groupBy("basket", "weight")
         .agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("items"))
     )

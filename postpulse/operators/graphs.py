@@ -29,25 +29,27 @@ def connected_components(links: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
+    # Neither step adds edges, so one measurement serves all iterations.
+    fits = fits_broadcast(edges)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _small_star(_large_star(edges, fits), fits)
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.union(edges.select("b").distinct().select("b", "b"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, fits: bool) -> DataFrame:
     """Link each node's greater neighbours to the least node that it knows."""
     least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least"))
-    return edges.join(least, "b", "left").select(
-        "a", F.coalesce("least", "b").alias("b")
-    ).distinct()
+    moved = edges.join(broadcast_if(fits, least), "b", "left")
+    return materialize(moved.select("a", F.coalesce("least", "b").alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, fits: bool) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
     member = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-    return edges.join(least, "a").select(member.alias("a"), F.col("least").alias("b")).distinct()
+    moved = edges.join(broadcast_if(fits, least), "a")
+    return materialize(moved.select(member.alias("a"), F.col("least").alias("b")).distinct())
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from postpulse.operators.graphs import both_directions, connected_components
 from postpulse.operators.posts import dated
 from postpulse.operators.ranking import top_k
 from postpulse.operators.words import drop_words
-from postpulse.runtime import broadcast_if_small, materialize
+from postpulse.runtime import broadcast_if_small, lookup_table, materialize
 
 
 def _tagged(posts: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def hashtag_communities(
     degrees = both_directions(links).groupBy("node").agg(F.count("*").alias("n_links"))
     return (
         members.join(degrees, "node")
-        .join(sizes, "component")
+        .join(lookup_table(sizes), "component")
         .select(
             F.col("node").alias("hashtag"),
             F.col("component").alias("community"),

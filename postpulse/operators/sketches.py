@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from postpulse.functions import clock
 from postpulse.operators.posts import dated
 from postpulse.operators.topics import match_topics
-from postpulse.operators.words import content_words, count_words, explode_words
+from postpulse.operators.words import content_words, explode_words
+from postpulse.runtime import broadcast_if_small
 
 # A theta sketch of 2^14 entries is exact up to that many authors and errs by 0.8% beyond.
 _AUTHOR_SKETCH_LOG_SIZE = 14
@@ -90,10 +91,10 @@ def word_sketches(posts: DataFrame) -> DataFrame:
     A day has at most ``COUNT_MIN_DEPTH * COUNT_MIN_WIDTH`` rows, whatever its vocabulary.
     """
     return (
-        count_words(explode_words(dated(posts), lower=True), ["post_day"])
-        .select("post_day", _counters_of("word"), "n")
+        explode_words(dated(posts), lower=True)
+        .select("post_day", _counters_of("word"))
         .groupBy("post_day", "layer", "slot")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count("*").alias("n"))
     )
 
 
@@ -105,10 +106,11 @@ def estimate_word_counts(sketches: DataFrame, words: DataFrame) -> DataFrame:
     # Every layer adds up to the day's total, and a word has one counter in each.
     layers = sketches.groupBy("post_day", "layer").agg(F.sum("n").alias("day_total"))
     wanted = words.select(F.lower("word").alias("word")).distinct()
+    probes = broadcast_if_small(wanted.select("word", _counters_of("word")))
+    counters = sketches.join(probes, ["layer", "slot"])
     return (
-        wanted.select("word", _counters_of("word"))
-        .join(layers, "layer")
-        .join(sketches, ["post_day", "layer", "slot"], "left")
+        layers.join(probes, "layer")
+        .join(counters, ["word", "post_day", "layer"], "left")
         .groupBy("word", "post_day")
         .agg(
             F.min(F.coalesce("n", F.lit(0))).alias("n_estimate"),

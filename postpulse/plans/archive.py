@@ -16,25 +16,26 @@ from postpulse.sources.tables import read_table
 
 def ingest_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's posts, as read back from a typed table split by day."""
-    day_files = inputs.day_files(spark, data_dir)
-    posts = jobs.ingest_archive(spark, day_files.folder, scratch_folder(spark, "posts"))
-    return day_files.with_stored_ids(posts)
+    with inputs.day_files(spark, data_dir) as days:
+        posts = jobs.ingest_archive(spark, days.folder, scratch_folder(spark, "posts"))
+        return days.with_stored_ids(posts)
 
 
 def merge_archive_into_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored posts after the archive's new posts, edits and deletions are merged in."""
-    return jobs.merge_archive(
-        spark,
-        inputs.day_files(spark, data_dir).folder,
-        scratch_folder(spark, "merged-posts"),
-        posts=read_table(spark, data_dir, "posts"),
-    )
+    with inputs.day_files(spark, data_dir) as days:
+        return jobs.merge_archive(
+            spark,
+            days.folder,
+            scratch_folder(spark, "merged-posts"),
+            posts=read_table(spark, data_dir, "posts"),
+        )
 
 
 def archive_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day file's good, broken, late and repeated lines, and the days that have no file."""
-    day_files = inputs.day_files(spark, data_dir).folder
-    return jobs.report_quality(spark, day_files, scratch_folder(spark, "quality"))
+    with inputs.day_files(spark, data_dir) as days:
+        return jobs.report_quality(spark, days.folder, scratch_folder(spark, "quality"))
 
 
 def assign_archive_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,9 @@ def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the day files, with its number in its file."""
-    lines = archive.scan_lines(spark, inputs.day_files(spark, data_dir).folder)
-    return archive.number_lines(lines).rows.select("file_day", "line_no", "line")
+    with inputs.day_files(spark, data_dir) as days:
+        lines = archive.scan_lines(spark, days.folder)
+        return archive.number_lines(lines).rows.select("file_day", "line_no", "line")
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:

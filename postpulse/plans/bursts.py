@@ -22,8 +22,8 @@ def _placed_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 def detect_topic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from day files to the topic's hourly series with its burst hours."""
-    day_files = inputs.day_files(spark, data_dir).folder
-    return jobs.detect_bursts(spark, day_files, scratch_folder(spark, "bursts"))
+    with inputs.day_files(spark, data_dir) as days:
+        return jobs.detect_bursts(spark, days.folder, scratch_folder(spark, "bursts"))
 
 
 def detect_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from postpulse.sources.tables import read_table
 
 def cluster_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole clustering job: every bin of the stored series files as low or high."""
-    series = replay.as_series_files(read_table(spark, data_dir, "series_lines"))
-    assigned = jobs.cluster_series(spark, series.folder, scratch_folder(spark, "clusters"))
-    return series.with_stored_ids(assigned.drop("file_path", "line_no"), "file_name")
+    with replay.as_series_files(read_table(spark, data_dir, "series_lines")) as series:
+        assigned = jobs.cluster_series(spark, series.folder, scratch_folder(spark, "clusters"))
+        return series.with_stored_ids(assigned.drop("file_path", "line_no"), "file_name")
 
 
 def kmeans_activity_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Inputs that several queries derive from the standard tables in the same way."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.learning.levels import histogram
@@ -25,8 +27,8 @@ def stop_word_file(spark: SparkSession, data_dir: str) -> str:
     return replay.as_text_files(read_table(spark, data_dir, "stop_words"))
 
 
-def day_files(spark: SparkSession, data_dir: str) -> replay.Replay:
-    """The stored archive as day files."""
+def day_files(spark: SparkSession, data_dir: str) -> AbstractContextManager[replay.Replay]:
+    """The stored archive as day files, for the length of a ``with`` block."""
     return replay.as_day_files(read_table(spark, data_dir, "post_lines"))
 
 

@@ -10,40 +10,42 @@ from postpulse.sources.tables import read_table
 
 def night_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent night words in each window of three batches of 300 lines."""
-    return reports.night_trending_words(
-        spark,
-        inputs.day_files(spark, data_dir).folder,
-        scratch_folder(spark, "trending"),
-        stop_word_file=inputs.stop_word_file(spark, data_dir),
-    )
+    with inputs.day_files(spark, data_dir) as days:
+        return reports.night_trending_words(
+            spark,
+            days.folder,
+            scratch_folder(spark, "trending"),
+            stop_word_file=inputs.stop_word_file(spark, data_dir),
+        )
 
 
 def topic_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly uses of the topic's hashtags in each batch of 1,000 lines."""
-    day_files = inputs.day_files(spark, data_dir).folder
-    return reports.topic_timeline(spark, day_files, scratch_folder(spark, "timeline"))
+    with inputs.day_files(spark, data_dir) as days:
+        return reports.topic_timeline(spark, days.folder, scratch_folder(spark, "timeline"))
 
 
 def topic_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of the topic's posts in each batch of 1,000 lines."""
-    return reports.topic_top_words(
-        spark,
-        inputs.day_files(spark, data_dir).folder,
-        scratch_folder(spark, "top-words"),
-        stop_word_file=inputs.stop_word_file(spark, data_dir),
-    )
+    with inputs.day_files(spark, data_dir) as days:
+        return reports.topic_top_words(
+            spark,
+            days.folder,
+            scratch_folder(spark, "top-words"),
+            stop_word_file=inputs.stop_word_file(spark, data_dir),
+        )
 
 
 def topic_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a gazetteer name in the topic's posts, in batches of 200 lines."""
-    archive = inputs.day_files(spark, data_dir)
-    mentions = reports.topic_entities(
-        spark,
-        archive.folder,
-        scratch_folder(spark, "entities"),
-        read_table(spark, data_dir, "gazetteer"),
-    )
-    return archive.with_stored_ids(mentions)
+    with inputs.day_files(spark, data_dir) as days:
+        mentions = reports.topic_entities(
+            spark,
+            days.folder,
+            scratch_folder(spark, "entities"),
+            read_table(spark, data_dir, "gazetteer"),
+        )
+        return days.with_stored_ids(mentions)
 
 
 def topic_entities_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,7 @@ def topic_entities_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tagger, sentiment = scratch_folder(spark, "tagger"), scratch_folder(spark, "sentiment")
     models.train_tagger(labelled, tagger)
     models.train_sentiment(labelled, sentiment)
-    archive, output = inputs.day_files(spark, data_dir), scratch_folder(spark, "entities")
-    mentions = reports.topic_entities_by_model(spark, archive.folder, output, tagger, sentiment)
-    return archive.with_stored_ids(mentions)
+    output = scratch_folder(spark, "entities")
+    with inputs.day_files(spark, data_dir) as days:
+        mentions = reports.topic_entities_by_model(spark, days.folder, output, tagger, sentiment)
+        return days.with_stored_ids(mentions)

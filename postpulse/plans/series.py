@@ -70,13 +70,14 @@ def read_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_topic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly series after every day file's tag counts are added to it."""
-    return jobs.upsert_topic_series(
-        spark,
-        inputs.day_files(spark, data_dir).folder,
-        read_table(spark, data_dir, "topic_tags"),
-        scratch_folder(spark, "hourly-series"),
-        series_counts=_subtotals(spark, data_dir),
-    )
+    with inputs.day_files(spark, data_dir) as days:
+        return jobs.upsert_topic_series(
+            spark,
+            days.folder,
+            read_table(spark, data_dir, "topic_tags"),
+            scratch_folder(spark, "hourly-series"),
+            series_counts=_subtotals(spark, data_dir),
+        )
 
 
 def trailing_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,24 +15,25 @@ from postpulse.streaming import day_files, final_counts, live_tables, runner
 
 def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post table that continuous ingestion builds, with each repeated delivery stored once."""
-    archive = inputs.day_files(spark, data_dir).folder
-    return day_files.ingest_posts(spark, archive, scratch_folder(spark, "posts"))
+    with inputs.day_files(spark, data_dir) as days:
+        return day_files.ingest_posts(spark, days.folder, scratch_folder(spark, "posts"))
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final count per hour of the topic's tags, after waiting two hours for late posts."""
-    posts = replay.in_arrival_order(read_table(spark, data_dir, "posts"))
     output = scratch_folder(spark, "hourly-counts")
-    return final_counts.publish_hourly_counts(posts, output, input_ends=True)
+    with replay.in_arrival_order(read_table(spark, data_dir, "posts")) as posts:
+        return final_counts.publish_hourly_counts(posts, output, input_ends=True)
 
 
 def stream_topic_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live ten-minute timeline of all watched topics, from raw lines."""
-    return live_tables.topic_timelines(
-        day_files.stream_posts(spark, inputs.day_files(spark, data_dir).folder),
-        read_table(spark, data_dir, "topic_tags"),
-        scratch_folder(spark, "timelines"),
-    )
+    with inputs.day_files(spark, data_dir) as days:
+        return live_tables.topic_timelines(
+            day_files.stream_posts(spark, days.folder),
+            read_table(spark, data_dir, "topic_tags"),
+            scratch_folder(spark, "timelines"),
+        )
 
 
 def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +47,13 @@ def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_topic_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic-word report, run on each day file alone as it arrives."""
-    return topic_words_per_day(
-        spark,
-        inputs.day_files(spark, data_dir).folder,
-        scratch_folder(spark, "words-per-day"),
-        stop_word_file=inputs.stop_word_file(spark, data_dir),
-    )
+    with inputs.day_files(spark, data_dir) as days:
+        return topic_words_per_day(
+            spark,
+            days.folder,
+            scratch_folder(spark, "words-per-day"),
+            stop_word_file=inputs.stop_word_file(spark, data_dir),
+        )
 
 
 def stream_entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +97,13 @@ def stream_emerging_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many posts a stream over the archive gets from each day file, and their span in time."""
-    posts = day_files.stream_posts(spark, inputs.day_files(spark, data_dir).folder)
-
-    def summarize(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("file_day").agg(
-            F.sum("n_posts").alias("n_posts"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
+    """How many posts a stream over the archive gets from each day file."""
+    with inputs.day_files(spark, data_dir) as days:
+        posts = day_files.stream_posts(spark, days.folder)
+        subtotals = runner.append_each_batch(
+            posts, lambda rows: rows.groupBy("file_day").count(), scratch_folder(spark, "arrivals")
         )
-
-    time = F.col("created_at")
-    singles = posts.withColumns({"n_posts": F.lit(1), "first_at": time, "last_at": time})
-    return summarize(runner.append_each_batch(singles, summarize, scratch_folder(spark, "spans")))
+    return subtotals.groupBy("file_day").agg(F.sum("count").alias("n_posts"))
 
 
 def per_batch(spark: SparkSession, data_dir: str) -> DataFrame:

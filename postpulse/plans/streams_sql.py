@@ -90,8 +90,7 @@ GROUP BY hashtag HAVING count(*) >= 10
 
 STREAM_POSTS = f"""
 WITH {sql.ARCHIVE}
-SELECT file_day, count(*) AS n_posts, min(created_at) AS first_at, max(created_at) AS last_at
-FROM archive GROUP BY file_day
+SELECT file_day, count(*) AS n_posts FROM archive GROUP BY file_day
 """
 
 PER_BATCH = f"WITH {sql.POSTS}, {sql.tag_hours('dated')} FROM hourly"

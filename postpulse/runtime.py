@@ -106,9 +106,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def broadcast_if(fits: bool, frame: DataFrame) -> DataFrame:
     """Mark a join side for broadcast, given :func:`fits_broadcast` of a frame at least as large.
 
-    Otherwise the join shuffles, and adaptive execution splits the partitions of hot keys.
+    Otherwise the join shuffles, and adaptive execution splits the other side's hot keys over many
+    tasks. It does so only if both sides come straight from a shuffle, and not from an aggregate,
+    which is why a side that does not fit is materialized.
     """
-    return F.broadcast(frame) if fits else frame
+    return F.broadcast(frame) if fits else materialize(frame)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -116,6 +118,12 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return broadcast_if(fits_broadcast(frame), frame)
 
 
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """:func:`broadcast_if_small` for a side that is too costly to compute twice."""
+    kept = materialize(frame)
+    return F.broadcast(kept) if fits_broadcast(kept) else kept
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows.
 

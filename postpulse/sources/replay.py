@@ -1,15 +1,18 @@
 """Replaying stored tables as the files that they were collected in.
 
 The whole jobs read files. These functions lay a table's rows out as such files, unchanged, in the
-shared scratch folder, so that the same jobs can be run over stored history.
+shared scratch folder, so that the same jobs can be run over stored history. The copy of a large
+table lasts for one ``with`` block.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from postpulse.operators.ordering import number_rows
-from postpulse.runtime import scratch_folder, shuffle_partitions
+from postpulse.runtime import scratch_folder, shared_folder, shuffle_partitions
 from postpulse.sources import files
 from postpulse.sources.archive import write_day_files
 from postpulse.sources.tables import stream_post_table
@@ -33,19 +36,21 @@ class Replay(NamedTuple):
         return stored.join(result.withColumnRenamed("line_id", "seq"), "seq").drop("seq")
 
 
-def as_day_files(post_lines: DataFrame) -> Replay:
+@contextmanager
+def as_day_files(post_lines: DataFrame) -> Iterator[Replay]:
     """Replay archive lines as one day file per ``file_day``."""
-    folder = scratch_folder(post_lines.sparkSession, "archive")
-    write_day_files(post_lines, folder)
-    return Replay(folder, post_lines, ["file_day", "line_id"])
+    with _place_for(post_lines, "archive") as folder:
+        write_day_files(post_lines, folder)
+        yield Replay(folder, post_lines, ["file_day", "line_id"])
 
 
-def as_series_files(series_lines: DataFrame) -> Replay:
+@contextmanager
+def as_series_files(series_lines: DataFrame) -> Iterator[Replay]:
     """Replay LIBSVM lines, with the many short series packed into a few large files."""
-    folder = scratch_folder(series_lines.sparkSession, "series")
     order = ["file_name", "line_id"]
-    write_text_in_order(series_lines, folder, order)
-    return Replay(folder, series_lines, order)
+    with _place_for(series_lines, "series") as folder:
+        write_text_in_order(series_lines, folder, order)
+        yield Replay(folder, series_lines, order)
 
 
 def as_text_files(lines: DataFrame) -> str:
@@ -55,13 +60,21 @@ def as_text_files(lines: DataFrame) -> str:
     return folder
 
 
-def in_arrival_order(posts: DataFrame, n_micro_batches: int = 2) -> DataFrame:
+@contextmanager
+def in_arrival_order(posts: DataFrame, n_micro_batches: int = 2) -> Iterator[DataFrame]:
     """Stream stored posts in micro-batches that follow each other in order of arrival."""
     spark = posts.sparkSession
-    folder = scratch_folder(spark, "deliveries")
     files_per_batch = max(shuffle_partitions(spark) // n_micro_batches, 1)
     ordered = posts.repartitionByRange(files_per_batch * n_micro_batches, "arrival_id")
-    ordered.write.parquet(folder)
-    for place, name in enumerate(files.list_names(spark, folder), start=1):
-        files.set_modified(spark, f"{folder}/{name}", place * 1000)
-    return stream_post_table(spark, folder, files_per_batch)
+    with _place_for(posts, "deliveries") as folder:
+        ordered.write.parquet(folder)
+        for place, name in enumerate(files.list_names(spark, folder), start=1):
+            files.set_modified(spark, f"{folder}/{name}", place * 1000)
+        yield stream_post_table(spark, folder, files_per_batch)
+
+
+@contextmanager
+def _place_for(table: DataFrame, name: str) -> Iterator[str]:
+    spark = table.sparkSession
+    with files.temporary_folder(spark, shared_folder(spark), "replay") as folder:
+        yield f"{folder}/{name}"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from postpulse.runtime import local_frame, materialize
 from postpulse.sources import files
+from postpulse.sources.sinks import write_results
 
 _NOTES_FILE = "_notes.json"
 
@@ -65,10 +66,13 @@ class Output:
         """A Parquet table to which every version adds rows, such as a stream's quarantine."""
         return self.spark.read.parquet(f"{self.path}/v*/{part}")
 
-    def publish(self, part: str, rows: DataFrame, **other_parts: DataFrame) -> DataFrame:
-        """Publish Parquet tables as the next version, and return the first as it is stored."""
+    def publish(
+        self, part: str, rows: DataFrame, split_by: str | None = None, **other_parts: DataFrame
+    ) -> DataFrame:
+        """Publish Parquet tables as the next version, and return ``rows`` as they are stored."""
         with self.draft() as draft:
-            for name, table in {part: rows, **other_parts}.items():
+            write_results(rows, f"{draft.folder}/{part}", split_by=split_by)
+            for name, table in other_parts.items():
                 table.write.parquet(f"{draft.folder}/{name}")
         return self.read(part, like=rows)
 

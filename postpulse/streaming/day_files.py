@@ -21,7 +21,7 @@ def stream_posts(
     spark: SparkSession, day_files: Paths, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The typed posts of day files as they appear, with their ``file_day``."""
-    lines = stream_lines(spark, day_files, skip_missing=True, files_per_trigger=files_per_trigger)
+    lines = stream_lines(spark, day_files, files_per_trigger=files_per_trigger)
     return parse_posts(lines.drop(*SPLIT_COLUMNS))
 
 
@@ -54,7 +54,7 @@ def ingest_posts(
             micro_batch=micro_batch,
         )
 
-    lines = stream_lines(spark, day_files, True, pace.files_per_trigger)
+    lines = stream_lines(spark, day_files, files_per_trigger=pace.files_per_trigger)
     per_batch(lines, handle, output, pace.interval)
     return table.read()
 
@@ -77,19 +77,19 @@ def query_each_day(
     bytes_done = {}
 
     def handle(days: DataFrame, micro_batch: int) -> None:
-        found = find_day_files(spark, day_files, skip_missing=True)
+        found = find_day_files(spark, day_files)
         for (day,) in sorted(days.distinct().collect()):
             paths = [path for name, path in found.items() if day_in_name(name) == day]
             size = sum(files.total_bytes(spark, path) for path in paths)
             if bytes_done.get(day) != size:
-                posts = parse_posts(scan_lines(spark, paths, skip_missing=True).select("line"))
+                posts = parse_posts(scan_lines(spark, paths).select("line"))
                 result = query(posts).withColumn("file_day", F.lit(day))
                 table.write(result, replace=[day.isoformat()], micro_batch=micro_batch)
                 bytes_done[day] = size
 
-    n_files = len(scan_lines(spark, day_files, skip_missing=True).inputFiles())
-    n_days = len(find_day_files(spark, day_files, skip_missing=True))
+    n_files = len(scan_lines(spark, day_files).inputFiles())
+    n_days = len(find_day_files(spark, day_files))
     files_per_day = max(n_files // max(n_days, 1), 1)
-    lines = stream_lines(spark, day_files, skip_missing=True, files_per_trigger=files_per_day)
+    lines = stream_lines(spark, day_files, files_per_trigger=files_per_day)
     per_batch(lines.select("file_day"), handle, output, interval)
     return table.read()

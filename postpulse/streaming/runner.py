@@ -1,5 +1,6 @@
 """Starting a stream, with its checkpoint beside its output."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,15 +12,17 @@ from postpulse.runtime import SHUFFLE_PARTITIONS, local_frame, settings
 from postpulse.sources.sinks import preview
 from postpulse.sources.versions import VersionedTable
 
-_SMALL_STATE_PARTITIONS = 4
+_SMALL_STATE = {SHUFFLE_PARTITIONS: 4}
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input. No final result depends on it.
+    """How a stream takes its input.
 
     Attributes:
         files_per_trigger: the most files in one micro-batch; by default all that are new.
+            With a limit, files are taken in the order in which they were last modified.
         interval: how often to look for new input, as in ``"9 seconds"``. By default the job works
             off what is there and ends, and a later run goes on from that point.
     """
@@ -51,7 +54,7 @@ def run(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint_of(output)).trigger(**trigger)
     # A stream copies the session's settings when it starts.
-    with settings(spark, {SHUFFLE_PARTITIONS: _SMALL_STATE_PARTITIONS} if small_state else {}):
+    with _starting, settings(spark, _SMALL_STATE if small_state else {}):
         query = writer.start()
     try:
         query.awaitTermination()

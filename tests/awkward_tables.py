@@ -47,7 +47,15 @@ _ODD_LINES = [
     f'[{{{_TIME},"text":"#SuperBowl"}}]',
     f'{{{_TIME},"text":"#SuperBowl"}}]',
     f"{{{_TIME},'text':'#SuperBowl'}}",
-    f'{{{_TIME},"text":12}}',
+    *(
+        f'{{{_TIME},"text":{text},"user":{{"name":{name}}}}}'
+        for value in ("12", "-1.5e400", "true", "{}", " [1]")
+        for text, name in (
+            (value, '"a"'), (json.dumps(value.strip()), value), ('"a"', f'"{value}"')
+        )
+    ),
+    '{"delete":[{"status":{"id":12}}]}',
+    json.dumps({"delete": json.dumps({"status": {"id": 12}})}),
     f'{{{_TIME},"text":["#SuperBowl"]}}',
     f'{{{_TIME},"text":null}}',
     f'{{{_TIME},"TEXT":"#SuperBowl"}}',

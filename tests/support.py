@@ -125,7 +125,7 @@ def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Check a result's column names, types and rows."""
     found, wanted = _in_utc(result), _in_utc(expected)
     assert found.schema == wanted.schema, f"{found.schema}\nexpected\n{wanted.schema}"

@@ -32,7 +32,24 @@ def test_broadcasts_are_limited_by_rows_and_by_bytes(spark):
     assert runtime.fits_broadcast(spark.range(0))
     assert runtime.fits_broadcast(spark.range(1000))
     assert not runtime.fits_broadcast(spark.range(10**12))
-    assert not runtime.fits_broadcast(spark.range(100).select(F.lpad(F.col("id"), 10**6, "x")))
+    assert not runtime.fits_broadcast(spark.range(100).select(F.repeat(F.lit("x"), 10**6)))
+
+
+def test_a_hot_key_is_split_when_its_totals_cannot_be_broadcast(spark, capsys):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    uses = spark.range(100_000, numPartitions=8).withColumn("key", key)
+    totals = runtime.broadcast_if(False, uses.groupBy("key").count())
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with runtime.settings(spark, scaled_down):
+        result = uses.join(totals, "key").agg(F.max(F.col("id") + F.col("count")))
+        result.collect()
+        result.explain()
+    assert "skew=true" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("name", ["burst_top_words", "mention_sentiment", "track_phrase_posts"])

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from postpulse.runtime import local_frame, settings
-from postpulse.sources import archive, libsvm, sinks, word_lists
+from postpulse.sources import archive, files, libsvm, replay, sinks, word_lists
 from postpulse.sources.post_json import classify_lines, parse_posts
+from postpulse.sources.tables import read_table
 from postpulse.sources.versions import (
     Output,
     VersionedTable,
@@ -105,6 +106,12 @@ def test_a_day_file_needs_a_date(spark, tmp_path):
         archive.scan_lines(spark, undated).collect()
 
 
+def test_a_replay_leaves_no_copy_behind(spark, awkward):
+    with replay.as_day_files(read_table(spark, awkward, "post_lines")) as days:
+        assert len(archive.find_day_files(spark, days.folder)) == 3
+    assert not files.exists(spark, days.folder)
+
+
 def test_word_list_file(spark, tmp_path):
     (tmp_path / "stop.txt").write_bytes("le\r\n\r\nété \tla\r\nles".encode())
     listed = word_lists.read_stop_words(spark, str(tmp_path / "stop.txt"))

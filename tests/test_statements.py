@@ -1,5 +1,7 @@
 """Every query that SQL can state, against DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from postpulse.plans.catalog import all_queries, all_statements
@@ -28,13 +30,38 @@ WITH_EAGER_STEPS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The coming result of each selected test's query, by name and tables.
+
+    Queries this small spend their time on planning, so they are run several at once.
+    """
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "standard"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
+def test_query_equals_its_statement(request, results, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir), expected)
+    assert_same_table(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", WITH_EAGER_STEPS)
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
+def test_empty_tables_give_no_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
