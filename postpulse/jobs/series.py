@@ -49,7 +49,7 @@ def detect_bursts(
     """
     lines = scan_lines(spark, day_files, skip_missing=True)
     posts, rejects = _posts_and_rejects(lines, count_tags("text", tags) > 0)
-    dense = materialize(fill_gaps(tag_timeline(posts, tags, label)))
+    dense = fill_gaps(materialize(tag_timeline(posts, tags, label)))
     flagged = flag_bursts(dense).select(*_BIN, "bin_index", "n", "is_burst", "center")
     published = Output(spark, output)
     with published.draft() as draft:

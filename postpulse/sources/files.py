@@ -1,5 +1,6 @@
 """File names and small files, on whichever file system Spark is set up to reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +20,11 @@ def name_of(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def as_pattern(path: str) -> str:
+    """A file pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -52,6 +58,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a file pattern."""
+    system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     system, location = _locate(spark, path)

@@ -7,17 +7,25 @@ from postpulse.functions.clock import parse_created_at
 
 POST_COLUMNS = ("post_id", "created_at", "user_id", "user_name", "text")
 
-# Fields that must be JSON strings are read as VARIANT, because a STRING field would accept a
-# number or an object and hold its source text.
 LINE_SCHEMA = """
-    id: BIGINT, created_at: STRING, text: VARIANT, user: STRUCT<id: BIGINT, name: VARIANT>,
+    id: BIGINT, created_at: STRING, text: STRING, user: STRUCT<id: BIGINT, name: STRING>,
     delete: VARIANT, limit: STRING
 """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A STRING field accepts any JSON value and holds its printed form, so the few values that look
+# like one are read again as VARIANT, which knows its type. The value itself is never taken from
+# there, because Spark decodes a VARIANT's strings in the machine's default character set.
+_LIKE_OTHER_JSON = r'\A([\[{]|(true|false|[-+.eE0-9]+|"-?Infinity")\z)'
+_TYPED_SCHEMA = "text VARIANT, user STRUCT<name: VARIANT>"
 
-def _if_typed(value: str, sql_type: str) -> str:
-    return f"if(schema_of_variant({value}) = '{sql_type}', CAST({value} AS {sql_type}), NULL)"
+
+def _if_string(field: str) -> str:
+    return f"""
+        CASE WHEN _record.{field} IS NULL THEN NULL
+             WHEN _record.{field} NOT RLIKE r'{_LIKE_OTHER_JSON}'
+               OR schema_of_variant(from_json(line, '{_TYPED_SCHEMA}').{field}) = 'STRING'
+             THEN _record.{field} END"""
 
 
 _FIELDS = f"""
@@ -25,11 +33,11 @@ _FIELDS = f"""
     _record.created_at AS written_time,
     _time AS created_at,
     _record.user.id AS user_id,
-    {_if_typed("_record.user.name", "STRING")} AS user_name,
-    {_if_typed("_record.text", "STRING")} AS text,
+    {_if_string("user.name")} AS user_name,
+    {_if_string("text")} AS text,
     _record.delete IS NOT NULL AND NOT is_variant_null(_record.delete)
         OR _record.limit IS NOT NULL AS is_notice,
-    {_if_typed("try_variant_get(_record.delete, '$.status.id')", "BIGINT")} AS deleted_id
+    from_json(to_json(_record.delete), 'status STRUCT<id: BIGINT>').status.id AS deleted_id
 """
 
 _REASON = r"""

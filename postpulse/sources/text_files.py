@@ -2,7 +2,6 @@
 
 import logging
 import posixpath
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +43,7 @@ def scan_text(spark: SparkSession, paths: Paths, skip_missing: bool = False) ->
     """
     reader = spark.read.format("text").options(**_options(skip_missing))
     present = existing_paths(spark, paths, skip_missing)
-    return _located_lines(reader.load([_literal(path) for path in present]))
+    return _located_lines(reader.load([files.as_pattern(path) for path in present]))
 
 
 def stream_text(
@@ -73,11 +72,12 @@ def watch(
     """
     absolute = sorted({files.qualified(spark, path) for path in paths})
     parent = posixpath.commonprefix(absolute).rpartition("/")[0]
-    alternatives = ",".join(_literal(path[len(parent) + 1 :]) for path in absolute)
+    alternatives = ",".join(files.as_pattern(path[len(parent) + 1 :]) for path in absolute)
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # By default Spark passes over files a week older than the newest, as in a back-filled archive.
-    return reader.option("maxFileAge", "36500d").load(f"{_literal(parent)}/{{{alternatives}}}")
+    reader = reader.option("maxFileAge", "36500d")
+    return reader.load(f"{files.as_pattern(parent)}/{{{alternatives}}}")
 
 
 def write_text_in_order(
@@ -98,11 +98,6 @@ def write_text_in_order(
     )
 
 
-def _literal(path: str) -> str:
-    """A file pattern that matches just this path."""
-    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
-
-
 def _options(skip_missing: bool) -> dict[str, bool]:
     return {
         "recursiveFileLookup": True,

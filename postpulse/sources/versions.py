@@ -64,7 +64,7 @@ class Output:
 
     def read_all(self, part: str) -> DataFrame:
         """A Parquet table to which every version adds rows, such as a stream's quarantine."""
-        return self.spark.read.parquet(f"{self.path}/v*/{part}")
+        return self.spark.read.parquet(*files.matching(self.spark, self.path, f"v*/{part}"))
 
     def publish(
         self, part: str, rows: DataFrame, split_by: str | None = None, **other_parts: DataFrame

@@ -6,6 +6,14 @@ from postpulse.runtime import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import scale, write_tables
 
+JAVA_OPTIONS = [
+    # As on a machine with no locale, where text must come through unharmed too.
+    "-Dfile.encoding=US-ASCII",
+    # Thousands of tiny jobs never repay the optimizing compiler.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+]
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -19,8 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("OFF")

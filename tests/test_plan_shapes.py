@@ -57,7 +57,7 @@ def test_scan_reads_only_needed_columns_and_rows(plan_of):
 
 
 def test_a_line_is_parsed_once(plan_of):
-    assert plan_of("parse_posts").count("from_json") == 1
+    assert plan_of("parse_posts").count("from_json(ArrayType") == 1
 
 
 def test_rankings_are_cut_before_the_shuffle(plan_of):

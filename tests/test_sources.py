@@ -47,6 +47,13 @@ def test_every_line_that_is_no_post_has_a_reason(spark):
     assert dict(rows(classified.select("line", "reason"))) == reasons
 
 
+def test_strings_are_decoded_whatever_they_look_like(spark):
+    texts = ["été 🔥", "12", "true", "[é]", '"Infinity"', ""]
+    lines = [post_line(1, "2020-02-03", text, user={"name": text}) for text in texts]
+    posts = parse_posts(lines_table(spark, lines))
+    assert_rows(posts.select("text", "user_name"), [(text, text) for text in texts])
+
+
 def test_strict_parsing_fails_on_broken_lines_only(spark):
     sound = [POST, "", '{"limit":{"track":3}}']
     assert parse_posts(lines_table(spark, sound), strict=True).count() == 1
