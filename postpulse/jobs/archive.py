@@ -57,14 +57,14 @@ def ingest_archive(
     lines = _numbered_lines(spark, day_files, skip_missing=not strict, require_id=False)
     if strict and (bad := lines.where(is_malformed()).orderBy("line_id").first()):
         raise MalformedArchiveError(f"line {bad.line_no} of {bad.file_day}: {bad.reason}")
-    posts = lines.where(is_post()).select(
-        "line_id",
-        "post_id",
-        "created_at",
-        clock.day_of("created_at").alias("post_day"),
-        "user_id",
-        "user_name",
-        "text",
+    posts = lines.where(is_post()).withColumn("post_day", clock.day_of("created_at"))
+    # Most posts are in the file of their own day and are written from where they lie. Only the
+    # rest are shuffled, or every task would leave tiny files in the folders of other days.
+    is_stray = F.col("post_day") != F.col("file_day")
+    posts = (
+        posts.where(~is_stray)
+        .union(posts.where(is_stray).hint("rebalance", "post_day"))
+        .select("line_id", "post_id", "created_at", "post_day", "user_id", "user_name", "text")
     )
     rejected = lines.where(~is_post()).select(*_QUARANTINE_COLUMNS)
     return Output(spark, output).publish("posts", posts, split_by="post_day", quarantine=rejected)

@@ -21,7 +21,7 @@ def cluster_series(
     ``quarantine``. ``line_id`` numbers the lines through all files, taken in order of name.
     """
     classified = classify_points(scan_text(spark, series_files))
-    lines, _ = number_chunks(classified, SPLIT_COLUMNS, source=F.col("file_path"))
+    lines, _ = number_chunks(classified, SPLIT_COLUMNS, source=F.col("file_path").alias("series"))
     lines, place = lines.withColumnRenamed("seq", "line_id"), ("line_id", "file_path", "line_no")
     points = lines.where(F.col("n").isNotNull()).select(*place, "bin_index", "n")
     centers = kmeans.centers_of(levels.fit_levels(levels.histogram(points), k, seed))

@@ -14,5 +14,5 @@ def summarize_authors(posts: DataFrame, topic_tags: DataFrame, output: str) -> D
 
 def summarize_words(posts: DataFrame, output: str) -> DataFrame:
     """Store a sketch of each day's words, of bounded size, in which any word can be looked up."""
-    summaries = sketches.word_sketches(posts)
+    summaries = sketches.word_sketches(posts).hint("rebalance", "post_day")
     return Output(posts.sparkSession, output).publish("sketches", summaries, split_by="post_day")

@@ -32,28 +32,29 @@ def number_chunks(
     """Number rows that are already in order within each chunk.
 
     A chunk is the rows that agree on ``chunk_by``, which must lie together in one partition.
-    ``source`` is computed from those columns, and chunks are ordered by it and then by them.
+    ``source`` is a new column computed from those. Chunks are ordered by it and then by them.
 
-    Adds ``source_no`` (the source's place, from 0), ``line_no`` (the row's place in its source,
-    from 1) and ``seq`` (its place among all rows, from ``first_seq``).
+    Adds that column, ``source_no`` (the source's place, from 0), ``line_no`` (the row's place in
+    its source, from 1) and ``seq`` (its place among all rows, from ``first_seq``).
     """
     placed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    summaries = (
+    chunks = (
         placed.groupBy(*chunk_by)
         .agg(F.min("_row").alias("first_row"), F.count("*").alias("size"))
         .select(source, "*")
-        .collect()
     )
+    summaries = sorted(chunks.collect(), key=lambda row: [*map(_natural, row)])
 
     offsets, source_numbers, source_sizes, total = [], {}, Counter(), 0
-    for origin, *key, first_row, size in sorted(summaries, key=lambda row: [*map(_natural, row)]):
+    for origin, *key, first_row, size in summaries:
         source_no = source_numbers.setdefault(origin, len(source_numbers))
         line_offset = source_sizes[source_no] + 1 - first_row
-        offsets.append((*key, source_no, line_offset, first_seq + total - first_row))
+        offsets.append((origin, *key, source_no, line_offset, first_seq + total - first_row))
         source_sizes[source_no] += size
         total += size
 
-    schema = f"{rows.select(*chunk_by).schema.toDDL()}, source_no INT, line_no BIGINT, seq BIGINT"
+    keys = chunks.drop("first_row", "size").schema.toDDL()
+    schema = f"{keys}, source_no INT, line_no BIGINT, seq BIGINT"
     numbered = placed.join(broadcast_rows(rows.sparkSession, offsets, schema), list(chunk_by))
     numbers = {name: F.col(name) + F.col("_row") for name in ("line_no", "seq")}
     return Numbered(numbered.withColumns(numbers).drop("_row"), total)
@@ -75,8 +76,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], source: str | None = N
         .withColumn("_chunk", F.spark_partition_id())
     )
     origin = F.col(source) if source else F.lit(0)
-    numbered, total = number_chunks(chunks, [*sources, "_chunk"], origin)
-    return Numbered(numbered.drop("_chunk"), total)
+    numbered, total = number_chunks(chunks, [*sources, "_chunk"], origin.alias("_source"))
+    return Numbered(numbered.drop("_chunk", "_source"), total)
 
 
 def running_sums(rows: DataFrame, order_by: Sequence[Column | str], **values: Column) -> Numbered:

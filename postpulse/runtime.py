@@ -95,7 +95,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure whether ``frame`` is small enough to copy to every executor.
 
-    This reads rows until the limit is passed, so materialize a costly frame first.
+    One task reads rows and stops at the limit, so the cost is bounded however large the frame is.
+    The rows are computed for this, so materialize a costly frame first.
     """
     sizes = frame.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
     head = sizes.coalesce(1).limit(MAX_BROADCAST_ROWS + 1)

@@ -54,7 +54,7 @@ def _day_files_under(spark: SparkSession, path: str) -> Iterator[str]:
 
 def scan_lines(spark: SparkSession, paths: Paths, skip_missing: bool = False) -> DataFrame:
     """One row per line of the day files at or under ``paths``, with its ``file_day``."""
-    return _with_file_day(scan_text(spark, paths, skip_missing))
+    return scan_text(spark, paths, skip_missing).select("*", _file_day())
 
 
 def stream_lines(
@@ -64,7 +64,7 @@ def stream_lines(
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """:func:`scan_lines` as a stream that picks up day files as they appear."""
-    return _with_file_day(stream_text(spark, paths, skip_missing, files_per_trigger))
+    return stream_text(spark, paths, skip_missing, files_per_trigger).select("*", _file_day())
 
 
 def number_lines(lines: DataFrame, first_seq: int = 1) -> Numbered:
@@ -73,9 +73,8 @@ def number_lines(lines: DataFrame, first_seq: int = 1) -> Numbered:
     Adds source_no, line_no and seq as :func:`number_chunks` does, each day being a source. Columns
     may have been added to the scan, but no row may have been dropped or moved.
     """
-    # Reading the day from the path is slow, so it is left until it is known which rows need it.
-    numbered, total = number_chunks(lines.drop("file_day"), SPLIT_COLUMNS, file_day(), first_seq)
-    return Numbered(_with_file_day(numbered), total)
+    # Reading the day from the path is slow, so here it is done per split instead of per line.
+    return number_chunks(lines.drop("file_day"), SPLIT_COLUMNS, _file_day(), first_seq)
 
 
 def write_day_files(lines: DataFrame, folder: str) -> None:
@@ -83,12 +82,8 @@ def write_day_files(lines: DataFrame, folder: str) -> None:
     write_text_in_order(lines, folder, order_by=["file_day", "line_id"], folder_by=["file_day"])
 
 
-def file_day() -> Column:
+def _file_day() -> Column:
     """The day of the file in the column ``file_path``."""
     written = F.regexp_extract(F.substring_index("file_path", "/", -2), _LAST_DATE, 1)
     complaint = F.concat(F.lit(_UNDATED), "file_path")
-    return F.coalesce(written.try_cast("date"), F.raise_error(complaint))
-
-
-def _with_file_day(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("file_day", file_day())
+    return F.coalesce(written.try_cast("date"), F.raise_error(complaint)).alias("file_day")

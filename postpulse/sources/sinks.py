@@ -24,16 +24,12 @@ def write_results(
 ) -> DataFrame:
     """Write ``rows`` to a new folder and return them as read from there.
 
-    ``split_by`` names a column with few values, each of which gets a folder. Rows are then
-    rebalanced, so a small folder has one file and a large one is written by many tasks.
+    ``split_by`` names a column with few values, each of which gets a folder.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
     options = _CSV_OPTIONS if file_format == "csv" else {}
-    writer = rows.write
-    if split_by:
-        writer = rows.hint("rebalance", split_by).write.partitionBy(split_by)
-    writer.save(path, file_format, **options)
+    rows.write.save(path, file_format, partitionBy=split_by, **options)
     stored = rows.sparkSession.read.load(path, file_format, rows.schema, **options)
     return stored.select(*rows.columns)
 
