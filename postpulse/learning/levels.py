@@ -11,11 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions import clock
 from postpulse.learning import kmeans
 from postpulse.operators.bursts import GAIN_TOLERANCE, cut_gain
 from postpulse.operators.ordering import running_sums
-from postpulse.runtime import local_frame, materialize
+from postpulse.runtime import local_frame
 
 # The search for several levels cuts the line at this many ranks and this many even steps.
 _GRID_SIZE = 1000
@@ -67,12 +66,18 @@ def best_levels(counts: DataFrame, max_k: int) -> dict[int, list[kmeans.Vector]]
     n_distinct, least, greatest = counts.agg(F.count("*"), F.min(n), F.max(n)).first()
     if not n_distinct:
         return {}
-    ranked, _ = running_sums(counts, ["n"], rank=F.lit(1))
-    cells = ranked.groupBy(
-        F.floor(F.col("rank") * _GRID_SIZE / n_distinct),
-        F.floor((n - least) / (greatest - least or 1.0) * _GRID_SIZE),
-    ).agg((F.sum(n * weight) / F.sum(weight)).alias("mean"), F.sum(weight).alias("weight"))
-    means, weights = np.array(sorted(cells.select("mean", "weight").collect()), dtype=float).T
+    cells = counts.select(n, weight)
+    if n_distinct > _GRID_SIZE:
+        ranked, _ = running_sums(cells, ["n"], rank=F.lit(1))
+        cells = (
+            ranked.groupBy(
+                F.floor(F.col("rank") * _GRID_SIZE / n_distinct),
+                F.floor((n - least) / (greatest - least) * _GRID_SIZE),
+            )
+            .agg((F.sum(n * weight) / F.sum(weight)).alias("n"), F.sum(weight).alias("weight"))
+            .select(n, weight)
+        )
+    means, weights = np.array(sorted(cells.collect()), dtype=float).T
     return _best_intervals(means, weights, min(max_k, len(means)))
 
 
@@ -98,10 +103,8 @@ def _best_intervals(
         if k == 0:
             return []
         start = last_start[k, end]
-        return [
-            *means(k - 1, start),
-            (float(np.average(values[start:end], weights=weights[start:end])),),
-        ]
+        last = float(np.average(values[start:end], weights=weights[start:end]))
+        return [*means(k - 1, start), (last,)]
 
     return {k: means(k, size) for k in range(1, max_k + 1)}
 
@@ -151,42 +154,3 @@ def compare_level_counts(counts: DataFrame, max_k: int = 6) -> DataFrame:
         ((*fit, fit is best) for fit in fits),
         "k INT, centers ARRAY<DOUBLE>, cost DOUBLE, silhouette DOUBLE, is_best BOOLEAN",
     )
-
-
-def cluster_daily_profiles(series: DataFrame, max_iterations: int = 30) -> DataFrame:
-    """Group labels by their shares of activity in the 24 UTC hours of the day.
-
-    Clusters 0 to 3 start as night, morning, afternoon and evening. Returns each label's cluster,
-    cluster_size and peak_hour.
-    """
-    hour = clock.hour_of_day("bin_start")
-    by_hour = F.transform(
-        F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(F.col("totals")[h], F.lit(0))
-    )
-    peak_hour = F.array_position("by_hour", F.array_max("by_hour")) - 1
-    profiles = materialize(
-        series.where(F.col("n") > 0)
-        .groupBy("label", hour.alias("hour"))
-        .agg(F.sum("n").alias("n"))
-        .groupBy("label")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("totals"),
-            F.sum("n").alias("n"),
-        )
-        .withColumn("by_hour", by_hour)
-        .select(
-            "label",
-            F.transform("by_hour", lambda n: n / F.col("n")).alias("features"),
-            F.lit(1).alias("weight"),
-            peak_hour.cast("int").alias("peak_hour"),
-        )
-    )
-    quarters = [
-        tuple(1 / 6 if h // 6 == quarter else 0.0 for h in range(24)) for quarter in range(4)
-    ]
-    tie = 1e-12
-    clusters = kmeans.refine(profiles, quarters, max_iterations, tie=tie)
-    sizes = F.lit([cluster.size for cluster in clusters]).cast("array<bigint>")
-    return kmeans.assign(profiles, kmeans.centers_of(clusters), tie).select(
-        "label", "cluster", F.get(sizes, "cluster").alias("cluster_size"), "peak_hour"
-    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.runtime import lookup_table, materialize, shuffle_partitions
 
-# How many items of one basket a task pairs with the rest of that basket.
+# A basket with more items than this is *wide*, and is spread over tasks in blocks of this size.
 _BLOCK_SIZE = 64
 
 
@@ -25,37 +25,59 @@ def pair_counts(sets: DataFrame, min_shared: int = 1) -> DataFrame:
     """Items ``a`` < ``b`` that share at least ``min_shared`` rows, with n_both, n_a and n_b.
 
     ``items`` holds the distinct items of one post. Only items that meet in a post are paired, so
-    the work does not grow with an item's popularity. Items too rare to qualify are dropped first,
-    and a basket with very many items is spread over tasks in blocks.
+    the work does not grow with an item's popularity.
+
+    Nor does a post stuffed with items produce all its pairs, if it is too rare to qualify them
+    alone. Each item is left out of its *home*, the widest such basket that holds it. A pair that
+    qualifies must still meet in another basket, and its count is then completed by a lookup.
     """
-    uses = distinct_baskets(sets).select("*", F.explode("items").alias("item"))
-    totals = uses.groupBy("item").agg(F.sum("weight").alias("n")).where(F.col("n") >= min_shared)
+    size = F.size("items")
+    can_be_home = (size > _BLOCK_SIZE) & (F.col("weight") < min_shared)
+    uses = distinct_baskets(sets).select(
+        "basket",
+        "weight",
+        F.when(can_be_home, F.struct(size, "basket")).alias("wide"),
+        F.explode("items").alias("item"),
+    )
+    totals = uses.groupBy("item").agg(F.sum("weight").alias("n"), F.max("wide").alias("home"))
     baskets = (
-        uses.where(F.size("items") > 1)
-        .select("basket", "weight", "item")
-        .join(lookup_table(totals), "item")
+        uses.join(lookup_table(totals.where(F.col("n") >= min_shared)), "item")
+        .where(F.col("wide").isNull() | (F.col("wide") != F.col("home")))
         .groupBy("basket", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("items"))
-    )
-    size = F.size("items")
-    # Blocks are small but much work, so adaptive execution must not choose their partitions.
-    blocks = (
-        baskets.withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(_BLOCK_SIZE))))
-        .select("basket", "start", "weight", F.slice("items", "start", size).alias("items"))
-        .repartition(shuffle_partitions(sets.sparkSession), "basket", "start")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "n", "home"))).alias("items"))
     )
+
+    # The only shared basket that a pair can have missed is the narrower of its two homes.
+    a, b = F.col("a"), F.col("b")
+    guest = F.when(a["home"] < b["home"], b["item"]).when(a["home"] >= b["home"], a["item"])
+    missed = (F.col("wide") == F.least(a["home"], b["home"])) & (F.col("item") == guest)
+    wide_uses = lookup_table(uses.select("wide", "item", "weight").dropna())
     return (
-        blocks.select("*", F.posexplode(F.slice("items", 1, _BLOCK_SIZE)).alias("pos", "first"))
+        _sum_pairs(baskets)
+        .join(wide_uses, missed, "left")
         .select(
-            "weight", "first", F.explode(F.slice("items", F.col("pos") + 2, size)).alias("second")
-        )
-        .groupBy(
-            F.col("first.item").alias("a"),
-            F.col("second.item").alias("b"),
-            F.col("first.n").alias("n_a"),
-            F.col("second.n").alias("n_b"),
+            a["item"].alias("a"),
+            b["item"].alias("b"),
+            (F.col("n_both") + F.coalesce("weight", F.lit(0))).alias("n_both"),
+            a["n"].alias("n_a"),
+            b["n"].alias("n_b"),
         )
-        .agg(F.sum("weight").alias("n_both"))
         .where(F.col("n_both") >= min_shared)
-        .select("a", "b", "n_both", "n_a", "n_b")
+    )
+
+
+def _sum_pairs(baskets: DataFrame) -> DataFrame:
+    """The summed weight ``n_both`` of the baskets in which item ``a`` comes before item ``b``."""
+    size = F.size("items")
+    starts = F.sequence(F.lit(1), size - 1, F.lit(_BLOCK_SIZE))
+    return (
+        baskets.where(size > 1)
+        .withColumn("start", F.explode(starts))
+        .withColumn("items", F.slice("items", "start", size))
+        # Blocks are small but much work, so adaptive execution must not choose their partitions.
+        .repartition(shuffle_partitions(baskets.sparkSession), "basket", "start")
+        .select("*", F.posexplode(F.slice("items", 1, _BLOCK_SIZE)).alias("pos", "a"))
+        .withColumn("b", F.explode(F.slice("items", F.col("pos") + 2, size)))
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("n_both"))
     )

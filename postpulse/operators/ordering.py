@@ -16,7 +16,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.runtime import broadcast_rows, materialize
+from postpulse.runtime import broadcast_rows, materialize, shuffle_partitions
 
 
 class Numbered(NamedTuple):
@@ -113,22 +113,24 @@ def _running(
         for name in values
     }
     before = list(zip((row["_chunk"] for row in summaries), *so_far.values(), strict=False))
-    result = chunks.join(
-        broadcast_rows(rows.sparkSession, before, summary.schema.toDDL()), "_chunk"
-    )
+    offsets = broadcast_rows(rows.sparkSession, before, summary.schema.toDDL())
     in_chunk = (
         Window.partitionBy("_chunk")
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    for name in values:
-        own, earlier = F.col(name), F.col(f"_{name}")
-        result = (
-            result.withColumn(name, aggregate(name).over(in_chunk))
-            .withColumn(name, F.coalesce(combine_columns(earlier, own), own))
-            .drop(f"_{name}")
-        )
-    return Numbered(result.drop("_chunk"), {name: totals[-1] for name, totals in so_far.items()})
+    continued = {
+        name: F.coalesce(combine_columns(F.col(f"_{name}"), F.col(name)), name) for name in values
+    }
+    # Hashing so few chunk numbers would give some tasks several chunks and others none.
+    result = (
+        chunks.repartitionById(shuffle_partitions(rows.sparkSession), "_chunk")
+        .withColumns({name: aggregate(name).over(in_chunk) for name in values})
+        .join(offsets, "_chunk")
+        .withColumns(continued)
+        .select(*rows.columns, *values)
+    )
+    return Numbered(result, {name: totals[-1] for name, totals in so_far.items()})
 
 
 def batch_of(seq: Column | str, size: int, first_short: bool = True) -> Column:

@@ -11,7 +11,7 @@ from postpulse.operators.quality import lateness_profile
 from postpulse.plans import inputs
 from postpulse.runtime import scratch_folder
 from postpulse.sources import archive, post_json
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_spread, read_table
 
 
 def ingest_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +64,12 @@ def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed posts among the stored lines."""
-    return post_json.parse_posts(read_table(spark, data_dir, "post_lines"))
+    return post_json.parse_posts(read_spread(spark, data_dir, "post_lines"))
 
 
 def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's time as written and as an instant, which is null where it cannot be read."""
-    lines = post_json.classify_lines(read_table(spark, data_dir, "post_lines"))
+    lines = post_json.classify_lines(read_spread(spark, data_dir, "post_lines"))
     return lines.select("line_id", "written_time", "created_at").dropna(subset="written_time")
 
 

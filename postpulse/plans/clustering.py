@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.jobs import clustering as jobs
-from postpulse.learning import kmeans, levels
+from postpulse.learning import kmeans, levels, rhythms
 from postpulse.plans import inputs
 from postpulse.runtime import local_frame, scratch_folder
 from postpulse.sources import replay
@@ -47,7 +47,7 @@ def cluster_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels grouped by the time of day at which they are active."""
-    return levels.cluster_daily_profiles(read_table(spark, data_dir, "series_counts"))
+    return rhythms.cluster_daily_profiles(read_table(spark, data_dir, "series_counts"))
 
 
 def _two_levels(spark: SparkSession, data_dir: str) -> list[kmeans.Vector]:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.jobs import models, reports
 from postpulse.plans import inputs
 from postpulse.runtime import scratch_folder
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_spread, read_table
 
 
 def night_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def topic_entities_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both models are first trained on the labelled sentences and saved; the report loads them.
     """
-    labelled = read_table(spark, data_dir, "labelled_sentences")
+    labelled = read_spread(spark, data_dir, "labelled_sentences")
     tagger, sentiment = scratch_folder(spark, "tagger"), scratch_folder(spark, "sentiment")
     models.train_tagger(labelled, tagger)
     models.train_sentiment(labelled, sentiment)

@@ -27,6 +27,8 @@ SCHEMAS = {
 
 # The usual size of a Parquet row group, which is the least that one task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Less compressed text than this is not worth a task of its own.
+_MIN_TASK_BYTES = 256 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,14 +46,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
-def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts, ready for heavy work on their text.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose first column is unique, ready for heavy work on each row.
 
     A table of too few row groups to occupy the cores is dealt out over them. A larger one is
     processed where it is read.
     """
-    path = table_path(data_dir, "posts")
-    return _spread_if_narrow(read_as(spark, path, "posts"), path)
+    path = table_path(data_dir, name)
+    return _spread_if_narrow(read_as(spark, path, name), path, name)
+
+
+def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts, as :func:`read_spread` gives them."""
+    return read_spread(spark, data_dir, "posts")
 
 
 def stream_post_table(
@@ -59,13 +66,16 @@ def stream_post_table(
 ) -> DataFrame:
     """Posts as a stream, from a Parquet file or from a folder that such files arrive in."""
     reader = spark.readStream.format("parquet").schema(SCHEMAS["posts"])
-    return _spread_if_narrow(watch(spark, reader, [path], files_per_trigger), path)
+    return _spread_if_narrow(watch(spark, reader, [path], files_per_trigger), path, "posts")
 
 
-def _spread_if_narrow(posts: DataFrame, path: str) -> DataFrame:
-    spark = posts.sparkSession
+def _spread_if_narrow(rows: DataFrame, path: str, name: str) -> DataFrame:
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    n_files = len(read_as(spark, path, "posts").inputFiles())
-    if 0 < n_files < cores / 2 and files.total_bytes(spark, path) < ROW_GROUP_BYTES * cores / 2:
-        return posts.repartition(cores, "arrival_id")
-    return posts
+    n_files = len(read_as(spark, path, name).inputFiles())
+    if n_files >= cores:
+        return rows
+    size = files.total_bytes(spark, path)
+    readers = max(n_files, size // ROW_GROUP_BYTES, 1)
+    useful = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(useful, rows.columns[0]) if useful > 2 * readers else rows

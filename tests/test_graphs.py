@@ -21,11 +21,18 @@ def test_pairs_of_sets_wider_than_a_block(spark):
     totals = Counter(item for items in sets for item in items)
     shared = Counter(pair for items in sets for pair in combinations(sorted(items), 2))
     table = local_frame(spark, ([items] for items in sets), "items ARRAY<INT>")
-    for least in (1, 2):
+    for least in (1, 2, 4):
         expected = [(a, b, n, totals[a], totals[b]) for (a, b), n in shared.items() if n >= least]
         assert_rows(pair_counts(table, least), expected)
 
 
+def test_a_post_stuffed_with_items_does_not_produce_all_its_pairs(spark):
+    size = 60_000
+    sets = [list(range(size)), *([item, item + 1] for item in range(0, size, 2))]
+    table = local_frame(spark, ([items] for items in sets), "items ARRAY<INT>")
+    assert_rows(pair_counts(table, 2), [(*pair, 2, 2, 2) for pair in sets[1:]])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(1).sample(range(1000), 700)
     chain, hub, ring = nodes[:400], nodes[400:690], nodes[690:]

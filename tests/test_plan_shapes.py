@@ -5,13 +5,11 @@ import re
 import pytest
 
 from postpulse.plans.catalog import all_queries
-from postpulse.sources import tables
 
 
 @pytest.fixture
-def plan_of(spark, awkward, capsys, monkeypatch):
-    """A query's plan as it is for a table large enough to need no spreading."""
-    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 0)
+def plan_of(spark, awkward, capsys):
+    """A query's physical plan, as text."""
 
     def explain(name: str, mode: str = "simple") -> str:
         all_queries()[name](spark, awkward).explain(mode)
@@ -68,4 +66,4 @@ def test_rankings_are_cut_before_the_shuffle(plan_of):
     "name", ["vocabulary_ranking", "arrival_lateness_profile", "assign_archive_batches"]
 )
 def test_global_order_uses_no_single_task(plan_of, name):
-    assert "SinglePartition" not in plan_of(name)
+    assert not re.search(r"SinglePartition|hashpartitioning\(_chunk", plan_of(name))

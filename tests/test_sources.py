@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postpulse.runtime import local_frame, settings
 from postpulse.sources import archive, files, libsvm, replay, sinks, word_lists
 from postpulse.sources.post_json import classify_lines, parse_posts
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_posts, read_table
 from postpulse.sources.versions import (
     Output,
     VersionedTable,
@@ -20,7 +20,7 @@ from postpulse.sources.versions import (
     replacing,
     superseded,
 )
-from tests.support import assert_rows, post_line, rows, write_lines
+from tests.support import assert_rows, post_line, rows, scale, write_lines
 
 POST = post_line(1, "2020-02-03 00:05", "")
 
@@ -119,6 +119,15 @@ def test_a_replay_leaves_no_copy_behind(spark, awkward):
     assert not files.exists(spark, days.folder)
 
 
+def test_only_a_large_table_in_one_piece_is_dealt_out(spark, awkward):
+    def n_tasks(data_dir):
+        return read_posts(spark, data_dir).select(F.spark_partition_id()).distinct().count()
+
+    cores = spark.sparkContext.defaultParallelism
+    assert n_tasks(awkward) == 1
+    assert n_tasks(scale("sf0.1")) >= min(cores, 16) // 2
+
+
 def test_word_list_file(spark, tmp_path):
     (tmp_path / "stop.txt").write_bytes("le\r\n\r\nété \tla\r\nles".encode())
     listed = word_lists.read_stop_words(spark, str(tmp_path / "stop.txt"))
