@@ -1,16 +1,13 @@
-"""Discovering bursts in posts, and explaining them by words, names, texts, authors and mood."""
+"""Explaining the bursts of watched topics by their words, names, texts, authors and mood."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions import clock
-from postpulse.operators.bursts import flag_bursts, mark_episodes, peak
+from postpulse.operators.bursts import flag_bursts, mark_episodes
 from postpulse.operators.entities import entity_mentions
-from postpulse.operators.hashtags import explode_hashtags
 from postpulse.operators.posts import dated
 from postpulse.operators.ranking import top_k
 from postpulse.operators.sentiment import post_sentiment
-from postpulse.operators.series import hour_span
 from postpulse.operators.topics import match_topics, topic_series
 from postpulse.operators.words import count_words, explode_words, filter_hashtags
 from postpulse.runtime import lookup_table, materialize
@@ -19,34 +16,6 @@ EPISODE = ("label", "episode_start")
 _TOPIC_POST = ("arrival_id", "label", "is_burst")
 
 
-def scan_hashtags(posts: DataFrame, min_count: int = 10) -> DataFrame:
-    """Run the burst test on every hashtag's hours over the whole span of the posts.
-
-    Most hashtags are silent in most hours. Those zeros are counted but never produced as rows.
-    """
-    posts = dated(posts)
-    n_hours = hour_span(posts).select(clock.bins_between("first", "last") + 1).scalar()
-    hourly = (
-        explode_hashtags(posts)
-        .groupBy(F.col("hashtag").alias("label"), "bin_start")
-        .agg(F.count("*").alias("n"))
-        .withColumns({"n_all": F.sum("n").over(Window.partitionBy("label")), "n_hours": n_hours})
-        .where(F.col("n_all") >= min_count)
-    )
-    return (
-        flag_bursts(hourly, n_bins=F.col("n_hours"))
-        .where("is_burst")
-        .groupBy("label", "n_all")
-        .agg(
-            F.count("*").alias("n_burst_hours"),
-            (F.sum("n") / F.col("n_all")).alias("burst_share"),
-            F.min("bin_start").alias("first_burst"),
-            *peak(),
-        )
-        .withColumnsRenamed({"label": "hashtag", "n_all": "n"})
-    )
-
-
 def place_in_bursts(posts: DataFrame, topic_tags: DataFrame) -> DataFrame:
     """Each watched topic's posts, with the ``is_burst`` and ``episode_start`` of their hour.
 

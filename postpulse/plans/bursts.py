@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.jobs import series as jobs
-from postpulse.operators import burst_stories, bursts, series
+from postpulse.operators import burst_stories, bursts, events, series
 from postpulse.operators.burst_states import state_segments
 from postpulse.operators.topics import tag_timeline
 from postpulse.plans import inputs
@@ -61,7 +61,12 @@ def burst_state_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_burst_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events found without a tag list, by running the burst test on every hashtag."""
-    return burst_stories.scan_hashtags(read_posts(spark, data_dir))
+    return events.scan_hashtags(read_posts(spark, data_dir))
+
+
+def discover_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, each made of the hashtags that burst at the same time and in the same posts."""
+    return events.discover_events(read_posts(spark, data_dir))
 
 
 def burst_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

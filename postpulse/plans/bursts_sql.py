@@ -45,13 +45,15 @@ SELECT label, {sql.rank("label", "episode_start")} AS episode_no, episode_start,
 FROM episode_hours JOIN levels USING (label) GROUP BY label, episode_start
 """
 
-HASHTAG_BURST_SCAN = f"""
-WITH {sql.POSTS},
+_HASHTAGS = f"""{sql.POSTS},
 hourly AS (
     SELECT label, bin_start, count(*) AS n
     FROM (SELECT bin_start, unnest({sql.HASHTAGS}) AS label FROM dated) GROUP BY label, bin_start
     QUALIFY sum(n) OVER (PARTITION BY label) >= 10),
-{sql.DENSE_OVER_ALL_POSTS}, {sql.FLAGGED}
+{sql.DENSE_OVER_ALL_POSTS}, {sql.FLAGGED}"""
+
+HASHTAG_BURST_SCAN = f"""
+WITH {_HASHTAGS}
 SELECT label AS hashtag, sum(n)::BIGINT AS n, count(*) FILTER (is_burst) AS n_burst_hours,
        sum(n) FILTER (is_burst) / sum(n) AS burst_share,
        min(bin_start) FILTER (is_burst) AS first_burst,
@@ -59,6 +61,32 @@ SELECT label AS hashtag, sum(n)::BIGINT AS n, count(*) FILTER (is_burst) AS n_bu
 FROM flagged GROUP BY label HAVING n_burst_hours > 0
 """
 
+DISCOVER_EVENTS = f"""
+WITH RECURSIVE {_HASHTAGS}, {sql.EPISODE_HOURS},
+hours AS (
+    SELECT *, dense_rank() OVER (ORDER BY label, episode_start) AS episode
+    FROM episode_hours WHERE label <> '#'),
+held AS (
+    SELECT DISTINCT arrival_id, episode
+    FROM (SELECT *, unnest({sql.HASHTAGS}) AS label FROM dated)
+    JOIN hours USING (label, bin_start)),
+links AS (
+    SELECT a.episode, b.episode AS other FROM held AS a JOIN held AS b USING (arrival_id)
+    GROUP BY ALL HAVING count(*) >= 2),
+reachable AS (
+    SELECT episode, episode AS target FROM hours
+    UNION
+    SELECT reachable.episode, other FROM reachable JOIN links ON target = links.episode),
+episodes AS (
+    SELECT label, episode_start, max(bin_start) AS last_hour, sum(n) AS size,
+           (SELECT min(target) FROM reachable WHERE episode = hours.episode) AS event
+    FROM hours GROUP BY label, episode_start, episode)
+SELECT min(episode_start) AS event_start, max(last_hour) + INTERVAL 1 HOUR AS event_end,
+       first(label ORDER BY size DESC, label) AS hashtag, count(DISTINCT label) AS n_hashtags,
+       sum(size)::BIGINT AS n
+FROM episodes GROUP BY event HAVING n >= 10
+"""
+
 BURST_TOP_WORDS = f"""
 WITH {_TOPICS}, {sql.STOP_WORDS},
 counts AS (

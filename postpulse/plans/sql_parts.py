@@ -124,7 +124,7 @@ dense AS (
 
 DENSE_OVER_ALL_POSTS = """
 dense AS (
-    SELECT label, bin_start, coalesce(n, 0) AS n
+    SELECT label, bin_start, epoch(bin_start) // 3600 AS bin_index, coalesce(n, 0) AS n
     FROM (SELECT label,
                  unnest((SELECT generate_series(min(bin_start), max(bin_start), INTERVAL 1 HOUR)
                                 FROM dated)) AS bin_start

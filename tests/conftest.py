@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         },

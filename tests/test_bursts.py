@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postpulse.learning.forecast import forecast_last_hours
 from postpulse.operators import bursts
 from postpulse.operators.burst_states import state_segments
+from postpulse.operators.events import discover_events
 from postpulse.operators.series import fill_gaps
 from postpulse.plans import inputs
 from postpulse.plans.bursts import burst_state_segments
@@ -80,6 +81,24 @@ def test_absent_bins_count_as_zeros(spark):
     assert_rows(bursts.flag_bursts(sparse).select(*columns), rows(from_dense.select(*columns)))
 
 
+def test_simultaneous_bursts_are_one_event_only_if_they_share_posts(spark):
+    texts = [(0, "calm"), (48, "calm")] + [(5, "#a #B")] * 10 + [(6, "#b")] * 10
+    texts += [(5, "#c")] * 11 + [(5, "#a #c")] + [(30, "#a")] * 10
+    posts = local_frame(
+        spark,
+        ((number, hour(place), text) for number, (place, text) in enumerate(texts)),
+        "arrival_id BIGINT, created_at TIMESTAMP, text STRING",
+    )
+    assert_rows(
+        discover_events(posts),
+        [
+            (hour(5), hour(7), "#b", 2, 31),
+            (hour(5), hour(6), "#c", 1, 12),
+            (hour(30), hour(31), "#a", 1, 10),
+        ],
+    )
+
+
 def hour_cost(counts, n, in_burst):
     rate = fmean(counts) * (3 if in_burst else 1)
     return rate - n * math.log(rate)

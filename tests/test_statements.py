@@ -26,7 +26,7 @@ WITH_EAGER_STEPS = [
     ),
     *("hashtag_communities", "export_topic_series", "upsert_topic_series", "detect_topic_bursts"),
     *("stream_burst_alerts", "stream_hashtag_spells", "stream_topic_words_per_file"),
-    "assign_saved_levels",
+    *("assign_saved_levels", "discover_events"),
 ]
 
 
