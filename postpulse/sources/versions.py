@@ -34,7 +34,7 @@ class Draft(NamedTuple):
 
 
 class Output:
-    """The published versions in one output folder."""
+    """The versions of one output folder: those there when it is opened, and those it adds."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -64,7 +64,9 @@ class Output:
 
     def read_all(self, part: str) -> DataFrame:
         """A Parquet table to which every version adds rows, such as a stream's quarantine."""
-        return self.spark.read.parquet(*files.matching(self.spark, self.path, f"v*/{part}"))
+        # A running stream may have published more since; those must stay out, as in read().
+        known, found = set(self.versions), files.matching(self.spark, self.path, f"v*/{part}")
+        return self.spark.read.parquet(*(path for path in found if path.split("/")[-2] in known))
 
     def publish(
         self, part: str, rows: DataFrame, split_by: str | None = None, **other_parts: DataFrame

@@ -165,6 +165,15 @@ def test_a_failed_draft_leaves_the_earlier_version_in_force(spark, tmp_path):
     assert Output(spark, str(tmp_path)).publish("numbers", spark.range(5)).count() == 5
 
 
+def test_a_reader_does_not_see_versions_published_after_it_opened(spark, tmp_path):
+    writer = Output(spark, str(tmp_path))
+    writer.publish("numbers", spark.range(1))
+    reader = Output(spark, str(tmp_path))
+    writer.publish("numbers", spark.range(2))
+    assert reader.read_all("numbers").count() == 1
+    assert writer.read_all("numbers").count() == 3
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Output(spark, str(tmp_path)), Output(spark, str(tmp_path))
     first.publish("numbers", spark.range(1))
