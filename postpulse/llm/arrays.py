@@ -1,7 +1,7 @@
 """Whole batches of texts as flat numpy arrays, for work inside a task."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +53,18 @@ class Ragged(NamedTuple):
         """The row of each value."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    def signed(self) -> "Ragged":
+        """Hashes as the signed numbers that Spark stores."""
+        return Ragged(self.values.view(np.int64), self.bounds)
+
+    def rows(self, start: int, end: int) -> "Ragged":
+        bounds = self.bounds[start : end + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+    def append(self, value: int) -> "Ragged":
+        """Add ``value`` to the end of each row."""
+        return Ragged.of_sizes(np.insert(self.values, self.bounds[1:], value), self.sizes + 1)
+
     def count(self, mask: np.ndarray) -> np.ndarray:
         """How many values of each row are marked."""
         return np.diff(np.searchsorted(np.flatnonzero(mask), self.bounds))
@@ -159,11 +171,33 @@ def words_left(words: Ragged) -> np.ndarray:
     return np.repeat(words.bounds[1:], words.sizes) - np.arange(len(words.values))
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between texts, into parts of about ``max_bytes``."""
     ends = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0)))
     cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
-    return (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))
+    return starmap(slice, pairwise([0, *cuts.tolist(), len(texts)]))
+
+
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], key: str, min_bytes: int = 16 * 1024 * 1024
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Re-cut batches that are sorted by ``key`` so as to split no group; give the groups' bounds."""
+
+    def joined(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
+        rows = pa.concat_batches(parts)
+        keys = np.asarray(rows[key])
+        return rows, np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= min_bytes:
+            rows, bounds = joined(waiting)
+            waiting = [rows[bounds[-2] :]]
+            if bounds[-2]:
+                yield rows[: bounds[-2]], bounds[:-1]
+    if waiting:
+        yield joined(waiting)
 
 
 def text_function(
@@ -172,7 +206,7 @@ def text_function(
     """A column function that gives texts to ``function`` a slice at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts, max_bytes)])
+        return pa.concat_arrays([function(texts[part]) for part in slices(texts, max_bytes)])
 
     return F.arrow_udf(apply, returns)
 

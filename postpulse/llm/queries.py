@@ -3,13 +3,43 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import license_scan, line_dedup, mixing, quality_rules, secret_scan
+from postpulse.llm import (
+    license_scan,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    quality_rules,
+    secret_scan,
+    unigram,
+)
 from postpulse.llm.documents import keyed, read_corpus_table, sample_ids, settle
 
 # The most reviewed documents that the domain classifier learns from.
 MAX_DOMAIN_EXAMPLES = 20_000
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the attention model and the word baseline.
+
+    Both learn from nine tenths of the documents, chosen by a checksum of the id. The others, and
+    rows without an id, are ``held_out``.
+    """
+
+    def is_held_out(doc_id: str) -> Column:
+        return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 10 == 0, F.lit(True))
+
+    docs = read_corpus_table(spark, data_dir)
+    baseline = settle(unigram.score_words(docs, docs.where(~is_held_out("doc_id"))))
+    encoded = lm_scoring.encode_documents(docs)
+    model = lm_scoring.train(encoded.where(~is_held_out("key.doc_id")))
+    scores = settle(lm_scoring.score(encoded, model).dropDuplicates(["key"]))
+    held_out = is_held_out("key.doc_id").alias("held_out")
+    return baseline.join(scores, "key").select("key.doc_id", held_out, "*").drop("key")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three lines that came before, and what was cut."""
     return line_dedup.dedup_lines(read_corpus_table(spark, data_dir))
@@ -54,6 +84,13 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.scan_licenses(read_corpus_table(spark, data_dir))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, k=20)
+
+
 def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document judged by the rules and by its source, which stands for its host.
 
@@ -72,6 +109,21 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, among those linked by 85% of their three-word shingles."""
+    docs = read_corpus_table(spark, data_dir)
+    groups = near_dedup.find_groups(docs, shingle_words=3, threshold=0.85)
+    is_smallest = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.drop("key").withColumn("kept", is_smallest)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum for its ids."""
+    pieces = packing.cut_documents(read_corpus_table(spark, data_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, posteriors by domain, sampling rate and number of copies."""
     memberships = language_memberships(read_corpus_table(spark, data_dir), data_dir)
