@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-_DAMPING = 0.01
 _PIVOTS_PER_PRICING = 100
 _MAX_PRICINGS = 2000
 
@@ -55,13 +54,13 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, and fractional amounts of them, that meet the demand with the fewest bins.
 
-    The revised simplex method starts from patterns of one size each. Its dual values price the
+    The revised simplex method starts from greedily filled patterns. Its dual values price the
     sizes, and any pattern worth more than one bin may enter. The result is within ``tolerance``
     of the optimum.
     """
-    basis = np.diag(capacity // sizes)
     # Uneven crumbs of extra demand break the ties on which the simplex method could cycle.
     wanted = demand + np.random.default_rng(0).uniform(1e-5, 2e-5, len(sizes))
+    basis = _greedy_basis(sizes, wanted, capacity)
     for _ in range(_MAX_PRICINGS):
         inverse = np.linalg.inv(basis.T)
         amounts, prices = inverse @ wanted, inverse.sum(axis=0)
@@ -69,10 +68,6 @@ def solve_relaxation(
         fewest = max(wanted @ sizes / capacity, amounts.sum() / (offers @ prices).max())
         if amounts.sum() <= fewest * (1 + tolerance):
             break
-        # Prices swing wildly from pivot to pivot. Damped ones find patterns that last.
-        damped = best_patterns(sizes, sizes / capacity + _DAMPING * prices, capacity)
-        if (damped @ prices).max() > 1 + tolerance / 2:
-            offers = damped
         for _ in range(_PIVOTS_PER_PRICING):
             worth = offers @ inverse.sum(axis=0)
             if worth.max() <= 1 + tolerance / 2:
@@ -81,6 +76,29 @@ def solve_relaxation(
     return basis, np.linalg.solve(basis.T, demand)
 
 
+def _greedy_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> np.ndarray:
+    """Use the greedy pattern until one of its sizes runs out, and so on: one pattern per size."""
+    patterns, left = [], wanted.copy()
+    for _ in sizes:
+        pattern = _fill(sizes, np.ceil(left).astype(int), capacity)
+        held = np.flatnonzero(pattern)
+        scarcest = held[np.argmin(left[held] / pattern[held])]
+        left -= left[scarcest] / pattern[scarcest] * pattern
+        left[held] = np.maximum(left[held], 1e-12)
+        left[scarcest] = 0
+        patterns.append(pattern)
+    return np.array(patterns)
+
+
+def _fill(sizes: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
+    """The pattern that takes, of the items left, always the largest that fits."""
+    pattern = np.zeros_like(left)
+    for item in np.flatnonzero(left)[::-1]:
+        pattern[item] = min(left[item], room // sizes[item])
+        room -= pattern[item] * sizes[item]
+    return pattern
+
+
 def _enter(pattern: np.ndarray, basis: np.ndarray, inverse: np.ndarray, wanted: np.ndarray) -> None:
     """One pivot, in place: ``pattern`` replaces the first pattern that it uses up."""
     direction = inverse @ pattern
@@ -125,13 +143,9 @@ def _round(patterns: np.ndarray, amounts: np.ndarray, demand: np.ndarray) -> np.
 
 
 def _first_fit(sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
-    """Patterns for the few items that rounding leaves over, taking the largest that fit."""
+    """Patterns for the few items that rounding leaves over."""
     patterns = []
     while left.any():
-        pattern, room = np.zeros_like(left), capacity
-        for item in np.flatnonzero(left)[::-1]:
-            pattern[item] = min(left[item], room // sizes[item])
-            room -= pattern[item] * sizes[item]
-        patterns.append(pattern)
-        left = left - pattern
+        patterns.append(_fill(sizes, left, capacity))
+        left = left - patterns[-1]
     return np.array(patterns, int).reshape(-1, len(sizes))

@@ -12,12 +12,14 @@ from postpulse.llm import (
     neighbours,
     packing,
     quality_rules,
+    resampling,
     secret_scan,
     unigram,
 )
 from postpulse.llm.documents import keyed, read_corpus_table, sample_ids, settle
 
-# The most reviewed documents that the domain classifier learns from.
+# The most labelled documents that the quality and domain classifiers learn from.
+MAX_QUALITY_EXAMPLES = 200_000
 MAX_DOMAIN_EXAMPLES = 20_000
 
 
@@ -79,6 +81,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance ``log_weight``, its ``priority``, and whether it is ``kept``."""
+    docs = read_corpus_table(spark, data_dir)
+    sample = quality_sample(docs, data_dir)
+    return docs.select("doc_id", *sample).toDF("doc_id", *sample._fields)
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
     return license_scan.scan_licenses(read_corpus_table(spark, data_dir))
@@ -139,13 +148,27 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def language_memberships(docs: DataFrame, data_dir: str) -> mixing.Memberships:
-    """How far each of ``docs`` is in each language, as learned from well-reviewed documents."""
+def quality_sample(docs: DataFrame, data_dir: str) -> resampling.Sample:
+    """Resample ``docs`` towards the documents labelled as good.
+
+    The sample is at least as large a share as that of good ones among the labels.
+    """
     spark = docs.sparkSession
-    examples = sample_ids(_well_reviewed(spark, data_dir), MAX_DOMAIN_EXAMPLES)
-    labelled = read_corpus_table(spark, data_dir).join(examples, "doc_id", "left_semi")
+    target = _good_examples(spark, data_dir, MAX_QUALITY_EXAMPLES)
+    good_share = read_corpus_table(spark, data_dir, "labels").agg(F.avg("quality")).first()[0]
+    log_ratios = resampling.fit_log_ratios(target, docs)
+    return resampling.gumbel_top_k(docs, log_ratios, min_share=good_share or 0.0)
+
+
+def language_memberships(docs: DataFrame, data_dir: str) -> mixing.Memberships:
+    """How far each of ``docs`` is in each language, as learned from documents labelled as good."""
+    labelled = _good_examples(docs.sparkSession, data_dir, MAX_DOMAIN_EXAMPLES)
     return mixing.predict_memberships(docs, mixing.fit_classifier(labelled, "lang"))
 
 
-def _well_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1)
+def _good_examples(spark: SparkSession, data_dir: str, max_examples: int) -> DataFrame:
+    """Documents that ``labels`` marks as good and not as toxic."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    ids = sample_ids(good, max_examples)
+    return read_corpus_table(spark, data_dir).join(ids, "doc_id", "left_semi")
