@@ -36,7 +36,7 @@ SPELLINGS = (
     (r"(?<=\d)\.0\b", ""),
 )
 
-# Sentences of well-known licence texts and notices, by identifier. The first that matches counts.
+# Sentences of well-known licence texts and notices, by identifier, in the order they come in.
 SENTENCES = {
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"copyright notice and this permission notice .{0,40}shall be included in all",

@@ -65,7 +65,7 @@ def _identify(sentence: Column) -> Column:
         F.when(sentence.rlike(catalog.GRANT), _matching(sentence, grants)).otherwise(F.array()),
     )
     readings = F.array(
-        F.slice(_matching(sentence, catalog.SENTENCES), 1, 1),
+        _matching(sentence, catalog.SENTENCES),
         F.when(~sentence.rlike(catalog.DENIAL), stated),
         F.array(F.lit(UNKNOWN)),
     )
