@@ -172,3 +172,17 @@ def _good_examples(spark: SparkSession, data_dir: str, max_examples: int) -> Dat
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
     ids = sample_ids(good, max_examples)
     return read_corpus_table(spark, data_dir).join(ids, "doc_id", "left_semi")
+
+
+ALL = (
+    language_model_scores,
+    deduplicated_lines,
+    secret_report,
+    quality_verdicts,
+    license_report,
+    nearest_neighbours,
+    host_quality_verdicts,
+    near_duplicate_groups,
+    packed_pieces,
+    mixing_rates,
+)
