@@ -15,7 +15,12 @@ from postpulse.sources.tables import table_path
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For the steps that run at once: give Python workers small batches, of which they and the JVM each
+# hold several copies, and remove a step's shuffle files when it is done.
+LEAN_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -51,8 +56,8 @@ def unpack(joined: DataFrame, **columns: Column) -> DataFrame:
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` into a reliable checkpoint, and free the shuffle files that this took."""
-    with settings(frame.sparkSession, {_FREE_SHUFFLE_FILES: True}):
+    """Compute ``frame`` into a reliable checkpoint, with little memory and disk."""
+    with settings(frame.sparkSession, LEAN_SETTINGS):
         return materialize(frame.select("*"))
 
 

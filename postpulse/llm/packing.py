@@ -56,6 +56,8 @@ def cut_documents(
         for batch in batches:
             for part in arrays.slices(batch["text"], ENCODER_SLICE_BYTES):
                 yield cut(*batch[part].columns)
+        # The worker outlives the task, and would sit on its buffers through the stages to come.
+        pa.default_memory_pool().release_unused()
 
     id_field = docs.select("doc_id").schema.toDDL()
     return docs.select("doc_id", "text").mapInArrow(

@@ -68,18 +68,18 @@ class SubwordEncoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Short ones are remembered until the memory is full."""
         asked = np.asarray(pc.index_in(self._known_words, words).fill_null(-1))
+        known = np.flatnonzero(asked >= 0)
         places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        places[asked[known]] = np.arange(len(known))
         new_words = words.filter(places < 0)
         new_ids = self._tokenize(new_words)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._known_ids, new_ids]).take(places)
+        places[places < 0] = np.arange(len(known), len(words))
 
         short = np.flatnonzero(np.asarray(pc.binary_length(new_words)) <= _MAX_KNOWN_WORD_BYTES)
-        kept = short[: _MAX_KNOWN_WORDS - len(self._known_words)]
-        self._known_words = pa.concat_arrays([self._known_words, new_words.take(kept)])
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids.take(kept)])
-        return ids
+        if len(kept := short[: _MAX_KNOWN_WORDS - len(self._known_words)]):
+            self._known_words = pa.concat_arrays([self._known_words, new_words.take(kept)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.take(kept)])
+        return pa.concat_arrays([self._known_ids.take(known), new_ids]).take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
