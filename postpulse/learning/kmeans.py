@@ -60,10 +60,13 @@ def _literal(vectors: Sequence[Vector]) -> Column:
 
 
 def _with_distances(rows: DataFrame, vectors: Sequence[Vector]) -> DataFrame:
-    distances = F.expr(
-        "transform(_vectors, v ->"
-        " aggregate(zip_with(features, v, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d))"
-    )
+    """The sum over the dimensions is spelled out, so that it makes no array for each centre."""
+    width = max(map(len, vectors), default=1)
+    squares = [f"pow(features[{dim}] - v[{dim}], 2)" for dim in range(width)]
+    # Brackets keep the expression shallow for wide vectors.
+    while len(squares) > 1:
+        squares = [f"({' + '.join(squares[at : at + 8])})" for at in range(0, len(squares), 8)]
+    distances = F.expr(f"transform(_vectors, v -> {squares[0]})")
     return rows.withColumn("_vectors", _literal(vectors)).withColumn("_distances", distances)
 
 
@@ -125,6 +128,17 @@ def refine(
     return clusters
 
 
+def seeded_centers(
+    points: DataFrame, k: int, seed: int, restarts: int = 1
+) -> tuple[list[Vector], float]:
+    """The ascending centres and the cost of the best of some seeded runs of MLlib's k-means."""
+    vectors = points.select(array_to_vector("features").alias("features"), "weight")
+    runs = (KMeans(k=k, seed=seed + no, weightCol="weight").fit(vectors) for no in range(restarts))
+    best = min(runs, key=lambda model: model.summary.trainingCost)
+    centers = sorted(tuple(center.tolist()) for center in best.clusterCenters())
+    return centers, best.summary.trainingCost
+
+
 def fit(
     points: DataFrame, k: int = 2, seed: int = 1, restarts: int = 1, min_gain: float = _NO_GAIN
 ) -> list[Cluster]:
@@ -135,12 +149,7 @@ def fit(
     """
     k = min(k, points.count())
     if k > 1:
-        vectors = points.select(array_to_vector("features").alias("features"), "weight")
-        runs = [
-            KMeans(k=k, seed=seed + no, weightCol="weight").fit(vectors) for no in range(restarts)
-        ]
-        best = min(runs, key=lambda model: model.summary.trainingCost)
-        centers = [tuple(center.tolist()) for center in best.clusterCenters()]
+        centers, _ = seeded_centers(points, k, seed, restarts)
     else:
         centers = [tuple(row.features) for row in points.take(k)]
     while centers:

@@ -18,6 +18,8 @@ from postpulse.runtime import local_frame
 
 # The search for several levels cuts the line at this many ranks and this many even steps.
 _GRID_SIZE = 1000
+# So many of the best cuts are searched for ties that rounding has hidden.
+_MAX_TIED_CUTS = 100
 
 
 def as_vectors(bins: DataFrame) -> DataFrame:
@@ -46,9 +48,10 @@ def best_two_levels(counts: DataFrame) -> list[kmeans.Vector]:
     gain = cut_gain(
         F.col("high_size"), F.col("high_sum"), F.lit(totals["high_size"]), F.lit(totals["high_sum"])
     )
-    gains = cuts.select("n", gain.alias("gain"))
-    is_best = F.col("gain") >= gains.agg(F.max("gain")).scalar() * (1 - GAIN_TOLERANCE)
-    lowest_high = gains.where(is_best).agg(F.max("n")).first()[0]
+    ranking = cuts.select("n", gain.alias("gain")).dropna().orderBy(F.desc("gain"), F.desc("n"))
+    best = ranking.take(_MAX_TIED_CUTS)
+    tied = (cut.n for cut in best if cut.gain >= best[0].gain * (1 - GAIN_TOLERANCE))
+    lowest_high = max(tied, default=None)
     means = counts.groupBy(F.col("n") >= F.lit(lowest_high)).agg(
         (F.sum(F.col("n") * weight) / F.sum(weight)).alias("mean")
     )
@@ -58,25 +61,23 @@ def best_two_levels(counts: DataFrame) -> list[kmeans.Vector]:
 def best_levels(counts: DataFrame, max_k: int) -> dict[int, list[kmeans.Vector]]:
     """The best centres for each k up to ``max_k`` and up to the number of distinct counts.
 
-    Spark sums the histogram into at most 2,000 cells, and the best way to cut between cells is
-    found by dynamic programming (Wang and Song, 2011). Up to 1,000 distinct counts each has its
-    own cell and the result is exact; beyond, it is a start for :func:`kmeans.refine`.
+    Spark sums the whole histogram into cells, cut at even ranks and at even steps, and the best
+    way to cut between cells is found by dynamic programming (Wang and Song, 2011). The result is a
+    start for :func:`kmeans.refine`, which moves the cuts into the cells where that is better.
     """
     n, weight = F.col("n"), F.col("weight")
     n_distinct, least, greatest = counts.agg(F.count("*"), F.min(n), F.max(n)).first()
     if not n_distinct:
         return {}
-    cells = counts.select(n, weight)
-    if n_distinct > _GRID_SIZE:
-        ranked, _ = running_sums(cells, ["n"], rank=F.lit(1))
-        cells = (
-            ranked.groupBy(
-                F.floor(F.col("rank") * _GRID_SIZE / n_distinct),
-                F.floor((n - least) / (greatest - least) * _GRID_SIZE),
-            )
-            .agg((F.sum(n * weight) / F.sum(weight)).alias("n"), F.sum(weight).alias("weight"))
-            .select(n, weight)
+    ranked, _ = running_sums(counts.select(n, weight), ["n"], rank=F.lit(1))
+    cells = (
+        ranked.groupBy(
+            F.floor(F.col("rank") * _GRID_SIZE / n_distinct),
+            F.floor(F.try_divide(n - least, F.lit(greatest - least)) * _GRID_SIZE),
         )
+        .agg((F.sum(n * weight) / F.sum(weight)).alias("n"), F.sum(weight).alias("weight"))
+        .select(n, weight)
+    )
     means, weights = np.array(sorted(cells.collect()), dtype=float).T
     return _best_intervals(means, weights, min(max_k, len(means)))
 
@@ -113,12 +114,21 @@ def fit_levels(counts: DataFrame, k: int = 2, seed: int = 1) -> list[kmeans.Clus
     """Seeded k-means on counts, guarded against a poor local optimum.
 
     Counts are so skewed that k-means often stops far from the best split. Its result is kept only
-    if the direct search finds none that is cheaper.
+    if it is cheaper than that of the direct search.
     """
-    seeded = kmeans.fit(counts, k, seed)
-    start = best_levels(counts, k).get(len(seeded))
-    searched = kmeans.refine(counts, start) if start else seeded
-    return min(seeded, searched, key=kmeans.cost_of)
+    starts = [best_two_levels(counts)] if k == 2 else best_levels(counts, k).values()
+    found = max(starts, key=len, default=[])
+    searched = kmeans.refine(counts, found) if found else []
+    if len(found) > 1:
+        seeded, cost = kmeans.seeded_centers(counts, len(found), seed)
+        if cost < kmeans.cost_of(searched):
+            return min(searched, kmeans.refine(counts, seeded), key=kmeans.cost_of)
+    return searched
+
+
+def level_centers(counts: DataFrame, k: int = 2, seed: int = 1) -> list[kmeans.Vector]:
+    """The centres of :func:`fit_levels`. Two are found exactly, so no seeded run could win."""
+    return best_two_levels(counts) if k == 2 else kmeans.centers_of(fit_levels(counts, k, seed))
 
 
 def levels_from_even_start(counts: DataFrame, k: int = 4, max_iterations: int = 50) -> DataFrame:

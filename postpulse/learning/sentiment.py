@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import terms
-from postpulse.learning.pipelines import constant_model, vectorizer
+from postpulse.learning.pipelines import constant_model, feature_stages
 from postpulse.operators.sentiment import (
     HIGHEST_CLASS,
     LOWEST_CLASS,
@@ -50,7 +50,7 @@ def train(labelled: DataFrame) -> PipelineModel:
         solver="l-bfgs",
         maxIter=30,
     )
-    return Pipeline(stages=[vectorizer(), regression]).fit(examples)
+    return Pipeline(stages=[*feature_stages(), regression]).fit(examples)
 
 
 def classify(model: PipelineModel, sentences: DataFrame) -> DataFrame:

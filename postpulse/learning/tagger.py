@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import TERM_PATTERN, terms
-from postpulse.learning.pipelines import constant_model, vectorizer
+from postpulse.learning.pipelines import constant_model, feature_stages
 from postpulse.runtime import materialize
 
 OUTSIDE, BEGINS, CONTINUES = "O", "B-", "I-"
@@ -89,9 +89,7 @@ def train(labelled: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="truth", outputCol="label").fit(examples)
     classifier = LogisticRegression(regParam=0.3 / n_examples, standardization=False, maxIter=30)
     namer = IndexToString(inputCol="prediction", outputCol="tag", labels=indexer.labels)
-    # In a corpus of any size most cues occur once or twice. They slow the fit and teach little.
-    counter = vectorizer(min_rows=3 if n_examples > 1000 else 1)
-    return Pipeline(stages=[counter, classifier, namer]).fit(indexer.transform(examples))
+    return Pipeline(stages=[*feature_stages(), classifier, namer]).fit(indexer.transform(examples))
 
 
 def find_mentions(

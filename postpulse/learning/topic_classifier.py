@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.defaults import TOPIC_KEYWORD, TOPIC_TAGS
 from postpulse.functions import text
-from postpulse.learning.pipelines import MAX_FEATURES, constant_model
+from postpulse.learning.pipelines import constant_model
 from postpulse.operators.posts import with_text
 from postpulse.runtime import materialize
 
@@ -54,7 +54,7 @@ def train(labelled: DataFrame) -> PipelineModel:
     examples = labelled.where(~F.col("is_held_out"))
     if not _has_both_kinds(examples):
         return constant_model("score", "0.5D")
-    hasher = HashingTF(inputCol="cues", outputCol="features", numFeatures=MAX_FEATURES, binary=True)
+    hasher = HashingTF(inputCol="cues", outputCol="features", binary=True)
     # Most hash buckets hold no word, and the usual smoothing of 1 in each would drown the counts.
     return Pipeline(stages=[hasher, NaiveBayes(smoothing=0.03)]).fit(_with_label(examples))
 

@@ -35,6 +35,17 @@ def test_sentiment_beats_always_answering_neutral(spark, standard):
     assert error <= 0.5 * fmean(abs(rating - 2) for rating, _ in held_out)
 
 
+def test_the_class_step_suits_a_split_of_the_training_rows(spark, standard, monkeypatch):
+    training = labelled_sentences(spark, standard).where("fold = 'train'")
+    split = training.withColumn("fold", F.expr("if(xxhash64(sentence) % 4 = 0, 'test', 'train')"))
+    model, chosen = sentiment.train(split), sentiment._CLASS_STEP
+    errors = {}
+    for step in (0.5, 0.625, 0.75, 0.875, 1.0):
+        monkeypatch.setattr(sentiment, "_CLASS_STEP", step)
+        errors[step] = sentiment.evaluate(model, split)["mean_absolute_error"]
+    assert errors[chosen] == min(errors.values()), errors
+
+
 def test_sentiment_classifies_odd_sentences_and_ignores_held_out_ratings(spark, awkward):
     labelled = labelled_sentences(spark, awkward)
     rating = F.when(F.col("fold") == "train", F.col("sentiment_class")).otherwise(0)
@@ -148,17 +159,17 @@ def test_themes_recover_planted_subjects(themed):
     found = rows(word_meanings.theme_timelines(posts, themes, min_evidence=0.1))
     n_posts = Counter()
     for _, top_words, hour, n in found:
-        (subject,) = {word.strip("#012345") for word in top_words}
+        (subject,) = {word.strip("#012345") for word in top_words or ["no theme"]}
         n_posts[subject, hour] += n
-    assert n_posts == {
-        (subject, at("2020-02-03 01:00")): 200 for subject in ("sport", "pluie", "vote")
-    }
+    expected = {"sport": 200, "pluie": 200, "vote": 200, "no theme": 602}
+    assert n_posts == {(subject, at("2020-02-03 01:00")): n for subject, n in expected.items()}
 
 
 def test_the_busiest_theme_hour_is_the_main_event(spark, standard):
-    _, top_words, hour, _ = max(
-        rows(models.discover_post_themes(spark, standard)), key=lambda row: row[-1]
-    )
+    found = rows(models.discover_post_themes(spark, standard))
+    dated = read_table(spark, standard, "posts").dropna(subset=["text", "created_at"])
+    assert sum(row[-1] for row in found) == dated.count()
+    _, top_words, hour, _ = max((row for row in found if row[1]), key=lambda row: row[-1])
     assert "#superbowl" in top_words
     assert at("2020-02-02 20:00") <= hour <= at("2020-02-03 06:00")
 
