@@ -70,12 +70,11 @@ def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of the topic's posts, each with its position and the post's time."""
-    tokens = words.tokenize(posts.filter_keyword(read_posts(spark, data_dir)))
+    """The tokens of all posts, each with its position and the post's time."""
+    tokens = words.tokenize(read_posts(spark, data_dir))
     return tokens.select("arrival_id", "pos", "word", "created_at")
 
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's posts, exported as JSON lines and read back."""
-    about_topic = posts.filter_keyword(read_posts(spark, data_dir))
-    return sinks.write_results(about_topic, scratch_folder(spark, "export"), "json")
+    """All posts, exported as JSON lines and read back."""
+    return sinks.write_results(read_posts(spark, data_dir), scratch_folder(spark, "export"), "json")

@@ -51,7 +51,7 @@ FROM (SELECT len({sql.TOKENS})::INT AS n_tokens FROM posts WHERE text IS NOT NUL
 
 TOKENIZE = f"""
 WITH {sql.POST_TOKENS}
-SELECT arrival_id, pos, word, created_at FROM tokens WHERE {sql.IS_ABOUT_TOPIC}
+SELECT arrival_id, pos, word, created_at FROM tokens
 """
 
-WRITE_RESULTS = FILTER_KEYWORD
+WRITE_RESULTS = "FROM posts"

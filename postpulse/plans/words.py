@@ -138,8 +138,9 @@ def equals_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _uses_of(spark: SparkSession, data_dir: str, listed: DataFrame) -> DataFrame:
-    matched = words.keep_words(_tokens(spark, data_dir), listed)
-    return words.count_words(matched.select(F.lower("word").alias("word")))
+    lowered = F.lower("word").alias("word")
+    counts = words.count_words(words.keep_words(_tokens(spark, data_dir), listed).select(lowered))
+    return listed.select(lowered).distinct().join(counts, "word", "left").fillna(0)
 
 
 def read_word_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,11 +140,14 @@ EQUALS_IGNORE_CASE = f"""
 WITH {_WORDS} SELECT word, count(*) AS n FROM tokens WHERE lower(word) = '#superbowl' GROUP BY word
 """
 
-_LOWERED_COUNTS = f"""
-WITH {_WORDS} FROM (SELECT lower(word) AS word, count(*) AS n FROM tokens GROUP BY ALL)"""
+_USES_OF_LISTED = """
+SELECT word, coalesce(n, 0) AS n
+FROM (SELECT DISTINCT lower(word) AS word FROM listed)
+LEFT JOIN (SELECT lower(word) AS word, count(*) AS n FROM tokens GROUP BY ALL) USING (word)
+"""
 
-READ_WORD_LIST = f"{_LOWERED_COUNTS} WHERE word IN (FROM stop)"
+READ_WORD_LIST = f"WITH {_WORDS}, listed(word) AS (FROM stop) {_USES_OF_LISTED}"
 
-WORD_LIST = f"{_LOWERED_COUNTS} WHERE list_contains({sql.NOISE_TOKENS}, word)"
+WORD_LIST = f"WITH {_WORDS}, listed(word) AS (SELECT unnest({sql.NOISE_TOKENS})) {_USES_OF_LISTED}"
 
-UNION_WORD_LISTS = f"{_LOWERED_COUNTS} WHERE word IN (FROM stop_and_noise)"
+UNION_WORD_LISTS = f"WITH {_WORDS}, listed(word) AS (FROM stop_and_noise) {_USES_OF_LISTED}"
