@@ -203,11 +203,12 @@ def topic_entities_by_text_model(
 ) -> DataFrame:
     """Report the names that any Python model, such as a pretrained one, finds in matching posts.
 
-    ``text_model`` loads a model that yields a position, a name and a type for each mention.
+    ``text_model`` loads a model that yields for each mention its position, the name, its type and
+    the post's sentiment. A model that does not judge sentiment gives None, which is printed as 0.0.
     """
 
     def find(posts: DataFrame) -> DataFrame:
-        return mention_sentiment(annotate(posts, text_model, MENTION_SCHEMA, _LINE))
+        return annotate(posts, text_model, MENTION_SCHEMA, _LINE).fillna({"sentiment": 0.0})
 
     return run_report(
         spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace

@@ -17,7 +17,7 @@ from postpulse.runtime import ship_package
 TextModel = Callable[[str], Iterable[Sequence]]
 
 CAPITALISED_NAME_SCHEMA = "pos INT, surface STRING, n_terms INT"
-MENTION_SCHEMA = "pos INT, entity STRING, entity_type STRING"
+MENTION_SCHEMA = "pos INT, entity STRING, entity_type STRING, sentiment DOUBLE"
 
 _MAX_LOADED_MODELS = 2
 _loaded_models: dict[str, TextModel] = {}

@@ -13,6 +13,7 @@ from postpulse.functions.text import terms
 from postpulse.operators.cooccurrence import pair_counts
 from postpulse.operators.posts import dated
 from postpulse.operators.ranking import top_k
+from postpulse.operators.sentiment import post_sentiment
 from postpulse.runtime import broadcast_if, fits_broadcast
 
 
@@ -74,6 +75,15 @@ def mention_sentiment(
     return mentions.join(scores.select(*key, "sentiment"), list(key))
 
 
+def scored_mentions(
+    posts: DataFrame, gazetteer: DataFrame, lexicon: DataFrame, key: Sequence[str] = ("arrival_id",)
+) -> DataFrame:
+    """:func:`entity_mentions` with each post's sentiment, from one scan and one shuffle."""
+    by_post = posts.select(*key, "text").repartition(*key)
+    mentions = entity_mentions(by_post, gazetteer, key)
+    return mention_sentiment(mentions, post_sentiment(by_post, lexicon, key).hint("merge"), key)
+
+
 def daily_top_entities(posts: DataFrame, gazetteer: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most mentioned entities of each day and type, with their posts and authors."""
     post, entity = ("arrival_id", "post_day", "user_id"), ("entity_type", "entity")

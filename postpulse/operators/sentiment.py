@@ -63,7 +63,9 @@ def post_sentiment(
     posts: DataFrame, lexicon: DataFrame, key: Sequence[str] = ("arrival_id",)
 ) -> DataFrame:
     """Every post's ``n_sentences`` and ``sentiment``, which is null if it has no sentence."""
-    classified = sentence_sentiment(split_sentences(posts, keep_empty=True), lexicon, key)
+    # Once the posts are partitioned by their key, neither aggregation needs a shuffle.
+    by_post = posts.select(*key, "text").repartition(*key)
+    classified = sentence_sentiment(split_sentences(by_post, keep_empty=True), lexicon, key)
     return mean_sentiment(classified, key)
 
 

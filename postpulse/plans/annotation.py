@@ -79,8 +79,9 @@ def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity mention, with the sentiment of its post."""
-    scores = sentiment.post_sentiment(*_posts_and(spark, data_dir, "lexicon"))
-    return entities.mention_sentiment(entity_mentions(spark, data_dir), scores).drop("surface")
+    posts, gazetteer = _posts_and(spark, data_dir, "gazetteer")
+    lexicon = read_table(spark, data_dir, "lexicon")
+    return entities.scored_mentions(posts, gazetteer, lexicon).drop("surface")
 
 
 def daily_top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
