@@ -17,7 +17,7 @@ from postpulse.sources.libsvm import read_libsvm
 from postpulse.sources.tables import SCHEMAS, read_as, stream_post_table
 from postpulse.sources.text_files import Paths
 from postpulse.sources.word_lists import read_stop_words, with_noise
-from postpulse.streaming import day_files, final_counts, live_tables
+from postpulse.streaming import burst_replay, day_files, final_counts, live_tables
 from postpulse.streaming.runner import Pace
 
 Job = Callable[..., DataFrame]
@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
     "quality": archive.report_quality,
     "tokenize": archive.build_token_table,
     "detect-bursts": series.detect_bursts,
+    "replay-bursts": burst_replay.replay_bursts,
     "export-series": series.export_topic_series,
     "consolidate-reports": series.consolidate_reports,
     "upsert-series": series.upsert_topic_series,
@@ -73,7 +74,7 @@ _HELP = {
     "stop_word_file": "a text file of words to leave out (default: Spark's French list)",
     "vectors": "LIBSVM files",
     "text_model": "a function that loads the model, as module:function",
-    "files_per_trigger": "the most files in one micro-batch (default: all new ones)",
+    "files_per_trigger": "the most files to take at once (default: all new ones)",
     "interval": "keep running, and look for input this often, as in '9 seconds'",
 }
 
@@ -96,6 +97,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         settings["action"] = "store_true"
     elif parameter.annotation in (int, float):
         settings["type"] = parameter.annotation
+    elif parameter.annotation == int | None:
+        settings["type"] = int
     elif parameter.annotation in (Paths, Sequence[str]):
         settings["nargs"] = "+"
     _add_option(command, parameter.name, **settings)
@@ -106,7 +109,8 @@ def _add_job(commands, name: str, job: Job) -> None:
     command = commands.add_parser(name, help=_summary(job), description=description)
     for parameter in inspect.signature(job).parameters.values():
         if parameter.name == "pace":
-            _add_option(command, "files_per_trigger", type=int)
+            default = parameter.default.files_per_trigger
+            _add_option(command, "files_per_trigger", type=int, default=default)
             _add_option(command, "interval")
         elif parameter.name == "posts" and name in LIVE_JOBS:
             source = command.add_mutually_exclusive_group(required=True)

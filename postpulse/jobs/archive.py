@@ -1,6 +1,7 @@
 """Jobs that turn day files into tables of posts, and check them."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from postpulse.sources.post_json import (
     is_post,
     rejected_line,
 )
-from postpulse.sources.text_files import Paths, as_list
-from postpulse.sources.versions import Output, VersionedTable
+from postpulse.sources.text_files import Paths, as_list, skipping_unreadable
+from postpulse.sources.versions import Output, VersionedTable, read_current
 
 log = logging.getLogger(__name__)
 
@@ -30,17 +31,16 @@ _MERGED_SCHEMA = """
     post_id BIGINT, created_at TIMESTAMP, user_id BIGINT, user_name STRING, text STRING,
     file_day DATE, position BIGINT, was_stored BOOLEAN, is_deleted BOOLEAN
 """
+# Ids rise with time, so a day touches few ranges. Their numbers wrap around at the maximum.
+_FIRST_ID_RANGES, _MAX_ID_RANGES = 64, 4096
 
 
 class MalformedArchiveError(ValueError):
     """A strict job met a line that is neither a post, a notice nor blank."""
 
 
-def _numbered_lines(
-    spark: SparkSession, day_files: Paths, skip_missing: bool, require_id: bool
-) -> DataFrame:
-    found = find_day_files(spark, day_files, skip_missing)
-    classified = classify_lines(scan_lines(spark, list(found.values()), skip_missing), require_id)
+def _numbered_lines(spark: SparkSession, day_files: Paths, require_id: bool = False) -> DataFrame:
+    classified = classify_lines(scan_lines(spark, day_files), require_id)
     numbered, _ = number_lines(classified.drop("written_time").withColumn("line", rejected_line()))
     return numbered.withColumnRenamed("seq", "line_id")
 
@@ -51,10 +51,13 @@ def ingest_archive(
     """Store the posts of day files as a typed table split by day, and quarantine the other lines.
 
     Publishes ``posts`` and ``quarantine``, which together have a row for every line. ``line_id`` is
-    a line's number in the archive. A missing or unreadable day file is logged and skipped.
-    With ``strict``, such a file or a malformed line fails the job instead.
+    a line's number in the archive. Missing and unreadable day files are left out, and published
+    as ``skipped_files``. With ``strict``, such a file or a malformed line fails the job instead.
     """
-    lines = _numbered_lines(spark, day_files, skip_missing=not strict, require_id=False)
+    read = partial(_numbered_lines, spark)
+    lines, skipped = (
+        (read(day_files), {}) if strict else skipping_unreadable(spark, day_files, read)
+    )
     if strict and (bad := lines.where(is_malformed()).orderBy("line_id").first()):
         raise MalformedArchiveError(f"line {bad.line_no} of {bad.file_day}: {bad.reason}")
     posts = lines.where(is_post()).withColumn("post_day", clock.day_of("created_at"))
@@ -67,14 +70,22 @@ def ingest_archive(
         .select("line_id", "post_id", "created_at", "post_day", "user_id", "user_name", "text")
     )
     rejected = lines.where(~is_post()).select(*_QUARANTINE_COLUMNS)
-    return Output(spark, output).publish("posts", posts, split_by="post_day", quarantine=rejected)
+    return Output(spark, output).publish("posts", posts, "post_day", quarantine=rejected, **skipped)
 
 
 def report_quality(spark: SparkSession, day_files: Paths, output: str) -> DataFrame:
-    """Count each day file's good, broken, late and repeated lines, and show the missing days."""
-    named_days = filter(None, map(day_in_name, as_list(day_files)))
-    lines = classify_lines(scan_lines(spark, day_files, skip_missing=True))
-    report = Output(spark, output).publish("quality", archive_quality(lines, named_days))
+    """Count each day file's good, broken, late and repeated lines, and show the missing days.
+
+    Missing and unreadable files count for nothing, and are published as ``skipped_files``.
+    """
+    named_days = [day for day in map(day_in_name, as_list(day_files)) if day]
+    named_days += map(day_in_name, find_day_files(spark, day_files, skip_missing=True))
+    counts, skipped = skipping_unreadable(
+        spark,
+        day_files,
+        lambda paths: archive_quality(classify_lines(scan_lines(spark, paths)), named_days),
+    )
+    report = Output(spark, output).publish("quality", counts, **skipped)
     for (day,) in sorted(report.where("is_missing").select("file_day").collect()):
         log.warning("the archive has no lines for %s", day)
     return report
@@ -88,32 +99,42 @@ def build_token_table(posts: DataFrame, output: str, zone: str = clock.UTC) -> D
 
 
 def merge_archive(
-    spark: SparkSession, day_files: Paths, output: str, posts: DataFrame | None = None
+    spark: SparkSession,
+    day_files: Paths,
+    output: str,
+    posts: DataFrame | None = None,
+    id_range: int | None = None,
 ) -> DataFrame:
     """Merge day files into a table of posts: insert new posts, replace known ones, honour deletes.
 
     A new table starts from ``posts``. Of a post's deliveries the last wins, and a deletion is for
     good, so days may be merged in any order, in any number of runs, and more than once.
+
+    The table is split into ranges of ``id_range`` ids, and a merge rewrites only those that it
+    touches. The width is fixed when the table is made; by default its first ids span 64 ranges.
     """
-    table = _merged_table(spark, output)
-    if posts is not None and not table.notes:
-        stored = posts.select(
-            *POST_COLUMNS, F.col("arrival_id").alias("position"), F.lit(True).alias("was_stored")
-        )
-        table.merge(stored, _last_deliveries)
+    lines = _numbered_lines(spark, day_files, require_id=True)
+    notes = Output(spark, output).notes
+    if notes and id_range not in (None, notes["id_range"]):
+        raise ValueError(f"{output} was started with ranges of {notes['id_range']} ids")
+    id_range = notes.get("id_range") or id_range or _fitting_id_range(lines, posts)
+    partition = F.pmod(F.call_function("div", "post_id", F.lit(id_range)), F.lit(_MAX_ID_RANGES))
+    table = VersionedTable(spark, output, _MERGED_SCHEMA, partition)
 
-    lines = _numbered_lines(spark, day_files, skip_missing=False, require_id=True)
     delivered = lines.where(is_post()).select(
         *POST_COLUMNS, "file_day", F.col("line_no").alias("position")
     )
     deleted = lines.where(F.col("deleted_id").isNotNull()).select(
         F.col("deleted_id").alias("post_id"), F.lit(True).alias("is_deleted")
     )
-    table.merge(
-        delivered.unionByName(deleted, allowMissingColumns=True),
-        _last_deliveries,
-        quarantine=lines.where(~is_post() & ~F.col("is_notice")).select(*_QUARANTINE_COLUMNS),
-    )
+    changes = delivered.unionByName(deleted, allowMissingColumns=True)
+    if posts is not None and not notes:
+        stored = posts.select(
+            *POST_COLUMNS, F.col("arrival_id").alias("position"), F.lit(True).alias("was_stored")
+        )
+        table.merge(stored, _last_deliveries, id_range=id_range)
+    rejected = lines.where(~is_post() & ~F.col("is_notice")).select(*_QUARANTINE_COLUMNS)
+    table.merge(changes, _last_deliveries, quarantine=rejected, id_range=id_range)
     return read_merged_posts(spark, output)
 
 
@@ -124,14 +145,16 @@ def read_merged_posts(spark: SparkSession, output: str) -> DataFrame:
         .when(F.col("was_stored"), "updated")
         .otherwise("inserted")
     )
-    posts = _merged_table(spark, output).read().where(~F.col("is_deleted"))
+    posts = read_current(spark, output).where(~F.col("is_deleted"))
     return posts.select(*POST_COLUMNS, origin.alias("origin"))
 
 
-def _merged_table(spark: SparkSession, output: str) -> VersionedTable:
-    # Ids rise with time and their high bits change about daily, so a day touches few partitions.
-    id_range = F.pmod(F.shiftright("post_id", 48), F.lit(256))
-    return VersionedTable(spark, output, _MERGED_SCHEMA, id_range)
+def _fitting_id_range(lines: DataFrame, posts: DataFrame | None) -> int:
+    """A width that spreads the bulk of the ids over many ranges, whatever stray ids there are."""
+    ids = lines.select("post_id")
+    ids = ids if posts is None else ids.union(posts.select("post_id"))
+    low, high = ids.agg(F.percentile_approx("post_id", [0.01, 0.99])).first()[0] or (0, 0)
+    return (high - low) // _FIRST_ID_RANGES + 1
 
 
 def _last_deliveries(stored: DataFrame, changes: DataFrame) -> DataFrame:

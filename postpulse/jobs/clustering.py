@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.learning import kmeans, levels
-from postpulse.operators.ordering import number_chunks
+from postpulse.operators.ordering import natural_order, number_chunks
 from postpulse.operators.series import dense_hours
 from postpulse.sources.libsvm import classify_points, parse_points
 from postpulse.sources.sinks import metrics_table
@@ -21,10 +21,10 @@ def cluster_series(
     ``quarantine``. ``line_id`` numbers the lines through all files, taken in order of name.
     """
     classified = classify_points(scan_text(spark, series_files))
-    lines, _ = number_chunks(classified, SPLIT_COLUMNS, source=F.col("file_path").alias("series"))
+    lines, _ = number_chunks(classified, SPLIT_COLUMNS, [natural_order("file_path")])
     lines, place = lines.withColumnRenamed("seq", "line_id"), ("line_id", "file_path", "line_no")
     points = lines.where(F.col("n").isNotNull()).select(*place, "bin_index", "n")
-    centers = kmeans.centers_of(levels.fit_levels(levels.histogram(points), k, seed))
+    centers = levels.level_centers(levels.histogram(points), k, seed)
     return Output(spark, output).publish(
         "assignments",
         levels.assign_levels(points, centers),

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from postpulse.defaults import TOPIC_LABEL, TOPIC_TAGS
 from postpulse.functions import clock
-from postpulse.functions.text import count_tags
+from postpulse.functions.text import count_tags, words
 from postpulse.operators.bursts import flag_bursts
 from postpulse.operators.posts import dated
 from postpulse.operators.series import fill_gaps, rebin
 from postpulse.operators.topics import match_topics, tag_timeline, topic_series
-from postpulse.runtime import materialize
+from postpulse.runtime import broadcast_if_small, materialize
 from postpulse.sources import libsvm
 from postpulse.sources.archive import find_day_files, scan_lines
 from postpulse.sources.post_json import classify_lines, is_post, rejected_line
 from postpulse.sources.reports import parse_timeline_lines
-from postpulse.sources.text_files import Paths, scan_text
+from postpulse.sources.text_files import Paths, files_under, scan_text, skipping_unreadable
 from postpulse.sources.versions import Output, VersionedTable, adding
 
 _BIN = ("label", "bin_start")
@@ -45,17 +45,20 @@ def detect_bursts(
 ) -> DataFrame:
     """Go from day files to a topic's zero-filled hourly series with its burst hours marked.
 
-    Publishes ``bursts``, the series in LIBSVM form as ``libsvm``, and ``quarantine``.
+    Publishes ``bursts``, the series in LIBSVM form as ``libsvm``, and ``quarantine``. Missing and
+    unreadable day files are left out, and published as ``skipped_files``.
     """
-    lines = scan_lines(spark, day_files, skip_missing=True)
-    posts, rejects = _posts_and_rejects(lines, count_tags("text", tags) > 0)
+    is_tagged = count_tags("text", tags) > 0
+    (posts, rejects), skipped = skipping_unreadable(
+        spark, day_files, lambda paths: _posts_and_rejects(scan_lines(spark, paths), is_tagged)
+    )
     dense = fill_gaps(materialize(tag_timeline(posts, tags, label)))
     flagged = flag_bursts(dense).select(*_BIN, "bin_index", "n", "is_burst", "center")
     published = Output(spark, output)
     with published.draft() as draft:
-        rejects.write.parquet(f"{draft.folder}/quarantine")
         libsvm.write_series(dense, f"{draft.folder}/libsvm")
-        flagged.write.parquet(f"{draft.folder}/bursts")
+        for name, table in {"bursts": flagged, "quarantine": rejects, **skipped}.items():
+            table.write.parquet(f"{draft.folder}/{name}")
     return published.read("bursts", like=flagged)
 
 
@@ -94,8 +97,9 @@ def upsert_topic_series(
     """Add the tag counts of the day files not yet applied to a stored hourly series.
 
     A new table starts from the subtotals in ``series_counts``. Each step publishes its counts
-    together with the names of its day files, so a file counts exactly once, even if it is offered
-    again or the job stops halfway. Returns n_stored, n_added and their sum n.
+    together with the full paths of its files, so each counts exactly once, even if it is offered
+    again, is a part that joins its day later, or the job stops halfway. Returns n_stored, n_added
+    and their sum n.
     """
     schema = "label STRING, bin_start TIMESTAMP, n_stored BIGINT, n_added BIGINT"
     table = VersionedTable(spark, output, schema, F.trunc(clock.day_of("bin_start"), "month"))
@@ -103,17 +107,31 @@ def upsert_topic_series(
         start = rebin(series_counts).withColumnRenamed("n", "n_stored")
         table.merge(start.withColumn("n_added", F.lit(0)), adding(_BIN))
 
+    applied = set(table.notes.get("applied_files", []))
     offered = find_day_files(spark, day_files, skip_missing=True)
-    applied = table.notes.get("applied_files", [])
-    pending = sorted(offered.keys() - applied)
-    for first in range(0, len(pending), files_per_step):
-        names = pending[first : first + files_per_step]
-        # An unreadable file must fail the step, or it would be recorded as applied.
-        lines = scan_lines(spark, [offered[name] for name in names], skip_missing=False)
-        posts, rejects = _posts_and_rejects(lines, F.lit(True))
-        added = topic_series(match_topics(posts, topic_tags)).select(
-            *_BIN, F.lit(0).alias("n_stored"), F.col("n").alias("n_added")
-        )
-        applied = [*applied, *names]
-        table.merge(added, adding(_BIN), quarantine=rejects, applied_files=applied)
+    for first in range(0, len(offered), files_per_step):
+        pending = set(files_under(spark, offered[first : first + files_per_step])) - applied
+        if pending:
+            # An unreadable file must fail the step, or it would be recorded as applied.
+            added, rejects = _tag_counts_and_rejects(scan_lines(spark, sorted(pending)), topic_tags)
+            applied |= pending
+            table.merge(added, adding(_BIN), quarantine=rejects, applied_files=sorted(applied))
     return table.read().withColumn("n", F.col("n_stored") + F.col("n_added"))
+
+
+def _tag_counts_and_rejects(lines: DataFrame, topic_tags: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse lines once, and keep of the posts only the label and hour of each tag use."""
+    tags = topic_tags.select("label", F.lower("tag").alias("word")).distinct()
+    word = F.explode_outer(F.when(is_post(), words(F.lower("text")))).alias("word")
+    kept = materialize(
+        classify_lines(lines)
+        .select("file_path", "reason", rejected_line(), "created_at", word)
+        .join(broadcast_if_small(tags), "word", "left")
+        .where(~is_post() | F.col("label").isNotNull())
+    )
+    added = (
+        kept.where(is_post())
+        .groupBy("label", clock.floor_time("created_at").alias("bin_start"))
+        .agg(F.lit(0).alias("n_stored"), F.count("*").alias("n_added"))
+    )
+    return added, kept.where(~is_post()).select("file_path", "reason", "line")

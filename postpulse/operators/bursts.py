@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import clock
-from postpulse.operators.series import in_time_order
+from postpulse.operators.series import in_time_order, repeat_rows
 
 # Gains this close to the best are equal but for floating-point error.
 GAIN_TOLERANCE = 1e-14
@@ -64,6 +64,30 @@ def flag_bursts(
     )
 
 
+def flag_changes(subtotals: DataFrame, last_batch: int) -> DataFrame:
+    """When the hours of one growing series become or stop being burst hours.
+
+    From subtotals ``n`` by ``batch_id`` and ``bin_start``, the series is rebuilt as it stood after
+    each batch, and all those states are flagged in parallel. Flags start out false.
+    """
+    history = Window.partitionBy("bin_start").orderBy("batch_id")
+    revisions = subtotals.groupBy("bin_start", "batch_id").agg(F.sum("n").alias("n"))
+    lasting = revisions.select(
+        "bin_start",
+        "batch_id",
+        F.sum("n").over(history).alias("n"),
+        (F.lead("batch_id", 1, last_batch + 1).over(history) - F.col("batch_id")).alias("lasts"),
+    )
+    batch = (F.col("batch_id") + F.col("step")).alias("label")
+    return (
+        flag_bursts(repeat_rows(lasting, "lasts").select(batch, "bin_start", "n"))
+        .select(F.col("label").alias("batch_id"), "bin_start", "is_burst", "n")
+        .withColumn("was_burst", F.lag("is_burst", 1, False).over(history))
+        .where(F.col("is_burst") != F.col("was_burst"))
+        .drop("was_burst")
+    )
+
+
 def _by_level(in_burst: str, in_calm: str) -> Column:
     return F.when(F.col("is_burst"), F.col(in_burst)).otherwise(F.col(in_calm))
 

@@ -147,6 +147,25 @@ def merge_spells(fragments: DataFrame, gap_s: int) -> DataFrame:
     )
 
 
+def outermost_spells(states: DataFrame) -> DataFrame:
+    """Each spell's latest state. A spell only grows, so that state contains its earlier ones."""
+    in_time = Window.partitionBy("hashtag").orderBy("first_at", F.desc("n"))
+    covered_to = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    is_outermost = F.coalesce(F.col("last_at") > covered_to, F.lit(True))
+    return states.withColumn("_keep", is_outermost).where("_keep").drop("_keep")
+
+
+def spells_near(spells: DataFrame, fragments: DataFrame, gap_s: int) -> DataFrame:
+    """The spells that lie within ``gap_s`` seconds of a fragment of their hashtag."""
+    reach = fragments.select(
+        F.col("hashtag").alias("used"),
+        clock.add_seconds("first_at", -gap_s).alias("since"),
+        clock.add_seconds("last_at", gap_s).alias("until"),
+    )
+    meets = F.expr("hashtag = used AND since <= last_at AND first_at <= until")
+    return spells.join(reach, meets, "semi")
+
+
 def earliest_authors(uses: DataFrame, n_authors: int) -> DataFrame:
     """The first use (hashtag, user_id, created_at) by each of a hashtag's earliest authors.
 

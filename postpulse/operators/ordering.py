@@ -6,8 +6,6 @@ each chunk then continues from the total of those before it.
 """
 
 import operator
-import re
-from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import accumulate
@@ -16,7 +14,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.runtime import broadcast_rows, materialize, shuffle_partitions
+from postpulse.runtime import (
+    MAX_BROADCAST_ROWS,
+    broadcast_rows,
+    materialize,
+    shuffle_partitions,
+)
 
 
 class Numbered(NamedTuple):
@@ -27,57 +30,65 @@ class Numbered(NamedTuple):
 
 
 def number_chunks(
-    rows: DataFrame, chunk_by: Sequence[str], source: Column, first_seq: int = 1
+    rows: DataFrame,
+    chunk_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    first_seq: int = 1,
+    **per_chunk: Column,
 ) -> Numbered:
     """Number rows that are already in order within each chunk.
 
     A chunk is the rows that agree on ``chunk_by``, which must lie together in one partition.
-    ``source`` is a new column computed from those. Chunks are ordered by it and then by them.
+    ``per_chunk`` adds numbers or dates that follow from those columns. Chunks are ordered by
+    ``order_by``, whose first entry tells their sources apart.
 
-    Adds that column, ``source_no`` (the source's place, from 0), ``line_no`` (the row's place in
-    its source, from 1) and ``seq`` (its place among all rows, from ``first_seq``).
+    Also adds ``source_no`` (the source's place, from 0), ``line_no`` (the row's place in its
+    source, from 1) and ``seq`` (its place among all rows, from ``first_seq``).
     """
     placed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    chunks = (
+    in_order = Window.partitionBy(F.lit(0)).orderBy(*order_by, *chunk_by)
+    in_source = Window.partitionBy(F.lit(0), order_by[0]).orderBy(*order_by, *chunk_by)
+    chunk_hash = F.xxhash64(*chunk_by).alias("_chunk_hash")
+    offsets = materialize(
         placed.groupBy(*chunk_by)
-        .agg(F.min("_row").alias("first_row"), F.count("*").alias("size"))
-        .select(source, "*")
+        .agg(F.max("_row").alias("_last_row"), F.count("*").alias("_size"))
+        .withColumns(per_chunk)
+        .coalesce(1)
+        .select(
+            chunk_hash,
+            *per_chunk,
+            (F.dense_rank().over(in_order.orderBy(order_by[0])) - 1).alias("source_no"),
+            (F.sum("_size").over(in_source) - F.col("_last_row")).alias("line_no"),
+            (F.sum("_size").over(in_order) - F.col("_last_row") + first_seq - 1).alias("seq"),
+            "_size",
+        )
     )
-    summaries = sorted(chunks.collect(), key=lambda row: [*map(_natural, row)])
+    n_chunks, total = offsets.coalesce(1).agg(F.count("*"), F.sum("_size")).first()
+    side = F.broadcast(offsets) if n_chunks <= MAX_BROADCAST_ROWS else offsets
+    numbers = (F.col(name) + F.col("_row") for name in ("line_no", "seq"))
+    names = [*rows.columns, *per_chunk, "source_no"]
+    numbered = placed.select("*", chunk_hash).join(side, "_chunk_hash").select(*names, *numbers)
+    return Numbered(numbered.toDF(*names, "line_no", "seq"), total or 0)
 
-    offsets, source_numbers, source_sizes, total = [], {}, Counter(), 0
-    for origin, *key, first_row, size in summaries:
-        source_no = source_numbers.setdefault(origin, len(source_numbers))
-        line_offset = source_sizes[source_no] + 1 - first_row
-        offsets.append((origin, *key, source_no, line_offset, first_seq + total - first_row))
-        source_sizes[source_no] += size
-        total += size
 
-    keys = chunks.drop("first_row", "size").schema.toDDL()
-    schema = f"{keys}, source_no INT, line_no BIGINT, seq BIGINT"
-    numbered = placed.join(broadcast_rows(rows.sparkSession, offsets, schema), list(chunk_by))
-    numbers = {name: F.col(name) + F.col("_row") for name in ("line_no", "seq")}
-    return Numbered(numbered.withColumns(numbers).drop("_row"), total)
+def natural_order(name: Column | str) -> Column:
+    """A sort key under which ``part-9`` comes before ``part-10``."""
+    padded = F.regexp_replace(name, "[0-9]+", "0" * 19 + "$0")
+    return F.concat(F.regexp_replace(padded, "0*([0-9]{20,})", "$1"), F.lit(" "), name)
 
 
-def _natural(value: Any) -> Any:
-    """A sort key under which ``part-9`` comes before ``part-10``."""
-    if not isinstance(value, str):
-        return value
-    return re.sub(r"[0-9]+", lambda digits: digits[0].zfill(20), value), value
+def sort_into_chunks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Sort rows over all partitions, and add the partition's number as ``_chunk``."""
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return ordered.withColumn("_chunk", F.spark_partition_id())
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], source: str | None = None) -> Numbered:
     """Sort rows by ``source`` and ``order_by``, and number them as :func:`number_chunks` does."""
     sources = [source] if source else []
-    chunks = (
-        rows.repartitionByRange(*sources, *order_by)
-        .sortWithinPartitions(*sources, *order_by)
-        .withColumn("_chunk", F.spark_partition_id())
-    )
-    origin = F.col(source) if source else F.lit(0)
-    numbered, total = number_chunks(chunks, [*sources, "_chunk"], origin.alias("_source"))
-    return Numbered(numbered.drop("_chunk", "_source"), total)
+    chunks = sort_into_chunks(rows, [*sources, *order_by])
+    numbered, total = number_chunks(chunks, [*sources, "_chunk"], [source or F.lit(0)])
+    return Numbered(numbered.drop("_chunk"), total)
 
 
 def running_sums(rows: DataFrame, order_by: Sequence[Column | str], **values: Column) -> Numbered:

@@ -13,6 +13,9 @@ from pyspark.sql.window import WindowSpec
 from postpulse.functions import clock
 from postpulse.runtime import materialize
 
+# Rows are repeated in blocks, so that the gap before one wrong date makes no huge array.
+_REPEAT_BLOCK = 10_000
+
 
 def in_time_order() -> WindowSpec:
     """The window over one label's bins, earliest first."""
@@ -71,26 +74,30 @@ def fill_gaps(series: DataFrame, seconds: int = clock.HOUR) -> DataFrame:
     following = F.lead("bin_start").over(in_time_order())
     first = F.first("bin_start").over(in_time_order())
     step = F.col("step")
+    indexed = series.withColumns(
+        {
+            "reach": F.coalesce(clock.bins_between("bin_start", following, seconds), F.lit(1)),
+            "bin_index": clock.bins_between(first, "bin_start", seconds),
+        }
+    )
     # Each bin also produces the empty bins after it, which saves a join with a calendar.
-    return (
-        series.withColumns(
-            {
-                "reach": F.coalesce(clock.bins_between("bin_start", following, seconds), F.lit(1)),
-                "bin_index": clock.bins_between(first, "bin_start", seconds),
-            }
-        )
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("reach") - 1, F.lit(1))))
-        .select(
-            "label",
-            clock.add_seconds("bin_start", step * seconds).alias("bin_start"),
-            F.lit(seconds).cast("long").alias("duration_s"),
-            (F.col("bin_index") + step).alias("bin_index"),
-            F.when(step == 0, F.col("n")).otherwise(0).alias("n"),
-            (step > 0).alias("is_filled"),
-        )
+    return repeat_rows(indexed, "reach").select(
+        "label",
+        clock.add_seconds("bin_start", step * seconds).alias("bin_start"),
+        F.lit(seconds).cast("long").alias("duration_s"),
+        (F.col("bin_index") + step).alias("bin_index"),
+        F.when(step == 0, F.col("n")).otherwise(0).alias("n"),
+        (step > 0).alias("is_filled"),
     )
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as the column ``times`` says, at least once, with its ``step`` from 0."""
+    blocks = F.sequence(F.lit(0), F.col(times) - 1, F.lit(_REPEAT_BLOCK))
+    steps = F.sequence("_block", F.least(F.col("_block") + _REPEAT_BLOCK, times) - 1)
+    return rows.withColumn("_block", F.explode(blocks)).withColumn("step", F.explode(steps))
+
+
 def dense_hours(series: DataFrame) -> DataFrame:
     """From raw subtotals to dense hourly series."""
     return fill_gaps(rebin(series))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.defaults import TIMELINE_BATCH_SIZE, TRENDING_BATCH_SIZE
 from postpulse.jobs import archive as jobs
-from postpulse.operators import ordering
+from postpulse.operators import ordering, reposts
 from postpulse.operators.posts import dated
 from postpulse.operators.quality import lateness_profile
 from postpulse.plans import inputs
@@ -16,7 +16,7 @@ from postpulse.sources.tables import read_spread, read_table
 
 def ingest_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's posts, as read back from a typed table split by day."""
-    with inputs.day_files(spark, data_dir) as days:
+    with inputs.day_files(spark, data_dir, keep_ids=True) as days:
         posts = jobs.ingest_archive(spark, days.folder, scratch_folder(spark, "posts"))
         return days.with_stored_ids(posts)
 
@@ -55,6 +55,11 @@ def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_profile(read_table(spark, data_dir, "posts"))
 
 
+def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post that the archive holds reposts of, with how far and how fast it spread."""
+    return reposts.cascades(post_json.parse_reposts(read_spread(spark, data_dir, "post_lines")))
+
+
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the day files, with its number in its file."""
     with inputs.day_files(spark, data_dir) as days:
@@ -70,7 +75,7 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's time as written and as an instant, which is null where it cannot be read."""
     lines = post_json.classify_lines(read_spread(spark, data_dir, "post_lines"))
-    return lines.select("line_id", "written_time", "created_at").dropna(subset="written_time")
+    return lines.select("line_id", "written_time", "created_at")
 
 
 def union_archives(spark: SparkSession, data_dir: str) -> DataFrame:

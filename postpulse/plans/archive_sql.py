@@ -84,8 +84,7 @@ SELECT line_id, file_day, post_id, created_at, user_id, user_name, text FROM arc
 
 PARSE_CREATED_AT = f"""
 WITH {sql.ARCHIVE}
-SELECT line_id, doc ->> '$.created_at' AS written_time, created_at
-FROM lines WHERE written_time IS NOT NULL
+SELECT line_id, doc ->> '$.created_at' AS written_time, created_at FROM lines
 """
 
 UNION_ARCHIVES = f"""

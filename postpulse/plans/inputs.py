@@ -27,9 +27,11 @@ def stop_word_file(spark: SparkSession, data_dir: str) -> str:
     return replay.as_text_files(read_table(spark, data_dir, "stop_words"))
 
 
-def day_files(spark: SparkSession, data_dir: str) -> AbstractContextManager[replay.Replay]:
+def day_files(
+    spark: SparkSession, data_dir: str, keep_ids: bool = False
+) -> AbstractContextManager[replay.Replay]:
     """The stored archive as day files, for the length of a ``with`` block."""
-    return replay.as_day_files(read_table(spark, data_dir, "post_lines"))
+    return replay.as_day_files(read_table(spark, data_dir, "post_lines"), keep_ids)
 
 
 def post_stream(spark: SparkSession, data_dir: str) -> DataFrame:

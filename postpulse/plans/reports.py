@@ -38,7 +38,7 @@ def topic_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a gazetteer name in the topic's posts, in batches of 200 lines."""
-    with inputs.day_files(spark, data_dir) as days:
+    with inputs.day_files(spark, data_dir, keep_ids=True) as days:
         mentions = reports.topic_entities(
             spark,
             days.folder,
@@ -58,6 +58,6 @@ def topic_entities_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     models.train_tagger(labelled, tagger)
     models.train_sentiment(labelled, sentiment)
     output = scratch_folder(spark, "entities")
-    with inputs.day_files(spark, data_dir) as days:
+    with inputs.day_files(spark, data_dir, keep_ids=True) as days:
         mentions = reports.topic_entities_by_model(spark, days.folder, output, tagger, sentiment)
         return days.with_stored_ids(mentions)

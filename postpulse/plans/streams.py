@@ -10,7 +10,7 @@ from postpulse.plans import inputs
 from postpulse.runtime import scratch_folder
 from postpulse.sources import replay
 from postpulse.sources.tables import read_table
-from postpulse.streaming import day_files, final_counts, live_tables, runner
+from postpulse.streaming import burst_replay, day_files, final_counts, live_tables, runner
 
 
 def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final count per hour of the topic's tags, after waiting two hours for late posts."""
     output = scratch_folder(spark, "hourly-counts")
-    with replay.in_arrival_order(read_table(spark, data_dir, "posts")) as posts:
+    reader = runner.session_with_state_stores(spark, 4)
+    with replay.in_arrival_order(read_table(spark, data_dir, "posts"), reader) as posts:
         return final_counts.publish_hourly_counts(posts, output, input_ends=True)
 
 
@@ -96,6 +97,12 @@ def stream_emerging_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_tables.emerging_hashtags(posts, scratch_folder(spark, "emerging"))
 
 
+def replay_topic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive replayed day by day: the batches in which an hour's burst flag changes."""
+    with inputs.day_files(spark, data_dir) as days:
+        return burst_replay.replay_bursts(spark, days.folder, scratch_folder(spark, "burst-replay"))
+
+
 def stream_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts a stream over the archive gets from each day file."""
     with inputs.day_files(spark, data_dir) as days:

@@ -11,15 +11,16 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators.ordering import Numbered, number_chunks
+from postpulse.operators.ordering import Numbered, natural_order, number_chunks, sort_into_chunks
 from postpulse.sources import files
 from postpulse.sources.text_files import (
     SPLIT_COLUMNS,
     Paths,
     existing_paths,
     scan_text,
+    stream_arrivals,
     stream_text,
-    write_text_in_order,
+    write_sorted_text,
 )
 
 _DATE = r"\d{4}-\d\d-\d\d"
@@ -33,13 +34,11 @@ def day_in_name(path: str) -> datetime.date | None:
     return datetime.date.fromisoformat(found[1]) if found else None
 
 
-def find_day_files(spark: SparkSession, paths: Paths, skip_missing: bool = False) -> dict[str, str]:
-    """The day files at or under ``paths``, by name. Of two with one name, the first counts."""
-    found: dict[str, str] = {}
-    for root in existing_paths(spark, paths, skip_missing):
-        for path in _day_files_under(spark, root):
-            found.setdefault(files.name_of(path), path)
-    return dict(sorted(found.items()))
+def find_day_files(spark: SparkSession, paths: Paths, skip_missing: bool = False) -> list[str]:
+    """The full paths of the day files at or under ``paths``, by day. A day may have several."""
+    roots = existing_paths(spark, paths, skip_missing)
+    found = {path for root in roots for path in _day_files_under(spark, root)}
+    return sorted(found, key=lambda path: (day_in_name(path), path))
 
 
 def _day_files_under(spark: SparkSession, path: str) -> Iterator[str]:
@@ -52,19 +51,25 @@ def _day_files_under(spark: SparkSession, path: str) -> Iterator[str]:
         raise ValueError(f"{_UNDATED}{path}")
 
 
-def scan_lines(spark: SparkSession, paths: Paths, skip_missing: bool = False) -> DataFrame:
+def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per line of the day files at or under ``paths``, with its ``file_day``."""
-    return scan_text(spark, paths, skip_missing).select("*", _file_day())
+    return scan_text(spark, paths).select("*", _file_day())
 
 
 def stream_lines(
-    spark: SparkSession,
-    paths: Paths,
-    skip_missing: bool = False,
-    files_per_trigger: int | None = None,
+    spark: SparkSession, paths: Paths, files_per_trigger: int | None = None
 ) -> DataFrame:
     """:func:`scan_lines` as a stream that picks up day files as they appear."""
-    return stream_text(spark, paths, skip_missing, files_per_trigger).select("*", _file_day())
+    return stream_text(spark, paths, files_per_trigger).select("*", _file_day())
+
+
+def stream_day_files(spark: SparkSession, paths: Paths, skip_missing: bool = False) -> DataFrame:
+    """A stream of the files that appear: ``place``, ``file_day`` and ``path``.
+
+    ``place`` is a string that sorts the files as :func:`number_lines` does.
+    """
+    place = F.concat_ws(" ", _file_day(), natural_order("file_path")).alias("place")
+    return stream_arrivals(spark, paths, skip_missing).select(place, _file_day(), "path")
 
 
 def number_lines(lines: DataFrame, first_seq: int = 1) -> Numbered:
@@ -74,12 +79,13 @@ def number_lines(lines: DataFrame, first_seq: int = 1) -> Numbered:
     may have been added to the scan, but no row may have been dropped or moved.
     """
     # Reading the day from the path is slow, so here it is done per split instead of per line.
-    return number_chunks(lines.drop("file_day"), SPLIT_COLUMNS, _file_day(), first_seq)
+    undated, order = lines.drop("file_day"), ["file_day", natural_order("file_path")]
+    return number_chunks(undated, SPLIT_COLUMNS, order, first_seq, file_day=_file_day())
 
 
 def write_day_files(lines: DataFrame, folder: str) -> None:
     """Lay a table of archive lines (line_id, file_day, line) out as day files again."""
-    write_text_in_order(lines, folder, order_by=["file_day", "line_id"], folder_by=["file_day"])
+    write_sorted_text(sort_into_chunks(lines, ["file_day", "line_id"]), folder, ["file_day"])
 
 
 def _file_day() -> Column:

@@ -98,6 +98,21 @@ def parse_posts(lines: DataFrame, strict: bool = False) -> DataFrame:
     return classify_lines(lines).where(wanted).select(*carried, *POST_COLUMNS)
 
 
+def parse_reposts(lines: DataFrame) -> DataFrame:
+    """The posts with an id that hold a copy of another such post, which becomes ``source``."""
+
+    def nested(sql_type: str) -> Column:
+        return F.from_json("line", f"retweeted_status {sql_type}")["retweeted_status"]
+
+    carried = [name for name in lines.columns if name != "line"]
+    copies = (
+        classify_lines(lines, require_id=True)
+        .where(is_post() & nested("STRUCT<id: BIGINT>")["id"].isNotNull())
+        .select(F.struct(*carried, *POST_COLUMNS).alias("repost"), nested("STRING").alias("line"))
+    )
+    return parse_posts(copies).select("repost.*", F.struct(*POST_COLUMNS).alias("source"))
+
+
 def rejected_line() -> Column:
     """The raw line where it is no post and null elsewhere, so that posts are not carried twice."""
     return F.when(~is_post(), F.col("line")).alias("line")

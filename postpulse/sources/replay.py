@@ -6,51 +6,58 @@ table lasts for one ``with`` block.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postpulse.operators.ordering import number_rows
-from postpulse.runtime import scratch_folder, shared_folder, shuffle_partitions
+from postpulse.operators.ordering import number_chunks, sort_into_chunks
+from postpulse.runtime import materialize, scratch_folder, shared_folder, shuffle_partitions
 from postpulse.sources import files
-from postpulse.sources.archive import write_day_files
 from postpulse.sources.tables import stream_post_table
-from postpulse.sources.text_files import write_text_in_order
+from postpulse.sources.text_files import write_sorted_text
 
 
 class Replay(NamedTuple):
-    """A ``folder`` of text files that holds the ``lines`` of a table, sorted by ``order``."""
+    """A ``folder`` of text files, and the table's other columns in the order of their lines."""
 
     folder: str
-    lines: DataFrame
-    order: list[str]
+    stored: DataFrame | None
 
     def with_stored_ids(self, result: DataFrame, *also: str) -> DataFrame:
         """Swap the line numbers that a job gave as ``line_id`` for the ids in the table.
 
         ``also`` names further columns of the table to bring along.
         """
-        numbered, _ = number_rows(self.lines.drop("line"), self.order)
-        stored = numbered.select("seq", "line_id", *also)
-        return stored.join(result.withColumnRenamed("line_id", "seq"), "seq").drop("seq")
+        numbered, _ = number_chunks(self.stored, ["_chunk"], [F.lit(0)])
+        ids = numbered.select("seq", "line_id", *also).hint("shuffle_hash")
+        return ids.join(result.withColumnRenamed("line_id", "seq"), "seq").drop("seq")
 
 
-@contextmanager
-def as_day_files(post_lines: DataFrame) -> Iterator[Replay]:
-    """Replay archive lines as one day file per ``file_day``."""
-    with _place_for(post_lines, "archive") as folder:
-        write_day_files(post_lines, folder)
-        yield Replay(folder, post_lines, ["file_day", "line_id"])
+def as_day_files(post_lines: DataFrame, keep_ids: bool = False) -> AbstractContextManager[Replay]:
+    """Replay archive lines as one day file per ``file_day``.
 
+    :meth:`Replay.with_stored_ids` needs ``keep_ids``.
+    """
+    return _as_files(post_lines, "archive", ["file_day", "line_id"], ["file_day"], keep_ids)
 
-@contextmanager
-def as_series_files(series_lines: DataFrame) -> Iterator[Replay]:
+
+def as_series_files(series_lines: DataFrame) -> AbstractContextManager[Replay]:
     """Replay LIBSVM lines, with the many short series packed into a few large files."""
-    order = ["file_name", "line_id"]
-    with _place_for(series_lines, "series") as folder:
-        write_text_in_order(series_lines, folder, order)
-        yield Replay(folder, series_lines, order)
+    return _as_files(series_lines, "series", ["file_name", "line_id"], [], keep_ids=True)
+
+
+@contextmanager
+def _as_files(
+    lines: DataFrame, name: str, order: list[str], folder_by: list[str], keep_ids: bool
+) -> Iterator[Replay]:
+    ordered = sort_into_chunks(lines, order)
+    stored = materialize(ordered) if keep_ids else None
+    with _place_for(lines, name) as folder:
+        rows = stored.sortWithinPartitions(*order) if keep_ids else ordered
+        write_sorted_text(rows, folder, folder_by)
+        yield Replay(folder, stored.drop("line") if keep_ids else None)
 
 
 def as_text_files(lines: DataFrame) -> str:
@@ -61,8 +68,10 @@ def as_text_files(lines: DataFrame) -> str:
 
 
 @contextmanager
-def in_arrival_order(posts: DataFrame, n_micro_batches: int = 2) -> Iterator[DataFrame]:
-    """Stream stored posts in micro-batches that follow each other in order of arrival."""
+def in_arrival_order(
+    posts: DataFrame, reader: SparkSession, n_micro_batches: int = 2
+) -> Iterator[DataFrame]:
+    """Stream stored posts to ``reader``, in micro-batches that follow the order of arrival."""
     spark = posts.sparkSession
     files_per_batch = max(shuffle_partitions(spark) // n_micro_batches, 1)
     ordered = posts.repartitionByRange(files_per_batch * n_micro_batches, "arrival_id")
@@ -70,7 +79,7 @@ def in_arrival_order(posts: DataFrame, n_micro_batches: int = 2) -> Iterator[Dat
         ordered.write.parquet(folder)
         for place, name in enumerate(files.list_names(spark, folder), start=1):
             files.set_modified(spark, f"{folder}/{name}", place * 1000)
-        yield stream_post_table(spark, folder, files_per_batch)
+        yield stream_post_table(reader, folder, files_per_batch)
 
 
 @contextmanager

@@ -2,18 +2,30 @@
 
 import logging
 import posixpath
-from collections.abc import Sequence
-
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
+from typing import TypeVar
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from postpulse.runtime import local_frame
 from postpulse.sources import files
 
 # Together these name a file split: a run of lines that one task reads from first to last.
 SPLIT_COLUMNS = ("file_path", "split_start")
 
 Paths = str | Sequence[str]
+Result = TypeVar("Result")
+
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# How many files are tried at once in the search for unreadable ones.
+_MAX_PROBES = 256
 
 log = logging.getLogger(__name__)
 
@@ -33,30 +45,89 @@ def existing_paths(spark: SparkSession, paths: Paths, skip_missing: bool) -> lis
             log.warning("skipping missing file %s", path)
         else:
             raise FileNotFoundError(path)
-    return present
+    # A path inside another would be read twice.
+    folders = set(present)
+    return [path for path in present if folders.isdisjoint(_parents(path))]
 
 
-def scan_text(spark: SparkSession, paths: Paths, skip_missing: bool = False) -> DataFrame:
-    """One row per line of the files at or under ``paths``: file_path, split_start and line.
+def _parents(path: str) -> list[str]:
+    return [path[:at] for at, character in enumerate(path) if character == "/"]
 
-    With ``skip_missing``, files that are absent or unreadable are logged and passed over.
-    """
-    reader = spark.read.format("text").options(**_options(skip_missing))
-    present = existing_paths(spark, paths, skip_missing)
+
+def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
+    """One row per line of the files at or under ``paths``: file_path, split_start and line."""
+    reader = spark.read.format("text").option("recursiveFileLookup", True)
+    present = existing_paths(spark, paths, skip_missing=False)
     return _located_lines(reader.load([files.as_pattern(path) for path in present]))
 
 
+def files_under(spark: SparkSession, paths: Paths) -> list[str]:
+    """The full paths of the files that :func:`scan_text` reads."""
+    found = scan_text(spark, paths).inputFiles()
+    return sorted(files.qualified(spark, unquote(address)) for address in found)
+
+
+def skipping_unreadable(
+    spark: SparkSession, paths: Paths, read: Callable[[list[str]], Result]
+) -> tuple[Result, dict[str, DataFrame]]:
+    """Apply ``read``, which must do its reading at once, to the files that can be read to the end.
+
+    The others are logged, and returned as a table ``skipped_files`` to publish, if there are any.
+    A file that breaks off halfway is left out whole. Spark's ``ignoreCorruptFiles`` would keep its
+    first lines, and would not retry a task after a passing fault. Sound files are read just once.
+    """
+    present = existing_paths(spark, paths, skip_missing=True)
+    skipped = {files.qualified(spark, path) for path in as_list(paths)} - set(present)
+    try:
+        return read(present), _skipped_table(spark, skipped)
+    except (PySparkException, Py4JJavaError) as error:
+        _raise_unless_unreadable(error)
+    found = files_under(spark, present)
+    with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, _MAX_PROBES)) as pool:
+        readable = list(compress(found, pool.map(lambda path: _is_readable(spark, path), found)))
+    return read(readable), _skipped_table(spark, skipped | (set(found) - set(readable)))
+
+
+def _skipped_table(spark: SparkSession, paths: set[str]) -> dict[str, DataFrame]:
+    if not paths:
+        return {}
+    return {"skipped_files": local_frame(spark, ([path] for path in paths), "path STRING")}
+
+
+def _is_readable(spark: SparkSession, path: str) -> bool:
+    try:
+        scan_text(spark, path).count()
+    except (PySparkException, Py4JJavaError) as error:
+        _raise_unless_unreadable(error)
+        log.warning("skipping unreadable file %s", path)
+        return False
+    return True
+
+
+def _raise_unless_unreadable(error: Exception) -> None:
+    if "FAILED_READ_FILE" not in str(error):
+        raise error
+
+
 def stream_text(
-    spark: SparkSession,
-    paths: Paths,
-    skip_missing: bool = False,
-    files_per_trigger: int | None = None,
+    spark: SparkSession, paths: Paths, files_per_trigger: int | None = None
 ) -> DataFrame:
     """:func:`scan_text` as a stream, which also picks up files that appear later."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
+    present = existing_paths(spark, paths, skip_missing=False)
+    return _located_lines(watch(spark, reader, present, files_per_trigger))
+
+
+def stream_arrivals(spark: SparkSession, paths: Paths, skip_missing: bool = False) -> DataFrame:
+    """A stream with a row for each file as it appears: its ``path``, and that as ``file_path``.
+
+    It reads no content, which leaves the job free to take the files in an order of its own.
+    """
     if not existing_paths(spark, paths, skip_missing):
         raise FileNotFoundError(f"none of {as_list(paths)} exists")
-    reader = spark.readStream.format("text").options(**_options(skip_missing))
-    return _located_lines(watch(spark, reader, as_list(paths), files_per_trigger))
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    found = watch(spark, reader.option("recursiveFileLookup", True), as_list(paths))
+    return found.select("path", F.col("_metadata.file_path").alias("file_path"))
 
 
 def watch(
@@ -80,30 +151,14 @@ def watch(
     return reader.load(f"{files.as_pattern(parent)}/{{{alternatives}}}")
 
 
-def write_text_in_order(
-    lines: DataFrame, folder: str, order_by: Sequence[str], folder_by: Sequence[str] = ()
-) -> None:
-    """Write the column ``line`` as part files that, taken by name, follow ``order_by``.
+def write_sorted_text(lines: DataFrame, folder: str, folder_by: Sequence[str] = ()) -> None:
+    """Write the column ``line`` of sorted rows as part files that, taken by name, keep the order.
 
-    ``folder_by`` must be a prefix of ``order_by``. A line break inside a line is written as a
+    The rows must be sorted by ``folder_by`` first. A line break inside a line is written as a
     tab, so that one row stays one line.
     """
     line = F.replace(F.replace("line", F.lit("\r"), F.lit("\t")), F.lit("\n"), F.lit("\t"))
-    (
-        lines.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .select(*folder_by, line)
-        .write.partitionBy(*folder_by)
-        .text(folder)
-    )
-
-
-def _options(skip_missing: bool) -> dict[str, bool]:
-    return {
-        "recursiveFileLookup": True,
-        "ignoreMissingFiles": skip_missing,
-        "ignoreCorruptFiles": skip_missing,
-    }
+    lines.select(*folder_by, line).write.partitionBy(*folder_by).text(folder)
 
 
 def _located_lines(text: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from postpulse.sources import files
 from postpulse.sources.sinks import write_results
 
 _NOTES_FILE = "_notes.json"
+# A partition that so many versions have added to is rewritten in one piece by the next.
+MAX_PIECES = 32
 
 # Takes stored rows and changes to them, and returns the rows to store in their place.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -140,6 +142,9 @@ class VersionedTable:
         **notes: Any,
     ) -> None:
         """Drop the partitions in ``replace`` and add ``rows``, as one new version."""
+        if crowded := {key for key, held in self.partitions.items() if len(held) >= MAX_PIECES}:
+            rows = self.read(crowded - {*replace}).union(rows.select(*self._empty.columns))
+            replace = crowded.union(replace)
         with self.output.draft() as draft:
             (
                 rows.select(*self._empty.columns, self._partition.alias("part"))
@@ -150,11 +155,9 @@ class VersionedTable:
             if quarantine is not None:
                 quarantine.write.parquet(f"{draft.folder}/quarantine")
             partitions = {key: held for key, held in self.partitions.items() if key not in replace}
-            written = _partitions_in(self.output.spark, draft.folder)
-            for partition in written:
+            for partition in _partitions_in(self.output.spark, draft.folder):
                 partitions[partition] = [*partitions.get(partition, []), self.output.next_version]
-            changed = sorted({*replace, *written})
-            draft.notes.update(notes, schema=self.schema, partitions=partitions, changed=changed)
+            draft.notes.update(notes, schema=self.schema, partitions=partitions)
 
     def merge(
         self,
@@ -171,10 +174,6 @@ class VersionedTable:
         touched = self.partitions_of(changes)
         self.write(combine(self.read(touched), changes), touched, quarantine, **notes)
 
-    def last_changed(self) -> list[str]:
-        """The partitions that the version in force wrote or dropped."""
-        return self.notes["changed"]
-
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the :class:`VersionedTable` that a job keeps at ``path``, as they now stand."""

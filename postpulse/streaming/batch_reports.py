@@ -3,31 +3,36 @@
 A *batch* is defined by line numbers alone, and has nothing to do with Spark's micro-batches: one
 micro-batch may hold millions of batches, which are all computed in parallel.
 
-Each micro-batch publishes one version of the output folder, with these parts:
+The stream finds the new files, and the job works through them in archive order, in one *step* or
+a few days at a time. Each step publishes one version of the output folder, with these parts:
 
 - ``report``: the report lines of the batches that it closed, as text and in order;
 - ``open_report``: those of the batches still open, until the next version supersedes them;
 - ``rows``: both of these as a table;
 - ``quarantine``: its lines that are no posts, with the reason;
-- ``carry``: the posts of the open batches, from which the next micro-batch completes them.
+- ``carry``: the posts of the open batches, from which the next step completes them;
+- ``skipped_files``: its files that could not be read, if there are any.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators.ordering import batch_of
+from postpulse.operators.ordering import Numbered, batch_of
 from postpulse.runtime import local_frame
-from postpulse.sources.archive import number_lines, stream_lines
+from postpulse.sources.archive import number_lines, scan_lines, stream_day_files
 from postpulse.sources.post_json import classify_lines, is_post, rejected_line
 from postpulse.sources.sinks import write_results
-from postpulse.sources.text_files import Paths
-from postpulse.sources.versions import Draft, Output
+from postpulse.sources.text_files import Paths, skipping_unreadable
+from postpulse.sources.versions import Output
 from postpulse.streaming.runner import UNTIL_DRAINED, Pace, is_new, per_batch
 
 _POSTS_SCHEMA = "line_id BIGINT, batch_id BIGINT, created_at TIMESTAMP, text STRING"
+_QUARANTINE_COLUMNS = ("line_id", "file_day", "line_no", "reason", "line")
 
 
 @dataclass(frozen=True)
@@ -52,6 +57,37 @@ class BatchReport:
     span: int = 1
 
 
+@dataclass(frozen=True)
+class Step:
+    """The new lines of one step, and the version that is being written for them.
+
+    ``lines`` has line_id, batch_id, file_day, created_at and, for selected posts only, ``text``.
+    Batch ``was_open`` was the last before the step, and ``now_open`` is the last after it.
+    """
+
+    lines: DataFrame
+    was_open: int
+    now_open: int
+    earlier: Output
+    folder: str
+
+    def with_carry(self, rows: DataFrame) -> DataFrame:
+        """Add what the step before left for this one."""
+        if not self.earlier.versions:
+            return rows
+        return rows.union(self.earlier.read("carry", like=rows))
+
+    def carry(self, rows: DataFrame) -> None:
+        """Leave rows for the next step."""
+        rows.write.parquet(f"{self.folder}/carry")
+
+    def publish(self, rows: DataFrame, last_batch: Column) -> DataFrame:
+        """Store the rows that were not closed before, given the last batch that each depends on."""
+        unpublished = rows.where(last_batch >= self.was_open)
+        marked = unpublished.withColumn("is_closed", last_batch < self.now_open)
+        return write_results(marked, f"{self.folder}/rows")
+
+
 def run_report(
     spark: SparkSession,
     report: BatchReport,
@@ -61,64 +97,93 @@ def run_report(
     pace: Pace = UNTIL_DRAINED,
 ) -> DataFrame:
     """Stream day files through a report and return its rows so far, the open batches included."""
-    published = Output(spark, output)
-    if published.notes.get("batch_size", report.batch_size) != report.batch_size:
-        raise ValueError(f"{output} was started with batches of {published.notes['batch_size']}")
 
-    def handle(lines: DataFrame, micro_batch: int) -> None:
-        if is_new(micro_batch, published.notes):
-            with published.draft() as draft:
-                _write_version(report, lines, published, draft)
-                draft.notes.update(micro_batch=micro_batch, batch_size=report.batch_size)
+    def write_step(step: Step) -> None:
+        posts = step.with_carry(step.lines.drop("file_day").dropna(subset="text"))
+        step.carry(posts.where(F.col("batch_id") > step.now_open - report.span))
+        rows = step.publish(report.build(posts), report.last_batch)
+        for part, is_closed in (("report", True), ("open_report", False)):
+            printed = rows.where(F.col("is_closed") == is_closed).orderBy(*report.order_by)
+            printed.select("report_line").write.text(f"{step.folder}/{part}")
 
-    lines = stream_lines(spark, day_files, skip_missing, pace.files_per_trigger)
-    per_batch(lines, handle, output, pace.interval)
+    published = follow_archive(
+        spark, day_files, output, report.batch_size, report.selects, write_step, pace, skip_missing
+    )
     if not published.versions:
         return report.build(local_frame(spark, [], _POSTS_SCHEMA))
     return read_report(spark, output)
 
 
 def read_report(spark: SparkSession, output: str, include_open: bool = True) -> DataFrame:
-    """The rows that :func:`run_report` has published, with or without those of open batches."""
+    """The rows that a report has published, with or without those of open batches."""
     published = Output(spark, output)
-    rows = published.read_all("rows").where("is_closed")
+    rows = published.read_all("rows")
+    closed = rows.where("is_closed")
     if include_open:
-        rows = rows.unionByName(published.read("rows").where(~F.col("is_closed")))
-    return rows.drop("is_closed")
+        closed = closed.union(published.read("rows", like=rows).where(~F.col("is_closed")))
+    return closed.drop("is_closed")
 
 
-def _write_version(report: BatchReport, lines: DataFrame, published: Output, draft: Draft) -> None:
-    lines_before = published.notes.get("n_lines", 0)
-    # Every line is numbered, but only rejected lines and selected texts are worth keeping.
+def follow_archive(
+    spark: SparkSession,
+    day_files: Paths,
+    output: str,
+    batch_size: int,
+    selects: Column,
+    write_step: Callable[[Step], None],
+    pace: Pace = UNTIL_DRAINED,
+    skip_missing: bool = True,
+) -> Output:
+    """Number the lines of new day files in archive order, and publish a version for each step.
+
+    A file that turns up after later ones were numbered is an error, since all their batches would
+    shift. Take it out of the archive to go on, or report into a new output to include it.
+    """
+    published = Output(spark, output)
+    if published.notes.get("batch_size", batch_size) != batch_size:
+        raise ValueError(f"{output} was started with batches of {published.notes['batch_size']}")
+
+    def take_step(paths: list[str], **notes: int | str) -> None:
+        before = published.notes.get("n_lines", 0)
+        read = partial(_numbered_lines, spark, selects, before + 1)
+        (lines, n_new), skipped = (
+            skipping_unreadable(spark, paths, read) if skip_missing else (read(paths), {})
+        )
+        rejected = lines.where(~is_post()).select(*_QUARANTINE_COLUMNS)
+        batch = batch_of("line_id", batch_size).alias("batch_id")
+        batched = lines.select("line_id", batch, "file_day", "created_at", "text")
+        with published.draft() as draft:
+            for name, table in {"quarantine": rejected, **skipped}.items():
+                table.write.parquet(f"{draft.folder}/{name}")
+            last_batches = before // batch_size, (before + n_new) // batch_size
+            write_step(Step(batched, *last_batches, published, draft.folder))
+            draft.notes.update(notes, n_lines=before + n_new, batch_size=batch_size)
+
+    def handle(arrived: DataFrame, micro_batch: int) -> None:
+        found = sorted(arrived.collect())
+        pending = [file for file in found if file.place > published.notes.get("last_file", "")]
+        if pending != found and is_new(micro_batch, published.notes):
+            raise ValueError(f"{found[0].path} belongs before files that are already numbered")
+        days = [list(parts) for _, parts in groupby(pending, lambda file: file.file_day)]
+        while days:
+            taken = [file for parts in days[: pace.files_per_trigger] for file in parts]
+            del days[: pace.files_per_trigger]
+            paths = [file.path for file in taken]
+            take_step(paths, micro_batch=micro_batch, last_file=taken[-1].place)
+
+    per_batch(stream_day_files(spark, day_files, skip_missing), handle, output, pace.interval)
+    return published
+
+
+def _numbered_lines(spark: SparkSession, selects: Column, first: int, paths: list[str]) -> Numbered:
+    """Every line is numbered, but only rejected lines and selected texts are worth keeping."""
+    lines = scan_lines(spark, paths)
     slim = classify_lines(lines).select(
         *lines.drop("line").columns,
         "reason",
         rejected_line(),
         "created_at",
-        F.when(is_post() & report.selects, F.col("text")).alias("text"),
-    )
-    numbered, n_new = number_lines(slim, first_seq=lines_before + 1)
-    numbered = numbered.withColumnRenamed("seq", "line_id")
-    numbered.where(~is_post()).select(
-        "line_id", "file_day", "line_no", "reason", "line"
-    ).write.parquet(f"{draft.folder}/quarantine")
-
-    posts = numbered.where(F.col("text").isNotNull()).select(
-        "line_id", batch_of("line_id", report.batch_size).alias("batch_id"), "created_at", "text"
-    )
-    if published.versions:
-        posts = posts.unionByName(published.read("carry"))
-    was_open = lines_before // report.batch_size
-    now_open = (lines_before + n_new) // report.batch_size
-    posts.where(F.col("batch_id") > now_open - report.span).write.parquet(f"{draft.folder}/carry")
-
-    rows = write_results(
-        report.build(posts)
-        .where(report.last_batch >= was_open)
-        .withColumn("is_closed", report.last_batch < now_open),
-        f"{draft.folder}/rows",
+        F.when(is_post() & selects, F.col("text")).alias("text"),
     )
-    for part, is_closed in (("report", True), ("open_report", False)):
-        printed = rows.where(F.col("is_closed") == is_closed).orderBy(*report.order_by)
-        printed.select("report_line").write.text(f"{draft.folder}/{part}")
-    draft.notes["n_lines"] = lines_before + n_new
+    numbered, total = number_lines(slim, first)
+    return Numbered(numbered.withColumnRenamed("seq", "line_id"), total)

@@ -1,14 +1,14 @@
 """Streams that follow the archive's day files."""
 
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import clock
-from postpulse.runtime import local_frame, materialize
-from postpulse.sources import files
-from postpulse.sources.archive import day_in_name, find_day_files, scan_lines, stream_lines
+from postpulse.runtime import broadcast_if_small, local_frame, materialize
+from postpulse.sources.archive import day_in_name, scan_lines, stream_day_files, stream_lines
 from postpulse.sources.post_json import classify_lines, is_post, parse_posts, rejected_line
 from postpulse.sources.text_files import SPLIT_COLUMNS, Paths
 from postpulse.sources.versions import VersionedTable
@@ -31,7 +31,7 @@ def ingest_posts(
     """Append each distinct post (id, time and text) to a table split by its day, and return it.
 
     A copy may arrive any time later, so no watermark could bound what a stream must remember.
-    Instead new posts are checked against the stored ones of their own days. Lines that are no
+    Instead new posts are checked against the stored ones with their days and ids. Lines that are no
     posts with an id go to each version's ``quarantine``.
     """
     table = VersionedTable(spark, output, _POSTS_SCHEMA, partition=F.col("post_day"))
@@ -47,9 +47,13 @@ def ingest_posts(
         posts = parsed.where(is_post()).select(
             "post_id", "created_at", "text", clock.day_of("created_at").alias("post_day")
         )
-        stored = table.read(table.partitions_of(posts))
+        new_posts = posts.distinct()
+        if table.partitions:
+            ids = broadcast_if_small(posts.select("post_id"))
+            stored = table.read(table.partitions_of(posts)).join(ids, "post_id", "semi")
+            new_posts = new_posts.join(stored, posts.columns, "anti")
         table.write(
-            posts.distinct().join(stored, posts.columns, "anti"),
+            new_posts,
             quarantine=parsed.where(~is_post()).select("file_path", "reason", "line"),
             micro_batch=micro_batch,
         )
@@ -68,28 +72,28 @@ def query_each_day(
 ) -> DataFrame:
     """Run any table query on the posts of each day file alone, as it arrives.
 
-    Each micro-batch takes one day file. The day's result is stored as its own partition, with a
-    ``file_day`` column, and replaces any earlier one. A day in several parts is read whole.
+    New days are taken one at a time, in order, however many parts they have. A day's result is
+    published as its own partition, with a ``file_day`` column. If another part of the day comes
+    later, the whole day is read again and its result replaced.
     """
     no_posts = parse_posts(local_frame(spark, [], "line STRING"))
     schema = f"file_day DATE, {query(no_posts).schema.toNullable().toDDL()}"
     table = VersionedTable(spark, output, schema, partition=F.col("file_day"))
-    bytes_done = {}
-
-    def handle(days: DataFrame, micro_batch: int) -> None:
-        found = find_day_files(spark, day_files)
-        for (day,) in sorted(days.distinct().collect()):
-            paths = [path for name, path in found.items() if day_in_name(name) == day]
-            size = sum(files.total_bytes(spark, path) for path in paths)
-            if bytes_done.get(day) != size:
-                posts = parse_posts(scan_lines(spark, paths).select("line"))
-                result = query(posts).withColumn("file_day", F.lit(day))
-                table.write(result, replace=[day.isoformat()], micro_batch=micro_batch)
-                bytes_done[day] = size
-
-    n_files = len(scan_lines(spark, day_files).inputFiles())
-    n_days = len(find_day_files(spark, day_files))
-    files_per_day = max(n_files // max(n_days, 1), 1)
-    lines = stream_lines(spark, day_files, files_per_trigger=files_per_day)
-    per_batch(lines.select("file_day"), handle, output, interval)
+
+    def handle(arrived: DataFrame, micro_batch: int) -> None:
+        for day, parts in groupby(sorted(arrived.collect()), lambda file: file.file_day):
+            known = table.notes.get("day_files", {})
+            paths = sorted({*known.get(str(day), []), *(_day_file_of(part.path) for part in parts)})
+            result = query(parse_posts(scan_lines(spark, paths).select("line")))
+            table.write(
+                result.withColumn("file_day", F.lit(day)),
+                replace=[str(day)],
+                day_files=known | {str(day): paths},
+            )
+
+    per_batch(stream_day_files(spark, day_files), handle, output, interval)
     return table.read()
+
+
+def _day_file_of(part: str) -> str:
+    return part if day_in_name(part) else part.rpartition("/")[0]

@@ -3,9 +3,13 @@
 Each job takes a streaming DataFrame of posts, runs as :func:`postpulse.streaming.runner.run`
 describes, and returns its table as it then stands.
 
-Since nothing is ever too late, no watermark can expire state. Counts over a watch list are small,
-and live in Spark's state store. Those that grow with the vocabulary live only in their table, of
-which a micro-batch reads and rewrites the partitions that it touches.
+Since nothing is ever too late, no watermark could expire state, and none is kept in Spark's state
+stores. Each micro-batch is aggregated alone and applied to tables. What grows with the vocabulary
+is only appended to, in a table beside the result, and is looked up by the keys that a batch
+touches. The small results are revised for the days that change.
+
+Where there are two tables, the result is published first, in a way that is safe to repeat. The
+other then notes the micro-batch as applied.
 """
 
 import datetime
@@ -17,36 +21,56 @@ from pyspark.sql import functions as F
 from postpulse.defaults import TOPIC_KEYWORD
 from postpulse.functions import clock
 from postpulse.operators import hashtags
-from postpulse.operators.entities import entity_mentions, mention_sentiment
+from postpulse.operators.entities import scored_mentions
 from postpulse.operators.posts import dated, filter_hours, filter_keyword
 from postpulse.operators.ranking import top_k
-from postpulse.operators.sentiment import post_sentiment
 from postpulse.operators.series import surges
 from postpulse.operators.topics import match_phrases, match_topics, topic_series
 from postpulse.operators.words import count_in_time_windows, drop_words, explode_words
-from postpulse.runtime import materialize
-from postpulse.sources.versions import VersionedTable, adding, replacing
+from postpulse.runtime import broadcast_if_small, materialize
+from postpulse.sources.versions import Combine, VersionedTable, adding, replacing
 from postpulse.streaming.runner import is_new, per_batch
 
 _BIN_KEY = ("label", "bin_start")
+_HASHTAG_BUCKETS = 32
 
 
-def _upsert_bins(
-    bins: DataFrame,
-    key: Sequence[str],
+def _apply_once(
+    stream: DataFrame,
+    table: VersionedTable,
+    apply: Callable[[DataFrame, int], None],
+    output: str,
+    interval: str | None,
+) -> None:
+    """Call ``apply(rows, micro_batch)`` for each micro-batch that ``table`` has not noted."""
+
+    def handle(rows: DataFrame, micro_batch: int) -> None:
+        if is_new(micro_batch, table.notes):
+            apply(rows, micro_batch)
+
+    per_batch(stream, handle, output, interval)
+
+
+def _matching(stored: DataFrame, changes: DataFrame, *key: str) -> DataFrame:
+    """The stored rows with the keys of ``changes``, picked out as they are read."""
+    return stored.join(broadcast_if_small(changes.select(*key).distinct()), list(key), "semi")
+
+
+def _keep_bins(
+    posts: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    combine: Combine,
+    schema: str,
     output: str,
     interval: str | None,
-    after_batch: Callable[[VersionedTable], None] = lambda table: None,
 ) -> DataFrame:
-    """Store a streaming aggregate by day of ``bin_start``. Repeating a micro-batch is harmless."""
-    schema = bins.schema.toNullable().toDDL()
-    table = VersionedTable(bins.sparkSession, output, schema, clock.day_of("bin_start"))
+    """Combine each micro-batch's counts with the stored ones, by day of ``bin_start``."""
+    table = VersionedTable(posts.sparkSession, output, schema, clock.day_of("bin_start"))
 
-    def handle(changed: DataFrame, micro_batch: int) -> None:
-        table.merge(changed, replacing(key), micro_batch=micro_batch)
-        after_batch(table)
+    def apply(new_posts: DataFrame, micro_batch: int) -> None:
+        table.merge(count(dated(new_posts)), combine, micro_batch=micro_batch)
 
-    per_batch(bins, handle, output, interval, small_state=True)
+    _apply_once(posts.select("created_at", "text"), table, apply, output, interval)
     return table.read()
 
 
@@ -58,20 +82,29 @@ def topic_timelines(
     interval: str | None = None,
 ) -> DataFrame:
     """Every watched topic's tag uses ``n`` and posts ``n_posts`` per bin."""
-    bins = topic_series(match_topics(dated(posts), topic_tags), bin_s)
-    return _upsert_bins(bins, _BIN_KEY, output, interval)
+    schema = "label STRING, bin_start TIMESTAMP, duration_s BIGINT, n BIGINT, n_posts BIGINT"
+
+    def count(new_posts: DataFrame) -> DataFrame:
+        return topic_series(match_topics(new_posts, topic_tags), bin_s)
+
+    return _keep_bins(posts, count, adding([*_BIN_KEY, "duration_s"]), schema, output, interval)
 
 
 def phrase_counts(
     posts: DataFrame, track_phrases: DataFrame, output: str, interval: str | None = None
 ) -> DataFrame:
     """Each tracked phrase's matching posts per hour, with the time ``last_at`` of the latest."""
-    bins = (
-        match_phrases(dated(posts), track_phrases)
-        .groupBy("phrase", "bin_start")
-        .agg(F.count("*").alias("n_posts"), F.max("created_at").alias("last_at"))
-    )
-    return _upsert_bins(bins, ["phrase", "bin_start"], output, interval)
+    schema = "phrase STRING, bin_start TIMESTAMP, n_posts BIGINT, last_at TIMESTAMP"
+
+    def total(rows: DataFrame) -> DataFrame:
+        totals = F.sum("n_posts").alias("n_posts"), F.max("last_at").alias("last_at")
+        return rows.groupBy("phrase", "bin_start").agg(*totals)
+
+    def count(new_posts: DataFrame) -> DataFrame:
+        matches = match_phrases(new_posts, track_phrases)
+        return total(matches.withColumns({"n_posts": F.lit(1), "last_at": F.col("created_at")}))
+
+    return _keep_bins(posts, count, lambda a, b: total(a.union(b)), schema, output, interval)
 
 
 def burst_alerts(
@@ -80,19 +113,22 @@ def burst_alerts(
     """The hours in which a watched topic far exceeds its preceding day.
 
     An alert appears with the micro-batch that makes it true, and goes if late posts raise the
-    day before it. The hourly counts behind the alerts are kept in ``output/counts``.
+    day before it. The hourly subtotals behind the alerts are kept in ``output/counts``.
     """
-    schema = "label STRING, bin_start TIMESTAMP, n BIGINT, n_before BIGINT"
-    day = clock.day_of("bin_start")
-    alerts = VersionedTable(posts.sparkSession, output, schema, day)
-
-    def revise_alerts(counts: VersionedTable) -> None:
-        affected = _with_neighbours(counts.last_changed(), days=1)
-        found = surges(counts.read(_with_neighbours(affected, days=-1)))
+    spark, day = posts.sparkSession, clock.day_of("bin_start")
+    schema = "label STRING, bin_start TIMESTAMP, n BIGINT"
+    counts = VersionedTable(spark, f"{output}/counts", schema, day)
+    alerts = VersionedTable(spark, output, f"{schema}, n_before BIGINT", day)
+
+    def apply(new_posts: DataFrame, micro_batch: int) -> None:
+        added = topic_series(match_topics(dated(new_posts), topic_tags))
+        added = materialize(added.select(*_BIN_KEY, "n"))
+        affected = _with_neighbours(counts.partitions_of(added), days=1)
+        found = surges(adding(_BIN_KEY)(counts.read(_with_neighbours(affected, days=-1)), added))
         alerts.write(found.where(day.cast("string").isin(affected)), replace=affected)
+        counts.write(added, micro_batch=micro_batch)
 
-    hourly = topic_series(match_topics(dated(posts), topic_tags))
-    _upsert_bins(hourly, _BIN_KEY, f"{output}/counts", interval, revise_alerts)
+    _apply_once(posts.select("created_at", "text"), counts, apply, output, interval)
     return alerts.read()
 
 
@@ -112,22 +148,24 @@ def trending_words(
 ) -> DataFrame:
     """The ``k`` most frequent night words in each sliding window of posting time.
 
-    The counts of all words are kept in ``output/counts``, since any may yet enter a ranking.
+    Subtotals of all words are kept in ``output/counts``, since any may yet enter a ranking. Only
+    the windows that a micro-batch adds to are ranked again.
     """
     spark, day = posts.sparkSession, clock.day_of("window_start")
     window, bounds = ["window_start", "window_end"], "window_start TIMESTAMP, window_end TIMESTAMP"
     counts = VersionedTable(spark, f"{output}/counts", f"{bounds}, word STRING, n BIGINT", day)
     rankings = VersionedTable(spark, output, f"{bounds}, rank INT, word STRING, n BIGINT", day)
 
-    def handle(night_posts: DataFrame, micro_batch: int) -> None:
-        if is_new(micro_batch, counts.notes):
-            added = count_in_time_windows(explode_words(night_posts), length_s, slide_s)
-            added = drop_words(added, stop_words)
-            counts.merge(added, adding([*window, "word"]), micro_batch=micro_batch)
-        days = counts.last_changed()
-        rankings.write(top_k(counts.read(days), k, window), replace=days)
+    def apply(night_posts: DataFrame, micro_batch: int) -> None:
+        added = count_in_time_windows(explode_words(night_posts), length_s, slide_s)
+        totals = added = materialize(drop_words(added, stop_words))
+        if counts.partitions:
+            before = _matching(counts.read(counts.partitions_of(added)), added, *window)
+            totals = adding([*window, "word"])(before, added)
+        rankings.merge(top_k(totals, k, window), replacing(window))
+        counts.write(added, micro_batch=micro_batch)
 
-    per_batch(filter_hours(posts).select("created_at", "text"), handle, output, interval)
+    _apply_once(filter_hours(posts).select("created_at", "text"), counts, apply, output, interval)
     return rankings.read()
 
 
@@ -143,20 +181,15 @@ def entity_sentiment(
     schema = "entity STRING, entity_type STRING, n_mentions BIGINT, sentiment_sum DOUBLE"
     table, entity = VersionedTable(posts.sparkSession, output, schema), ["entity", "entity_type"]
 
-    def handle(texts: DataFrame, micro_batch: int) -> None:
-        if not is_new(micro_batch, table.notes):
-            return
-        key = ["post_no"]
+    def apply(texts: DataFrame, micro_batch: int) -> None:
         texts = materialize(texts.withColumn("post_no", F.monotonically_increasing_id()))
-        mentions = mention_sentiment(
-            entity_mentions(texts, gazetteer, key), post_sentiment(texts, lexicon, key), key
-        )
+        mentions = scored_mentions(texts, gazetteer, lexicon, ["post_no"])
         added = mentions.groupBy(*entity).agg(
             F.count("*").alias("n_mentions"), F.sum("sentiment").alias("sentiment_sum")
         )
         table.merge(added, adding(entity), micro_batch=micro_batch)
 
-    per_batch(filter_keyword(posts, pattern).select("text"), handle, output, interval)
+    _apply_once(filter_keyword(posts, pattern).select("text"), table, apply, output, interval)
     mean = F.col("sentiment_sum") / F.col("n_mentions")
     return table.read().select(*entity, "n_mentions", mean.alias("mean_sentiment"))
 
@@ -170,24 +203,33 @@ def hashtag_spells(
 ) -> DataFrame:
     """Each hashtag's spells of at least ``min_count`` uses with no pause over ``gap_s``.
 
-    Shorter spells are stored too, because a late post may lengthen them or join two into one.
+    A late post may lengthen a short spell or join two into one, so every state that a spell has
+    been in is appended to ``output/history``.
     """
+    spark, day = posts.sparkSession, clock.day_of("last_at")
     schema = "hashtag STRING, first_at TIMESTAMP, last_at TIMESTAMP, n BIGINT"
-    table = VersionedTable(posts.sparkSession, output, schema, clock.day_of("last_at"))
+    history = VersionedTable(spark, f"{output}/history", schema, day)
+    spells = VersionedTable(spark, output, schema, day)
+    is_long = F.col("n") >= min_count
 
-    def handle(new_posts: DataFrame, micro_batch: int) -> None:
-        if not is_new(micro_batch, table.notes):
-            return
-        fragments = materialize(hashtags.spell_fragments(new_posts, gap_s))
+    def touched_by(fragments: DataFrame) -> DataFrame:
         # A spell that ended more than a gap before the earliest new use cannot change.
         horizon = clock.day_of(clock.add_seconds(F.min("first_at"), -gap_s))
         first_day = fragments.agg(horizon.cast("string")).first()[0]
-        days = [day for day in table.partitions if first_day and day >= first_day]
-        spells = hashtags.merge_spells(table.read(days).unionByName(fragments), gap_s)
-        table.write(spells, replace=days, micro_batch=micro_batch)
+        recent = history.read([day for day in history.partitions if first_day and day >= first_day])
+        current = hashtags.outermost_spells(_matching(recent, fragments, "hashtag"))
+        return materialize(hashtags.spells_near(current, fragments, gap_s))
 
-    per_batch(posts.select("created_at", "text"), handle, output, interval)
-    return table.read().where(F.col("n") >= min_count)
+    def apply(new_posts: DataFrame, micro_batch: int) -> None:
+        fragments = materialize(hashtags.spell_fragments(new_posts, gap_s))
+        before = touched_by(fragments) if history.partitions else history.read()
+        grown = materialize(hashtags.merge_spells(before.union(fragments), gap_s))
+        days = spells.partitions_of(before.union(grown).where(is_long))
+        spells.write(hashtags.outermost_spells(spells.read(days).union(grown.where(is_long))), days)
+        history.write(grown, micro_batch=micro_batch)
+
+    _apply_once(posts.select("created_at", "text"), history, apply, output, interval)
+    return spells.read()
 
 
 def emerging_hashtags(
@@ -195,26 +237,31 @@ def emerging_hashtags(
 ) -> DataFrame:
     """When each hashtag got its first author and when it reached ``n_authors`` of them.
 
-    Only a hashtag's earliest authors are remembered, in ``output/authors``, however many it has.
+    An author is appended to ``output/authors`` only on becoming one of a hashtag's earliest, so
+    further uses of an established hashtag write nothing.
     """
-    spark = posts.sparkSession
+    spark, bucket = posts.sparkSession, F.pmod(F.xxhash64("hashtag"), F.lit(_HASHTAG_BUCKETS))
     authors = VersionedTable(
-        spark, f"{output}/authors", "hashtag STRING, user_id BIGINT, created_at TIMESTAMP"
+        spark, f"{output}/authors", "hashtag STRING, user_id BIGINT, created_at TIMESTAMP", bucket
     )
     emerged = VersionedTable(
         spark,
         output,
         "hashtag STRING, first_at TIMESTAMP, reached_at TIMESTAMP, seconds_to_reach BIGINT",
+        bucket,
     )
 
-    def keep_earliest(stored: DataFrame, uses: DataFrame) -> DataFrame:
-        return hashtags.earliest_authors(stored.unionByName(uses), n_authors)
-
-    def handle(uses: DataFrame, micro_batch: int) -> None:
-        authors.merge(uses, keep_earliest, micro_batch=micro_batch)
-        changed = authors.last_changed()
-        emerged.write(hashtags.time_to_reach(authors.read(changed), n_authors), replace=changed)
+    def apply(uses: DataFrame, micro_batch: int) -> None:
+        earliest = entered = materialize(hashtags.earliest_authors(uses, n_authors))
+        if authors.partitions:
+            stored = authors.read(authors.partitions_of(entered))
+            before = materialize(_matching(stored, entered, "hashtag"))
+            earliest = hashtags.earliest_authors(before.union(entered), n_authors)
+            entered = materialize(earliest.subtract(before))
+            earliest = _matching(earliest, entered, "hashtag")
+        emerged.merge(hashtags.time_to_reach(earliest, n_authors), replacing(["hashtag"]))
+        authors.write(entered, micro_batch=micro_batch)
 
     signed = posts.select("user_id", "created_at", "text").dropna()
-    per_batch(hashtags.explode_hashtags(signed), handle, output, interval)
+    _apply_once(hashtags.explode_hashtags(signed), authors, apply, output, interval)
     return emerged.read()

@@ -1,6 +1,5 @@
 """Starting a stream, with its checkpoint beside its output."""
 
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,21 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postpulse.runtime import SHUFFLE_PARTITIONS, local_frame, settings
+from postpulse.runtime import SHUFFLE_PARTITIONS, local_frame
 from postpulse.sources.sinks import preview
 from postpulse.sources.versions import VersionedTable
 
-_SMALL_STATE = {SHUFFLE_PARTITIONS: 4}
-_starting = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
 
     Attributes:
-        files_per_trigger: the most files in one micro-batch; by default all that are new.
-            With a limit, files are taken in the order in which they were last modified.
+        files_per_trigger: the most files to take at once; by default all that are new. Batch
+            reports take whole days in archive order; other streams take files by their last change.
         interval: how often to look for new input, as in ``"9 seconds"``. By default the job works
             off what is there and ends, and a later run goes on from that point.
     """
@@ -39,23 +35,23 @@ def checkpoint_of(output: str) -> str:
     return f"{output}/_checkpoint"
 
 
-def run(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    output: str,
-    interval: str | None = None,
-    small_state: bool = False,
-) -> None:
-    """Run a stream until it has drained its input or, with an ``interval``, until it is stopped.
+def session_with_state_stores(spark: SparkSession, n_stores: int) -> SparkSession:
+    """A copy of the session, whose streams keep their state in so many stores.
 
-    Every micro-batch commits one state store per shuffle partition. ``small_state`` says that the
-    stream's aggregate is bounded by the calendar, so that a few stores do even on a large cluster.
+    Every micro-batch commits one store per shuffle partition. A few do for state that a watermark
+    keeps small, even on a large cluster.
     """
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | {SHUFFLE_PARTITIONS: n_stores}).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
+def run(writer: DataStreamWriter, output: str, interval: str | None = None) -> None:
+    """Run a stream until it has drained its input or, with an ``interval``, until it is stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", checkpoint_of(output)).trigger(**trigger)
-    # A stream copies the session's settings when it starts.
-    with _starting, settings(spark, _SMALL_STATE if small_state else {}):
-        query = writer.start()
+    query = writer.option("checkpointLocation", checkpoint_of(output)).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -67,14 +63,12 @@ def per_batch(
     handle: Callable[[DataFrame, int], None],
     output: str,
     interval: str | None = None,
-    small_state: bool = False,
 ) -> None:
     """Call ``handle(rows, micro_batch)`` with the new or changed rows of each micro-batch.
 
     After a stop, Spark repeats the last micro-batch unless it knows that it was handled.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    run(stream.sparkSession, writer, output, interval, small_state)
+    run(stream.writeStream.outputMode("update").foreachBatch(handle), output, interval)
 
 
 def is_new(micro_batch: int, notes: dict) -> bool:

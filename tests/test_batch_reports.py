@@ -1,5 +1,6 @@
 """The batch reports on twelve made-up posts, and their behaviour across stops and bad input."""
 
+import datetime
 import logging
 
 import pytest
@@ -9,6 +10,7 @@ from postpulse.jobs.series import consolidate_reports
 from postpulse.runtime import local_frame
 from postpulse.sources.versions import Output
 from postpulse.streaming.batch_reports import read_report
+from postpulse.streaming.burst_replay import replay_bursts
 from postpulse.streaming.runner import Pace
 from tests.support import (
     assert_rows,
@@ -130,12 +132,12 @@ def test_lines_that_are_no_posts_are_counted_and_quarantined(spark, tmp_path):
     )
 
 
-def test_entities_from_a_caller_s_model(spark, archive, tmp_path):
+def test_entities_and_sentiment_from_a_caller_s_model(spark, archive, tmp_path):
     def load_model():
-        return lambda text: [(0, "fou", "PER")] * ("fou" in text)
+        return lambda text: [(0, "fou", "PER", 3.5 if "!" in text else None)] * ("fou" in text)
 
     reports.topic_entities_by_text_model(spark, archive, str(tmp_path / "out"), load_model)
-    assert printed(tmp_path / "out") == ["fou, PER 0.0"] * 2
+    assert printed(tmp_path / "out") == ["fou, PER 3.5", "fou, PER 0.0"]
 
 
 def test_a_missing_day_fails_trending_words_and_is_skipped_otherwise(
@@ -148,6 +150,8 @@ def test_a_missing_day_fails_trending_words_and_is_skipped_otherwise(
     with caplog.at_level(logging.WARNING):
         timeline = reports.topic_timeline(spark, named, str(tmp_path / "out"), ["FOU"], "#fou")
     assert "2020-02-05" in caplog.text
+    skipped = Output(spark, str(tmp_path / "out")).read("skipped_files")
+    assert_rows(skipped, [[f"file:{unreadable}"]])
     assert_rows(
         timeline.select("report_line"), [["2020020301, 3600,2,#fou"], ["2020020304, 3600,1,#fou"]]
     )
@@ -157,3 +161,52 @@ def test_a_report_cannot_resume_with_another_batch_size(spark, archive, tmp_path
     reports.topic_timeline(spark, archive, str(tmp_path / "out"))
     with pytest.raises(ValueError, match="batches of 1000"):
         reports.topic_timeline(spark, archive, str(tmp_path / "out"), batch_size=3)
+
+
+@pytest.mark.parametrize(
+    "job", ["night_trending_words", "topic_timeline", "topic_top_words", "topic_entities"]
+)
+def test_a_paced_run_keeps_archive_order_whenever_files_were_written(spark, tmp_path, job):
+    write_lines(tmp_path / "archive" / "2020-02-04" / "part-10", LINES[9:])
+    write_lines(tmp_path / "archive" / "2020-02-04" / "part-9", LINES[7:9])
+    write_lines(tmp_path / "archive" / "2020-02-03", LINES[:7])
+    whole = write_lines(tmp_path / "2020-02-03", LINES)
+    options = {"batch_size": 3}
+    if job == "topic_entities":
+        options["gazetteer"] = spark.sql("SELECT 'match' AS entity, 'MISC' AS entity_type")
+    run, paced = getattr(reports, job), Pace(files_per_trigger=1)
+    found = run(spark, str(tmp_path / "archive"), str(tmp_path / "paced"), pace=paced, **options)
+    assert rows(found) == rows(run(spark, whole, str(tmp_path / "once"), **options)) != []
+    assert len(Output(spark, str(tmp_path / "paced")).versions) == 2
+
+
+def test_a_back_filled_day_stops_the_report_until_it_is_taken_out(spark, archive, tmp_path):
+    before = rows(reports.topic_timeline(spark, archive, str(tmp_path / "out")))
+    write_lines(tmp_path / "archive" / "2020-02-02", LINES)
+    with pytest.raises(Exception, match="2020-02-02 belongs before"):
+        reports.topic_timeline(spark, archive, str(tmp_path / "out"))
+    (tmp_path / "archive" / "2020-02-02").unlink()
+    assert rows(reports.topic_timeline(spark, archive, str(tmp_path / "out"))) == before
+
+
+def test_a_replay_reports_each_change_of_a_burst_flag_once(spark, tmp_path):
+    days = {3: [(0, 1), (1, 1), (2, 5)], 4: [(0, 0), (0, 0), (3, 40)], 5: [(2, 1), (2, 40)]}
+    for day, posts in reversed(days.items()):
+        lines = [post_line(1, f"2020-02-03 0{hour}:30", "#a " * n) for hour, n in posts]
+        write_lines(tmp_path / "archive" / f"2020-02-0{day}", lines)
+
+    def run():
+        return replay_bursts(spark, str(tmp_path / "archive"), str(tmp_path / "out"), ["#a"], 2)
+
+    with failing_publication(after=2):
+        run()
+    assert read_report(spark, str(tmp_path / "out"), include_open=False).count() == 1
+    # The series is [1], then [1, 1, 5] twice, [1, 1, 6, 40] and [1, 1, 46, 40].
+    changes = [(1, 2, 3, True, 5), (3, 2, 5, False, 6), (3, 3, 5, True, 40), (4, 2, 5, True, 46)]
+    assert_rows(
+        run(),
+        [
+            (batch, at(f"2020-02-03 0{hour}:00"), datetime.date(2020, 2, day), is_burst, n)
+            for batch, hour, day, is_burst, n in changes
+        ],
+    )

@@ -1,6 +1,7 @@
 """Table jobs across reruns and stops. The posts and broken lines are made up for the tests."""
 
 import datetime
+import gzip
 import json
 import logging
 
@@ -12,6 +13,7 @@ from postpulse.plans.series_sql import UPSERT_TOPIC_SERIES
 from postpulse.sources import libsvm
 from postpulse.sources.archive import write_day_files
 from postpulse.sources.tables import read_table
+from postpulse.sources.text_files import files_under
 from postpulse.sources.versions import Output
 from tests.support import (
     assert_rows,
@@ -89,7 +91,7 @@ def test_a_day_file_is_added_to_the_series_exactly_once(spark, awkward, days, ou
     tags, stored = (read_table(spark, awkward, name) for name in ("topic_tags", "series_counts"))
     with failing_publication(after=2):
         series.upsert_topic_series(spark, days, tags, output, stored, files_per_step=1)
-    assert Output(spark, output).notes["applied_files"] == ["file_day=2019-10-25"]
+    assert Output(spark, output).notes["applied_files"] == files_under(spark, days[0])
     series.upsert_topic_series(spark, [days[2], days[2]], tags, output, stored)
     current = series.upsert_topic_series(spark, days, tags, output, stored)
     assert_same_table(current, run_sql(awkward, UPSERT_TOPIC_SERIES))
@@ -113,3 +115,44 @@ def test_burst_detection_stores_its_series_and_a_rerun_replaces_it(spark, tmp_pa
     stored = libsvm.read_series(spark, published.latest("libsvm"))
     assert_rows(stored, [("a", 0, 1), ("a", 1, 0), ("a", 2, 9)])
     assert_rows(published.read("quarantine").select("line"), [["{"]])
+
+
+def test_same_named_day_files_and_late_parts_all_count(spark, tmp_path, output):
+    folder, line = tmp_path / "the archive", post_line(1, "2020-02-03", "#a")
+    tags = spark.sql("SELECT 'a' AS label, '#a' AS tag")
+    one = write_lines(folder / "a" / "2020-02-03", [line])
+    write_lines(folder / "b" / "2020-02-03" / "part-0", [line] * 2)
+    named = [str(folder), one]
+    assert archive.ingest_archive(spark, named, f"{output}-posts", strict=True).count() == 3
+    assert series.upsert_topic_series(spark, named, tags, output).first().n == 3
+    write_lines(folder / "b" / "2020-02-03" / "part-1", [line] * 4)
+    assert series.upsert_topic_series(spark, named, tags, output).first().n == 7
+
+
+def test_a_cut_off_file_is_left_out_whole_and_named(spark, tmp_path, output, caplog):
+    lines = [post_line(no, "2020-02-03", "#SuperBowl") for no in range(20_000)]
+    write_lines(tmp_path / "archive" / "2020-02-03", lines[:2])
+    packed = gzip.compress("\n".join(lines).encode())
+    folder, cut_off = str(tmp_path / "archive"), tmp_path / "archive" / "2020-02-04.gz"
+    cut_off.write_bytes(packed[: len(packed) // 2])
+    for job, column, expected in [
+        (archive.ingest_archive, "post_id", [0, 1]),
+        (archive.report_quality, "is_missing", [False, True]),
+        (series.detect_bursts, "n", [2]),
+    ]:
+        assert_rows(job(spark, folder, output).select(column), zip(expected))
+        assert_rows(Output(spark, output).read("skipped_files"), [[f"file:{cut_off}"]])
+    assert f"unreadable file file:{cut_off}" in caplog.text
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        archive.ingest_archive(spark, folder, output, strict=True)
+
+
+def test_merging_a_few_posts_leaves_most_of_the_table_untouched(spark, standard, tmp_path, output):
+    posts = read_table(spark, standard, "posts")
+    edits = [post_line(row.post_id, "2020-02-03", "edited") for row in posts.take(3)]
+    day = write_lines(tmp_path / "2020-02-03", edits)
+    assert archive.merge_archive(spark, day, output, posts).where("text = 'edited'").count() == 3
+    held_by = list(Output(spark, output).notes["partitions"].values())
+    assert len(held_by) > 50 and held_by.count(["v00000002"]) <= 3
+    with pytest.raises(ValueError, match="was started with ranges"):
+        archive.merge_archive(spark, day, output, id_range=7)

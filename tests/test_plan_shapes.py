@@ -30,6 +30,7 @@ MOST_SHUFFLES = {
     "daily_hashtag_counts": 1,
     "entity_mentions": 1,
     "sentence_sentiment": 1,
+    "post_sentiment": 1,
     "approx_heavy_words": 1,
     "local_night_words": 2,
     "flag_series_bursts": 2,
@@ -67,3 +68,26 @@ def test_rankings_are_cut_before_the_shuffle(plan_of):
 )
 def test_global_order_uses_no_single_task(plan_of, name):
     assert not re.search(r"SinglePartition|hashpartitioning\(_chunk", plan_of(name))
+
+
+def test_mentions_and_their_sentiment_share_one_scan_and_one_shuffle(spark, standard, capsys):
+    result = all_queries()["mention_sentiment"](spark, standard)
+    result.collect()
+    result.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[arrival_id", plan)) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(arrival_id", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["cluster_count_series", "topic_entities"])
+def test_a_replay_sorts_its_table_once_and_takes_few_jobs(spark, standard, monkeypatch, name):
+    frame_type, sorted_by = type(spark.range(0)), []
+    sort = frame_type.repartitionByRange
+    monkeypatch.setattr(
+        frame_type, "repartitionByRange", lambda rows, *by: sorted_by.extend(by) or sort(rows, *by)
+    )
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    all_queries()[name](spark, standard).toArrow()
+    assert [*map(str, sorted_by)].count("line_id") == 1
+    assert scheduler.numTotalJobs() - jobs_before <= 40

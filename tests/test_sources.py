@@ -12,6 +12,7 @@ from postpulse.runtime import local_frame, settings
 from postpulse.sources import archive, files, libsvm, replay, sinks, word_lists
 from postpulse.sources.post_json import classify_lines, parse_posts
 from postpulse.sources.tables import read_posts, read_table
+from postpulse.sources.text_files import scan_text, skipping_unreadable
 from postpulse.sources.versions import (
     Output,
     VersionedTable,
@@ -99,10 +100,11 @@ def test_missing_and_unreadable_files_fail_unless_skipped(spark, tmp_path, caplo
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         archive.scan_lines(spark, [sound, unreadable]).collect()
     with caplog.at_level(logging.WARNING):
-        assert archive.scan_lines(
-            spark, [sound, missing, unreadable], skip_missing=True
-        ).count() == 1
-    assert missing in caplog.text
+        n_lines, skipped = skipping_unreadable(
+            spark, [sound, missing, unreadable], lambda paths: scan_text(spark, paths).count()
+        )
+    assert n_lines == 1 and missing in caplog.text and unreadable in caplog.text
+    assert_rows(skipped["skipped_files"], [[f"file:{missing}"], [f"file:{unreadable}"]])
 
 
 def test_a_day_file_needs_a_date(spark, tmp_path):
@@ -198,5 +200,14 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
         f"{tmp_path}/v00000002/rows/part=2",
     ]
     table().write(local_frame(spark, [], schema), replace=["0"])
-    assert table().last_changed() == ["0"]
+    assert "0" not in table().partitions
     assert_rows(read_current(spark, str(tmp_path)), [(11, 6), (21, 9)])
+
+
+def test_a_partition_that_is_often_added_to_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("postpulse.sources.versions.MAX_PIECES", 3)
+    table = VersionedTable(spark, str(tmp_path), "id BIGINT")
+    for number in range(5):
+        table.write(spark.range(number, number + 1))
+    assert table.partitions == {"0": ["v00000004", "v00000005"]}
+    assert_rows(table.read(), zip(range(5)))

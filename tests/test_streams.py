@@ -3,7 +3,9 @@
 import datetime
 import threading
 import time
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from postpulse.functions import clock
@@ -90,7 +92,7 @@ def test_live_table_survives_disorder_and_stops(spark, awkward, deliveries, tmp_
     deliveries.add_rows(posts[500::2])
     run()
     deliveries.add_rows(posts[1::2])
-    keeps_two_tables = name in ("burst_alerts", "trending_words", "emerging_hashtags")
+    keeps_two_tables = name not in ("topic_timelines", "phrase_counts", "entity_sentiment")
     with failing_publication(after=1 if keeps_two_tables else 0):
         run()
     run()
@@ -99,6 +101,40 @@ def test_live_table_survives_disorder_and_stops(spark, awkward, deliveries, tmp_
     assert_same_table(run(), run_sql(awkward, statement or TIMELINES_OF_POSTS))
 
 
+@pytest.mark.parametrize(
+    ("name", "listed", "rows_written"),
+    [
+        ("topic_timelines", "'a' AS label, '#a' AS tag", {"out": 2}),
+        ("phrase_counts", "'#a' AS phrase", {"out": 2}),
+        ("burst_alerts", "'a' AS label, '#a' AS tag", {"out": 4, "counts": 1}),
+        ("trending_words", "'le' AS word", {"out": 20, "counts": 1}),
+        ("hashtag_spells", None, {"out": 2, "history": 1}),
+        ("emerging_hashtags", None, {"out": 1, "authors": 1}),
+    ],
+)
+def test_a_late_post_writes_only_what_it_touches(
+    spark, deliveries, tmp_path, output, name, listed, rows_written
+):
+    def run():
+        lists = [spark.sql(f"SELECT {listed}")] if listed else []
+        getattr(live_tables, name)(deliveries.stream(), *lists, output)
+        return set(tmp_path.glob("out/**/*.parquet"))
+
+    deliveries.add_rows(
+        (0, 0, at(f"2020-02-{day:02} 0{hour}:01"), user, "", f"#a #b{user} #c{user}")
+        for day in range(1, 21)
+        for hour in (1, 3)
+        for user in range(2, 22)
+    )
+    before = run()
+    deliveries.add(("2020-02-01 01:00", "#a"))
+    written = Counter()
+    for path in run() - before:
+        written[path.parents[3].name] += pq.read_metadata(path).num_rows
+    assert written == rows_written
+    assert not list(tmp_path.glob("**/_checkpoint/state"))
+
+
 def test_an_alert_is_raised_revised_and_withdrawn(spark, deliveries, output):
     tags = local_frame(spark, [("rain", "#pluie")], "label STRING, tag STRING")
 
@@ -156,7 +192,7 @@ def test_sliding_windows_close_under_a_watermark(spark, deliveries, output):
     deliveries.add(("2020-02-03 01:30", "a a"), ("2020-02-03 05:30", "b"))
     words = explode_words(deliveries.stream().withWatermark("created_at", "1 hour"))
     counts = count_in_time_windows(words, 3 * clock.HOUR, 2 * clock.HOUR)
-    runner.run(spark, counts.writeStream.option("path", f"{output}/counts"), output)
+    runner.run(counts.writeStream.option("path", f"{output}/counts"), output)
     closed = spark.read.parquet(f"{output}/counts").drop("window_start")
     assert_rows(closed, [(at("2020-02-03 02:00"), "a", 2), (at("2020-02-03 04:00"), "a", 2)])
 
@@ -185,12 +221,15 @@ def test_each_day_is_queried_alone_and_replaced_when_repeated(spark, tmp_path, o
 
     post = post_line(1, "2020-01-01", "a")
     write_lines(tmp_path / "archive" / "2020-02-03", [post] * 2)
-    write_lines(tmp_path / "archive" / "2020-02-04" / "part-0", [post] * 3)
+    for part in range(4):
+        write_lines(tmp_path / "archive" / "2020-02-04" / f"part-{part}", [post])
+    write_lines(tmp_path / "archive" / "2020-02-02", [post])
     run()
-    assert Output(spark, output).notes["micro_batch"] == 1
+    steps = [(day.parts[-3], day.name) for day in sorted(tmp_path.glob("out/v*/rows/part=*"))]
+    assert steps == [(f"v0000000{no}", f"part=2020-02-0{no + 1}") for no in (1, 2, 3)]
     forget_last_commit(tmp_path)
-    write_lines(tmp_path / "archive" / "2020-02-04" / "part-1", [post])
-    assert_rows(run(), [(datetime.date(2020, 2, 3), 2), (datetime.date(2020, 2, 4), 4)])
+    write_lines(tmp_path / "archive" / "2020-02-04" / "part-4", [post])
+    assert_rows(run(), [(datetime.date(2020, 2, day), n) for day, n in {2: 1, 3: 2, 4: 5}.items()])
 
 
 def test_each_micro_batch_is_printed_alone(deliveries, output, capsys):
