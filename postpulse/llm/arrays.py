@@ -181,7 +181,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 def whole_groups(
     batches: Iterator[pa.RecordBatch], key: str, min_bytes: int = 16 * 1024 * 1024
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Re-cut batches that are sorted by ``key`` so as to split no group; give the groups' bounds."""
+    """Re-cut batches sorted by ``key`` so as to split no group, and give the groups' bounds."""
 
     def joined(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
         rows = pa.concat_batches(parts)

@@ -25,7 +25,9 @@ class Banding(NamedTuple):
     hashes_per_half: int
 
     @classmethod
-    def for_threshold(cls, threshold: float, max_miss: float, hashes_per_half: int = 4) -> "Banding":
+    def for_threshold(
+        cls, threshold: float, max_miss: float, hashes_per_half: int = 4
+    ) -> "Banding":
         """The fewest halves that miss a pair at the threshold with at most the given chance."""
         differs = max(1 - threshold**hashes_per_half, max_miss / 2)
         return cls(math.ceil(math.log(max_miss / 2, differs)), hashes_per_half)
@@ -80,7 +82,7 @@ def similar_groups(sets: Ragged, threshold: float) -> np.ndarray:
 
 
 def _intersection_sizes(sets: Ragged) -> np.ndarray:
-    """Multiply the incidence matrix of the elements in several sets by itself, a strip at a time."""
+    """Multiply the incidence matrix of the shared elements by itself, a strip at a time."""
     order = np.argsort(sets.values)
     elements = sets.values[order]
     repeats = np.concatenate([[False], elements[1:] == elements[:-1], [False]])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from postpulse.llm import arrays
 from postpulse.llm.arrays import Ragged
-from postpulse.runtime import broadcast_if_small, materialize, ship_package
+from postpulse.llm.documents import settle
+from postpulse.runtime import broadcast_if_small, ship_package
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -63,14 +64,14 @@ def judge_by_host(
     ship_package(docs.sparkSession)
     measure = arrays.text_function(measure_texts, ", ".join(f"{name} BIGINT" for name in MEASURES))
     failures = (F.when(fails, name) for name, fails in (rules or default_rules()).items())
-    measured = materialize(
+    measured = settle(
         docs.select("doc_id", measure("text"), host)
         .toDF("doc_id", "measures", "host")
         .select("doc_id", "measures.*", "host")
         .withColumn("failed_rules", F.array_compact(F.array(*failures)))
     )
     failed = F.array_size("failed_rules") > 0
-    hosts = materialize(
+    hosts = settle(
         measured.dropna(subset="host")
         .groupBy("host")
         .agg(F.count("*").alias("n"), F.count_if(failed).alias("n_failed"))

@@ -39,7 +39,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = lm_scoring.train(encoded.where(~is_held_out("key.doc_id")))
     scores = settle(lm_scoring.score(encoded, model).dropDuplicates(["key"]))
     held_out = is_held_out("key.doc_id").alias("held_out")
-    return baseline.join(scores, "key").select("key.doc_id", held_out, "*").drop("key")
+    both = baseline.join(scores.select("key", "score", "n_subwords", "perplexity"), "key")
+    return both.select("key.doc_id", held_out, "*").drop("key")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

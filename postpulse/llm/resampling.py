@@ -23,10 +23,8 @@ N_BUCKETS = 2**20
 # Log ratios are summed as integers, so that a text gets exactly the same weight in every pass.
 _FIXED_POINT = 2**24
 # 0 for white space, 1 for letters, digits and all that is not ASCII, 2 for punctuation.
-_BYTE_KINDS = np.array(
-    [0 if byte in b" \t\n\v\f\r" else 2 - (byte > 127 or chr(byte).isalnum()) for byte in range(256)],
-    np.uint8,
-)
+_BYTE_KINDS = np.uint8([1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)])
+_BYTE_KINDS[list(b" \t\n\v\f\r")] = 0
 
 
 class Sample(NamedTuple):
