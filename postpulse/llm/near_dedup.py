@@ -102,7 +102,7 @@ def _sketch(docs: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame, banding: Banding) -> DataFrame:
-    """The nodes of each ``bucket`` that has several, with its first ``half`` and its ``leader``.
+    """The nodes of each ``bucket`` that has several, with its ``leader`` and its ``typicality``.
 
     A bucket can only be shared if both its halves are, so no others are formed. The leader is the
     node whose halves are the most widely shared: the original, in a group of edited copies.
@@ -120,9 +120,9 @@ def _shared_buckets(nodes: DataFrame, banding: Banding) -> DataFrame:
         )
     )
     entries = (
-        collections.withColumn("half", F.explode("firsts"))
+        collections.withColumn("first", F.explode("firsts"))
         .withColumn("second", F.explode("seconds"))
-        .select("node", "typicality", "half", F.xxhash64("half", "second").alias("bucket"))
+        .select("node", "typicality", F.xxhash64("first", "second").alias("bucket"))
     )
     leaders = (
         entries.groupBy("bucket")
@@ -179,12 +179,12 @@ def _in_several_components(rows: DataFrame, column: str) -> DataFrame:
 def _unsettled_members(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """The nodes in buckets with several components.
 
-    From here on, buckets with the same first ``half`` are taken together. A set then travels once
-    per half-key, instead of once per table.
+    From here on, buckets with the same ``leader`` are taken together. They mostly hold the same
+    nodes, whose sets then travel once instead of once per table.
     """
     members = _in_several_components(_with_components(buckets, components), "bucket")
     sizes = sets.select("node", F.array_size("shingles").cast("long").alias("n_shingles"))
-    return settle(members.select("half", "node", "component").distinct().join(sizes, "node"))
+    return settle(members.select("leader", "node", "component").distinct().join(sizes, "node"))
 
 
 def _screen_crowds(
@@ -196,12 +196,12 @@ def _screen_crowds(
     another component if enough of its shingles occur in other components at all, which takes
     one count instead of a comparison with each.
     """
-    crowds = settle(members.groupBy("half").count().where(F.col("count") > block_sets))
+    crowds = settle(members.groupBy("leader").count().where(F.col("count") > block_sets))
     if crowds.isEmpty():
         return members
-    crowded = members.join(crowds, "half", "left_semi")
+    crowded = members.join(crowds, "leader", "left_semi")
     held = (
-        crowded.drop("half")
+        crowded.drop("leader")
         .distinct()
         .join(sets, "node")
         .select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -211,7 +211,7 @@ def _screen_crowds(
     hopeless = crowded.join(
         elsewhere.where(is_similar(most, most, F.col("n_shingles"), threshold)), "node", "left_anti"
     )
-    return settle(members.join(hopeless, ["half", "node"], "left_anti"))
+    return settle(members.join(hopeless, ["leader", "node"], "left_anti"))
 
 
 def _tiles(members: DataFrame, block_sets: int) -> DataFrame:
@@ -222,9 +222,9 @@ def _tiles(members: DataFrame, block_sets: int) -> DataFrame:
     """
     load = F.greatest("n_shingles", F.lit(_MIN_LOAD)) / (block_sets * _MIN_LOAD)
     blocks = (
-        members.groupBy("half", "component")
+        members.groupBy("leader", "component")
         .agg(F.sum(load).alias("load"))
-        .groupBy("half")
+        .groupBy("leader")
         .agg(
             F.max_by("component", "load").alias("largest"),
             F.ceil(F.max("load")).alias("n_own"),
@@ -235,9 +235,9 @@ def _tiles(members: DataFrame, block_sets: int) -> DataFrame:
     in_largest = F.col("component") == F.col("largest")
     block = F.when(in_largest, -1 - F.pmod("node", "n_own")).otherwise(F.pmod("node", "n_other"))
     partners = F.sequence(F.when(in_largest, 0).otherwise(-F.col("n_own")), F.col("n_other") - 1)
-    tile = F.xxhash64("half", F.least("block", "partner"), F.greatest("block", "partner"))
+    tile = F.xxhash64("leader", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        members.join(settle(blocks), "half")
+        members.join(settle(blocks), "leader")
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
         .select(tile.alias("tile"), "node", "component")
