@@ -16,7 +16,8 @@ from postpulse.llm.arrays import Ragged, positions
 
 # Few enough that BLAS multiplies a batch without repacking it.
 _TOKENS_PER_BATCH = 1920
-_BATCHES_PER_STEP = 3
+# A trainer starts with one batch per step, and takes one more after every so many steps.
+_STEPS_PER_GROWTH, _MAX_BATCHES_PER_STEP = 100, 6
 _MAX_EXPONENT = 30
 _PSEUDO_COUNT = 0.1
 
@@ -104,7 +105,8 @@ class Model(NamedTuple):
 
         parameters = np.random.default_rng(0).normal(0, 0.2, shape.n_parameters).astype(np.float32)
         weights = shape.matrices(parameters)
-        weights["distance"][:] = -np.log1p(np.abs(np.arange(shape.window) - 1))
+        # The residual connection brings a position its own id, so attention starts on those before.
+        weights["distance"][:] = [-6, *-np.log(np.arange(1, shape.window))]
         weights["output"][:] = 0
         return cls(shape, parameters, embedding_of, class_of, np.log(mass / class_mass[class_of]))
 
@@ -141,6 +143,9 @@ class Trainer:
         self._mean, self._square = np.zeros((2, len(model.parameters)), np.float32)
         self._n_steps = 0
 
+    def _batches_per_step(self) -> int:
+        return min(1 + self._n_steps // _STEPS_PER_GROWTH, _MAX_BATCHES_PER_STEP)
+
     def learn(self, ids: Ragged) -> None:
         """Go once over all ids, by windows in random order."""
         shape, parameters = self.model.shape, self.model.parameters
@@ -150,7 +155,7 @@ class Trainer:
         batches = self.model.batches(ids, Windows(*(column[order] for column in windows)))
         slope = np.empty_like(parameters)
         slopes = shape.matrices(slope)
-        while step := [*islice(batches, _BATCHES_PER_STEP)]:
+        while step := [*islice(batches, self._batches_per_step())]:
             # Not quite zero, or the moments of unused parameters decay into slow subnormal numbers.
             slope.fill(1e-12)
             for batch in step:
@@ -177,19 +182,23 @@ class _Pass(NamedTuple):
 def _forward(weights: Matrices, inputs: np.ndarray) -> _Pass:
     distances, is_past = _geometry(inputs.shape[1])
     embedded = weights["embedding"].take(inputs, axis=0)
-    queries = (_by_token(embedded) @ weights["query_key"]).reshape(embedded.shape)
+    queries = (_by_token(embedded) @ _scaled(weights["query_key"])).reshape(embedded.shape)
     attention = _exp(queries @ embedded.mT)
     attention *= np.exp(weights["distance"]).take(distances) * is_past
     attention /= _spread_sums(attention)
     context = _by_token(attention @ embedded)
     hidden = context @ weights["value"]
     hidden += _by_token(embedded)
-    odds = _exp(np.tanh(hidden, out=hidden) @ weights["output"])
+    odds = _exp(hidden @ weights["output"])
     return _Pass(embedded, queries, attention, context, hidden, odds, _row_sums(odds))
 
 
 def add_gradient(
-    slopes: Matrices, weights: Matrices, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray
+    slopes: Matrices,
+    weights: Matrices,
+    inputs: np.ndarray,
+    classes: np.ndarray,
+    counted: np.ndarray,
 ) -> None:
     """Add to ``slopes`` the gradient of the summed cross-entropy of the counted tokens."""
     embedded, queries, attention, context, hidden, odds, total_odds = _forward(weights, inputs)
@@ -199,7 +208,6 @@ def add_gradient(
     slopes["output"] += hidden.T @ d_logits
 
     d_hidden = d_logits @ weights["output"].T.copy()
-    d_hidden *= 1 - hidden * hidden
     slopes["value"] += context.T @ d_hidden
 
     d_context = (d_hidden @ weights["value"].T.copy()).reshape(embedded.shape)
@@ -210,17 +218,22 @@ def add_gradient(
     slopes["distance"] += np.bincount(distances.ravel(), d_scores.sum(axis=0).ravel())
 
     d_queries = _by_token(d_scores @ embedded)
-    slopes["query_key"] += _by_token(embedded).T @ d_queries
+    slopes["query_key"] += _scaled(_by_token(embedded).T @ d_queries)
 
-    d_embedded = d_queries @ weights["query_key"].T.copy()
+    d_embedded = d_queries @ _scaled(weights["query_key"]).T.copy()
     for part in (d_hidden, attention.mT @ d_context, d_scores.mT @ queries):
         d_embedded += _by_token(part)
     cells = _cell_numbers(*slopes["embedding"].shape).take(inputs, axis=0)
     np.add.at(slopes["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
 
 
+def _scaled(square: np.ndarray) -> np.ndarray:
+    """Divide by the root of the width, as scaled dot-product attention does."""
+    return square / len(square) ** 0.5
+
+
 def _exp(exponents: np.ndarray) -> np.ndarray:
-    """In place. Clipping guards against overflow more cheaply than taking off each row's maximum."""
+    """In place. Clipping prevents overflow more cheaply than taking off each row's maximum."""
     return np.exp(exponents.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=exponents), out=exponents)
 
 

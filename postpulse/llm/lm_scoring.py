@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from postpulse.llm import arrays
 from postpulse.llm.arrays import Ragged
 from postpulse.llm.attention import Model, Shape, Trainer
-from postpulse.llm.documents import keyed, uniform
+from postpulse.llm.documents import keyed, settle, uniform
 from postpulse.llm.subwords import ENCODER_SLICE_BYTES, default_tokenizer_file, load_encoder
-from postpulse.runtime import materialize, ship_package
+from postpulse.runtime import ship_package
 
 # The share of the documents that has been learned from when the tasks' models are averaged, and
 # the learning rate up to then. Models drift apart fastest at first, so they meet early.
-SCHEDULE = {0.03: 0.02, 0.15: 0.015, 0.45: 0.01, 1.0: 0.004}
+SCHEDULE = {0.03: 0.04, 0.15: 0.03, 0.45: 0.02, 1.0: 0.008}
 
 
 class Encoded(NamedTuple):
@@ -38,10 +38,11 @@ class Encoded(NamedTuple):
 def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Encoded:
     """Store every row as subword ids, with A-Z lower-cased and an end id added.
 
-    A null text is taken as empty, and has only the end id.
+    The default vocabulary is a multilingual one. A null text is taken as empty, and has only
+    the end id.
     """
     ship_package(docs.sparkSession)
-    tokenizer_file = tokenizer_file or default_tokenizer_file()
+    tokenizer_file = tokenizer_file or default_tokenizer_file("byte_bpe_multi_50k.tiktoken")
     spellings = [*load_encoder(tokenizer_file).tokens, ""]
     n_ids = len(spellings)
 
@@ -50,7 +51,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Enco
         return Ragged(ids.values.astype(_id_type(n_ids)), ids.bounds).append(n_ids - 1).to_binary()
 
     ids = arrays.text_function(encode, "BINARY", ENCODER_SLICE_BYTES)("text")
-    return Encoded(materialize(keyed(docs, "text").select("key", ids.alias("ids"))), spellings)
+    return Encoded(settle(keyed(docs, "text").select("key", ids.alias("ids"))), spellings)
 
 
 def train(training: Encoded, shape: Shape | None = None, epochs: int = 1) -> Model:

@@ -1,16 +1,20 @@
-"""Subword ids for batches of texts, from a byte-level BPE tokenizer file."""
+"""Subword ids for batches of texts, from a byte-level BPE vocabulary."""
 
+import base64
 import os
+from collections.abc import Iterator
 from functools import cache
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from postpulse.llm.arrays import Ragged, bytes_of, spans_as_binary
+from postpulse.llm.arrays import Ragged, bytes_of, is_visible, slices, spans_as_binary
 
 # How much text to give the encoder at once. The more it gets, the more words repeat.
 ENCODER_SLICE_BYTES = 8 * 1024 * 1024
@@ -20,51 +24,107 @@ _MAX_KNOWN_WORD_BYTES = 32
 _WORDS_PER_CALL = 256
 # First bytes of the UTF-8 sequences among which there is white space.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# How byte-level BPE splits a text before it merges bytes.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The pattern matcher of tiktoken overflows its stack on far longer runs of white space.
+_MAX_CHARACTERS_PER_CALL = 50_000
 
 
-def default_tokenizer_file() -> str:
-    """The 50,257-id byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class SubwordEncoder:
-    """Gives exactly the tokenizer's ids, but asks it about each distinct word only once.
-
-    No byte-level token reaches across the space that opens a word, so a text can be cut there.
-    """
+class _TokenizerFile:
+    """A JSON file of the tokenizers library. Special tokens in a text get their own ids."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, path: str):
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._tokenizer = Tokenizer.from_file(path)
         splitter = self._tokenizer.pre_tokenizer
         is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex
         if not is_plain or splitter.add_prefix_space or self._tokenizer.normalizer is not None:
-            raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
+            raise ValueError(f"{path} is not a plain byte-level tokenizer")
         self.tokens = [*map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))]
+        self.special = []
+        for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
+            self.tokens[token_id] = added.content.encode().decode("latin-1")
+            self.special.append(self.tokens[token_id])
+
+    def encode(self, words: list[str]) -> Iterator[list[int]]:
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [words[at : at + _WORDS_PER_CALL]], is_pretokenized=True, add_special_tokens=False
+            )
+            yield encoding.ids
+
+
+class _RankFile:
+    """A tiktoken file, with a token in base 64 and its rank on each line."""
+
+    special = ()
+
+    def __init__(self, path: str):
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.tokens = [token.decode("latin-1") for token in sorted(ranks, key=ranks.get)]
+        self._encoding = tiktoken.Encoding(
+            path, pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    def encode(self, words: list[str]) -> Iterator[list[int]]:
+        step = _MAX_CHARACTERS_PER_CALL
+        parts = (word[at : at + step] for word in words for at in range(0, len(word), step))
+        return map(self._encoding.encode_ordinary, parts)
+
+
+class SubwordEncoder:
+    """Gives exactly the tokenizer's ids, but asks it about each distinct word only once.
+
+    No byte-level token reaches across the start of a word, or from a letter to punctuation, so a
+    text can be cut there. ``tokens`` spells each id with one character per byte.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        kind = _RankFile if tokenizer_file.endswith(".tiktoken") else _TokenizerFile
+        self._tokenizer = kind(tokenizer_file)
+        self.tokens = self._tokenizer.tokens
         self._token_bytes = np.array([*map(len, self.tokens)])
         self._opens_word = np.arange(256) > 0x20
         self._opens_word[[*_SPACE_LEAD_BYTES]] = False
-        for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(added.content.encode())
-            self._opens_word[added.content.encode()[0]] = False
+        self._opens_word[[ord(token[0]) for token in self._tokenizer.special]] = False
+        self._stops = [ord(stop) for stop in ".," if stop not in "".join(self._tokenizer.special)]
         self._known_words = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, with no special tokens added. A null text has none."""
         text = bytes_of(texts)
-        is_cut = np.zeros(len(text.values) + 1, bool)
-        is_cut[text.bounds] = True
-        after_space = np.flatnonzero(text.values[:-1] == 0x20) + 1
-        opens_word = self._opens_word[text.values[after_space]] & ~is_cut[after_space]
-        is_cut[after_space[opens_word] - 1] = True
-        cuts = np.flatnonzero(is_cut)
+        parts = (
+            text.bounds[part.start] + self._cuts(text.rows(part.start, part.stop))[1:]
+            for part in slices(texts)
+        )
+        cuts = np.concatenate([[0], *parts], dtype=np.int32)
         words = spans_as_binary(text.values, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
-        bounds = np.asarray(ids.offsets)[np.searchsorted(cuts, text.bounds)]
+        bounds = np.asarray(ids.offsets)[np.searchsorted(cuts, text.bounds.astype(np.int32))]
         return Ragged(np.asarray(ids.values), bounds.astype(np.int64))
 
+    def _cuts(self, text: Ragged) -> np.ndarray:
+        """Before the white space that opens a word, after it unless it is a space, and at stops."""
+        data = text.values
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text.bounds] = True
+        blanks = np.flatnonzero(~is_visible(data[:-1]))
+        blanks = blanks[self._opens_word[data[blanks + 1]] & ~is_cut[blanks + 1]]
+        is_cut[blanks] = is_cut[blanks[data[blanks] != 0x20] + 1] = True
+        for stop in self._stops:
+            before = np.flatnonzero(data[1:] == stop)
+            is_cut[before[_IS_LETTER[data[before]]] + 1] = True
+        return np.flatnonzero(is_cut)
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Short ones are remembered until the memory is full."""
         asked = np.asarray(pc.index_in(self._known_words, words).fill_null(-1))
@@ -83,13 +143,7 @@ class SubwordEncoder:
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encodings = (
-            self._tokenizer.encode_batch_fast(
-                [strings[at : at + _WORDS_PER_CALL]], is_pretokenized=True, add_special_tokens=False
-            )[0]
-            for at in range(0, len(strings), _WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        ids = np.fromiter(chain.from_iterable(self._tokenizer.encode(strings)), np.uint32)
         word_bounds = bytes_of(pa.array(strings, pa.string())).bounds
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_bounds, side="right")
         return Ragged(ids, bounds).to_arrow()

@@ -6,6 +6,7 @@ join, are broadcast. All other words get theirs through a shuffle.
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ from postpulse.runtime import ship_package
 
 PSEUDO_COUNT = 0.1
 
+_SLICES_PER_COUNT = 64
+
 
 def score_words(
     docs: DataFrame, training: DataFrame, max_broadcast_words: int = 2**20
@@ -95,9 +98,10 @@ def _words(texts: pa.Array) -> Ragged:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes = [_words(batch["text"][part]).values for part in arrays.slices(batch["text"])]
-        yield pa.record_batch([*np.unique(np.concatenate(hashes), return_counts=True)], ["word", "n"])
+    parts = (batch["text"][part] for batch in batches for part in arrays.slices(batch["text"]))
+    while hashes := [_words(texts).values for texts in islice(parts, _SLICES_PER_COUNT)]:
+        words, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        yield pa.record_batch({"word": words, "n": counts})
 
 
 def _common_word_scorer(counts: DataFrame) -> Callable[[str], Column]:
