@@ -41,7 +41,7 @@ class Links(NamedTuple):
 
     def best(self, limit: int) -> "Links":
         """Each owner's best distinct neighbours, in order. One that was known is not fresh."""
-        pair = arrays.mix(self.neighbour.view(np.uint64) + self.owner.view(np.uint64)) << 1
+        pair = (arrays.mix(self.neighbour.view(np.uint64)) + self.owner.view(np.uint64)) << 1
         order = np.argsort(pair | self.fresh)
         links = self.take(order[np.diff(pair[order], prepend=np.uint64(1)) != 0])
         # Read as integers, the bits of floats sort like them once the negative ones are flipped.
@@ -50,7 +50,7 @@ class Links(NamedTuple):
         return links.take(arrays.positions(np.bincount(links.owner)) < limit)
 
     def as_lists(self, nodes: np.ndarray, codes: pa.Array | None = None) -> pa.RecordBatch:
-        """Rows of ``LIST_SCHEMA``. Without codes they are proposals, and empty ones are left out."""
+        """Rows of ``LIST_SCHEMA``. Without codes they are proposals, and empty ones go."""
         sizes = np.bincount(self.owner, minlength=len(nodes))
         lists = [Ragged.of_sizes(column, sizes).to_arrow() for column in self[1:]]
         rows = pa.record_batch(

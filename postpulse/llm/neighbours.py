@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, on a graph that NN-descent builds.
 
 After Dong, Charikar and Li (2011): a neighbour's neighbour is likely to be a neighbour. Building
-and searching are both rounds of joins, so no task holds more than a part of the graph.
+and searching both repeat a few joins, so no task holds more than a part of the graph.
 """
 
 import operator
@@ -19,7 +19,7 @@ from postpulse.runtime import ship_package
 
 _N_ENTRY_POINTS = 1024
 _ENTRY_POINTS_PER_QUERY = 4
-_PROPOSALS_PER_PIVOT = 6
+_PROPOSALS_PER_PIVOT = 4
 
 
 class GraphIndex(NamedTuple):
@@ -37,13 +37,15 @@ class GraphIndex(NamedTuple):
 
 
 def build_index(
-    vectors: DataFrame, degree: int = 32, max_rounds: int = 8, settled_share: float = 0.1
+    vectors: DataFrame, degree: int = 40, max_passes: int = 20, settled_share: float = 0.4
 ) -> GraphIndex:
     """Index every usable ``vec_id`` and ``embedding``, linking each to ``degree`` neighbours.
 
-    Rounds end when fewer than ``settled_share`` of the links are new. A row without an id takes no
-    part, nor does a vector that is null, zero, or has a null or non-finite component. Short
-    vectors count as padded with zeros.
+    Passes end when fewer than ``settled_share`` of the links are new; from there on, a wider beam
+    buys recall more cheaply.
+
+    A row without an id takes no part, nor does a vector that is null, zero, or has a null or
+    non-finite component. Short vectors count as padded with zeros.
     """
     ship_package(vectors.sparkSession)
     points = _points(vectors)
@@ -57,8 +59,8 @@ def build_index(
         )
     )
     graph = _improve(graph, _random_groups(graph, degree), width, degree, per_pivot=degree)
-    for round_no in range(max_rounds):
-        groups = _neighbourhoods(graph, degree, F.xxhash64("node", "neighbour", F.lit(round_no)))
+    for pass_no in range(max_passes):
+        groups = _neighbourhoods(graph, degree, F.xxhash64("node", "neighbour", F.lit(pass_no)))
         graph = _improve(graph, groups, width, degree, _PROPOSALS_PER_PIVOT)
         if _fresh_share(graph) < settled_share:
             break
@@ -67,7 +69,7 @@ def build_index(
     return GraphIndex(points, _with_codes_inline(graph, degree), entry_points, width)
 
 
-def search(index: GraphIndex, queries: DataFrame, k: int = 20, beam: int = 128) -> DataFrame:
+def search(index: GraphIndex, queries: DataFrame, k: int = 20, beam: int = 192) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     A query keeps the ``beam`` best nodes that it has seen, and greedily moves on to their
