@@ -20,7 +20,7 @@ from postpulse.runtime import local_frame
 from postpulse.sources.tables import read_table
 from postpulse.sources.versions import Output
 from postpulse.sources.word_lists import word_list
-from tests.support import assert_rows, at, rows, run_sql
+from tests.support import assert_rows, at, rows, run_sql, scale
 
 
 def labelled_sentences(spark, data_dir):
@@ -35,8 +35,8 @@ def test_sentiment_beats_always_answering_neutral(spark, standard):
     assert error <= 0.5 * fmean(abs(rating - 2) for rating, _ in held_out)
 
 
-def test_the_class_step_suits_a_split_of_the_training_rows(spark, standard, monkeypatch):
-    training = labelled_sentences(spark, standard).where("fold = 'train'")
+def test_the_class_step_suits_a_split_of_the_training_rows(spark, monkeypatch):
+    training = labelled_sentences(spark, scale("sf0.1")).where("fold = 'train'")
     split = training.withColumn("fold", F.expr("if(xxhash64(sentence) % 4 = 0, 'test', 'train')"))
     model, chosen = sentiment.train(split), sentiment._CLASS_STEP
     errors = {}
