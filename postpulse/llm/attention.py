@@ -2,8 +2,10 @@
 
 It has one head, with a learned bias for each distance, and a residual connection. The softmax is
 factored (Goodman, 2001): the network predicts the next id's class, and counts give the id in it.
+Both softmaxes take powers of two, which numpy computes faster than those of e.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import islice
@@ -16,9 +18,11 @@ from postpulse.llm.arrays import Ragged, positions
 
 # Few enough that BLAS multiplies a batch without repacking it.
 _TOKENS_PER_BATCH = 1920
+_BATCHES_PREPARED = 8
 # A trainer starts with one batch per step, and takes one more after every so many steps.
 _STEPS_PER_GROWTH, _MAX_BATCHES_PER_STEP = 100, 6
-_MAX_EXPONENT = 30
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
+_MAX_EXPONENT = 40
 _PSEUDO_COUNT = 0.1
 
 Matrices = dict[str, np.ndarray]
@@ -92,10 +96,12 @@ class Model(NamedTuple):
         """
         if not 0 <= shape.overlap < shape.window or shape.n_embeddings < shape.n_classes:
             raise ValueError(f"impossible sizes: {shape}")
+        if shape.width % 2:
+            raise ValueError("the width must be even")
         mass = (counts + _PSEUDO_COUNT) / (counts + _PSEUDO_COUNT).sum()
         order = sorted(range(len(mass)), key=spellings.__getitem__)
         steps = np.minimum(mass[order], 1 / shape.n_classes)
-        class_of = np.empty(len(mass), np.int32)
+        class_of = np.empty(len(mass), np.intp)
         class_of[order] = (np.cumsum(steps) - steps / 2) / steps.sum() * shape.n_classes
         class_mass = np.bincount(class_of, mass, shape.n_classes)
 
@@ -106,32 +112,34 @@ class Model(NamedTuple):
         parameters = np.random.default_rng(0).normal(0, 0.2, shape.n_parameters).astype(np.float32)
         weights = shape.matrices(parameters)
         # The residual connection brings a position its own id, so attention starts on those before.
-        weights["distance"][:] = [-6, *-np.log(np.arange(1, shape.window))]
+        weights["distance"][:] = [-8, *-np.log2(np.arange(1, shape.window))]
         weights["output"][:] = 0
         return cls(shape, parameters, embedding_of, class_of, np.log(mass / class_mass[class_of]))
 
     def log_probabilities(self, ids: Ragged) -> np.ndarray:
         """The natural logarithm of each id's probability, given the ids before it in its window."""
         windows = Windows.over(ids, self.shape.window, self.shape.overlap)
-        weights = self.shape.matrices(self.parameters)
-        of_classes = []
+        weights = prepare(self.shape.matrices(self.parameters))
+        chances = []
         for inputs, classes, counted in self.batches(ids, windows):
             step = _forward(weights, inputs)
-            chosen = step.odds.ravel()[_flat_index(classes, self.shape.n_classes)]
-            of_classes.append(np.log(chosen / step.total_odds)[counted])
-        return np.concatenate(of_classes) + self.log_share[ids.values]
+            chosen = step.odds.take(_flat_index(classes, self.shape.n_classes))
+            chances.append((chosen / step.total_odds).compress(counted))
+        return np.log(np.concatenate(chances)) + self.log_share.take(ids.values)
 
     def batches(self, ids: Ragged, windows: Windows) -> Iterator[tuple[np.ndarray, ...]]:
         """For some windows at a time: what they read, the classes to predict, and which count."""
         size, end_id = self.shape.window, len(self.class_of) - 1
         padded = np.pad(ids.values, (1, size), constant_values=end_id)
-        stretches, place = sliding_window_view(padded, size + 1), np.arange(size)
+        stretches = sliding_window_view(padded, size + 1)
+        is_before = np.tri(size + 1, size, -1, bool)
         per_batch = max(_TOKENS_PER_BATCH // size, 1)
-        for at in range(0, len(windows.start), per_batch):
-            start, first, end = (column[at : at + per_batch] for column in windows)
+        for start, first, end in _in_parts(windows, per_batch * _BATCHES_PREPARED):
             seen = stretches[start].astype(np.intp)
-            counted = ((first[:, None] <= place) & (place < end[:, None])).ravel()
-            yield self.embedding_of.take(seen[:, :-1]), self.class_of.take(seen[:, 1:]), counted
+            counted = is_before.take(end, axis=0, mode="clip") > is_before.take(first, axis=0)
+            inputs, classes = self.embedding_of.take(seen)[:, :-1], self.class_of.take(seen)[:, 1:]
+            for batch in _in_parts((inputs.copy(), classes.copy(), counted), per_batch):
+                yield batch[0], batch[1].ravel(), batch[2].ravel()
 
 
 class Trainer:
@@ -151,26 +159,43 @@ class Trainer:
         shape, parameters = self.model.shape, self.model.parameters
         windows = Windows.over(ids, shape.window, overlap=0)
         order = np.random.default_rng(self._n_steps).permutation(len(windows.start))
-        weights = shape.matrices(parameters)
+        matrices = shape.matrices(parameters)
         batches = self.model.batches(ids, Windows(*(column[order] for column in windows)))
         slope = np.empty_like(parameters)
         slopes = shape.matrices(slope)
         while step := [*islice(batches, self._batches_per_step())]:
             # Not quite zero, or the moments of unused parameters decay into slow subnormal numbers.
             slope.fill(1e-12)
+            weights = prepare(matrices)
             for batch in step:
                 add_gradient(slopes, weights, *batch)
             self._n_steps += 1
-            self._mean += 0.1 * (slope - self._mean)
-            self._square += 0.01 * (slope * slope - self._square)
-            rate = self._learning_rate * (1 - 0.99**self._n_steps) ** 0.5 / (1 - 0.9**self._n_steps)
-            parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-3)
+            self._mean += (1 - _MEAN_DECAY) * (slope - self._mean)
+            self._square += (1 - _SQUARE_DECAY) * (slope * slope - self._square)
+            unbias = (1 - _SQUARE_DECAY**self._n_steps) ** 0.5 / (1 - _MEAN_DECAY**self._n_steps)
+            parameters -= self._learning_rate * unbias * self._mean / (np.sqrt(self._square) + 1e-2)
+
+
+def prepare(matrices: Matrices) -> Matrices:
+    """Add to the parameters what every batch derives from them in the same way."""
+    size = matrices["distance"].size
+    # Scaled by only the root of the width, attention fixes on one position before it has learned.
+    query_key = matrices["query_key"] / len(matrices["query_key"])
+    return matrices | {
+        "query": matrices["embedding"] @ query_key,
+        # The upper triangle, which is the future, is masked to zero.
+        "mask": np.tril(np.exp2(matrices["distance"]).take(_distances(size))),
+        "key_query": query_key.T.copy(),
+        "from_hidden": matrices["value"].T.copy(),
+        "from_logits": matrices["output"].T.copy(),
+    }
 
 
 class _Pass(NamedTuple):
-    """Activations. The first three are by window and position, the others by token."""
+    """Activations. The first four are by window, the others by token."""
 
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
@@ -180,17 +205,17 @@ class _Pass(NamedTuple):
 
 
 def _forward(weights: Matrices, inputs: np.ndarray) -> _Pass:
-    distances, is_past = _geometry(inputs.shape[1])
     embedded = weights["embedding"].take(inputs, axis=0)
-    queries = (_by_token(embedded) @ _scaled(weights["query_key"])).reshape(embedded.shape)
-    attention = _exp(queries @ embedded.mT)
-    attention *= np.exp(weights["distance"]).take(distances) * is_past
+    keys, queries = embedded.mT.copy(), weights["query"].take(inputs, axis=0)
+    attention = _exp2(queries @ keys)
+    attention *= weights["mask"]
     attention /= _spread_sums(attention)
     context = _by_token(attention @ embedded)
     hidden = context @ weights["value"]
     hidden += _by_token(embedded)
-    odds = _exp(hidden @ weights["output"])
-    return _Pass(embedded, queries, attention, context, hidden, odds, _row_sums(odds))
+    odds = _exp2(hidden @ weights["output"])
+    total_odds = odds @ _ones(odds.shape[1], odds.dtype)
+    return _Pass(embedded, keys, queries, attention, context, hidden, odds, total_odds)
 
 
 def add_gradient(
@@ -200,66 +225,69 @@ def add_gradient(
     classes: np.ndarray,
     counted: np.ndarray,
 ) -> None:
-    """Add to ``slopes`` the gradient of the summed cross-entropy of the counted tokens."""
-    embedded, queries, attention, context, hidden, odds, total_odds = _forward(weights, inputs)
+    """Add to ``slopes`` the gradient of the counted tokens' summed cross-entropy, in bits."""
+    embedded, keys, queries, attention, context, hidden, odds, total = _forward(weights, inputs)
+    size, width = embedded.shape[1:]
 
-    d_logits = np.multiply(odds, (counted / total_odds)[:, None], out=odds)
+    d_logits = np.multiply(odds, (counted / total)[:, None], out=odds)
     d_logits.ravel()[_flat_index(classes, odds.shape[1])] -= counted
     slopes["output"] += hidden.T @ d_logits
 
-    d_hidden = d_logits @ weights["output"].T.copy()
+    d_hidden = d_logits @ weights["from_logits"]
     slopes["value"] += context.T @ d_hidden
 
-    d_context = (d_hidden @ weights["value"].T.copy()).reshape(embedded.shape)
-    d_scores = d_context @ embedded.mT
+    d_context = (d_hidden @ weights["from_hidden"]).reshape(embedded.shape)
+    d_scores = d_context @ keys
     d_scores *= attention
     d_scores -= attention * _spread_sums(d_scores)
-    distances, _ = _geometry(inputs.shape[1])
-    slopes["distance"] += np.bincount(distances.ravel(), d_scores.sum(axis=0).ravel())
+    d_scores *= math.log(2)
+    slopes["distance"] += np.bincount(_distances(size).ravel(), d_scores.sum(axis=0).ravel())
 
     d_queries = _by_token(d_scores @ embedded)
-    slopes["query_key"] += _scaled(_by_token(embedded).T @ d_queries)
+    slopes["query_key"] += _by_token(embedded).T @ d_queries / width
 
-    d_embedded = d_queries @ _scaled(weights["query_key"]).T.copy()
+    d_embedded = d_queries @ weights["key_query"]
     for part in (d_hidden, attention.mT @ d_context, d_scores.mT @ queries):
         d_embedded += _by_token(part)
-    cells = _cell_numbers(*slopes["embedding"].shape).take(inputs, axis=0)
-    np.add.at(slopes["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
+    _add_rows(slopes["embedding"], inputs, d_embedded)
 
 
-def _scaled(square: np.ndarray) -> np.ndarray:
-    """Divide by the root of the width, as scaled dot-product attention does."""
-    return square / len(square) ** 0.5
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Scatter rows into a table. Taking two numbers as one complex number halves the work."""
+    pair = np.result_type(table.dtype, np.complex64)
+    cells = _cell_numbers(*table.view(pair).shape).take(places, axis=0)
+    np.add.at(table.view(pair).ravel(), cells.ravel(), rows.view(pair).ravel())
 
 
-def _exp(exponents: np.ndarray) -> np.ndarray:
+def _exp2(exponents: np.ndarray) -> np.ndarray:
     """In place. Clipping prevents overflow more cheaply than taking off each row's maximum."""
-    return np.exp(exponents.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=exponents), out=exponents)
-
-
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """For short rows a product is several times faster than ``sum``."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+    return np.exp2(exponents.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=exponents), out=exponents)
 
 
 def _spread_sums(values: np.ndarray) -> np.ndarray:
-    """Each row's sum, in all its cells."""
-    ones = np.ones((values.shape[-1],) * 2, values.dtype)
-    return (_by_token(values) @ ones).reshape(values.shape)
+    """Each row's sum, in all its cells. For short rows a product is far faster than ``sum``."""
+    return (_by_token(values) @ _ones(values.shape[1:], values.dtype)).reshape(values.shape)
 
 
 def _by_token(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
+def _in_parts(columns: Sequence[np.ndarray], size: int) -> Iterator[list[np.ndarray]]:
+    for at in range(0, len(columns[0]), size):
+        yield [column[at : at + size] for column in columns]
+
+
 def _flat_index(columns: np.ndarray, n_columns: int) -> np.ndarray:
-    return np.arange(0, columns.size * n_columns, n_columns) + columns.ravel()
+    return np.arange(0, len(columns) * n_columns, n_columns) + columns
+
+
+_ones = cache(np.ones)
 
 
 @cache
-def _geometry(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """How far apart two positions of a window are, and the causal mask that hides the future."""
-    return np.abs(np.arange(size)[:, None] - np.arange(size)), np.tri(size, dtype=np.float32)
+def _distances(size: int) -> np.ndarray:
+    return np.abs(np.arange(size)[:, None] - np.arange(size))
 
 
 @cache
