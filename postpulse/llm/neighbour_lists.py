@@ -5,7 +5,7 @@ Vectors travel as *codes*: the upper halves of their 32-bit floats. A *list* is
 own neighbours have been tried.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +19,11 @@ LIST_SCHEMA = (
 )
 
 Batches = Iterator[pa.RecordBatch]
+# Nodes, a new neighbour for each, and its score.
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _CELLS_PER_PRODUCT = 2**18
+_MAX_WAITING_LINKS = 1_500_000
 
 
 class Links(NamedTuple):
@@ -32,8 +35,7 @@ class Links(NamedTuple):
     fresh: np.ndarray
 
     @classmethod
-    def found(cls, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> "Links":
-        owner, neighbour, score = map(np.concatenate, zip(*parts, strict=True))
+    def found(cls, owner: np.ndarray, neighbour: np.ndarray, score: np.ndarray) -> "Links":
         return cls(owner, neighbour, score, np.ones(len(owner), bool))
 
     def take(self, chosen: np.ndarray) -> "Links":
@@ -74,21 +76,38 @@ def decode(codes: pa.Array, width: int) -> np.ndarray:
     return np.left_shift(halves, 16, dtype=np.uint32).view(np.float32).reshape(-1, width)
 
 
-def introduce(batches: Batches, width: int, per_pivot: int, limit: int) -> Batches:
-    """The local join: propose to each ``member`` its best partners around the same ``pivot``.
+def propose(find: Callable[[Batches], Iterator[Found]], limit: int, batches: Batches) -> Batches:
+    """Pool what a task finds into one list per node, so that a hub is sent few rows."""
+    parts = find(batches)
+    for first in parts:
+        waiting, n_links = [first], len(first[0])
+        while n_links < _MAX_WAITING_LINKS and (part := next(parts, None)):
+            waiting.append(part)
+            n_links += len(part[0])
+        node, neighbour, score = _joined(waiting)
+        waiting.clear()
+        owners = pa.array(node).dictionary_encode()
+        links = Links.found(np.asarray(owners.indices, np.int64), neighbour, score)
+        yield links.best(limit).as_lists(np.asarray(owners.dictionary))
+
+
+def _joined(parts: list[Found]) -> Found:
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def introduce(batches: Batches, width: int, per_pivot: int) -> Iterator[Found]:
+    """The local join: find for each ``member`` its best partners around the same ``pivot``.
 
     A partner must beat the member's ``floor``, and one of the two must be ``fresh``.
     """
     for rows, bounds in arrays.whole_groups(batches, "pivot"):
         members, floors, fresh = (np.asarray(rows[name]) for name in ("member", "floor", "fresh"))
-        nodes, owners = np.unique(members, return_inverse=True)
         vectors = decode(rows["code"], width)
         groups = _distinct_members(rows, bounds)
         seats = np.full((len(groups.sizes), groups.sizes.max()), -1)
         seats[groups.owners, arrays.positions(groups.sizes)] = groups.values
         size = seats.shape[1]
 
-        parts = []
         for at in np.array_split(seats, seats.size * size // _CELLS_PER_PRODUCT + 1):
             scores = vectors[at] @ vectors[at].mT
             is_open = (fresh[at][:, :, None] | fresh[at][:, None, :]) & ~np.eye(size, dtype=bool)
@@ -97,8 +116,7 @@ def introduce(batches: Batches, width: int, per_pivot: int, limit: int) -> Batch
             cut = np.sort(scores, axis=2)[:, :, -min(per_pivot, size), None]
             chosen = np.flatnonzero((scores >= cut) & (scores > floors[at][:, :, None]))
             group, one, other = np.unravel_index(chosen, scores.shape)
-            parts.append((owners[at[group, one]], members[at[group, other]], scores.take(chosen)))
-        yield Links.found(parts).best(limit).as_lists(nodes)
+            yield members[at[group, one]], members[at[group, other]], scores.take(chosen)
 
 
 def bundle(batches: Batches) -> Batches:
@@ -140,20 +158,18 @@ def enter(batches: Batches, width: int, entries: pa.Table, limit: int) -> Batche
             best = np.argsort(-scores, axis=1)[:, :limit]
             owner, entry = np.repeat(owners, best.shape[1]), best.ravel()
             itself = (owners, nodes, np.vecdot(vectors, vectors))
-            links = Links.found([itself, (owner, entry_nodes[entry], scores[owner, entry])])
+            entered = (owner, entry_nodes[entry], scores[owner, entry])
+            links = Links.found(*_joined([itself, entered]))
             yield links.best(limit + 1).as_lists(nodes, codes)
 
 
-def expand(batches: Batches, width: int, limit: int) -> Batches:
-    """Propose to each query those ``members`` of a neighbourhood that beat its ``floor``."""
-    for batch in filter(len, batches):
-        nodes, owners = np.unique(np.asarray(batch["node"]), return_inverse=True)
-        parts = []
+def expand(batches: Batches, width: int) -> Iterator[Found]:
+    """Find for each query those ``members`` of a neighbourhood that beat its ``floor``."""
+    for batch in batches:
         for part in arrays.slices(batch["codes"]):
             rows = batch[part]
             members = Ragged.from_arrow(rows["members"])
             row = members.owners
             scores = np.vecdot(decode(rows["codes"], width), decode(rows["code"], width)[row])
             better = scores > np.asarray(rows["floor"])[row]
-            parts.append((owners[part][row[better]], members.values[better], scores[better]))
-        yield Links.found(parts).best(limit).as_lists(nodes)
+            yield np.asarray(rows["node"])[row[better]], members.values[better], scores[better]

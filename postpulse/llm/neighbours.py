@@ -5,6 +5,7 @@ and searching both repeat a few joins, so no task holds more than a part of the
 """
 
 import operator
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -89,10 +90,8 @@ def search(index: GraphIndex, queries: DataFrame, k: int = 20, beam: int = 192)
     while _fresh_share(beams) > 0:
         untried = F.filter("neighbours", lambda _, at: F.col("fresh")[at])
         steps = beams.select("node", "code", _floor(beam), F.explode(untried).alias("pivot"))
-        proposals = steps.join(index.neighbourhoods, "pivot").mapInArrow(
-            partial(lists.expand, width=width, limit=beam), LIST_SCHEMA
-        )
-        beams = _accept(beams, proposals, beam)
+        reached = steps.join(index.neighbourhoods, "pivot")
+        beams = _update(beams, reached, partial(lists.expand, width=width), beam)
     return _rank_exactly(asked, beams, index.points, k)
 
 
@@ -162,12 +161,14 @@ def _improve(
     graph: DataFrame, groups: DataFrame, width: int, degree: int, per_pivot: int
 ) -> DataFrame:
     """Let the members of each group meet, and keep every node's best neighbours."""
-    introduce = partial(lists.introduce, width=width, per_pivot=per_pivot, limit=degree)
+    introduce = partial(lists.introduce, width=width, per_pivot=per_pivot)
     gathered = groups.repartition("pivot").sortWithinPartitions("pivot", "member", F.desc("fresh"))
-    return _accept(graph, gathered.mapInArrow(introduce, LIST_SCHEMA), degree)
+    return _update(graph, gathered, introduce, degree)
 
 
-def _accept(current: DataFrame, proposals: DataFrame, limit: int) -> DataFrame:
+def _update(current: DataFrame, rows: DataFrame, find: Callable, limit: int) -> DataFrame:
+    """Merge into the current lists the neighbours that ``find`` gets from ``rows``."""
+    proposals = rows.mapInArrow(partial(lists.propose, find, limit), LIST_SCHEMA)
     tried = current.withColumn("fresh", F.array_repeat(F.lit(False), F.array_size("fresh")))
     gathered = tried.union(proposals).repartition("node").sortWithinPartitions("node")
     return settle(gathered.mapInArrow(partial(lists.merge, limit=limit), LIST_SCHEMA))
