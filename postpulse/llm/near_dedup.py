@@ -4,7 +4,8 @@
 2. Nodes fall into *buckets*, each keyed by a pair of half-keys.
 3. Each node is compared with the most typical node that it shares a bucket with. This settles
    even a huge group of near copies with one comparison per member.
-4. Buckets that still hold several groups are compared in full, in tiles of bounded size.
+4. In buckets that still hold several groups, a count rules out the nodes that cannot link.
+5. The rest are compared in full, in tiles of bounded size.
 
 Every link is confirmed on the full sets, no bucket is capped, and no step lists a group's pairs.
 """
@@ -60,10 +61,9 @@ def find_groups(
     sets = _full_sets(docs, nodes.join(buckets.select("node").distinct(), "node"), shingle_words)
 
     components = connected_components(_links_to_leaders(buckets, sets, threshold))
-    members = _unsettled_members(buckets, components, sets)
-    if not members.isEmpty():
-        members = _screen_crowds(members, sets, threshold, block_sets)
-        links = _links_in_tiles(_tiles(members, block_sets), sets, threshold)
+    unsettled = _unsettled_sets(buckets, components, sets)
+    if not unsettled.isEmpty():
+        links = _links_in_tiles(_tiles(_screen(unsettled, threshold), block_sets), threshold)
         components = connected_components(links.union(components))
     return _name_components(sketches.drop("halves"), components)
 
@@ -176,50 +176,40 @@ def _in_several_components(rows: DataFrame, column: str) -> DataFrame:
     return rows.join(settle(values), column, "left_semi")
 
 
-def _unsettled_members(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """The nodes in buckets with several components.
+def _unsettled_sets(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets in buckets with several components, and the ``leaders`` of those buckets.
 
-    From here on, buckets with the same ``leader`` are taken together. They mostly hold the same
+    From here on, buckets with the same leader are taken together. They mostly hold the same
     nodes, whose sets then travel once instead of once per table.
     """
     members = _in_several_components(_with_components(buckets, components), "bucket")
-    sizes = sets.select("node", F.array_size("shingles").cast("long").alias("n_shingles"))
-    return settle(members.select("leader", "node", "component").distinct().join(sizes, "node"))
+    by_node = members.groupBy("node").agg(
+        F.min("component").alias("component"), F.collect_set("leader").alias("leaders")
+    )
+    size = F.array_size("shingles").cast("long")
+    return settle(by_node.join(sets, "node").withColumn("n_shingles", size))
 
 
-def _screen_crowds(
-    members: DataFrame, sets: DataFrame, threshold: float, block_sets: int
-) -> DataFrame:
-    """Take out of crowded buckets the nodes that provably have no link left to find.
+def _screen(sets: DataFrame, threshold: float) -> DataFrame:
+    """Leave out the nodes that provably have no link left to find.
 
     A common passage gathers many unlike documents in one bucket. But a node can only link to
     another component if enough of its shingles occur in other components at all, which takes
     one count instead of a comparison with each.
     """
-    crowds = settle(members.groupBy("leader").count().where(F.col("count") > block_sets))
-    if crowds.isEmpty():
-        return members
-    crowded = members.join(crowds, "leader", "left_semi")
-    held = (
-        crowded.drop("leader")
-        .distinct()
-        .join(sets, "node")
-        .select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
-    )
-    elsewhere = _in_several_components(held, "shingle").groupBy("node", "n_shingles").count()
-    most = F.col("count")
-    hopeless = crowded.join(
-        elsewhere.where(is_similar(most, most, F.col("n_shingles"), threshold)), "node", "left_anti"
-    )
-    return settle(members.join(hopeless, ["leader", "node"], "left_anti"))
+    held = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    elsewhere = _in_several_components(held, "shingle").groupBy("node").count()
+    could_link = is_similar(F.col("count"), F.col("count"), F.col("n_shingles"), threshold)
+    return settle(sets.join(elsewhere, "node").where(could_link).drop("count"))
 
 
-def _tiles(members: DataFrame, block_sets: int) -> DataFrame:
-    """Deal each bucket's nodes into blocks, and list each ``node`` under every ``tile`` it is in.
+def _tiles(sets: DataFrame, block_sets: int) -> DataFrame:
+    """Deal each leader's sets into blocks, and list each set under every ``tile`` that it is in.
 
-    A tile is two blocks. The bucket's largest component gets blocks of its own, numbered below
-    zero, which need not meet each other.
+    A tile is two blocks. The largest component gets blocks of its own, numbered below zero, which
+    need not meet each other.
     """
+    members = sets.withColumn("leader", F.explode("leaders"))
     load = F.greatest("n_shingles", F.lit(_MIN_LOAD)) / (block_sets * _MIN_LOAD)
     blocks = (
         members.groupBy("leader", "component")
@@ -240,11 +230,11 @@ def _tiles(members: DataFrame, block_sets: int) -> DataFrame:
         members.join(settle(blocks), "leader")
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
-        .select(tile.alias("tile"), "node", "component")
+        .select(tile.alias("tile"), "component", "shingles")
     )
 
 
-def _links_in_tiles(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _links_in_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
     """Compare all sets of each tile, and give just enough links to join its similar components."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,8 +246,8 @@ def _links_in_tiles(tiles: DataFrame, sets: DataFrame, threshold: float) -> Data
             ]
             yield pa.record_batch({"a": components, "b": components.take(np.concatenate(firsts))})
 
-    filled = tiles.join(sets, "node").drop("node").repartition("tile").sortWithinPartitions("tile")
-    return filled.mapInArrow(link, "a BIGINT, b BIGINT")
+    gathered = tiles.repartition("tile").sortWithinPartitions("tile")
+    return gathered.mapInArrow(link, "a BIGINT, b BIGINT")
 
 
 def _name_components(sketches: DataFrame, components: DataFrame) -> DataFrame:
