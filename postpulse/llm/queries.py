@@ -152,13 +152,13 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(docs: DataFrame, data_dir: str) -> resampling.Sample:
     """Resample ``docs`` towards the documents labelled as good.
 
-    The sample is at least as large a share as that of good ones among the labels.
+    The labels only say at which weight good text ends; how many rows stay depends on ``docs``.
     """
     spark = docs.sparkSession
-    target = _good_examples(spark, data_dir, MAX_QUALITY_EXAMPLES)
-    good_share = read_corpus_table(spark, data_dir, "labels").agg(F.avg("quality")).first()[0]
-    log_ratios = resampling.fit_log_ratios(target, docs)
-    return resampling.gumbel_top_k(docs, log_ratios, min_share=good_share or 0.0)
+    good = _good_examples(spark, data_dir, MAX_QUALITY_EXAMPLES)
+    bad = _examples(spark, data_dir, F.col("quality") == 0, MAX_QUALITY_EXAMPLES)
+    log_ratios, cut = resampling.fit_with_cut(good, bad, docs)
+    return resampling.gumbel_top_k(docs, log_ratios, cut=cut)
 
 
 def language_memberships(docs: DataFrame, data_dir: str) -> mixing.Memberships:
@@ -169,9 +169,12 @@ def language_memberships(docs: DataFrame, data_dir: str) -> mixing.Memberships:
 
 def _good_examples(spark: SparkSession, data_dir: str, max_examples: int) -> DataFrame:
     """Documents that ``labels`` marks as good and not as toxic."""
-    labels = read_corpus_table(spark, data_dir, "labels")
-    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    ids = sample_ids(good, max_examples)
+    is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    return _examples(spark, data_dir, is_good, max_examples)
+
+
+def _examples(spark: SparkSession, data_dir: str, label: Column, max_examples: int) -> DataFrame:
+    ids = sample_ids(read_corpus_table(spark, data_dir, "labels").where(label), max_examples)
     return read_corpus_table(spark, data_dir).join(ids, "doc_id", "left_semi")
 
 

@@ -22,6 +22,10 @@ N_BUCKETS = 2**20
 
 # Log ratios are summed as integers, so that a text gets exactly the same weight in every pass.
 _FIXED_POINT = 2**24
+_PRIOR_COUNT = 400
+# Where the weights tell good from bad poorly, as on a corpus without junk, a cut must still spare
+# all but this share of the good examples.
+_MAX_GOOD_REJECTED = 0.02
 # 0 for white space, 1 for letters, digits and all that is not ASCII, 2 for punctuation.
 _BYTE_KINDS = np.uint8([1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)])
 _BYTE_KINDS[list(b" \t\n\v\f\r")] = 0
@@ -35,45 +39,71 @@ class Sample(NamedTuple):
     kept: Column
 
 
-def fit_log_ratios(target: DataFrame, raw: DataFrame, prior_count: float = 400) -> np.ndarray:
+def fit_log_ratios(
+    target: DataFrame, raw: DataFrame, prior_count: float = _PRIOR_COUNT
+) -> np.ndarray:
     """For each bucket of n-grams, log(its probability in ``target`` / that in ``raw``).
 
     Both models are bags of the unigrams and bigrams of all their texts. Each is blended with the
     uniform one to the same degree, worth ``prior_count`` raw n-grams per bucket, so that a rare
     n-gram which the target merely happens to lack costs little. If either is empty, all are 0.
     """
-    in_target, in_raw = _count_buckets(target), _count_buckets(raw)
-    if not (in_target.any() and in_raw.any()):
-        return np.zeros(N_BUCKETS)
-    scaled = in_target * (in_raw.sum() / in_target.sum())
-    return np.log((scaled + prior_count) / (in_raw + prior_count))
+    return _log_ratios(_count_buckets(target), _count_buckets(raw), prior_count)
+
+
+def fit_with_cut(
+    good: DataFrame, bad: DataFrame, raw: DataFrame, prior_count: float = _PRIOR_COUNT
+) -> tuple[np.ndarray, float]:
+    """The log ratios of ``good`` to ``raw``, and the mean log ratio that parts good from ``bad``.
+
+    Whatever is frequent in ``raw`` shifts the ratios of all other texts, so the cut is found anew
+    for each corpus. Each half of the examples is weighed by a model of the other half's good ones,
+    and one number per example is collected. The ratios returned are those of both halves.
+    """
+    in_first = F.xxhash64("text") % 2 == 0
+    first, second = (_count_buckets(good.where(half)) for half in (in_first, ~in_first))
+    in_raw = _count_buckets(raw)
+    examples = good.select("text", F.lit(True).alias("good"))
+    examples = examples.union(bad.select("text", F.lit(False)))
+
+    def held_out(half: Column, other_half: np.ndarray) -> DataFrame:
+        weighed = _weigh(raw, _log_ratios(other_half, in_raw, prior_count))
+        mean = F.try_divide(weighed["log_weight"], weighed["n_ngrams"])
+        return examples.where(half).select(mean.alias("mean"), "good")
+
+    scored = held_out(in_first, second).union(held_out(~in_first, first)).toArrow().drop_null()
+    cut = _best_cut(scored["mean"].to_numpy(), scored["good"].to_numpy())
+    return _log_ratios(first + second, in_raw, prior_count), cut
 
 
 def gumbel_top_k(
     docs: DataFrame,
     log_ratios: np.ndarray,
     k: int | None = None,
-    min_share: float = 0.0,
+    cut: float = 0.0,
     seed: int = 0,
 ) -> Sample:
     """Draw ``k`` rows without replacement, with chances in proportion to their importance weights.
 
-    These are the ``k`` with the highest priority, which is log weight plus Gumbel noise. By
-    default ``k`` is the sum of the weights capped at 1, which counts the rows that could pass for
-    target text, but at least ``min_share`` of the rows that have words.
+    A weight counts relative to that of an equally long text whose mean log ratio is ``cut``. The
+    rows drawn are the ``k`` with the highest priority, which is the log of that plus Gumbel noise.
+    By default ``k`` is the sum of the relative weights capped at 1, which counts the rows that
+    could pass for target text.
 
     A null or blank text has no weight and is never kept. Rows with the same id and text tie, and
     are kept or dropped together.
     """
-    log_weight = _log_weight(docs, log_ratios)
-    priority = log_weight - F.log(-F.log(uniform(seed, F.lit("gumbel"), document_key())))
+    weighed = _weigh(docs, log_ratios)
+    log_weight = weighed["log_weight"]
+    margin = log_weight - cut * weighed["n_ngrams"]
+    priority = margin - F.log(-F.log(uniform(seed, F.lit("gumbel"), document_key())))
     levels = settle(
-        docs.select(priority.alias("priority"), log_weight.alias("log_weight"))
+        docs.select(priority.alias("priority"), margin.alias("margin"))
         .groupBy("priority")
-        .agg(F.count("*").alias("n"), F.sum(F.exp(F.least("log_weight", F.lit(0)))).alias("alike"))
+        .agg(F.count("*").alias("n"), F.sum(F.exp(F.least("margin", F.lit(0)))).alias("alike"))
     ).dropna()
     if k is None:
-        k = levels.agg(F.round(F.greatest(F.sum("alike"), min_share * F.sum("n")))).first()[0]
+        k = levels.agg(F.round(F.sum("alike"))).first()[0]
     ranked = running_sums(levels, [F.desc("priority")], rank=F.col("n")).rows
     lowest = ranked.where(F.col("rank") - F.col("n") < k).agg(F.min("priority")).first()[0]
     return Sample(log_weight, priority, F.coalesce(priority >= lowest, F.lit(False)))
@@ -105,7 +135,25 @@ def _count_buckets(docs: DataFrame) -> np.ndarray:
     return arrays.sum_over_tasks(docs.select("text"), count, N_BUCKETS)
 
 
-def _log_weight(docs: DataFrame, log_ratios: np.ndarray) -> Column:
+def _log_ratios(in_target: np.ndarray, in_raw: np.ndarray, prior_count: float) -> np.ndarray:
+    if not (in_target.any() and in_raw.any()):
+        return np.zeros(N_BUCKETS)
+    scaled = in_target * (in_raw.sum() / in_target.sum())
+    return np.log((scaled + prior_count) / (in_raw + prior_count))
+
+
+def _best_cut(means: np.ndarray, is_good: np.ndarray) -> float:
+    """The lowest cut with the fewest mistakes, midway between two examples or at the lowest."""
+    good, bad, levels = np.sort(means[is_good]), np.sort(means[~is_good]), np.unique(means)
+    if not len(good):
+        return 0.0
+    cuts = np.append(levels[0], (levels[:-1] + levels[1:]) / 2)
+    rejected, passed = np.searchsorted(good, cuts), len(bad) - np.searchsorted(bad, cuts)
+    mistakes = np.where(rejected <= _MAX_GOOD_REJECTED * len(good), rejected + passed, np.inf)
+    return float(cuts[mistakes.argmin()])
+
+
+def _weigh(docs: DataFrame, log_ratios: np.ndarray) -> Column:
     ship_package(docs.sparkSession)
     table = docs.sparkSession.sparkContext.broadcast(
         np.rint(log_ratios * _FIXED_POINT).astype(np.int64)
@@ -114,6 +162,7 @@ def _log_weight(docs: DataFrame, log_ratios: np.ndarray) -> Column:
     def weigh(texts: pa.Array) -> pa.Array:
         buckets = hashed_ngrams(texts)
         sums = Ragged(table.value[buckets.values], buckets.bounds).sums()
-        return pa.array(sums / _FIXED_POINT, mask=buckets.sizes == 0)
+        log_weight = pa.array(sums / _FIXED_POINT, mask=buckets.sizes == 0)
+        return arrays.struct_of(log_weight=log_weight, n_ngrams=buckets.sizes)
 
-    return arrays.text_function(weigh, "DOUBLE")("text")
+    return arrays.text_function(weigh, "log_weight DOUBLE, n_ngrams BIGINT")("text")

@@ -60,3 +60,28 @@ def test_held_out_labels_are_predicted(spark, tmp_path):
     held_out = [row for row in stored(data_dir, "labels", "doc_id", "quality") if row[0] % 3 == 0]
     assert np.mean([kept[doc_id] for doc_id, good in held_out if good]) > 0.98
     assert np.mean([kept[doc_id] for doc_id, good in held_out if not good]) < 0.1
+
+
+@pytest.mark.parametrize("mix", ["clean", "short junk copies", "long junk copies", "good copies"])
+def test_how_many_stay_follows_the_input_and_not_the_labels(spark, standard, tmp_path, mix):
+    (tmp_path / "documents.parquet").symlink_to(f"{standard}/documents.parquet")
+    labels = read_corpus_table(spark, standard, "labels")
+    labels.where("doc_id % 3 > 0").write.parquet(str(tmp_path / "labels.parquet"))
+    texts = dict(stored(standard, "documents", "doc_id", "text"))
+    quality = dict(stored(standard, "labels", "doc_id", "quality"))
+    held_out = sorted((no for no in quality if no % 3 == 0), key=lambda no: len(texts[no]))
+    good, bad = ([no for no in held_out if quality[no] == value] for value in (1, 0))
+    copies = range(10_000, 10_000 + len(texts) // 2)
+    copied = {"short junk copies": bad[0], "long junk copies": bad[-1], "good copies": good[50]}
+    if mix == "clean":
+        texts = {no: text for no, text in texts.items() if quality.get(no)}
+    else:
+        texts |= dict.fromkeys(copies, texts[copied[mix]])
+
+    docs = documents(spark, texts.items())
+    sample = docs.where(queries.quality_sample(docs, str(tmp_path)).kept)
+    kept = [doc_id for (doc_id,) in rows(sample.select("doc_id"))]
+    good_kept, bad_kept, copies_kept = (np.isin(ids, kept).mean() for ids in (good, bad, copies))
+    assert good_kept > 0.98
+    assert bad_kept < 0.1
+    assert "junk" not in mix or copies_kept < 0.01
