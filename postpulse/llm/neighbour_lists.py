@@ -1,8 +1,9 @@
 """The arithmetic of NN-descent and graph search, on the batches that a task is given.
 
-Vectors travel as *codes*: the upper halves of their 32-bit floats. A *list* is a row of
-``LIST_SCHEMA``: the best neighbours known for a node, best first. A neighbour is *fresh* until its
-own neighbours have been tried.
+Vectors travel as *codes*: the bytes of their 32-bit floats. Scores have double precision, since
+those of near copies differ only in the last digits. A *list* is a row of ``LIST_SCHEMA``: the best
+neighbours known for a node, best first. A neighbour is *fresh* until its own neighbours have been
+tried.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,7 +16,7 @@ from postpulse.llm import arrays
 from postpulse.llm.arrays import Ragged
 
 LIST_SCHEMA = (
-    "node BIGINT, code BINARY, neighbours ARRAY<BIGINT>, scores ARRAY<FLOAT>, fresh ARRAY<BOOLEAN>"
+    "node BIGINT, code BINARY, neighbours ARRAY<BIGINT>, scores ARRAY<DOUBLE>, fresh ARRAY<BOOLEAN>"
 )
 
 Batches = Iterator[pa.RecordBatch]
@@ -46,9 +47,10 @@ class Links(NamedTuple):
         pair = (arrays.mix(self.neighbour.view(np.uint64)) + self.owner.view(np.uint64)) << 1
         order = np.argsort(pair | self.fresh)
         links = self.take(order[np.diff(pair[order], prepend=np.uint64(1)) != 0])
-        # Read as integers, the bits of floats sort like them once the negative ones are flipped.
-        bits = links.score.view(np.int32)
-        links = links.take(np.argsort((links.owner << 32) - (bits ^ (bits >> 31 & 0x7FFFFFFF))))
+        # Owner and place by score fit in one integer, which sorts faster than two keys.
+        by_score = np.argsort(-links.score)
+        places = np.sort(links.owner[by_score] << 32 | np.arange(len(by_score))) & 0xFFFFFFFF
+        links = links.take(by_score[places])
         return links.take(arrays.positions(np.bincount(links.owner)) < limit)
 
     def as_lists(self, nodes: np.ndarray, codes: pa.Array | None = None) -> pa.RecordBatch:
@@ -67,13 +69,11 @@ def encode(vectors: pa.Array, width: int) -> pa.Array:
     given = Ragged.from_arrow(vectors)
     matrix = np.zeros((len(vectors), width), np.float32)
     matrix[given.owners, arrays.positions(given.sizes)] = given.values
-    rounded = ((matrix.view(np.uint32) + 0x8000) >> 16).astype(np.uint16)
-    return Ragged.of_sizes(rounded.ravel(), np.full(len(vectors), width)).to_binary()
+    return Ragged.of_sizes(matrix.ravel(), np.full(len(vectors), width)).to_binary()
 
 
 def decode(codes: pa.Array, width: int) -> np.ndarray:
-    halves = arrays.bytes_of(codes).values.view(np.uint16)
-    return np.left_shift(halves, 16, dtype=np.uint32).view(np.float32).reshape(-1, width)
+    return arrays.bytes_of(codes).values.view(np.float32).astype(np.float64).reshape(-1, width)
 
 
 def propose(find: Callable[[Batches], Iterator[Found]], limit: int, batches: Batches) -> Batches:

@@ -55,7 +55,7 @@ def build_index(
         _nodes(points, width).select(
             "*",
             F.array().cast("ARRAY<BIGINT>").alias("neighbours"),
-            F.array().cast("ARRAY<FLOAT>").alias("scores"),
+            F.array().cast("ARRAY<DOUBLE>").alias("scores"),
             F.array().cast("ARRAY<BOOLEAN>").alias("fresh"),
         )
     )
@@ -74,8 +74,8 @@ def search(index: GraphIndex, queries: DataFrame, k: int = 20, beam: int = 192)
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     A query keeps the ``beam`` best nodes that it has seen, and greedily moves on to their
-    neighbours until none is better. Those are then scored exactly, in double precision. Ties go
-    to the smaller id, and a query never finds its own id.
+    neighbours until none is better. All scores are of the whole vectors, in double precision. Ties
+    go to the smaller id, and a query never finds its own id.
 
     Queries are rows like the indexed ones, and unusable ones have no results. An id that comes
     with several vectors, on either side, counts once with its best score.
@@ -120,7 +120,7 @@ def _nodes(points: DataFrame, width: int) -> DataFrame:
 
 def _floor(limit: int) -> Column:
     """The score that a newcomer to a list must beat."""
-    return F.coalesce(F.get("scores", limit - 1), F.lit("-inf").cast("float")).alias("floor")
+    return F.coalesce(F.get("scores", limit - 1), F.lit("-inf").cast("double")).alias("floor")
 
 
 def _fresh_share(graph: DataFrame) -> float:

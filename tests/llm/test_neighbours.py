@@ -55,6 +55,17 @@ def test_recall_with_clusters_uneven_lengths_copies_and_new_queries(spark):
     assert recall(found, brute_force(indexed, asked)) > 0.95
 
 
+def test_recall_among_near_copies_that_outnumber_the_beam(spark):
+    chance = np.random.default_rng(1)
+    # Two groups, with cosines of about 0.999 and 0.9999999 between their members.
+    groups = [chance.normal(chance.normal(size=64), noise, (2000, 64)) for noise in (0.03, 3e-4)]
+    points = np.concatenate(groups)
+    vectors = list(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+    asked = vectors[::40]
+    found = neighbours.search(neighbours.build_index(table(spark, vectors)), table(spark, asked))
+    assert recall(found, brute_force(vectors, asked)) > 0.98
+
+
 def test_a_few_odd_rows_are_searched_exactly(spark):
     usable = [(0, [1, 0]), (1, [1, 0]), (2, [1, 5]), (3, [-2, 0]), (4, [3, 0]), (20, [0, 1e-3])]
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [math.inf, 1]]
