@@ -29,13 +29,16 @@ Matrices = dict[str, np.ndarray]
 
 
 class Shape(NamedTuple):
-    """The sizes of a model. When scoring, each window repeats ``overlap`` ids of the one before."""
+    """The sizes of a model. When scoring, each window repeats ``overlap`` ids of the one before.
+
+    Unless ``n_embeddings`` is given, :meth:`Model.untrained` fits it to the ids seen in training.
+    """
 
     window: int = 16
     overlap: int = 4
     width: int = 16
     n_classes: int = 32
-    n_embeddings: int = 2048
+    n_embeddings: int | None = None
 
     @property
     def layout(self) -> dict[str, tuple[int, int]]:
@@ -92,8 +95,11 @@ class Model(NamedTuple):
         """A model that finds all classes equally likely.
 
         Classes are runs of the alphabetical order with about equal mass, so ids that begin alike
-        go together. The most frequent ids have their own embedding; the rest share their class's.
+        go together. Every id that was counted has its own embedding, or the most frequent if the
+        shape limits them; the rest share their class's.
         """
+        if shape.n_embeddings is None:
+            shape = shape._replace(n_embeddings=shape.n_classes + int(np.count_nonzero(counts)))
         if not 0 <= shape.overlap < shape.window or shape.n_embeddings < shape.n_classes:
             raise ValueError(f"impossible sizes: {shape}")
         if shape.width % 2:
@@ -143,7 +149,10 @@ class Model(NamedTuple):
 
 
 class Trainer:
-    """Adam (Kingma and Ba, 2015) on a copy of a model's parameters."""
+    """Adam (Kingma and Ba, 2015) on a copy of a model's parameters.
+
+    A step updates only the embeddings that it reads, so a wide vocabulary adds little to its cost.
+    """
 
     def __init__(self, model: Model, learning_rate: float):
         self.model = model._replace(parameters=model.parameters.copy())
@@ -156,24 +165,42 @@ class Trainer:
 
     def learn(self, ids: Ragged) -> None:
         """Go once over all ids, by windows in random order."""
-        shape, parameters = self.model.shape, self.model.parameters
-        windows = Windows.over(ids, shape.window, overlap=0)
+        windows = Windows.over(ids, self.model.shape.window, overlap=0)
         order = np.random.default_rng(self._n_steps).permutation(len(windows.start))
-        matrices = shape.matrices(parameters)
         batches = self.model.batches(ids, Windows(*(column[order] for column in windows)))
-        slope = np.empty_like(parameters)
-        slopes = shape.matrices(slope)
         while step := [*islice(batches, self._batches_per_step())]:
-            # Not quite zero, or the moments of unused parameters decay into slow subnormal numbers.
-            slope.fill(1e-12)
-            weights = prepare(matrices)
-            for batch in step:
-                add_gradient(slopes, weights, *batch)
-            self._n_steps += 1
-            self._mean += (1 - _MEAN_DECAY) * (slope - self._mean)
-            self._square += (1 - _SQUARE_DECAY) * (slope * slope - self._square)
-            unbias = (1 - _SQUARE_DECAY**self._n_steps) ** 0.5 / (1 - _MEAN_DECAY**self._n_steps)
-            parameters -= self._learning_rate * unbias * self._mean / (np.sqrt(self._square) + 1e-2)
+            self._step(step)
+
+    def _step(self, batches: list[tuple[np.ndarray, ...]]) -> None:
+        shape = self.model.shape
+        is_read = np.zeros(shape.n_embeddings, bool)
+        for inputs, _, _ in batches:
+            is_read[inputs] = True
+        read = np.flatnonzero(is_read)
+        place = np.empty(shape.n_embeddings, np.intp)
+        place[read] = np.arange(len(read))
+
+        # The step works on a smaller model: the embeddings read, and then all other parameters.
+        vectors = (self.model.parameters, self._mean, self._square)
+        n_whole, n_read = shape.n_embeddings * shape.width, len(read) * shape.width
+        stored = [(one[:n_whole].reshape(-1, shape.width), one[n_whole:]) for one in vectors]
+        parts = [np.append(table.take(read, axis=0), others) for table, others in stored]
+        parameters, mean, square = parts
+        smaller = shape._replace(n_embeddings=len(read))
+
+        # Not quite zero, or the moments of unused parameters decay into slow subnormal numbers.
+        slope = np.full_like(parameters, 1e-12)
+        slopes, weights = smaller.matrices(slope), prepare(smaller.matrices(parameters))
+        for inputs, classes, counted in batches:
+            add_gradient(slopes, weights, place.take(inputs), classes, counted)
+        self._n_steps += 1
+        mean += (1 - _MEAN_DECAY) * (slope - mean)
+        square += (1 - _SQUARE_DECAY) * (slope * slope - square)
+        unbias = (1 - _SQUARE_DECAY**self._n_steps) ** 0.5 / (1 - _MEAN_DECAY**self._n_steps)
+        parameters -= self._learning_rate * unbias * mean / (np.sqrt(square) + 1e-2)
+
+        for (table, others), part in zip(stored, parts, strict=True):
+            table[read], others[:] = part[:n_read].reshape(-1, shape.width), part[n_read:]
 
 
 def prepare(matrices: Matrices) -> Matrices:
@@ -255,7 +282,8 @@ def add_gradient(
 def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
     """Scatter rows into a table. Taking two numbers as one complex number halves the work."""
     pair = np.result_type(table.dtype, np.complex64)
-    cells = _cell_numbers(*table.view(pair).shape).take(places, axis=0)
+    # Tables come in many heights; rounding up keeps the cache small.
+    cells = _cell_numbers(1 << len(table).bit_length(), table.shape[1] // 2).take(places, axis=0)
     np.add.at(table.view(pair).ravel(), cells.ravel(), rows.view(pair).ravel())
 
 

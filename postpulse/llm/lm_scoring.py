@@ -84,12 +84,13 @@ def _learn(model: Model, rows: DataFrame, learning_rate: float) -> Model:
             ids = _decode(batch["ids"], len(model.class_of))
             trainer.learn(ids)
             n_tokens += len(ids.values)
-        return n_tokens * np.append(trainer.model.parameters, 1.0)
+        # As changes, the embeddings that a task never read are zeros, which are not shuffled.
+        return n_tokens * np.append(trainer.model.parameters - model.parameters, 1.0)
 
     sums = arrays.sum_over_tasks(rows, learn_locally, len(model.parameters) + 1)
     if sums[-1] == 0:
         return model
-    return model._replace(parameters=(sums[:-1] / sums[-1]).astype(np.float32))
+    return model._replace(parameters=(model.parameters + sums[:-1] / sums[-1]).astype(np.float32))
 
 
 def score(encoded: Encoded, model: Model) -> DataFrame:

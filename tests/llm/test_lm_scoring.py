@@ -76,6 +76,21 @@ def test_attention_learns_to_copy_from_three_places_back():
     assert chances[:, 0].mean() == pytest.approx(0.25, abs=0.03) and chances[:, 3].min() > 0.9
 
 
+def test_every_id_of_a_wide_vocabulary_carries_context():
+    chance = np.random.default_rng(3)
+    n_words = 6000
+    follower = n_words + chance.integers(2, size=n_words)
+    words = chance.permutation(np.tile(np.arange(n_words), 20))
+    ids = as_ragged([[word, follower[word], n_words + 2] for word in words])
+    spellings = [*(f"b{no}" for no in range(n_words)), "a", "c", "d"]
+    blank = Model.untrained(Shape(window=3, overlap=0), np.bincount(ids.values), spellings)
+    trainer = Trainer(blank, 0.02)
+    for _ in range(3):
+        trainer.learn(ids)
+    chances = np.exp(trainer.model.log_probabilities(ids)).reshape(-1, 3)
+    assert (chances[:, 1] > 0.7).mean() > 0.99
+
+
 def baseline(texts, training):
     def tokens(text):
         return [*words_of(ascii_lower(text)), None]
