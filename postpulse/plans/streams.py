@@ -8,7 +8,6 @@ from postpulse.operators.series import rebin
 from postpulse.operators.topics import tag_timeline
 from postpulse.plans import inputs
 from postpulse.runtime import scratch_folder
-from postpulse.sources import replay
 from postpulse.sources.tables import read_table
 from postpulse.streaming import burst_replay, day_files, final_counts, live_tables, runner
 
@@ -22,9 +21,8 @@ def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final count per hour of the topic's tags, after waiting two hours for late posts."""
     output = scratch_folder(spark, "hourly-counts")
-    reader = runner.session_with_state_stores(spark, 4)
-    with replay.in_arrival_order(read_table(spark, data_dir, "posts"), reader) as posts:
-        return final_counts.publish_hourly_counts(posts, output, input_ends=True)
+    posts = inputs.post_stream(runner.session_with_state_stores(spark, 4), data_dir)
+    return final_counts.publish_hourly_counts(posts, output, input_ends=True)
 
 
 def stream_topic_timelines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,9 +110,3 @@ def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator
         yield path
     finally:
         system.delete(location, True)
-
-
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time, by which a file stream orders its input."""
-    system, location = _locate(spark, path)
-    system.setTimes(location, epoch_millis, -1)

@@ -9,13 +9,12 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.ordering import number_chunks, sort_into_chunks
-from postpulse.runtime import materialize, scratch_folder, shared_folder, shuffle_partitions
+from postpulse.runtime import materialize, scratch_folder, shared_folder
 from postpulse.sources import files
-from postpulse.sources.tables import stream_post_table
 from postpulse.sources.text_files import write_sorted_text
 
 
@@ -67,21 +66,6 @@ def as_text_files(lines: DataFrame) -> str:
     return folder
 
 
-@contextmanager
-def in_arrival_order(
-    posts: DataFrame, reader: SparkSession, n_micro_batches: int = 2
-) -> Iterator[DataFrame]:
-    """Stream stored posts to ``reader``, in micro-batches that follow the order of arrival."""
-    spark = posts.sparkSession
-    files_per_batch = max(shuffle_partitions(spark) // n_micro_batches, 1)
-    ordered = posts.repartitionByRange(files_per_batch * n_micro_batches, "arrival_id")
-    with _place_for(posts, "deliveries") as folder:
-        ordered.write.parquet(folder)
-        for place, name in enumerate(files.list_names(spark, folder), start=1):
-            files.set_modified(spark, f"{folder}/{name}", place * 1000)
-        yield stream_post_table(reader, folder, files_per_batch)
-
-
 @contextmanager
 def _place_for(table: DataFrame, name: str) -> Iterator[str]:
     spark = table.sparkSession

@@ -188,6 +188,16 @@ def test_final_counts_miss_only_late_posts(spark, data_dir):
     assert all(punctual.get(hour, 1) <= n <= complete[hour] for hour, n in found)
 
 
+def test_final_counts_stream_the_stored_files_in_one_batch(spark, standard, tmp_path, monkeypatch):
+    monkeypatch.setattr("postpulse.plans.streams.scratch_folder", lambda *_: str(tmp_path))
+    found = stream_hourly_counts(spark, standard).select("bin_start", "n")
+    (batch,) = tmp_path.glob("*/sources/0/[0-9]*")
+    _, *entries = batch.read_text().splitlines()
+    assert entries and all(f"{standard}/posts.parquet" in entry for entry in entries)
+    complete = f"WITH {sql.POSTS}, {sql.tag_hours('dated')} SELECT bin_start, n FROM hourly"
+    assert rows(found) == rows(run_sql(standard, complete))
+
+
 def test_sliding_windows_close_under_a_watermark(spark, deliveries, output):
     deliveries.add(("2020-02-03 01:30", "a a"), ("2020-02-03 05:30", "b"))
     words = explode_words(deliveries.stream().withWatermark("created_at", "1 hour"))
