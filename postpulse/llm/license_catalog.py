@@ -3,10 +3,12 @@
 Licences are named by their SPDX identifiers. Patterns are Java regular expressions.
 """
 
-# A sentence without one of these says nothing about licensing.
+# A sentence without one of these says nothing about licensing. They are sought before spellings
+# are evened out, and must let every way of writing one of the NAMES through.
 LEGAL_WORDS = (
     r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|warrant|liab(?:le|ility)"
-    r"|public\s+domain|creative\s*commons|cc[\s-]?(?:by|0)|gpl|bsd|apache|\bmpl|under\s+mit|©"
+    r"|public\s+domain|creative[\W_]*commons|cc[\W_]*(?:by|0|zero|attribution)|gpl|bsd|apache|©"
+    r"|(?<![\pL\pN])(?:mpl|(?:gfdl|epl|isc|zlib|(?:the|under|identifier|or|and)[\W_]+mit)(?!\p{L}))"
 )
 
 # Rewrites of a lower-case sentence, in order, that leave words and numbers between single spaces.

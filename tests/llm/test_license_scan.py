@@ -1,7 +1,7 @@
 """Licence recognition on notices as they are commonly written. The owners are made up."""
 
 from postpulse.llm import queries
-from postpulse.llm.license_catalog import PUBLIC_DOMAIN, RESERVED
+from postpulse.llm.license_catalog import NAMES, PUBLIC_DOMAIN, RESERVED
 from postpulse.llm.license_scan import scan_licenses
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, stored
 from tests.support import assert_rows
@@ -66,6 +66,22 @@ def test_notices_inside_other_text(spark):
     )
 
 
+def test_a_bare_grant_is_found_for_every_name(spark):
+    grants = {f"Released under {name}.": [name] for name in NAMES} | {
+        "Text is available under the GFDL.": ["GFDL"],
+        "Released under the MIT.": ["MIT"],
+        'Released under "MIT".': ["MIT"],
+        "Use is governed by the\nMIT terms.": ["MIT"],
+        "Shared under CC Zero.": ["CC0-1.0"],
+        "Shared under CC Attribution 4.0.": ["CC-BY-4.0"],
+        "Shared under Creative-Commons BY-SA.": ["CC-BY-SA"],
+    }
+    texts = [*grants, "The disc was replaced under the mitre."]
+    *found, plain = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert {texts[row.doc_id]: row.licenses for row in found} == grants
+    assert plain.terms == "none"
+
+
 def test_odd_rows_state_nothing(spark):
     scanned = scan_licenses(documents(spark, ODD_TEXTS))
     assert_rows(scanned, [(doc_id, [], "none", []) for doc_id, _ in ODD_TEXTS])
