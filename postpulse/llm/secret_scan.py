@@ -16,16 +16,18 @@ class Rule(NamedTuple):
     """A kind of secret, and a Java pattern for it that never matches the empty string.
 
     The secret is the pattern's ``group``, which must end where the match ends; write what has to
-    follow it as a look-ahead. A match whose secret is under ``min_length`` is dropped.
+    follow it as a look-ahead. A match whose secret is under ``min_length`` is dropped. The span
+    reported is the secret's or, with ``spans_match``, that of the whole match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    spans_match: bool = False
 
 
-# Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
+# Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
     Rule(
         "assign",
@@ -33,6 +35,7 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=12,
+        spans_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
@@ -93,6 +96,7 @@ def _verify(texts: DataFrame, rules: Sequence[Rule], applies: Callable[[str], Co
         lengths = F.struct(
             F.lit(rule.kind).alias("kind"),
             F.lit(rule.min_length).alias("min_length"),
+            F.lit(rule.spans_match).alias("spans_match"),
             *(F.transform(texts, F.length).alias(name) for name, texts in pieces.items()),
         )
         return F.when(applies(rule.kind) & F.col("text").rlike(rule.pattern), lengths)
@@ -104,10 +108,11 @@ def _locate(lengths: DataFrame) -> DataFrame:
     """A match ends at the running total of the gaps and matches up to it."""
     steps = F.posexplode(F.arrays_zip("gap", "match", "secret")).alias("no", "step")
     so_far = Window.partitionBy("key", "kind").orderBy("no")
+    width = F.when(F.col("spans_match"), F.col("step.match")).otherwise(F.col("step.secret"))
     return (
-        lengths.select("key", "kind", "min_length", steps)
+        lengths.select("key", "kind", "min_length", "spans_match", steps)
         .withColumn("end", F.sum(F.col("step.gap") + F.col("step.match")).over(so_far))
         .where(F.col("step.secret") >= F.col("min_length"))
-        .withColumn("start", F.col("end") - F.col("step.secret"))
+        .withColumn("start", F.col("end") - width)
         .select("key.doc_id", "kind", "start", "end", "key")
     )
