@@ -184,8 +184,10 @@ def topic_entities_by_model(
     names, moods = load_model(spark, tagger_model), load_model(spark, sentiment_model)
 
     def find(posts: DataFrame) -> DataFrame:
-        mentions = tagger.find_mentions(names, posts, "text", _LINE)
-        return mention_sentiment(mentions, sentiment.score_posts(moods, posts, _LINE), _LINE)
+        by_line = _dealt_out(posts)
+        mentions = tagger.find_mentions(names, by_line, "text", _LINE)
+        scores = sentiment.score_posts(moods, by_line, _LINE)
+        return mention_sentiment(mentions, scores.hint("merge"), _LINE)
 
     return run_report(
         spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace
@@ -208,13 +210,23 @@ def topic_entities_by_text_model(
     """
 
     def find(posts: DataFrame) -> DataFrame:
-        return annotate(posts, text_model, MENTION_SCHEMA, _LINE).fillna({"sentiment": 0.0})
+        mentions = annotate(_dealt_out(posts), text_model, MENTION_SCHEMA, _LINE)
+        return mentions.fillna({"sentiment": 0.0})
 
     return run_report(
         spark, _mention_report(find, pattern, batch_size), day_files, output, pace=pace
     )
 
 
+def _dealt_out(posts: DataFrame) -> DataFrame:
+    """Give each core an equal share of a topic's posts, in one task that loads the model once.
+
+    As they are read, most of the posts lie in the few file splits that hold the topic's bursts.
+    """
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    return posts.select(*_LINE, "text").repartition(cores, *_LINE)
+
+
 def _mention_report(
     find_mentions: Callable[[DataFrame], DataFrame], pattern: str, batch_size: int
 ) -> BatchReport:

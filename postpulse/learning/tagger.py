@@ -6,18 +6,23 @@ cues are the shapes and endings of the term and its neighbours, so unseen names
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import TERM_PATTERN, terms
-from postpulse.learning.pipelines import constant_model, feature_stages
+from postpulse.learning.pipelines import constant_model, fit_features
 from postpulse.runtime import materialize
 
 OUTSIDE, BEGINS, CONTINUES = "O", "B-", "I-"
 
+# Fewer sentences than this are not worth a training task of their own.
+_MIN_TASK_SENTENCES = 5_000
+# MLlib stacks examples into blocks, each of which has a fixed cost that rises with the vocabulary.
+_BLOCK_MB = 4.0
+
 
 def _shape(term: Column) -> Column:
     initial = F.left(term, F.lit(1))
@@ -73,6 +78,12 @@ def _annotated(labelled: DataFrame, fold: str) -> DataFrame:
     )
 
 
+def _in_training_tasks(sentences: DataFrame) -> DataFrame:
+    """Equal tasks, one per core at most: each sends a gradient of the model's size in each pass."""
+    cores = sentences.sparkSession.sparkContext.defaultParallelism
+    return sentences.repartition(min(cores, max(sentences.count() // _MIN_TASK_SENTENCES, 1)))
+
+
 def train(labelled: DataFrame) -> PipelineModel:
     """Fit a tagger to the annotated sentences of the fold 'train'."""
     pos = F.col("pos")
@@ -81,15 +92,24 @@ def train(labelled: DataFrame) -> PipelineModel:
     )
     prefix = F.when(covering["pos"] == pos, BEGINS).otherwise(CONTINUES)
     true_tag = F.coalesce(F.concat(prefix, covering["entity_type"]), F.lit(OUTSIDE))
-    term_rows = _term_rows(_annotated(labelled, "train"), "sentence")
+    term_rows = _term_rows(_in_training_tasks(_annotated(labelled, "train")), "sentence")
     examples = materialize(term_rows.select("cues", true_tag.alias("truth")))
-    n_examples, n_tags = examples.agg(F.count("*"), F.count_distinct("truth")).first()
+    n_examples, n_tags, n_cues = examples.agg(
+        F.count("*"), F.count_distinct("truth"), F.max(F.size("cues"))
+    ).first()
     if n_tags < 2:
         return constant_model("tag", f"'{OUTSIDE}'")
     indexer = StringIndexer(inputCol="truth", outputCol="label").fit(examples)
-    classifier = LogisticRegression(regParam=0.3 / n_examples, standardization=False, maxIter=30)
+    features = fit_features(examples, n_cues)
+    vectors = features.transform(indexer.transform(examples)).select("label", "features")
+    regression = LogisticRegression(
+        regParam=0.3 / n_examples, standardization=False, maxIter=30, maxBlockSizeInMB=_BLOCK_MB
+    )
+    classifier = regression.fit(materialize(vectors))
+    # Only the best tag is used, so no vector of scores has to be stored for each term.
+    classifier.setRawPredictionCol("").setProbabilityCol("")
     namer = IndexToString(inputCol="prediction", outputCol="tag", labels=indexer.labels)
-    return Pipeline(stages=[*feature_stages(), classifier, namer]).fit(indexer.transform(examples))
+    return PipelineModel([*features.stages, classifier, namer])
 
 
 def find_mentions(

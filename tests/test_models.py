@@ -7,20 +7,23 @@ from statistics import fmean
 import numpy as np
 import pytest
 import regex
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from postpulse.jobs import models as jobs
-from postpulse.learning import sentiment, tagger, topic_classifier, word_meanings
+from postpulse.jobs import reports
+from postpulse.learning import pipelines, sentiment, tagger, topic_classifier, word_meanings
 from postpulse.plans import models
 from postpulse.plans import sql_parts as sql
 from postpulse.plans.annotation_sql import SPLIT_POST_SENTENCES
 from postpulse.plans.reports import topic_entities_by_model
 from postpulse.plans.reports_sql import TOPIC_ENTITIES
 from postpulse.runtime import local_frame
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import SCHEMAS, read_table
 from postpulse.sources.versions import Output
 from postpulse.sources.word_lists import word_list
-from tests.support import assert_rows, at, rows, run_sql, scale
+from tests.support import assert_rows, at, post_line, rows, run_sql, scale, write_lines
 
 
 def labelled_sentences(spark, data_dir):
@@ -107,6 +110,57 @@ def test_model_report_finds_most_gazetteer_names(spark, standard):
         assert 0 <= mood <= 4 and line == f"{entity}, {entity_type} {mood}"
 
 
+def task_sizes(frame):
+    return [n for _, n in rows(frame.groupBy(F.spark_partition_id().alias("task")).count())]
+
+
+def test_the_posts_of_one_burst_are_tagged_on_all_cores(spark, tmp_path, monkeypatch):
+    cores, sizes, find = spark.sparkContext.defaultParallelism, [], tagger.find_mentions
+    # These posts are made up for the test.
+    lines = [post_line(number, "2020-02-03", "superbowl") for number in range(100 * cores)]
+    day = write_lines(tmp_path / "2020-02-03", lines)
+    names, moods = str(tmp_path / "names"), str(tmp_path / "moods")
+    jobs.publish_model(spark, pipelines.constant_model("tag", "'B-MISC'"), {}, names)
+    jobs.publish_model(spark, pipelines.constant_model("prediction", "2D"), {}, moods)
+
+    def measure_and_find(model, posts, *columns):
+        sizes.extend(task_sizes(posts))
+        return find(model, posts, *columns)
+
+    monkeypatch.setattr(tagger, "find_mentions", measure_and_find)
+    found = reports.topic_entities_by_model(spark, day, str(tmp_path / "out"), names, moods)
+    assert_rows(found.select("report_line"), [["superbowl, MISC 2.0"]] * len(lines))
+    assert len(sizes) == cores and max(sizes) < 150
+
+
+def test_a_tagger_sends_no_gradient_per_input_split(spark, monkeypatch):
+    sizes, fit = [], LogisticRegression.fit
+    # These sentences are made up for the test.
+    sentences = [(number, "train", "voici Zorba", 2, [(1, 1, "PER")]) for number in range(60)]
+    labelled = local_frame(spark, sentences, SCHEMAS["labelled_sentences"]).repartition(20)
+
+    def measure_and_fit(regression, vectors):
+        sizes.extend(task_sizes(vectors))
+        return fit(regression, vectors)
+
+    monkeypatch.setattr(LogisticRegression, "fit", measure_and_fit)
+    found = tagger.find_mentions(tagger.train(labelled), labelled, "sentence", ["sentence_id"])
+    assert_rows(found, [(number, 1, 1, "Zorba", "PER") for number in range(60)])
+    assert sizes == [120]
+
+
+def test_features_fitted_on_distinct_cues_count_the_same_buckets(spark):
+    cues = [[["a", "b", "a"]], [["a", "é", ""]], [["c", "b", "rare"]]]
+    examples = local_frame(spark, cues, "cues ARRAY<STRING>")
+
+    def counted(model):
+        vectors = [row.features.toArray() for row in model.transform(examples).collect()]
+        return [dict(zip(model.stages[-1].vocabulary, one, strict=True)) for one in vectors]
+
+    on_all_rows = Pipeline(stages=pipelines.feature_stages()).fit(examples)
+    assert counted(pipelines.fit_features(examples, n_cues=3)) == counted(on_all_rows)
+
+
 def test_topic_classifier_ranks_held_out_posts(spark, standard):
     found = rows(models.find_untagged_topic_posts(spark, standard))
     flags = f"""
