@@ -10,6 +10,7 @@ from postpulse.functions import clock
 from postpulse.operators.posts import project_posts
 from postpulse.operators.quality import archive_quality
 from postpulse.operators.words import tokenize
+from postpulse.runtime import materialize
 from postpulse.sources.archive import day_in_name, find_day_files, number_lines, scan_lines
 from postpulse.sources.post_json import (
     POST_COLUMNS,
@@ -33,6 +34,8 @@ _MERGED_SCHEMA = """
 """
 # Ids rise with time, so a day touches few ranges. Their numbers wrap around at the maximum.
 _FIRST_ID_RANGES, _MAX_ID_RANGES = 64, 4096
+# The bitmap of repeated ids has at most this many words of 64 bits, however many ids it marks.
+_BITMAP_WORDS = 2**19
 
 
 class MalformedArchiveError(ValueError):
@@ -158,11 +161,15 @@ def _fitting_id_range(lines: DataFrame, posts: DataFrame | None) -> int:
 
 
 def _last_deliveries(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Reduce each id to one row by an aggregate, so a post delivered endlessly is no hot spot."""
+    """Reduce each id to one row by an aggregate, so a post delivered endlessly is no hot spot.
+
+    A row that is alone with its id is final, and is neither sorted nor shuffled here.
+    """
     content = [name for name in POST_COLUMNS if name != "post_id"]
-    return (
-        stored.unionByName(changes, allowMissingColumns=True)
-        .fillna(False)
+    rows = stored.unionByName(changes, allowMissingColumns=True).fillna(False)
+    marked = _mark_repeated_ids(rows)
+    reduced = (
+        marked.where("may_repeat")
         .groupBy("post_id")
         .agg(
             F.max(F.struct("file_day", "position", *content)).alias("last"),
@@ -172,3 +179,23 @@ def _last_deliveries(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .withColumn("last", F.when(~F.col("is_deleted"), F.col("last")))
         .select("post_id", "last.*", "was_stored", "is_deleted")
     )
+    return marked.where(~F.col("may_repeat")).drop("may_repeat").unionByName(reduced)
+
+
+def _mark_repeated_ids(rows: DataFrame) -> DataFrame:
+    """Add ``may_repeat``: true for every id with several rows, and for ids that hash like one.
+
+    Only the ids are shuffled. The repeated ones come back as a bitmap of bounded size.
+    """
+    hashed = F.xxhash64("post_id")
+    word, bit = F.pmod(hashed, F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    bitmap = materialize(
+        rows.groupBy("post_id")
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy(word.alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    )
+    may_repeat = F.bit_get("bits", bit).eqNullSafe(1).alias("may_repeat")
+    looked_up = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    return looked_up.select(*rows.columns, may_repeat)

@@ -23,7 +23,7 @@ def ingest_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_archive_into_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored posts after the archive's new posts, edits and deletions are merged in."""
-    with inputs.day_files(spark, data_dir) as days:
+    with inputs.day_files(spark, data_dir, compress=True) as days:
         return jobs.merge_archive(
             spark,
             days.folder,

@@ -34,12 +34,16 @@ class Replay(NamedTuple):
         return ids.join(result.withColumnRenamed("line_id", "seq"), "seq").drop("seq")
 
 
-def as_day_files(post_lines: DataFrame, keep_ids: bool = False) -> AbstractContextManager[Replay]:
+def as_day_files(
+    post_lines: DataFrame, keep_ids: bool = False, compress: bool = False
+) -> AbstractContextManager[Replay]:
     """Replay archive lines as one day file per ``file_day``.
 
-    :meth:`Replay.with_stored_ids` needs ``keep_ids``.
+    :meth:`Replay.with_stored_ids` needs ``keep_ids``. ``compress`` suits a job that reads all days
+    at once: the copy is far smaller, but a single day gives work to fewer tasks.
     """
-    return _as_files(post_lines, "archive", ["file_day", "line_id"], ["file_day"], keep_ids)
+    order = ["file_day", "line_id"]
+    return _as_files(post_lines, "archive", order, ["file_day"], keep_ids, compress)
 
 
 def as_series_files(series_lines: DataFrame) -> AbstractContextManager[Replay]:
@@ -49,13 +53,18 @@ def as_series_files(series_lines: DataFrame) -> AbstractContextManager[Replay]:
 
 @contextmanager
 def _as_files(
-    lines: DataFrame, name: str, order: list[str], folder_by: list[str], keep_ids: bool
+    lines: DataFrame,
+    name: str,
+    order: list[str],
+    folder_by: list[str],
+    keep_ids: bool,
+    compress: bool = False,
 ) -> Iterator[Replay]:
     ordered = sort_into_chunks(lines, order)
     stored = materialize(ordered) if keep_ids else None
     with _place_for(lines, name) as folder:
         rows = stored.sortWithinPartitions(*order) if keep_ids else ordered
-        write_sorted_text(rows, folder, folder_by)
+        write_sorted_text(rows, folder, folder_by, compress)
         yield Replay(folder, stored.drop("line") if keep_ids else None)
 
 

@@ -26,6 +26,8 @@ Result = TypeVar("Result")
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # How many files are tried at once in the search for unreadable ones.
 _MAX_PROBES = 256
+# One task reads a compressed file from end to end, so such files are kept short.
+_COMPRESSED = {"compression": "snappy", "maxRecordsPerFile": 100_000}
 
 log = logging.getLogger(__name__)
 
@@ -151,14 +153,17 @@ def watch(
     return reader.load(f"{files.as_pattern(parent)}/{{{alternatives}}}")
 
 
-def write_sorted_text(lines: DataFrame, folder: str, folder_by: Sequence[str] = ()) -> None:
+def write_sorted_text(
+    lines: DataFrame, folder: str, folder_by: Sequence[str] = (), compress: bool = False
+) -> None:
     """Write the column ``line`` of sorted rows as part files that, taken by name, keep the order.
 
     The rows must be sorted by ``folder_by`` first. A line break inside a line is written as a
     tab, so that one row stays one line.
     """
     line = F.replace(F.replace("line", F.lit("\r"), F.lit("\t")), F.lit("\n"), F.lit("\t"))
-    lines.select(*folder_by, line).write.partitionBy(*folder_by).text(folder)
+    options = _COMPRESSED if compress else {}
+    lines.select(*folder_by, line).write.options(**options).partitionBy(*folder_by).text(folder)
 
 
 def _located_lines(text: DataFrame) -> DataFrame:

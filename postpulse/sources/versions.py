@@ -150,7 +150,7 @@ class VersionedTable:
                 rows.select(*self._empty.columns, self._partition.alias("part"))
                 .hint("rebalance", "part")
                 .write.partitionBy("part")
-                .parquet(f"{draft.folder}/rows")
+                .parquet(f"{draft.folder}/rows", compression="zstd")
             )
             if quarantine is not None:
                 quarantine.write.parquet(f"{draft.folder}/quarantine")

@@ -4,15 +4,19 @@ import datetime
 import gzip
 import json
 import logging
+import random
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
 from postpulse.jobs import archive, series
 from postpulse.plans.archive_sql import MERGE_ARCHIVE_INTO_POSTS
 from postpulse.plans.series_sql import UPSERT_TOPIC_SERIES
+from postpulse.runtime import local_frame
 from postpulse.sources import libsvm
 from postpulse.sources.archive import write_day_files
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import SCHEMAS, read_table
 from postpulse.sources.text_files import files_under
 from postpulse.sources.versions import Output
 from tests.support import (
@@ -87,6 +91,37 @@ def test_a_deletion_is_remembered_by_later_merges(spark, tmp_path, output):
     assert_rows(quarantine.select("reason"), [["no_id"], ["not_json"]])
 
 
+def shuffle_file_sizes(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+    sizes = {}
+    for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+        # Spark may clean up after an earlier test at any time.
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
+def test_a_post_that_comes_once_is_shuffled_once_per_version(spark, tmp_path, output):
+    texts = [random.Random(number).randbytes(2000).hex() for number in range(1000)]
+    stored = [(number, number, None, None, None, text) for number, text in enumerate(texts)]
+    edits = [post_line(number, "2020-02-03", "edited") for number in range(0, 1000, 15)]
+    day, before = write_lines(tmp_path / "2020-02-03", edits), shuffle_file_sizes(spark)
+    merged = archive.merge_archive(spark, day, output, local_frame(spark, stored, SCHEMAS["posts"]))
+    shuffled = sum(size for path, size in shuffle_file_sizes(spark).items() if path not in before)
+    assert shuffled < 1.25 * len(Output(spark, output).versions) * sum(map(len, texts))
+    expected = [(number, text if number % 15 else "edited") for number, text in enumerate(texts)]
+    assert_rows(merged.select("post_id", "text"), expected)
+
+
+def test_a_merge_is_exact_when_the_bitmap_of_repeats_is_full(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(archive, "_BITMAP_WORDS", 1)
+    lines = [post_line(number, "2020-02-03", "first") for number in range(-500, 500)]
+    lines += [post_line(number, "2020-02-03", "second") for number in range(500)]
+    merged = archive.merge_archive(spark, write_lines(tmp_path / "2020-02-03", lines), output)
+    expected = [(number, "first" if number < 0 else "second") for number in range(-500, 500)]
+    assert_rows(merged.select("post_id", "text"), expected)
+
+
 def test_a_day_file_is_added_to_the_series_exactly_once(spark, awkward, days, output):
     tags, stored = (read_table(spark, awkward, name) for name in ("topic_tags", "series_counts"))
     with failing_publication(after=2):

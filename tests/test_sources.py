@@ -121,6 +121,19 @@ def test_a_replay_leaves_no_copy_behind(spark, awkward):
     assert not files.exists(spark, days.folder)
 
 
+def test_a_compressed_replay_is_small_and_keeps_its_order(spark):
+    lines = spark.range(1, 250_001).selectExpr(
+        "id AS line_id", "DATE '2020-02-03' AS file_day", "concat(id, repeat(' été', 20)) AS line"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        with replay.as_day_files(lines, compress=True) as days:
+            scanned = archive.scan_lines(spark, days.folder)
+            assert len(scanned.inputFiles()) == 3
+            assert files.total_bytes(spark, days.folder) < 250_000 * 40
+            numbered, total = archive.number_lines(scanned)
+    assert numbered.where("line = concat(seq, repeat(' été', 20))").count() == total == 250_000
+
+
 def test_only_a_large_table_in_one_piece_is_dealt_out(spark, awkward):
     def n_tasks(data_dir):
         return read_posts(spark, data_dir).select(F.spark_partition_id()).distinct().count()
